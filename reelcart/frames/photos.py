@@ -9,14 +9,17 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelcart import storage
 from reelcart.frames.background import KEEP_MASKED, MaskRule, out_name
 from reelcart.frames.codecs import Codec, CodecFactory, encode_png
+from reelcart.frames.messages import frame_messages
 from reelcart.frames.models import Model, ModelFactory, brightness_model, mask_of
 from reelcart.functions.dates import to_epoch_seconds
 from reelcart.functions.encoding import to_base64
 from reelcart.operators.ordered import number_rows
 from reelcart.operators.resources import map_with_resource
 from reelcart.sinks.images import write_images
+from reelcart.sinks.results import write_report, write_table
 from reelcart.sources.images import map_pictures
 
 # The endings of the files that become frames.
@@ -61,17 +64,24 @@ def frames_from_images(files: DataFrame) -> DataFrame:
     )
 
 
+def write_messages(files: DataFrame, output_dir: str) -> DataFrame:
+    """Write the photos to ``frame_messages`` as the JSON lines that a camera would send."""
+    messages = frame_messages(frames_from_images(files)).select("frame_id", "n_bytes", "line")
+    write_report(messages, output_dir, "frame_messages")
+    return messages
+
+
 def remove_photo_backgrounds(
     files: DataFrame,
-    picture_dir: str,
+    output_dir: str,
     model: ModelFactory = brightness_model,
     rule: MaskRule = KEEP_MASKED,
     codec: CodecFactory | None = None,
 ) -> DataFrame:
     """Remove the background of each readable photo, numbered as by :func:`frames_from_images`.
 
-    The pictures are written to ``picture_dir`` as the result is computed. Their content is
-    lossless PNG under any ending, unless a ``codec`` is given to encode them. A photo on which
+    The results go to ``pictures`` and a row for each to the table ``photo_status``. Their content
+    is lossless PNG under any ending, unless a ``codec`` is given to encode them. A photo on which
     the model fails has an ``error`` and no file.
     """
 
@@ -92,7 +102,9 @@ def remove_photo_backgrounds(
         out_name(F.substring_index("file_path", "/", -1)).alias("out_name"),
         *processed.columns[1:],
     )
-    return write_images(named, picture_dir, F.col("out_name"), "picture")
+    folder = storage.child(output_dir, "pictures")
+    written = write_images(named, folder, F.col("out_name"), "picture")
+    return write_table(written, output_dir, "photo_status")
 
 
 def _photos(files: DataFrame) -> DataFrame:

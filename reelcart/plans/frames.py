@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcart import storage
-from reelcart.frames import background, learning, messages, photos, pictures, sequence
+from reelcart.frames import background, learning, photos, pictures, sequence
 from reelcart.frames.background import KEEP_MASKED, PAINT_MASKED, MaskRule, Remover
 from reelcart.frames.codecs import CODECS
 from reelcart.frames.models import choose_model
-from reelcart.sinks.results import write_report, write_table
+from reelcart.sinks.results import write_table
 from reelcart.sources.images import landed_files
 from reelcart.sources.tables import read_table
 from reelcart.workspace import output_folder
@@ -131,18 +131,12 @@ def frames_from_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frame_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the photos as JSON lines in the camera's format, which the streaming jobs can read."""
-    frames = photos.frames_from_images(landed_files(spark, data_dir))
-    lines = messages.frame_messages(frames).select("frame_id", "n_bytes", "line")
-    write_report(lines, output_folder(spark, output_dir), "frame_messages")
-    return lines
+    return photos.write_messages(landed_files(spark, data_dir), output_folder(spark, output_dir))
 
 
 def folder_remove_backgrounds(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model: str | None = None
 ) -> DataFrame:
     """Remove the backgrounds of all JPEG and PNG photos and write the results as image files."""
-    folder = output_folder(spark, output_dir)
-    written = photos.remove_photo_backgrounds(
-        landed_files(spark, data_dir), storage.child(folder, "pictures"), choose_model(spark, model)
-    )
-    return write_table(written, folder, "photo_status").drop("error")
+    files, folder = landed_files(spark, data_dir), output_folder(spark, output_dir)
+    return photos.remove_photo_backgrounds(files, folder, choose_model(spark, model)).drop("error")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,18 +15,31 @@ from reelcart.operators.rows import evaluate_once
 from reelcart.sinks.results import write_table
 from reelcart.sources.tables import SCHEMAS
 
-VERDICTS = "rating_files"
+logger = logging.getLogger(__name__)
+
+# How many rejected files the log names. The table of verdicts names them all.
+_LOGGED_REJECTIONS = 100
 
 _FILE = ["folder", "file_name"]
 _VALUES = ["user_id", "movie_id", "rating", "rated_at"]
 
 
+class RejectedFileError(ValueError):
+    """A rating file holds a bad line."""
+
+
 class StrictLoad(NamedTuple):
     """The ratings of the accepted files, and the verdict on every file."""
 
     ratings: DataFrame
     verdicts: DataFrame
 
+    def raise_if_rejected(self) -> None:
+        """Fail with an error that names a rejected file and a bad line in it, if there is one."""
+        error = self.verdicts.agg(F.min("error")).first()[0]
+        if error is not None:
+            raise RejectedFileError(error)
+
 
 def _parse(lines: DataFrame) -> DataFrame:
     declared = T.StructType.fromDDL(SCHEMAS["ratings"])
@@ -79,7 +93,9 @@ def load_accepted_files(lines: DataFrame, output_dir: str) -> StrictLoad:
 
     A rejected file adds no rows and does not hold up the others.
     """
-    verdicts = write_table(judge_files(lines), output_dir, VERDICTS)
+    verdicts = write_table(judge_files(lines), output_dir, "rating_files")
+    for rejection in verdicts.select("error").dropna().take(_LOGGED_REJECTIONS):
+        logger.warning("%s", rejection.error)
     accepted = enrich(lines, verdicts.where("accepted").select(*_FILE), _FILE, "semi")
     ratings = write_table(ingest_ratings_or_fail(accepted), output_dir, "accepted_ratings")
     return StrictLoad(ratings, verdicts)

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelcart.operators.rows import union_all
+from reelcart.operators.rows import empty_table, union_all
 from reelcart.session import map_concurrently
 from reelcart.shop import customers, delivery, reviews, sales, sellers
 from reelcart.shop.measures import money_sum
 from reelcart.sinks.results import write_table
-from reelcart.sources.csv import CsvText, infer_schemas, profile_columns
+from reelcart.sources.csv import PROFILE_SCHEMA, CsvText, infer_schemas, profile_columns
 from reelcart.sources.tables import SCHEMAS
 from reelcart.workspace import materialize
 
@@ -52,17 +52,18 @@ class Shop(NamedTuple):
 
 def load_inferred(exports: Mapping[str, CsvText], output_dir: str) -> DataFrame:
     """Write each export as a table with inferred types, and describe all their columns."""
-    present = {folder: text for folder, text in exports.items() if text.header}
-    if not present:
-        raise ValueError("none of the exports has a header line")
-    schemas = infer_schemas(present)
+    schemas = infer_schemas(exports)
+    spark = next(iter(exports.values())).records.sparkSession
 
     def load(folder: str) -> DataFrame:
-        table = write_table(present[folder].table(schemas[folder]), output_dir, folder)
-        return profile_columns(table).select(F.lit(folder).alias("folder"), "*")
+        if schemas[folder].fields:
+            table = write_table(exports[folder].table(schemas[folder]), output_dir, folder)
+            profile = profile_columns(table)
+        else:
+            profile = empty_table(spark, PROFILE_SCHEMA)
+        return profile.select(F.lit(folder).alias("folder"), "*")
 
-    spark = next(iter(present.values())).records.sparkSession
-    return union_all(map_concurrently(spark, load, present))
+    return union_all(map_concurrently(spark, load, exports))
 
 
 def declared_records(folder: str, text: CsvText, *, text_ids: bool = False) -> DataFrame:
@@ -76,7 +77,8 @@ def declared_records(folder: str, text: CsvText, *, text_ids: bool = False) -> D
     schema = T.StructType.fromDDL(ddl.replace("_id bigint", "_id string") if text_ids else ddl)
     names = export.header.split(";")
     by_name = all(name in text.header for name in names)
-    return text.typed(schema, [text.header.index(name) for name in names] if by_name else None)
+    positions = [text.header.index(name) for name in names] if by_name else ()
+    return text.records.select("line_id", *text.columns(schema, positions))
 
 
 def load_shop(exports: Mapping[str, CsvText], *, text_ids: bool = False) -> Shop:

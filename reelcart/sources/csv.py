@@ -31,6 +31,11 @@ INFERRED_TYPES = {
     "string": T.StringType(),
 }
 
+PROFILE_SCHEMA = (
+    "column_name string, column_no int, inferred_type string, "
+    "n_rows bigint, n_null bigint, n_distinct bigint"
+)
+
 
 @dataclass(frozen=True)
 class CsvText:
@@ -39,26 +44,30 @@ class CsvText:
     header: Sequence[str]
     records: DataFrame
 
-    def typed(self, schema: T.StructType, positions: Sequence[int] | None = None) -> DataFrame:
-        """Return ``line_id`` and the columns of ``schema``; a value that doesn't fit is null.
+    def columns(self, schema: T.StructType, positions: Sequence[int] = ()) -> list[Column]:
+        """Return the columns of ``schema`` for the records; a value that doesn't fit is null.
 
-        The columns come from ``positions`` in the record, by default from its first fields.
+        They come from ``positions`` in the record, by default from its first fields.
         """
-        columns = [
+        return [
             to_type(F.get("cells", position), column.dataType).alias(column.name)
             for position, column in zip(positions or range(len(schema)), schema)
         ]
-        return self.records.select("line_id", *columns)
 
     def table(self, schema: T.StructType) -> DataFrame:
-        """Return :meth:`typed` without the reading order."""
-        return self.typed(schema).drop(self.records["line_id"])
+        """Return the records as a table of ``schema``."""
+        return self.records.select(*self.columns(schema))
 
 
 def _dialect(sep: str) -> dict[str, str]:
     return {"sep": sep, "quote": '"', "escape": '"'}
 
 
+def _plain_names(count: int) -> list[str]:
+    """Name columns by position, since a header's names may repeat or hold dots."""
+    return [f"c{position}" for position in range(count)]
+
+
 def read_csv(
     spark: SparkSession, paths: Paths, sep: str = SEPARATOR, schema: str | None = None
 ) -> DataFrame:
@@ -73,7 +82,7 @@ def csv_from_files(spark: SparkSession, paths: Paths, sep: str = SEPARATOR) -> C
     """Read CSV files that all begin with the same header."""
     text = spark.read.options(header=True, **_dialect(sep)).csv(path_list(paths))
     order = reading_order("_metadata.file_path", "_metadata.file_block_start")
-    cells = F.array(*(text[position] for position in range(len(text.columns))))
+    cells = F.array(*(F.col(f"`{name.replace('`', '``')}`") for name in text.columns))
     return CsvText(text.columns, text.select(order, cells.cast("array<string>").alias("cells")))
 
 
@@ -93,7 +102,7 @@ def csv_from_lines(
     def parse(folder: str) -> CsvText:
         header_line = header_lines.get(folder, "").removeprefix(BYTE_ORDER_MARK)
         header = next(csv.reader([header_line], delimiter=sep))
-        names = [f"c{position}" for position in range(max(len(header), 1))]
+        names = _plain_names(max(len(header), 1))
         shape = ", ".join(f"{name} string" for name in names)
         parsed = evaluate_once(
             records.where(F.col("folder") == folder),
@@ -144,17 +153,13 @@ def infer_schemas(inputs: Mapping[str, CsvText]) -> dict[str, T.StructType]:
 def profile_columns(table: DataFrame) -> DataFrame:
     """Describe each column of a table with inferred types: its type, nulls and different values."""
     type_names = {data_type: name for name, data_type in INFERRED_TYPES.items()}
+    names = _plain_names(len(table.columns))
 
     def profile(position: int, column: T.StructField) -> Column:
-        values = table[position]
-        return F.struct(
-            F.lit(column.name).alias("column_name"),
-            F.lit(position + 1).alias("column_no"),
-            F.lit(type_names[column.dataType]).alias("inferred_type"),
-            F.count("*").alias("n_rows"),
-            F.count_if(values.isNull()).alias("n_null"),
-            F.countDistinct(values).alias("n_distinct"),
-        )
+        values = F.col(names[position])
+        identity = map(F.lit, (column.name, position + 1, type_names[column.dataType]))
+        counts = F.count("*"), F.count_if(values.isNull()), F.countDistinct(values)
+        return F.struct(*identity, *counts).cast(f"struct<{PROFILE_SCHEMA}>")
 
     profiles = F.array(*(profile(position, column) for position, column in enumerate(table.schema)))
-    return table.agg(profiles.alias("profiles")).select(F.inline("profiles"))
+    return table.toDF(*names).agg(profiles.alias("profiles")).select(F.inline("profiles"))

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BASE64_PATTERN = r"\A[A-Za-z0-9+/]*+={0,2}\z"
-
 
 def to_base64(content: Column) -> Column:
     """Encode bytes as standard padded base64 on a single line."""
@@ -15,8 +13,10 @@ def to_base64(content: Column) -> Column:
 
 def from_base64(text: Column) -> Column:
     """Decode standard padded base64; null for any other text."""
-    valid = (F.octet_length(text) % 4 == 0) & text.rlike(_BASE64_PATTERN)
-    return F.when(valid, F.unbase64(text))
+    # Spark's decoder forgives white space and missing padding; both show in the decoded length.
+    content = F.try_to_binary(text, F.lit("base64"))
+    padding = text.endswith("=").cast("int") + text.endswith("==").cast("int")
+    return F.when(F.octet_length(content) + padding == F.octet_length(text) * 0.75, content)
 
 
 def base_name(path: Column) -> Column:

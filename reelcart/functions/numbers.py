@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column:
-    """Divide decimals or integers to ``places`` decimals, halves away from zero; null for x/0.
+def rounded_ratio(amount: Column, count: Column, places: int) -> Column:
+    """Divide money or a count by a count to ``places`` decimals, halves away from zero.
 
-    Decimal division itself works to a fixed scale, which can lift 0.00499999 to a half. Taking
-    off the remainder first makes the quotient exact, with one spare digit to decide on.
+    Dividing the widest decimals keeps only six places, which can lift 0.00499999 to a half.
+    Narrowed to 24 whole digits, the quotient has fourteen, so the result is exact for any
+    ``count`` below ``10 ** (14 - places)``. Division by zero gives null.
     """
-    step = denominator * F.lit(Decimal(10) ** -(places + 1))
-    divisible = numerator - F.try_mod(numerator, step)
-    return F.round(F.try_divide(divisible, denominator), places)
+    return F.round(F.try_divide(amount.cast("decimal(26,2)"), count.cast("bigint")), places)
 
 
 def fixed_point(value: Column, places: int, missing: str = "NA") -> Column:

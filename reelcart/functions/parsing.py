@@ -33,14 +33,27 @@ def clean_line(line: Column) -> Column:
     return F.when(has_mark, F.substr(stripped, F.lit(2))).otherwise(stripped)
 
 
-def split_fields(line: Column, limit: int = -1) -> Column:
-    """Split at every :data:`FIELD_SEPARATOR`. Empty fields stay and there is no quoting."""
-    return F.split(line, FIELD_SEPARATOR, limit)
+def split_fields(line: Column) -> Column:
+    """Split at every :data:`FIELD_SEPARATOR`, for :func:`field` to read. There is no quoting."""
+    # Spark compiles a split pattern anew for every row unless it is a single character, so all
+    # separators become commas first. Only tabs, which may or may not separate, need the pattern.
+    comma = F.lit(",")
+    without_tabs = F.replace(F.replace(line, F.lit("::"), comma), F.lit(";"), comma)
+    with_tabs = F.regexp_replace(line, FIELD_SEPARATOR, ",")
+    return F.split(F.when(line.contains("\t"), with_tabs).otherwise(without_tabs), ",")
 
 
 def field(fields: Column, index: int) -> Column:
-    """Return the field at ``index`` (from 0) without its blanks; null if the line is shorter."""
-    return strip_blanks(F.get(fields, index))
+    """Return the field at ``index`` (from 0) without its spaces; null if the line is shorter."""
+    return F.trim(F.get(fields, index))
+
+
+def inner_text(line: Column) -> Column:
+    """Return all that stands between a line's first and last separator, without outer blanks."""
+    after_first = F.get(F.split(line, FIELD_SEPARATOR, 2), 1)
+    last_field = F.element_at(F.split(line, FIELD_SEPARATOR), -1)
+    before_last = F.left(after_first, F.length(after_first) - F.length(last_field))
+    return strip_blanks(F.regexp_replace(before_last, rf"(?:{FIELD_SEPARATOR})\z", ""))
 
 
 def non_empty(text: Column) -> Column:

@@ -7,8 +7,8 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,8 @@ from reelcart.operators.joins import enrich
 RECORD_DAMPING = 4.0
 RECORD_FEATURES = ("record_mean", "record_weight")
 
+_PROBABILITY_BINS = 10_000
+
 
 @dataclass(frozen=True)
 class LogisticModel:
@@ -74,17 +76,32 @@ def fit_logistic(
 def forecast_quality(
     scored: DataFrame, label: str, probability: str, base_rate: float
 ) -> dict[str, float | None]:
-    """Judge probabilities on the rows with a label, beside always predicting ``base_rate``."""
-    known = scored.select(F.col(label).cast("double").alias("label"), probability).dropna()
-    figures = known.agg(
-        F.count("*").alias("n_labelled"),
-        F.count_if(F.col("label") == 1).alias("n_positive"),
-        F.avg((F.col(probability) - F.col("label")) ** 2).alias("mean_squared_error"),
-        F.avg((base_rate - F.col("label")) ** 2).alias("baseline_mean_squared_error"),
-    ).first()
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol=probability)
-    area = evaluator.evaluate(known) if 0 < figures.n_positive < figures.n_labelled else None
-    return {**figures.asDict(), "area_under_roc": area}
+    """Judge probabilities on the rows with a label, beside always predicting ``base_rate``.
+
+    One pass counts the rows into narrow bins of probability, so nothing has to be sorted.
+    """
+    outcome = F.col(label).cast("double")
+    bins = (
+        scored.where(outcome.isNotNull())
+        .groupBy(F.floor(F.col(probability) * _PROBABILITY_BINS))
+        .agg(F.sum(outcome), F.sum(1 - outcome), F.sum((F.col(probability) - outcome) ** 2))
+        .collect()
+    )
+    _, positives, negatives, squared_errors = np.array(sorted(bins)).reshape(-1, 4).T
+    n_positive, n_negative = positives.sum(), negatives.sum()
+    ordered_pairs = positives @ (negatives.cumsum() - negatives / 2)
+    baseline_errors = n_positive * (1 - base_rate) ** 2 + n_negative * base_rate**2
+    n_rows = int(n_positive + n_negative)
+    return {
+        "n_labelled": n_rows,
+        "area_under_roc": _ratio(ordered_pairs, n_positive * n_negative),
+        "mean_squared_error": _ratio(squared_errors.sum(), n_rows),
+        "baseline_mean_squared_error": _ratio(baseline_errors, n_rows),
+    }
+
+
+def _ratio(part: float, whole: float) -> float | None:
+    return float(part / whole) if whole else None
 
 
 def track_record(examples: DataFrame, key: str, outcome: str) -> DataFrame:

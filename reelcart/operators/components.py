@@ -1,17 +1,27 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
 
-In each step every node joins the neighbour, or itself, with the lowest hash. That shrinks the
-graph by a constant factor whatever its shape, so even a long chain takes a logarithmic number of
-steps. A step is an aggregation and two joins; a hub's neighbours never meet in one task.
+In each step every node joins the node with the lowest hash among those it is seen to reach, which
+include all its neighbours. That shrinks the graph by a constant factor whatever its shape, so
+even a long chain takes a logarithmic number of steps. Tasks follow paths within their own share
+of the edges, which saves the many last steps on a graph that has become small. A step is an
+aggregation and two joins; a hub's neighbours never have to meet in one task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelcart.operators.joins import enrich
-from reelcart.workspace import materialize
+from reelcart.workspace import materialize, ship_package
+
+# How many Arrow batches of edges a task looks at together: two million edges by default.
+_BATCHES_PER_SHARE = 200
 
 
 def connected_components(edges: DataFrame, source: str, target: str) -> DataFrame:
@@ -37,11 +47,34 @@ def connected_components(edges: DataFrame, source: str, target: str) -> DataFram
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    options = links.select(F.explode(F.array("node", "neighbour")).alias("end"), "*").select(
-        F.col("end").alias("node"), F.explode(F.array("node", "neighbour")).alias("option")
-    )
-    luck = F.xxhash64("option", F.lit(seed))
-    return options.groupBy("node").agg(F.min_by("option", luck).alias("leader"))
+    ship_package(links.sparkSession)
+    hashes = {f"{end}_hash": F.xxhash64(end, F.lit(seed)) for end in links.columns}
+    offers = links.withColumns(hashes).mapInArrow(_offer_leaders, links.toDF("node", "offer").schema)
+    lowest = F.min_by("offer", F.xxhash64("offer", F.lit(seed)))
+    return offers.groupBy("node").agg(lowest.alias("leader"))
+
+
+def _offer_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pair each node with the lowest-hashed node that it reaches within one share of the edges."""
+    while share := list(islice(batches, _BATCHES_PER_SHARE)):
+        ends = pa.concat_arrays([batch[column] for column in (0, 1) for batch in share])
+        hashes = np.concatenate([batch[column] for column in (2, 3) for batch in share])
+        by_hash = np.argsort(hashes)
+        nodes = ends.take(by_hash).dictionary_encode()
+        numbers = np.empty(len(ends), np.int32)
+        numbers[by_hash] = nodes.indices
+        lowest = _lowest_reachable(len(nodes.dictionary), *numbers.reshape(2, -1))
+        yield pa.record_batch([nodes.dictionary, nodes.dictionary.take(lowest)], ["node", "offer"])
+
+
+def _lowest_reachable(n_nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    lowest = np.arange(n_nodes)
+    while (apart := lowest[one] != lowest[other]).any():
+        one, other = lowest[one[apart]], lowest[other[apart]]
+        np.minimum.at(lowest, np.maximum(one, other), np.minimum(one, other))
+        while (lowest[lowest] != lowest).any():
+            lowest = lowest[lowest]
+    return lowest
 
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:

@@ -23,13 +23,18 @@ def enrich(
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"the facts of a {how} join cannot be split")
     keys = [on] if isinstance(on, str) else list(on)
-    twins = {key: f"_dimension_{key}" for key in keys}
+    fact_keys = {f"_fact_{key}": _splittable(key) for key in keys}
+    dimension_keys = {f"_dimension_{key}": _splittable(key) for key in keys}
     for key in keys:
         dimension = dimension.where(F.col(key).isNotNull())
         if how in ("inner", "semi"):
             facts = facts.where(F.col(key).isNotNull())
-    matches = [_splittable(key) == _splittable(twin) for key, twin in twins.items()]
-    return facts.join(dimension.withColumnsRenamed(twins), matches, how).drop(*twins.values())
+    matches = [F.col(left) == F.col(right) for left, right in zip(fact_keys, dimension_keys)]
+    return (
+        facts.withColumns(fact_keys)
+        .join(dimension.withColumns(dimension_keys).drop(*keys), matches, how)
+        .drop(*fact_keys, *dimension_keys)
+    )
 
 
 def unmatched(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str]) -> DataFrame:
@@ -41,7 +46,7 @@ def _splittable(key: str) -> Column:
     """Return the key's own value as an expression that no neighbouring operator shares.
 
     Adaptive execution splits a join only if both sides come straight from a shuffle and nothing
-    after it counts on the partitioning. An aggregation on the same key, before or after the
-    join, would share its shuffle and thereby pin the hot key to one task.
+    after it counts on the partitioning. An aggregation or another join on the same key, before
+    or after, would share its shuffle and thereby pin the hot key to one task.
     """
     return F.greatest(key, key)

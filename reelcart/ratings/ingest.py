@@ -6,12 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelcart.functions.parsing import (
-    FIELD_SEPARATOR,
     clean_line,
     field,
+    inner_text,
     non_empty,
     split_fields,
-    strip_blanks,
     to_integer,
     to_number,
 )
@@ -24,8 +23,12 @@ OK, BAD_NUMBER, TOO_FEW_FIELDS = STATUSES = ("ok", "bad_number", "too_few_fields
 USER_ATTRIBUTES = ("gender", "age", "occupation_id", "zip")
 
 
-def _split_lines(lines: DataFrame) -> DataFrame:
-    return evaluate_once(lines, fields=split_fields(clean_line(F.col("line"))))
+def _cleaned(lines: DataFrame) -> DataFrame:
+    return evaluate_once(lines, line=clean_line(F.col("line")))
+
+
+def _with_fields(cleaned: DataFrame) -> DataFrame:
+    return evaluate_once(cleaned, fields=split_fields(F.col("line")))
 
 
 def _field(index: int) -> Column:
@@ -33,18 +36,18 @@ def _field(index: int) -> Column:
 
 
 def _is_record() -> Column:
-    first = F.substring(clean_line(F.col("line")), 1, 1)
-    return first.between("0", "9") | (first == "-")
+    line = F.col("line")
+    return ((line >= "0") & (line < chr(ord("9") + 1))) | line.startswith("-")
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
-    """Drop blank lines, headers and comments: all that starts with neither a digit nor ``-``."""
-    return lines.where(_is_record())
+    """Clean each line and keep those that start with a digit or ``-``: no headers or comments."""
+    return _cleaned(lines).where(_is_record())
 
 
 def _classify_ratings(lines: DataFrame) -> DataFrame:
     parsed = evaluate_once(
-        _split_lines(lines), movie_id=to_integer(_field(1)), rating=to_number(_field(2))
+        _with_fields(lines), movie_id=to_integer(_field(1)), rating=to_number(_field(2))
     )
     usable = F.col("movie_id").isNotNull() & F.col("rating").isNotNull()
     status = F.when(usable, OK).when(F.size("fields") < 3, TOO_FEW_FIELDS).otherwise(BAD_NUMBER)
@@ -77,15 +80,12 @@ def ingest_movies(lines: DataFrame) -> DataFrame:
     separators. A line of two fields has a title and no genres.
     """
     n_fields = F.size("fields")
-    last_field = F.element_at("fields", -1)
-    after_id = F.get(split_fields(clean_line(F.col("line")), limit=2), 1)
-    before_genres = F.left(after_id, F.length(after_id) - F.length(last_field))
-    inner_text = F.regexp_replace(before_genres, rf"(?:{FIELD_SEPARATOR})\z", "")
+    title = F.when(n_fields <= 3, _field(1)).otherwise(inner_text(F.col("line")))
     parsed = evaluate_once(
-        _split_lines(lines).where(n_fields >= 2),
+        _with_fields(_cleaned(lines)).where(n_fields >= 2),
         movie_id=to_integer(_field(0)),
-        title=non_empty(F.when(n_fields <= 3, _field(1)).otherwise(strip_blanks(inner_text))),
-        genres=split_genres(F.when(n_fields > 2, last_field)),
+        title=non_empty(title),
+        genres=split_genres(F.when(n_fields > 2, F.element_at("fields", -1))),
     )
     versions = parsed.where(F.col("movie_id").isNotNull()).withColumn(
         "genres", F.when(F.size("genres") > 0, F.col("genres"))
@@ -97,7 +97,7 @@ def ingest_movies(lines: DataFrame) -> DataFrame:
 def parse_users(lines: DataFrame) -> DataFrame:
     """Parse ``id, gender, age, occupation, zip`` lines one by one; a bad attribute is null."""
     return (
-        _split_lines(lines)
+        _with_fields(_cleaned(lines))
         .where(F.size("fields") >= 2)
         .select(
             "line_id",
@@ -118,7 +118,7 @@ def ingest_users(lines: DataFrame) -> DataFrame:
 
 def ingest_occupations(lines: DataFrame) -> DataFrame:
     """Parse ``id, name`` lines into one row per occupation; later lines win."""
-    versions = _split_lines(lines).select(
+    versions = _with_fields(_cleaned(lines)).select(
         "line_id",
         to_integer(_field(0)).alias("occupation_id"),
         non_empty(_field(1)).alias("occupation"),
@@ -132,7 +132,7 @@ def ingest_audit(lines: DataFrame, users: DataFrame, movies: DataFrame) -> DataF
     The last three counts are independent of each other. A file of nothing but ignored lines
     gets a row of zeros.
     """
-    rows = _classify_ratings(lines.select("file_name", "line", _is_record().alias("is_record")))
+    rows = _classify_ratings(_cleaned(lines).withColumn("is_record", _is_record()))
     status = F.when(F.col("is_record"), F.col("status"))
     return (
         flag_gaps(rows, users, movies)

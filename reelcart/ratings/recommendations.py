@@ -1,20 +1,21 @@
 """Recommending the movies that a user is most likely to rate next.
 
-The model has a user first pick a genre, by their own history smoothed with everyone's, and then
-a movie that leads with that genre, by its number of raters. ``score`` is the resulting chance.
+The model has a user first pick a genre, by how often they came back to it, smoothed with everyone's
+taste, and then a movie that leads with that genre, by its number of raters. Among one user's
+movies, ``score`` is proportional to the resulting chance.
 
 Scoring every user against every movie is out of the question, and not needed. Within a genre
 the order is the same for all users, so a user who has rated ``n`` of its movies finds their best
-``k`` among its first ``n + k``. Genres a user never touched share one weight and are covered in
-the same way by the overall chart. The candidates thus grow with the ratings, and the result is
-exactly what scoring everything would give.
+``k`` among its first ``n + k``. Genres a user never came back to share one weight and are covered
+in the same way by the overall chart. The candidates thus grow with the ratings, and the result
+is exactly what scoring everything would give.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelcart.operators.joins import enrich
@@ -27,7 +28,7 @@ from reelcart.sinks.results import write_figures, write_table
 from reelcart.workspace import materialize
 
 # How many movies of a user's own weigh as much as everyone's taste in genres.
-TASTE_SMOOTHING = 10.0
+TASTE_SMOOTHING = 5.0
 
 # The chart of all movies. No genre has this name, since the bar separates genres.
 _OVERALL = "|"
@@ -55,20 +56,14 @@ class Recommender:
         """Return each user's ``k`` best unrated movies, or all there are if fewer."""
         sizes = self.charts.groupBy("chart").agg(F.sum("n_raters").alias("chart_size"))
         everyone = sizes.where(F.col("chart") == _OVERALL).select("chart_size").scalar()
-        own = F.when(F.col("chart") != _OVERALL, F.col("n_seen") / F.col("chart_size")).otherwise(0)
-        tastes = enrich(self._progress(by_genre=True), sizes, "chart").select(
-            "user_id", "chart", "n_seen", (own + smoothing / everyone).alias("weight")
-        )
-        best = self._best_unseen(tastes, k)
-        totals = self._progress(by_genre=False).select("user_id", "n_seen")
-        chance = F.col("score") / (F.col("n_seen") + smoothing)
-        return best.join(totals, "user_id").select(
-            "user_id", "place", "movie_id", chance.alias("score")
-        )
+        returns = F.when(F.col("chart") != _OVERALL, F.col("n_seen") - 1).otherwise(0)
+        weight = returns / F.col("chart_size") + smoothing / everyone
+        followed = self._progress(by_genre=True).where((returns > 0) | (F.col("chart") == _OVERALL))
+        return self._best_unseen(enrich(followed, sizes, "chart"), weight, k)
 
     def most_popular(self, k: int = 10) -> DataFrame:
         """Return the baseline: each user's ``k`` unrated movies with the most raters."""
-        return self._best_unseen(self._progress(by_genre=False).withColumn("weight", F.lit(1.0)), k)
+        return self._best_unseen(self._progress(by_genre=False), F.lit(1.0), k)
 
     def _progress(self, by_genre: bool) -> DataFrame:
         """Count the movies that each user has rated of each chart."""
@@ -80,7 +75,8 @@ class Recommender:
             .agg(F.count("lead_genre").alias("n_seen"))
         )
 
-    def _best_unseen(self, tastes: DataFrame, k: int) -> DataFrame:
+    def _best_unseen(self, progress: DataFrame, weight: Column, k: int) -> DataFrame:
+        tastes = progress.select("user_id", "chart", "n_seen", weight.alias("weight"))
         slots = repeat_rows(tastes, F.col("n_seen") + k, "rank")
         candidates = (
             enrich(slots, self.charts, ["chart", "rank"])
@@ -88,7 +84,8 @@ class Recommender:
             .agg(F.max(F.col("n_raters") * F.col("weight")).alias("score"))
             .join(self.seen, ["user_id", "movie_id"], "anti")
         )
-        return top_k_per_group(candidates, ["user_id"], [F.desc("score"), "movie_id"], k)
+        best = top_k_per_group(candidates, ["user_id"], [F.desc("score"), "movie_id"], k)
+        return best.select("user_id", "place", "movie_id", "score")
 
 
 def recommend_and_report(

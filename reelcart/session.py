@@ -18,6 +18,10 @@ DEFAULT_SETTINGS = {
     # Joins rely on adaptive execution to split hot keys and to broadcast by measured size.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Where every partition of a dimension is measured to fit in memory, its facts need no sort.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Aggregating sketches falls back to sorting all rows beyond this many groups in a task.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # With one class loader for all sessions, generated code is compiled once and then reused.

@@ -94,9 +94,10 @@ def csv_from_lines(
         lines.where(F.col("folder").isin(*folders))
         .groupBy("folder", "file_name")
         .agg(F.min("line_id").alias("line_id"))
-    ).select("line_id")
-    headers = lines.where(F.col("folder").isin(*folders)).join(first_lines, "line_id", "semi")
-    header_lines = dict(headers.groupBy("folder").agg(F.min_by("line", "line_id")).collect())
+    )
+    openings = [row[1] for row in first_lines.groupBy("folder").agg(F.min("line_id")).collect()]
+    headers = lines.where(F.col("line_id").isin(openings)).select("folder", "line")
+    header_lines = dict(headers.collect())
     records = lines.where(F.col("line") != "").join(first_lines, "line_id", "anti")
 
     def parse(folder: str) -> CsvText:

@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyarrow.fs import FileType
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from reelcart import storage
@@ -23,6 +23,11 @@ PICTURE_SCHEMA = "file_path string, width int, height int, channels int, data bi
 # Spark keeps the listing of a file scan in memory, so one scan covers about this many files.
 FILES_PER_SCAN = 1_000_000
 
+_BYTES_PER_TASK = 16 * 2**20
+
+# The first three bytes of JPEG and of PNG content, in hex.
+_SIGNATURES = ("FFD8FF", "89504E")
+
 _ENTRY_SCHEMA = "file_path string, modified_at timestamp_ntz, is_folder boolean"
 
 
@@ -87,32 +92,41 @@ def map_pictures(
     spark = files.sparkSession
     spool = storage.OwnFolder(spark, scratch_path(spark, "pictures"), "files")
     signature = F.hex(F.substring("file_bytes", 1, 3))
-    candidates = files.where(signature.isin("FFD8FF", "89504E")).select(
+    candidates = files.where(signature.isin(*_SIGNATURES)).select(
         F.pmod(F.xxhash64("file_path"), shuffle_partitions(spark)).alias("shelf"),
+        F.octet_length("file_bytes").alias("n_bytes"),
         "file_path",
         "file_bytes",
     )
     name = F.regexp_replace(F.hex("file_path"), "(.{200})(?=.)", "$1/")
     path = F.format_string("%s/%s.img", "shelf", name)
-    shelves = write_images(candidates, spool.path, path, "file_bytes").groupBy("shelf").count()
-    sizes = dict(shelves.collect())
-    folders = [storage.child(spool.path, str(shelf)) for shelf in sizes]
-    n_scans = min(math.ceil(sum(sizes.values()) / files_per_scan), len(folders))
+    shelves = (
+        write_images(candidates, spool.path, path, "file_bytes")
+        .groupBy("shelf")
+        .agg(F.count("*").alias("n_files"), F.sum("n_bytes").alias("n_bytes"))
+        .collect()
+    )
+    n_files = sum(shelf.n_files for shelf in shelves)
+    n_scans = min(math.ceil(n_files / files_per_scan), len(shelves))
     results = [
-        materialize(transform(_scan_pictures(spark, spool, folders[scan::n_scans])))
+        materialize(transform(_scan_pictures(spark, spool, shelves[scan::n_scans])))
         for scan in range(n_scans)
     ]
     spool.remove()
     return union_all(results or [transform(empty_table(spark, PICTURE_SCHEMA))])
 
 
-def _scan_pictures(spark: SparkSession, spool: storage.OwnFolder, folders: list[str]) -> DataFrame:
+def _scan_pictures(spark: SparkSession, spool: storage.OwnFolder, shelves: list[Row]) -> DataFrame:
+    folders = [storage.child(spool.path, str(shelf.shelf)) for shelf in shelves]
     images = spark.read.load(folders, "image", dropInvalid=True, recursiveFileLookup=True)
-    name = F.regexp_extract("image.origin", rf"/{spool.name}/[0-9]+/(.*)\.img", 1)
-    return images.select(
+    name = F.regexp_extract("_metadata.file_path", rf"/{spool.name}/[0-9]+/(.*)\.img", 1)
+    pictures = images.select(
         F.unhex(F.replace(name, F.lit("/"))).cast("string").alias("file_path"),
         "image.width",
         "image.height",
         F.col("image.nChannels").alias("channels"),
         "image.data",
     )
+    # Spark would start a task for every few dozen files, however small they are.
+    n_tasks = sum(shelf.n_bytes for shelf in shelves) // _BYTES_PER_TASK
+    return pictures.coalesce(max(n_tasks, spark.sparkContext.defaultParallelism))

@@ -41,8 +41,14 @@ def test_every_separator_splits_and_empty_fields_stay(spark):
         "a,,": ["a", "", ""],
         "a:::b": ["a", ":b"],
         "a:b c": ["a:b c"],
+        "a ; b::c, d": ["a", "b", "c", "d"],
     }
-    assert_maps(spark, parsing.split_fields, expected)
+
+    def fields(line):
+        split = parsing.split_fields(line)
+        return F.array_compact(F.array(*(parsing.field(split, index) for index in range(6))))
+
+    assert_maps(spark, fields, expected)
 
 
 @few_examples

@@ -63,9 +63,9 @@ def test_recommendations_equal_scoring_every_movie(spark, like_a_cluster):
     genre_size = Counter(genre[movie] for movie in raters.elements())
 
     def chance(user, movie):
-        own = Counter(genre[other] for other in seen[user] if other in genre)
-        weight = own[genre[movie]] / genre_size[genre[movie]] + TASTE_SMOOTHING / raters.total()
-        return raters[movie] * weight / (own.total() + TASTE_SMOOTHING)
+        returns = max(sum(genre.get(other) == genre[movie] for other in seen[user]) - 1, 0)
+        weight = returns / genre_size[genre[movie]] + TASTE_SMOOTHING / raters.total()
+        return raters[movie] * weight
 
     def best(score):
         for user in seen:
@@ -78,8 +78,7 @@ def test_recommendations_equal_scoring_every_movie(spark, like_a_cluster):
         table(spark, "movies", [*((movie, None, name) for movie, name in genre.items()), (50,)]),
     )
     assert_same_rows(sorted_rows(recommender.recommend(4)), list(best(chance)))
-    popular = recommender.most_popular(4).select("user_id", "place", "movie_id", "score")
-    assert sorted_rows(popular) == list(best(lambda user, movie: raters[movie]))
+    assert sorted_rows(recommender.most_popular(4)) == list(best(lambda user, movie: raters[movie]))
 
 
 def test_recommendations_get_more_hits_than_the_most_popular_movies(spark, sample_dir, tmp_path):

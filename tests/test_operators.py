@@ -106,18 +106,20 @@ def test_a_giant_group_is_counted_without_listing_its_pairs(spark):
     assert rows_of(pairs.groupBy("n_both", "n_a", "n_b").count()) == [(2, 2, 2, n_items // 2)]
 
 
-def test_components_follow_long_chains_and_hubs(spark):
+@pytest.mark.parametrize("id_type", ["bigint", "string"])
+def test_components_follow_long_chains_and_hubs(spark, like_a_cluster, id_type):
     rng = random.Random(3)
     chain = rng.sample(range(1000, 2000), 400)
     edges = [*zip(chain, chain[1:]), *((-5, leaf) for leaf in range(3000, 3200)), (7, 7)]
     edges += [(rng.randrange(100, 400), rng.randrange(100, 400)) for _ in range(150)]
+    edges = [(str(a), str(b)) for a, b in edges] if id_type == "string" else edges
     members = defaultdict(set)
     for a, b in edges:
         joined = members[a] | members[b] | {a, b}
         members.update(dict.fromkeys(joined, joined))
     expected = [(node, min(others), len(others)) for node, others in members.items()]
 
-    table = frame(spark, [*edges, (1, None)], "a bigint, b bigint")
+    table = frame(spark, [*edges, edges[0][:1]], f"a {id_type}, b {id_type}").repartition(8)
     assert sorted_rows(connected_components(table, "a", "b")) == sorted(expected)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelcart import storage
 from reelcart.frames import photos
 from reelcart.frames.background import KEEP_MASKED, MaskRule, Remover
-from reelcart.frames.codecs import CODECS
+from reelcart.frames.codecs import REMOVAL_CODECS
 from reelcart.frames.models import choose_model
 from reelcart.plans.catalog import JOBS
 from reelcart.ratings import reports, strict, summaries
@@ -58,7 +58,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def build_parser() -> ArgumentParser:
     """Return the parser for all commands."""
-    parser = ArgumentParser(prog="reelcart", description="Spark jobs for ratings, shops and frames.")
+    parser = ArgumentParser(prog="reelcart", description="Analyse ratings, orders and frames.")
     parser.add_argument("--master", help="Spark master URL; leave it out under spark-submit")
     parser.add_argument("--traceback", action="store_true", help="show where a job failed")
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
@@ -91,7 +91,9 @@ def _add_jobs(run: ArgumentParser) -> None:
             if option in ("spark", "data_dir", "output_dir"):
                 continue
             default = parameter.default
-            if isinstance(default, tuple):
+            if isinstance(default, bool):
+                shape = {"action": "store_true"}
+            elif isinstance(default, tuple):
                 shape = {"type": type(default[0]), "nargs": len(default)}
             else:
                 shape = {"type": str if default is None else type(default)}
@@ -144,6 +146,7 @@ def _load_ratings(spark: SparkSession, args: Namespace) -> None:
 def _merge_files(spark: SparkSession, args: Namespace) -> None:
     totals = MovieTotals(spark, storage.child(args.output_dir, "movie_totals"))
     totals.merge(read_lines(spark, args.ratings))
+    totals.read().show()
 
 
 def _upsert_ratings(spark: SparkSession, args: Namespace) -> None:
@@ -184,16 +187,17 @@ def _add_picture_commands(add: AddCommand) -> None:
     stream.add_argument("--interval", help="keep running, with a batch this often: '5 seconds'")
     for command in (encode, folder, stream):
         command.add_argument("output_dir")
-    for command, codec in ((folder, None), (stream, "ppm")):
+    for command, codec in ((folder, "builtin"), (stream, "ppm")):
         command.add_argument("--model", help="a .json, .onnx or .tflite file; default: brightness")
-        command.add_argument("--codec", choices=CODECS, default=codec)
+        command.add_argument("--codec", choices=REMOVAL_CODECS, default=codec)
         command.add_argument("--threshold", type=float, default=KEEP_MASKED.threshold)
         command.add_argument("--keep", choices=("above", "below"), default=KEEP_MASKED.keep)
         command.add_argument("--colour", type=int, nargs=3, default=KEEP_MASKED.colour)
 
 
-def _mask_rule(args: Namespace) -> MaskRule:
-    return MaskRule(args.threshold, args.keep, tuple(args.colour))
+def _remover(spark: SparkSession, args: Namespace) -> Remover:
+    rule = MaskRule(args.threshold, args.keep, tuple(args.colour))
+    return Remover(choose_model(spark, args.model), REMOVAL_CODECS[args.codec], rule)
 
 
 def _photo_messages(spark: SparkSession, args: Namespace) -> None:
@@ -201,13 +205,12 @@ def _photo_messages(spark: SparkSession, args: Namespace) -> None:
 
 
 def _photo_backgrounds(spark: SparkSession, args: Namespace) -> None:
-    model, codec = choose_model(spark, args.model), CODECS.get(args.codec)
     files = read_files(spark, args.photo_dir)
-    photos.remove_photo_backgrounds(files, args.output_dir, model, _mask_rule(args), codec)
+    photos.remove_photo_backgrounds(files, args.output_dir, _remover(spark, args))
 
 
 def _stream_backgrounds(spark: SparkSession, args: Namespace) -> None:
-    remover = Remover(choose_model(spark, args.model), CODECS[args.codec], _mask_rule(args))
+    remover = _remover(spark, args)
     endless = args.source.startswith(SOCKET_PREFIX)
     interval = args.interval or ("1 second" if endless else None)
     to = Destination(args.output_dir, interval, args.checkpoint)

@@ -5,25 +5,22 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelcart.frames.codecs import Codec, CodecFactory, PpmCodec
+from reelcart.frames.codecs import CodecFactory, PpmCodec, encode_png
 from reelcart.frames.messages import NOT_PICTURE, unpack_frames
-from reelcart.frames.models import (
-    FOREGROUND_THRESHOLD,
-    Model,
-    ModelFactory,
-    brightness_model,
-    mask_of,
-)
+from reelcart.frames.models import FOREGROUND_THRESHOLD, ModelFactory, brightness_model, mask_of
 from reelcart.functions.encoding import base_name
 from reelcart.operators.joins import enrich
 from reelcart.operators.resources import map_with_resource
 from reelcart.sinks.images import write_images
+from reelcart.sources.images import map_pixels
+from reelcart.workspace import materialize
 
 SUCCESS, SKIPPED, ERROR = "Success", "Skipped", "Error"
 
@@ -60,54 +57,76 @@ PAINT_MASKED = MaskRule(threshold=0.2, keep="below")
 
 @dataclass(frozen=True)
 class Remover:
-    """Everything that decides what becomes of a picture."""
+    """Everything that decides what becomes of a picture.
+
+    Without a ``codec``, JPEG and PNG are read by Spark's own decoders and written as PNG.
+    """
 
     model: ModelFactory = brightness_model
-    codec: CodecFactory = PpmCodec
+    codec: CodecFactory | None = PpmCodec
     rule: MaskRule = KEEP_MASKED
 
 
+class _Painter:
+    """A remover with its model and codec loaded, as each task holds it."""
+
+    OUTPUTS = "kept_pixels bigint, pixel_sum bigint, pixels_sha256 string, picture binary"
+
+    def __init__(self, remover: Remover) -> None:
+        self._model = remover.model()
+        self._codec = remover.codec() if remover.codec else None
+        self._rule = remover.rule
+
+    def paint(self, pixels: np.ndarray, name: str) -> dict[str, Any]:
+        painted, n_kept = self._rule.replace_background(pixels, mask_of(self._model, pixels))
+        return {
+            "kept_pixels": n_kept,
+            "pixel_sum": int(painted.sum()),
+            "pixels_sha256": hashlib.sha256(painted.tobytes()).hexdigest(),
+            "picture": self._codec.encode(painted, name) if self._codec else encode_png(painted),
+        }
+
+    def decode_and_paint(self, payload: bytes, name: str) -> dict[str, Any] | None:
+        pixels = self._codec.decode(payload)
+        if pixels is None:
+            return None
+        return {"width": pixels.shape[1], "height": pixels.shape[0], **self.paint(pixels, name)}
+
+
 def out_name(file_name: Column) -> Column:
     """Return the name under which the processed picture of a row's ``frame_id`` is written."""
     return F.format_string(OUT_NAME, "frame_id", file_name)
 
 
+def paint_files(files: DataFrame, remover: Remover) -> DataFrame:
+    """Return the processed ``picture`` and its measures for each file with JPEG or PNG content."""
+    return map_pixels(files, partial(_Painter, remover), _Painter.paint, _Painter.OUTPUTS)
+
+
 def remove_backgrounds(messages: DataFrame, remover: Remover = Remover()) -> DataFrame:
     """Return one row per message, with its ``status`` and, on success, the encoded ``picture``.
 
     A payload that is no picture is ``Skipped``; any other failure is an ``Error``, and ``detail``
-    says which. No frame fails the job. Works on tables and on streams.
+    says which. No frame fails the job. With a codec this is a single pass without a shuffle, and
+    ``messages`` may be a stream.
     """
-
-    def process(tools: tuple[Model, Codec], payload: bytes, name: str) -> dict[str, Any] | None:
-        model, codec = tools
-        pixels = codec.decode(payload)
-        if pixels is None:
-            return None
-        painted, n_kept = remover.rule.replace_background(pixels, mask_of(model, pixels))
-        return {
-            "width": painted.shape[1],
-            "height": painted.shape[0],
-            "kept_pixels": n_kept,
-            "pixel_sum": int(painted.sum()),
-            "pixels_sha256": hashlib.sha256(painted.tobytes()).hexdigest(),
-            "picture": codec.encode(painted, name),
-        }
-
-    identity = ["message_id", "connection_id", "frame_id", "filename"]
     sound_payload = F.when(F.isnull("fault"), F.col("payload"))
-    processed = map_with_resource(
-        unpack_frames(messages).withColumn("payload", sound_payload),
-        lambda: (remover.model(), remover.codec()),
-        process,
-        inputs=["payload", "filename"],
-        keep=[*identity, "fault"],
-        outputs=(
-            "width int, height int, kept_pixels bigint, pixel_sum bigint, "
-            "pixels_sha256 string, picture binary"
-        ),
-    )
-    done = F.col("width").isNotNull()
+    frames = unpack_frames(messages).withColumn("payload", sound_payload)
+    known = ["message_id", "connection_id", "frame_id", "filename", "fault"]
+    if remover.codec is None:
+        path = F.col("message_id").cast("string").alias("file_path")
+        painted = paint_files(frames.select(path, F.col("payload").alias("file_bytes")), remover)
+        processed = enrich(frames.select(*known, path), painted, "file_path", "left")
+    else:
+        processed = map_with_resource(
+            frames,
+            partial(_Painter, remover),
+            _Painter.decode_and_paint,
+            inputs=["payload", "filename"],
+            keep=known,
+            outputs=f"width int, height int, {_Painter.OUTPUTS}",
+        )
+    done = F.col("kept_pixels").isNotNull()
     failure = F.coalesce("fault", "error")
     return processed.withColumns(
         {
@@ -115,7 +134,7 @@ def remove_backgrounds(messages: DataFrame, remover: Remover = Remover()) -> Dat
             "out_name": F.when(done, out_name(base_name(F.col("filename")))).otherwise(""),
             "detail": F.when(~done, F.coalesce(failure, F.lit(NOT_PICTURE))),
         }
-    ).drop("fault", "error")
+    ).drop("fault", "error", "file_path")
 
 
 def remove_and_write(
@@ -147,7 +166,7 @@ def remove_and_write(
         .select("message_id")
     )
     if not winners.isEmpty():
-        written(enrich(messages, winners, "message_id", "semi")).count()
+        written(enrich(messages, materialize(winners), "message_id", "semi")).count()
     return statuses
 
 

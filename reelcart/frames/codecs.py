@@ -68,6 +68,9 @@ class OpenCvCodec:
 
 CODECS: dict[str, CodecFactory] = {"ppm": PpmCodec, "opencv": OpenCvCodec}
 
+# Background removal can also do without a codec, by Spark's own JPEG and PNG decoders.
+REMOVAL_CODECS: dict[str, CodecFactory | None] = {**CODECS, "builtin": None}
+
 
 def encode_png(pixels: np.ndarray) -> bytes:
     """Return the pixels as an 8-bit colour PNG."""

@@ -53,7 +53,9 @@ def train_person_model(
     model = fit_logistic(cells.where(training), PIXEL_FEATURES, "is_person", weight="n_pixels")
     path = storage.child(output_dir, MODEL_FILE)
     model.save(spark, path)
-    write_figures(spark, _overlap(cells.where(~training), model), output_dir, "person_model_quality")
+    if train_before is not None:
+        quality = _overlap(cells.where(~training), model)
+        write_figures(spark, quality, output_dir, "person_model_quality")
     return saved_model(spark, path)
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from typing import Any
 
 import numpy as np
@@ -10,23 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelcart import storage
-from reelcart.frames.background import KEEP_MASKED, MaskRule, out_name
-from reelcart.frames.codecs import Codec, CodecFactory, encode_png
+from reelcart.frames.background import Remover, out_name, paint_files
 from reelcart.frames.messages import frame_messages
-from reelcart.frames.models import Model, ModelFactory, brightness_model, mask_of
 from reelcart.functions.dates import to_epoch_seconds
 from reelcart.functions.encoding import to_base64
 from reelcart.operators.ordered import number_rows
-from reelcart.operators.resources import map_with_resource
 from reelcart.sinks.images import write_images
 from reelcart.sinks.results import write_report, write_table
-from reelcart.sources.images import map_pictures
+from reelcart.sources.images import map_pictures, map_pixels
 
 # The endings of the files that become frames.
 PHOTO_ENDINGS = ("jpg", "jpeg", "png")
 
-_PICTURE = ["file_path", "width", "height", "channels", "data"]
-
 
 def describe_photos(files: DataFrame) -> DataFrame:
     """Tell of every file whether it is a ``readable`` picture, with its size and channel means.
@@ -34,12 +28,12 @@ def describe_photos(files: DataFrame) -> DataFrame:
     Content decides, not the file's ending.
     """
 
-    def describe(_: None, file_path: str, pixels: np.ndarray) -> dict[str, Any]:
+    def describe(resource: None, pixels: np.ndarray, file_path: str) -> dict[str, Any]:
         red, green, blue = (pixels[..., channel].mean() for channel in range(3))
         return {"mean_blue": blue, "mean_green": green, "mean_red": red}
 
     outputs = "mean_blue double, mean_green double, mean_red double"
-    described = _map_pixels(files, lambda: None, describe, outputs).drop("error")
+    described = map_pixels(files, lambda: None, describe, outputs).drop("error")
     return (
         files.select("file_path")
         .join(described, "file_path", "left")
@@ -72,35 +66,21 @@ def write_messages(files: DataFrame, output_dir: str) -> DataFrame:
 
 
 def remove_photo_backgrounds(
-    files: DataFrame,
-    output_dir: str,
-    model: ModelFactory = brightness_model,
-    rule: MaskRule = KEEP_MASKED,
-    codec: CodecFactory | None = None,
+    files: DataFrame, output_dir: str, remover: Remover = Remover(codec=None)
 ) -> DataFrame:
     """Remove the background of each readable photo, numbered as by :func:`frames_from_images`.
 
     The results go to ``pictures`` and a row for each to the table ``photo_status``. Their content
-    is lossless PNG under any ending, unless a ``codec`` is given to encode them. A photo on which
-    the model fails has an ``error`` and no file.
+    is lossless PNG under any ending, unless the remover has a codec to encode them. A photo on
+    which the model fails has an ``error`` and no file.
     """
-
-    def process(tools: tuple[Model, Codec | None], path: str, pixels: np.ndarray) -> dict[str, Any]:
-        segmenter, encoder = tools
-        painted, n_kept = rule.replace_background(pixels, mask_of(segmenter, pixels))
-        content = encoder.encode(painted, path) if encoder else encode_png(painted)
-        return {"kept_pixels": n_kept, "picture": content}
-
-    def load() -> tuple[Model, Codec | None]:
-        return model(), codec() if codec else None
-
     # Numbers depend on which files are readable, so pictures are made first and named after.
-    processed = _map_pixels(_photos(files), load, process, "kept_pixels bigint, picture binary")
-    named = processed.join(_frame_ids(processed), "file_path").select(
+    painted = paint_files(_photos(files), remover).drop("pixel_sum", "pixels_sha256")
+    named = painted.join(_frame_ids(painted), "file_path").select(
         "frame_id",
         "file_path",
         out_name(F.substring_index("file_path", "/", -1)).alias("out_name"),
-        *processed.columns[1:],
+        *painted.columns[1:],
     )
     folder = storage.child(output_dir, "pictures")
     written = write_images(named, folder, F.col("out_name"), "picture")
@@ -113,25 +93,3 @@ def _photos(files: DataFrame) -> DataFrame:
 
 def _frame_ids(readable: DataFrame) -> DataFrame:
     return number_rows(readable.select("file_path"), "frame_id", ["file_path"])
-
-
-def _map_pixels(
-    files: DataFrame,
-    load: Callable[[], Any],
-    apply: Callable[[Any, str, np.ndarray], dict[str, Any]],
-    outputs: str,
-) -> DataFrame:
-    """Call ``apply(resource, file_path, pixels)`` on each picture; grey fills all three colours."""
-
-    def apply_to_rgb(
-        resource: Any, path: str, width: int, height: int, channels: int, data: bytes
-    ) -> dict[str, Any]:
-        stored = np.frombuffer(data, np.uint8).reshape(height, width, channels)
-        return apply(resource, path, stored[..., [0, 0, 0] if channels == 1 else [2, 1, 0]])
-
-    def transform(pictures: DataFrame) -> DataFrame:
-        return map_with_resource(
-            pictures, load, apply_to_rgb, inputs=_PICTURE, keep=_PICTURE[:3], outputs=outputs
-        )
-
-    return map_pictures(files, transform)

@@ -76,7 +76,7 @@ def fit_logistic(
 def forecast_quality(
     scored: DataFrame, label: str, probability: str, base_rate: float
 ) -> dict[str, float | None]:
-    """Judge probabilities on the rows with a label, beside always predicting ``base_rate``.
+    """Assess probabilities on the rows with a label, beside always predicting ``base_rate``.
 
     One pass counts the rows into narrow bins of probability, so nothing has to be sorted.
     """

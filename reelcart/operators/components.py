@@ -49,7 +49,8 @@ def connected_components(edges: DataFrame, source: str, target: str) -> DataFram
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
     ship_package(links.sparkSession)
     hashes = {f"{end}_hash": F.xxhash64(end, F.lit(seed)) for end in links.columns}
-    offers = links.withColumns(hashes).mapInArrow(_offer_leaders, links.toDF("node", "offer").schema)
+    offer_schema = links.toDF("node", "offer").schema
+    offers = links.withColumns(hashes).mapInArrow(_offer_leaders, offer_schema)
     lowest = F.min_by("offer", F.xxhash64("offer", F.lit(seed)))
     return offers.groupBy("node").agg(lowest.alias("leader"))
 

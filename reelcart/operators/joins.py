@@ -42,6 +42,16 @@ def unmatched(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str]) -
     return enrich(facts, dimension, on, "anti")
 
 
+def in_key_range(dimension: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """Narrow a dimension to the range of keys in ``facts``, which changes no join with them.
+
+    The bounds reach the Parquet scan. Where ids grow with time, a small batch of recent facts
+    so reads a small part of a large dimension.
+    """
+    lowest, highest = (facts.agg(bound(key)).scalar() for bound in (F.min, F.max))
+    return dimension.where(F.col(key).between(lowest, highest))
+
+
 def _splittable(key: str) -> Column:
     """Return the key's own value as an expression that no neighbouring operator shares.
 

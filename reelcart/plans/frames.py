@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelcart import storage
 from reelcart.frames import background, learning, photos, pictures, sequence
 from reelcart.frames.background import KEEP_MASKED, PAINT_MASKED, MaskRule, Remover
-from reelcart.frames.codecs import CODECS
+from reelcart.frames.codecs import CODECS, REMOVAL_CODECS
 from reelcart.frames.models import choose_model
 from reelcart.sinks.results import write_table
 from reelcart.sources.images import landed_files
@@ -77,7 +77,8 @@ def remove_backgrounds(
     colour: tuple[int, int, int] = PAINT_MASKED.colour,
 ) -> DataFrame:
     """Paint the masked pixels of stored frames grey, and write the pictures and their statuses."""
-    remover = Remover(choose_model(spark, model), CODECS[codec], MaskRule(threshold, keep, colour))
+    rule = MaskRule(threshold, keep, colour)
+    remover = Remover(choose_model(spark, model), REMOVAL_CODECS[codec], rule)
     return _remove_and_write(_messages(spark, data_dir), remover, output_folder(spark, output_dir))
 
 
@@ -139,4 +140,5 @@ def folder_remove_backgrounds(
 ) -> DataFrame:
     """Remove the backgrounds of all JPEG and PNG photos and write the results as image files."""
     files, folder = landed_files(spark, data_dir), output_folder(spark, output_dir)
-    return photos.remove_photo_backgrounds(files, folder, choose_model(spark, model)).drop("error")
+    remover = Remover(choose_model(spark, model), codec=None)
+    return photos.remove_photo_backgrounds(files, folder, remover).drop("error")

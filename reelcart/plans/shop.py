@@ -31,10 +31,15 @@ PRODUCTS = "products"
 REVIEWS = "order_reviews"
 
 
-def shop_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the five CSV exports as tables with inferred types, and describe their columns."""
+def shop_csv_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, declared: bool = False
+) -> DataFrame:
+    """Write the five CSV exports as tables with inferred types, and describe their columns.
+
+    With ``declared``, they get the columns and types of the shop's tables instead.
+    """
     texts = landed_csv(spark, data_dir, list(exports.EXPORTS))
-    return exports.load_inferred(texts, output_folder(spark, output_dir))
+    return exports.load_tables(texts, output_folder(spark, output_dir), declared=declared)
 
 
 def shop_analysis_run(
@@ -135,6 +140,12 @@ def product_sales_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.product_sales_reviews(*read_tables(spark, data_dir, ITEMS, REVIEWS, PRODUCTS))
 
 
+def shipping_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give for each item the days between its deadline and its hand-over to the carrier."""
+    delays = delivery.shipping_delay(*read_tables(spark, data_dir, ITEMS, ORDERS))
+    return delays.select("order_id", "delay_days")
+
+
 def delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each item's hand-over to the carrier with its deadline, and label it."""
     return delivery.delivery_performance(*read_tables(spark, data_dir, ITEMS, ORDERS))

@@ -122,6 +122,8 @@ SELECT order_id, product_id, seller_id, {_DELAY} AS delay_days,
 FROM order_items JOIN shop_orders USING (order_id)
 """
 
+SHIPPING_DELAY = f"SELECT order_id, delay_days FROM ({DELIVERY_PERFORMANCE})"
+
 REVIEWS_BY_DELIVERY = f"""
 SELECT performance, count(DISTINCT order_id) AS n_orders, count(score) AS n_scores,
        avg(score) AS avg_score

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelcart.frames.background import Remover
-from reelcart.frames.codecs import CODECS
+from reelcart.frames.codecs import REMOVAL_CODECS
 from reelcart.frames.models import choose_model
 from reelcart.sources.streams import stream_landed_lines, stream_landed_messages, stream_table
 from reelcart.sources.tables import read_table, read_tables
@@ -90,10 +90,11 @@ def stream_remove_backgrounds(
 ) -> DataFrame:
     """Paint the backgrounds of streaming frames grey, and write the pictures and a status table."""
     messages = stream_landed_messages(spark, data_dir)
-    remover = Remover(choose_model(spark, model), CODECS[codec])
+    remover = Remover(choose_model(spark, model), REMOVAL_CODECS[codec])
     job = frames.remove_backgrounds(messages, _to(spark, output_dir, interval), remover)
     identity = ["message_id", "connection_id", "frame_id", "filename"]
-    return job.result().select(*identity, "status", "out_name", "kept_pixels", "pixel_sum", "detail")
+    outcome = ["status", "out_name", "kept_pixels", "pixel_sum", "detail"]
+    return job.result().select(*identity, *outcome)
 
 
 def stream_frame_summary(

@@ -57,8 +57,8 @@ class MovieTotals:
 
     def merge(self, lines: DataFrame) -> None:
         """Add the raw lines of a delivery of whole files, skipping files whose name is known."""
-        fresh = unmatched(lines, self.merged_files(), "file_name")
-        sums = materialize(sum_and_count(ingest_ratings(fresh), ["file_name", "movie_id"], "rating"))
+        fresh = ingest_ratings(unmatched(lines, self.merged_files(), "file_name"))
+        sums = materialize(sum_and_count(fresh, ["file_name", "movie_id"], "rating"))
         # The names are filed under the version to come, so they count only once the totals do.
         version = self._totals.version + 1
         self._files.write(sums.select("file_name").distinct(), version)

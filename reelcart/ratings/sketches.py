@@ -11,10 +11,12 @@ from reelcart.operators.sketches import distinct_sketch
 from reelcart.ratings.dimensions import with_genre
 from reelcart.ratings.stats import with_year
 
-# A movie is listed if its estimate falls short of the wanted share by at most this fraction.
-_SHARE_TOLERANCE = 0.1
-# A frequent-items sketch of m counters is off by at most this factor times rows / m.
-_SKETCH_ERROR_FACTOR = 3.5
+# An estimated count may be off by this fraction of the count that is asked for.
+_TOLERANCE = 0.1
+# A frequent-items sketch misses or misjudges an item by at most this factor times rows / counters.
+_SKETCH_ERROR_FACTOR = 7
+# The sketches of a million scan tasks are too much for one task, so this many tasks merge them.
+_MERGE_BRANCHES = 1024
 
 
 def genre_reach_sketches(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -42,12 +44,15 @@ def most_rated_movies(ratings: DataFrame, share: float = 0.005) -> DataFrame:
 
     Every such movie is listed, and none with less than four fifths of that share.
     """
-    listed_share = share * (1 - _SHARE_TOLERANCE)
-    most_listed = math.ceil(1 / (share * (1 - 2 * _SHARE_TOLERANCE)))
-    counters = math.ceil(_SKETCH_ERROR_FACTOR / (share * _SHARE_TOLERANCE))
-    frequent = F.call_function("approx_top_k", "movie_id", F.lit(most_listed), F.lit(counters))
+    counters = F.lit(math.ceil(_SKETCH_ERROR_FACTOR / (share * _TOLERANCE)))
+    frequent = F.call_function("approx_top_k", "movie_id", counters, counters)
     return (
-        ratings.agg(frequent.alias("frequent"), F.count("*").alias("n_total"))
-        .select(F.inline("frequent").alias("movie_id", "approx_ratings"), "n_total")
-        .where(F.col("approx_ratings") >= F.col("n_total") * listed_share)
+        ratings.withColumn("branch", F.spark_partition_id() % _MERGE_BRANCHES)
+        .groupBy("branch")
+        .agg(frequent.alias("frequent"))
+        .select(F.inline("frequent").alias("movie_id", "count"))
+        .groupBy("movie_id")
+        .agg(F.sum("count").alias("approx_ratings"))
+        .withColumn("n_total", ratings.groupBy().count().scalar())
+        .where(F.col("approx_ratings") >= F.col("n_total") * (share * (1 - _TOLERANCE)))
     )

@@ -64,7 +64,7 @@ def ingest_ratings_or_fail(lines: DataFrame) -> DataFrame:
     return _parse(lines).where(passes).select(*_VALUES)
 
 
-def judge_files(lines: DataFrame) -> DataFrame:
+def check_files(lines: DataFrame) -> DataFrame:
     """Return one verdict per file: ``accepted`` if no line is bad, else an ``error`` naming one."""
     bad_line_id = F.when(F.col("is_bad"), F.col("line_id"))
     per_file = (
@@ -93,7 +93,7 @@ def load_accepted_files(lines: DataFrame, output_dir: str) -> StrictLoad:
 
     A rejected file adds no rows and does not hold up the others.
     """
-    verdicts = write_table(judge_files(lines), output_dir, "rating_files")
+    verdicts = write_table(check_files(lines), output_dir, "rating_files")
     for rejection in verdicts.select("error").dropna().take(_LOGGED_REJECTIONS):
         logger.warning("%s", rejection.error)
     accepted = enrich(lines, verdicts.where("accepted").select(*_FILE), _FILE, "semi")

@@ -50,20 +50,26 @@ class Shop(NamedTuple):
     reviews: DataFrame
 
 
-def load_inferred(exports: Mapping[str, CsvText], output_dir: str) -> DataFrame:
-    """Write each export as a table with inferred types, and describe all their columns."""
-    schemas = infer_schemas(exports)
+def load_tables(
+    exports: Mapping[str, CsvText], output_dir: str, *, declared: bool = False
+) -> DataFrame:
+    """Write each export as the table ``<folder>_typed``, and describe all their columns.
+
+    Types are inferred from the values or, with ``declared``, are those of the shop's tables.
+    """
     spark = next(iter(exports.values())).records.sparkSession
+    if declared:
+        tables = {name: declared_records(name, exports[name]).drop("line_id") for name in exports}
+    else:
+        inferred = infer_schemas(exports)
+        tables = {name: text.table(inferred[name]) for name, text in exports.items() if text.header}
 
     def load(folder: str) -> DataFrame:
-        if schemas[folder].fields:
-            table = write_table(exports[folder].table(schemas[folder]), output_dir, folder)
-            profile = profile_columns(table)
-        else:
-            profile = empty_table(spark, PROFILE_SCHEMA)
-        return profile.select(F.lit(folder).alias("folder"), "*")
-
-    return union_all(map_concurrently(spark, load, exports))
+        profile = profile_columns(write_table(tables[folder], output_dir, f"{folder}_typed"))
+        return profile.withColumn("folder", F.lit(folder))
+
+    layout = empty_table(spark, f"folder string, {PROFILE_SCHEMA}")
+    return union_all([layout, *map_concurrently(spark, load, tables)])
 
 
 def declared_records(folder: str, text: CsvText, *, text_ids: bool = False) -> DataFrame:

@@ -13,22 +13,23 @@ from reelcart import storage
 logger = logging.getLogger(__name__)
 
 
-def result_path(
-    spark: SparkSession, output_dir: str, name: str, partition_by: str | None = None
-) -> str:
-    """Return where the result ``name`` goes, unless something other than a result lies there."""
-    path = storage.child(output_dir, name)
-    own_prefixes = ("part-", "_", ".") + ((f"{partition_by}=",) if partition_by else ())
-    for entry in storage.list_names(spark, path):
-        if not entry.startswith(own_prefixes):
-            raise FileExistsError(f"{path} holds {entry}, which is not part of an earlier result")
+def _claim(spark: SparkSession, output_dir: str, name: str) -> str:
+    """Return the path of the result ``name``, unless something else already lies there.
+
+    A hidden marker beside the result tells a rerun that the folder is the library's to replace.
+    """
+    path, marker = storage.child(output_dir, name), storage.child(output_dir, f".{name}.result")
+    if not storage.exists(spark, marker):
+        if storage.exists(spark, path):
+            raise FileExistsError(f"{path} is not an earlier result, so it is left alone")
+        storage.write_bytes(spark, marker, b"")
     return path
 
 
 def write_table(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     """Write ``rows`` as the Parquet table ``name`` and return a scan of what was written."""
     spark = rows.sparkSession
-    path = result_path(spark, output_dir, name)
+    path = _claim(spark, output_dir, name)
     rows.write.mode("overwrite").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -45,7 +46,7 @@ def write_report(
     Many tasks write it; its part files, taken by name, hold the lines in ``order``. With
     ``partition_by``, each value of that column gets a report in a subfolder of its own.
     """
-    path = result_path(rows.sparkSession, output_dir, name, partition_by)
+    path = _claim(rows.sparkSession, output_dir, name)
     sections = [partition_by] if partition_by else []
     ordered = rows.orderBy(*sections, *order) if order else rows
     ordered.select(*sections, "line").write.mode("overwrite").partitionBy(sections).text(path)

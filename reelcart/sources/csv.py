@@ -152,13 +152,14 @@ def infer_schemas(inputs: Mapping[str, CsvText]) -> dict[str, T.StructType]:
 
 
 def profile_columns(table: DataFrame) -> DataFrame:
-    """Describe each column of a table with inferred types: its type, nulls and different values."""
-    type_names = {data_type: name for name, data_type in INFERRED_TYPES.items()}
+    """Describe each column of a loaded table: its kind of type, nulls and different values."""
+    kinds = {type(data_type): name for name, data_type in INFERRED_TYPES.items()}
+    kinds[T.DecimalType] = kinds[T.DoubleType]
     names = _plain_names(len(table.columns))
 
     def profile(position: int, column: T.StructField) -> Column:
         values = F.col(names[position])
-        identity = map(F.lit, (column.name, position + 1, type_names[column.dataType]))
+        identity = map(F.lit, (column.name, position + 1, kinds[type(column.dataType)]))
         counts = F.count("*"), F.count_if(values.isNull()), F.countDistinct(values)
         return F.struct(*identity, *counts).cast(f"struct<{PROFILE_SCHEMA}>")
 

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import math
 import posixpath
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
+from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelcart import storage
+from reelcart.operators.resources import map_with_resource
 from reelcart.operators.rows import empty_table, shuffle_partitions, union_all
 from reelcart.sinks.images import write_images
 from reelcart.sources.tables import SCHEMAS, has_table, read_table
@@ -28,7 +32,9 @@ _BYTES_PER_TASK = 16 * 2**20
 # The first three bytes of JPEG and of PNG content, in hex.
 _SIGNATURES = ("FFD8FF", "89504E")
 
-_ENTRY_SCHEMA = "file_path string, modified_at timestamp_ntz, is_folder boolean"
+_ENTRY = pa.schema(
+    {"file_path": pa.string(), "modified_at": pa.timestamp("us"), "is_folder": pa.bool_()}
+)
 
 
 def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,13 +58,16 @@ def read_files(spark: SparkSession, root: str) -> DataFrame:
         tree = storage.TaskFolder(uri)
         for batch in batches:
             for folder in batch["file_path"].to_pylist():
-                entries = tree.entries(folder)
-                paths = [posixpath.join(folder, entry.base_name) for entry in entries]
-                times = [(entry.mtime_ns or 0) // 1000 for entry in entries]
-                kinds = [entry.type == FileType.Directory for entry in entries]
-                if entries:
-                    columns = [pa.array(paths), pa.array(times, pa.timestamp("us")), pa.array(kinds)]
-                    yield pa.record_batch(columns, ["file_path", "modified_at", "is_folder"])
+                rows = [
+                    {
+                        "file_path": posixpath.join(folder, entry.base_name),
+                        "modified_at": (entry.mtime_ns or 0) // 1000,
+                        "is_folder": not entry.is_file,
+                    }
+                    for entry in tree.entries(folder)
+                    if entry.type in (FileType.File, FileType.Directory)
+                ]
+                yield pa.RecordBatch.from_pylist(rows, _ENTRY)
 
     def add_content(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = storage.TaskFolder(uri)
@@ -66,16 +75,44 @@ def read_files(spark: SparkSession, root: str) -> DataFrame:
             for row, path in enumerate(batch["file_path"].to_pylist()):
                 yield batch.slice(row, 1).append_column("file_bytes", pa.array([tree.read(path)]))
 
+    entry_schema = from_arrow_schema(_ENTRY, prefer_timestamp_ntz=True)
     levels = []
     folders = spark.range(1).select(F.lit("").alias("file_path"))
     while not folders.isEmpty():
-        level = folders.repartition(n_tasks, "file_path").mapInArrow(list_folders, _ENTRY_SCHEMA)
-        levels.append(materialize(level))
+        spread = folders.repartition(n_tasks, "file_path")
+        levels.append(materialize(spread.mapInArrow(list_folders, entry_schema)))
         folders = levels[-1].where("is_folder").select("file_path")
     files = union_all(levels).where(~F.col("is_folder")).drop("is_folder")
     return files.repartition(n_tasks, "file_path").mapInArrow(add_content, SCHEMAS["image_files"])
 
 
+def map_pixels(
+    files: DataFrame,
+    load: Callable[[], Any],
+    apply: Callable[[Any, np.ndarray, str], Mapping[str, Any]],
+    outputs: str,
+) -> DataFrame:
+    """Call ``apply(resource, pixels, file_path)`` on the R, G, B pixels of each readable picture.
+
+    Grey fills all three colours and alpha is dropped. The result has ``file_path``, ``width``,
+    ``height``, the ``outputs`` and ``error``, as with :func:`map_with_resource`.
+    """
+
+    def apply_to_rgb(
+        resource: Any, path: str, width: int, height: int, channels: int, data: bytes
+    ) -> Mapping[str, Any]:
+        stored = np.frombuffer(data, np.uint8).reshape(height, width, channels)
+        return apply(resource, stored[..., [0, 0, 0] if channels == 1 else [2, 1, 0]], path)
+
+    def transform(pictures: DataFrame) -> DataFrame:
+        names = pictures.columns
+        return map_with_resource(
+            pictures, load, apply_to_rgb, inputs=names, keep=names[:3], outputs=outputs
+        )
+
+    return map_pictures(files, transform)
+
+
 def map_pictures(
     files: DataFrame,
     transform: Callable[[DataFrame], DataFrame],

@@ -86,14 +86,14 @@ class OwnFolder:
         self.name = f"{label}-{uuid.uuid4().hex[:16]}"
         self.path = child(parent, self.name)
         self._file_system, self._location = _locate(spark, self.path)
-        self._file_system.mkdirs(self._location)
 
     def remove(self) -> None:
         """Delete the folder and its content now."""
         self._file_system.delete(self._location, True)
 
     def remove_at_exit(self) -> None:
-        """Delete the folder and its content when the Spark application ends."""
+        """Create the folder, and delete it with its content when the Spark application ends."""
+        self._file_system.mkdirs(self._location)
         self._file_system.deleteOnExit(self._location)
 
 

@@ -52,7 +52,7 @@ def remove_backgrounds(
     The frames handled in each batch are logged. A batch that is replayed after a stop writes the
     same files again and replaces its own status rows.
     """
-    layout = background.remove_backgrounds(messages, remover).drop("picture")
+    layout = background.remove_backgrounds(messages).drop("picture")
     table = BatchTable.like(layout, to.path("frame_status"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -66,18 +66,18 @@ def remove_backgrounds(
 
 def frame_summary(messages: DataFrame, to: Destination, remover: Remover = Remover()) -> StreamJob:
     """Store the remover's outcomes per batch and connection; read them as totals per connection."""
-    statuses = background.remove_backgrounds(messages, remover).select("connection_id", "status")
-    layout = background.frame_summary(statuses, "connection_id")
+    layout = background.frame_summary(background.remove_backgrounds(messages), "connection_id")
     table = BatchTable.like(layout, to.path("frame_summary"))
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        table.write(background.frame_summary(batch, "connection_id"), batch_id)
+        statuses = background.remove_backgrounds(batch, remover)
+        table.write(background.frame_summary(statuses, "connection_id"), batch_id)
 
     def totals() -> DataFrame:
         sums = (F.sum(name).alias(name) for name in layout.columns[1:])
         return table.read().groupBy("connection_id").agg(*sums)
 
-    return StreamJob(run_stream(statuses, count, to, "frame_summary"), totals)
+    return StreamJob(run_stream(messages, count, to, "frame_summary"), totals)
 
 
 def unique_frames(messages: DataFrame, to: Destination) -> StreamJob:

@@ -18,7 +18,8 @@ SESSION_GAP_SECONDS = 1800
 
 def _merged_totals() -> list[Column]:
     total, count = F.sum("rating_sum"), F.sum("n_ratings")
-    return [count.alias("n_ratings"), (total / count).alias("avg_rating"), total.alias("rating_sum")]
+    mean = total / count
+    return [count.alias("n_ratings"), mean.alias("avg_rating"), total.alias("rating_sum")]
 
 
 def _without_sums(stored: DataFrame) -> DataFrame:
@@ -129,6 +130,7 @@ def users(lines: DataFrame, to: Destination) -> StreamJob:
             *(F.max(origin).alias(origin) for origin in origins.values()),
         )
 
-    return keep_current(
-        lines, to, "users", summarize, combine, lambda stored: stored.drop(*origins.values())
-    )
+    def present(stored: DataFrame) -> DataFrame:
+        return stored.drop(*origins.values())
+
+    return keep_current(lines, to, "current_users", summarize, combine, present)

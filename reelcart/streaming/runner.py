@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelcart import storage
+from reelcart.operators.rows import empty_table
 from reelcart.sinks.merge_table import Combine, MergeTable
+from reelcart.workspace import scratch_scope
 
 # State that grows with the data belongs on disk. Settings of the session take precedence.
 _STATE_SETTINGS = {
@@ -59,7 +61,12 @@ def run_stream(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Call ``on_batch(rows, batch_id)`` per micro-batch. After a stop, the last call may repeat."""
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(stream.sparkSession):
+            on_batch(batch, batch_id)
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
     return _start(stream, writer, to, name)
 
 
@@ -85,7 +92,8 @@ def keep_current(
     summary is a batch job, adaptive execution can split hot keys in its joins, which it cannot
     in a stateful stream.
     """
-    table = MergeTable.like(summarize(stream), to.path(name), combine)
+    no_rows = empty_table(stream.sparkSession, stream.schema)
+    table = MergeTable.like(summarize(no_rows), to.path(name), combine)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if not table.merge(summarize(batch), f"batch {batch_id}"):
@@ -99,11 +107,14 @@ def keep_current(
 def _start(
     stream: DataFrame, writer: DataStreamWriter, to: Destination, name: str
 ) -> StreamingQuery:
+    spark = stream.sparkSession
     checkpoint = to.checkpoint or to.path(f"_checkpoints/{name}")
+    if storage.exists(spark, to.path(name)) and not storage.exists(spark, checkpoint):
+        raise FileExistsError(f"{to.path(name)} cannot be continued without its checkpoint")
     trigger = {"processingTime": to.interval} if to.interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", checkpoint).trigger(**trigger)
     # A query copies the session's settings as it starts, so they can be put back right after.
-    settings = stream.sparkSession.conf
+    settings = spark.conf
     borrowed = [key for key in _STATE_SETTINGS if settings.get(key, None) is None]
     for key in borrowed:
         settings.set(key, _STATE_SETTINGS[key])

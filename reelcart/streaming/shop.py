@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelcart.operators.joins import unmatched
+from reelcart.operators.joins import in_key_range, unmatched
 from reelcart.operators.rows import union_all
 from reelcart.shop.delivery import shipping_delay
 from reelcart.shop.measures import item_revenue, money_sum
@@ -13,6 +13,7 @@ from reelcart.shop.sales import dated_orders, item_facts
 from reelcart.sinks.batch_table import BatchTable
 from reelcart.sinks.merge_table import MergeTable, keep_all
 from reelcart.streaming.runner import Destination, StreamJob, keep_current, run_stream
+from reelcart.workspace import materialize
 
 
 def category_revenue(
@@ -21,7 +22,8 @@ def category_revenue(
     """Keep the revenue and items of each purchase year and category current as items stream in."""
 
     def summarize(batch: DataFrame) -> DataFrame:
-        return item_facts(batch, dated_orders(orders), products).select(
+        nearby_orders = in_key_range(dated_orders(orders), batch, "order_id")
+        return item_facts(batch, nearby_orders, products).select(
             F.year("purchased_at").alias("year"), "category", "revenue", F.lit(1).alias("n_items")
         )
 
@@ -50,21 +52,15 @@ def late_shipments(orders: DataFrame, items: DataFrame, to: Destination) -> Stre
     alerts = BatchTable.like(shipping_delay(deadlines, handovers), to.path("late_shipments"))
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            new_orders = batch.where(F.isnull("ship_limit_at")).select(*handovers.columns)
-            new_items = batch.where(F.isnotnull("ship_limit_at")).select(*deadlines.columns)
-            known_orders.merge(new_orders, f"batch {batch_id}")
-            # Where ids grow with time, this range lets the scan skip most stored orders.
-            low, high = new_items.agg(F.min("order_id"), F.max("order_id")).first()
-            candidates = known_orders.read().where(F.col("order_id").between(low, high))
-            delays = shipping_delay(new_items, candidates).union(
-                shipping_delay(early_items.read(), new_orders)
-            )
-            alerts.write(delays.where(F.col("delay_days") > 0), batch_id)
-            early_items.merge(unmatched(new_items, candidates, "order_id"), f"batch {batch_id}")
-        finally:
-            batch.unpersist()
+        arrived = materialize(batch)
+        new_orders = arrived.where(F.isnull("ship_limit_at")).select(*handovers.columns)
+        new_items = arrived.where(F.isnotnull("ship_limit_at")).select(*deadlines.columns)
+        known_orders.merge(new_orders, f"batch {batch_id}")
+        known = in_key_range(known_orders.read(), new_items, "order_id")
+        waiting = in_key_range(early_items.read(), new_orders, "order_id")
+        delays = shipping_delay(new_items, known).union(shipping_delay(waiting, new_orders))
+        alerts.write(delays.where(F.col("delay_days") > 0), batch_id)
+        early_items.merge(unmatched(new_items, known, "order_id"), f"batch {batch_id}")
 
     query = run_stream(union_all([handovers, deadlines]), match, to, "late_shipments")
     return StreamJob(query, lambda: alerts.read().drop("batch_id"))

@@ -12,6 +12,8 @@ import threading
 import uuid
 import zipfile
 from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from importlib import resources
 from importlib.resources.abc import Traversable
 
@@ -23,6 +25,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _lock = threading.RLock()
 _run_folders: dict[tuple[str, str], str] = {}
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _shipped_to: set[str] = set()
 
 
@@ -42,6 +45,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """Return a new path in this application's scratch space. Nothing exists there yet."""
+    return storage.child(_scope.get() or _run_folder(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free, at the end of a block, the scratch space that it used.
+
+    This keeps a long-running application from filling the shared folder. DataFrames that were
+    built inside the block must not be used after it.
+    """
+    folder = storage.OwnFolder(spark, _run_folder(spark), "scope")
+    token = _scope.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
+
+
+def _run_folder(spark: SparkSession) -> str:
     parent = shared_folder(spark)
     run = (spark.sparkContext.applicationId, parent)
     with _lock:
@@ -49,7 +72,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
             folder = storage.OwnFolder(spark, storage.qualified(spark, parent), "reelcart")
             folder.remove_at_exit()
             _run_folders[run] = folder.path
-    return storage.child(_run_folders[run], f"{label}-{uuid.uuid4().hex[:12]}")
+        return _run_folders[run]
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -79,7 +102,7 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
             for name, source in _modules(resources.files(__package__), __package__):
                 archive.writestr(name, source)
-        path = scratch_path(spark, __package__) + ".zip"
+        path = storage.child(_run_folder(spark), f"{__package__}-{uuid.uuid4().hex[:12]}.zip")
         storage.write_bytes(spark, path, content.getvalue())
         context.addPyFile(path)
         _shipped_to.add(context.applicationId)

@@ -54,7 +54,7 @@ TIMES = [
 AMOUNTS = [None, *map(Decimal, ["0.00", "0.01", "-0.02", "9.99", "-130.93", "9999999999999.99"])]
 
 RATING_FILES = {
-    "clean.txt": [f"{user},{movie},{user / 2},{86400 * user}" for user in range(7) for movie in (1, 2)],
+    "clean.txt": [f"{n},{movie},{n / 2},{86400 * n}" for n in range(7) for movie in (1, 2)],
     "padded.txt": [" 1 ,\t3, 35e-1 ,+7,surplus", "2,3,.5,007", "2,99,5.,-1"],
     "header.txt": ["user,movie,rating,time", "1,1,4,0"],
     "ignored.txt": ["", "  ", BOM, "# comment", "+1,1,4,0", f"{BOM} 1,1,4,0", ",1,4,0"],
@@ -144,7 +144,8 @@ def _text_lines() -> list[tuple]:
     files += [("occupations", "o.txt", ["id,name", "1,Old", "1,Baker,x", "1,", "2::Baker", "3"])]
     for folder, records in CSV_RECORDS.items():
         header = EXPORTS[folder].header
-        files += [(folder, "a.csv", [header, *records[:2]]), (folder, "b.csv", [header, *records[2:]])]
+        files.append((folder, "a.csv", [header, *records[:2]]))
+        files.append((folder, "b.csv", [header, *records[2:]]))
     lines = [(folder, name, line) for folder, name, content in files for line in content]
     return [(10 * number - 50, *line) for number, line in enumerate(lines)]
 

@@ -15,7 +15,7 @@ from tests.support import add_file, settings
 def spark(tmp_path_factory):
     session = build_session(
         "tests",
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",

@@ -41,7 +41,7 @@ def table(spark: SparkSession, name: str, rows: Sequence[tuple]) -> DataFrame:
     return frame(spark, rows, SCHEMAS[name])
 
 
-def text_lines(spark: SparkSession, files: Mapping[str, Sequence[str]] | Sequence[str]) -> DataFrame:
+def text_lines(spark: SparkSession, files: Mapping[str, list[str]] | list[str]) -> DataFrame:
     """Build landed lines, numbered from 1, from one file's lines or from lines by file name."""
     named = files if isinstance(files, Mapping) else {"a.txt": files}
     lines = [(name, line) for name, content in named.items() for line in content]

@@ -117,7 +117,7 @@ def test_the_shop_analysis_takes_wide_exports_with_text_ids(run, tmp_path):
     }
     write(tmp_path / "csv", files)
     assert run("shop-analysis @csv @out --year 2023 --text-ids --customers people.csv") == 0
-    answers = {path.name: pd.read_parquet(path).values.tolist() for path in tmp_path.glob("out/*")}
+    answers = {path.name: pd.read_parquet(path).values.tolist() for path in tmp_path.glob("out/*/")}
     assert len(answers) == 10
     assert answers["orders_by_country"] == [["Atlantis", 1]]
     assert answers["category_revenue"] == [["toys; games", Decimal("10.30")]]
@@ -149,7 +149,8 @@ def test_any_job_runs_by_name_with_its_options(run, sample_dir, tmp_path):
 
 
 def test_jobs_read_real_files_where_there_is_no_landing_table(run, tmp_path):
-    write(tmp_path / "data", {"ratings/1.txt": "1,7,4\n1,x,4", "movies/1.txt": "", "users/1.txt": "1,M"})
+    files = {"ratings/1.txt": "1,7,4\n1,x,4", "movies/1.txt": "", "users/1.txt": "1,M"}
+    write(tmp_path / "data", files)
     assert run("run ingest_audit @data @out") == 0
     audit = pd.read_parquet(tmp_path / "out/ingest_audit")
     assert audit.values.tolist() == [["1.txt", 1, 1, 0, 1, 0, 1]]

@@ -11,6 +11,7 @@ from types import SimpleNamespace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
@@ -21,16 +22,16 @@ from reelcart.frames.messages import parse_frames
 from reelcart.frames.models import saved_model
 from reelcart.frames.sequence import sequence_audit
 from reelcart.plans import frames as jobs
-from tests.support import add_file, figures, message, ppm, rows_of, sorted_rows, table
+from reelcart.workspace import materialize
+from tests.support import add_file, figures, message, ppm, rows_of, settings, sorted_rows, table
 
 DARK, BRIGHT = (10, 20, 30), (250, 240, 230)
 PICTURE = ppm([[DARK, BRIGHT, DARK], [DARK, DARK, BRIGHT]])
 
 
 def messages(spark, lines):
-    return table(spark, "frame_lines", [(n, 1, line) for n, line in enumerate(lines)]).drop(
-        "person_mask"
-    )
+    rows = [(n, 1, line) for n, line in enumerate(lines)]
+    return table(spark, "frame_lines", rows).drop("person_mask")
 
 
 def files_below(folder):
@@ -87,7 +88,8 @@ def test_quarantine_gives_the_first_reason_and_keeps_the_line(spark):
 
 def test_frames_decode_to_blue_green_red(spark):
     rows = messages(spark, [message(ppm([[(1, 2, 3), (4, 5, 6)]]), None), message(b"no picture")])
-    assert rows_of(pictures.decode_frames(rows)) == [(0, 1, 2, 1, 9, 7, 5, bytes([3, 2, 1, 6, 5, 4]))]
+    decoded = pictures.decode_frames(rows).drop("message_id", "connection_id")
+    assert rows_of(decoded) == [(2, 1, 9, 7, 5, bytes([3, 2, 1, 6, 5, 4]))]
 
 
 def test_the_foreground_is_counted_and_bounded(spark):
@@ -188,7 +190,8 @@ def test_learned_masks_overlap_the_held_out_labels(spark, data_root, tmp_path):
     overlap = (predicted & truth).sum() / (predicted | truth).sum()
     assert overlap >= 0.9
     reported = figures(tmp_path, "person_model_quality")
-    assert reported == {"n_test_pixels": truth.size, "intersection_over_union": pytest.approx(overlap)}
+    assert reported["n_test_pixels"] == truth.size
+    assert reported["intersection_over_union"] == pytest.approx(overlap)
 
 
 def test_the_remover_loads_a_learned_model_that_ignores_test_labels(spark, tmp_path):
@@ -222,3 +225,26 @@ def test_quarantined_and_processed_frames_cover_every_message_once(spark, awkwar
     done = statuses.where("status = 'Success'").select("message_id")
     failed = jobs.frames_quarantine(spark, awkward_dir).select("message_id")
     assert sorted_rows(done.union(failed)) == sorted_rows(statuses.select("message_id"))
+
+
+def test_a_task_that_dies_halfway_leaves_each_picture_and_status_once(spark, tmp_path):
+    def dying_model():
+        seen = []
+
+        def segment(pixels):
+            seen.append(pixels)
+            if len(seen) > 150 and TaskContext.get().attemptNumber() == 0:
+                (tmp_path / "died").touch()
+                raise MemoryError
+            return np.ones(pixels.shape[:2])
+
+        return segment
+
+    rows = messages(spark, [message(PICTURE, n) for n in range(200)]).coalesce(1)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 10}):
+        statuses = background.remove_and_write(
+            rows, Remover(dying_model), str(tmp_path / "pictures"), materialize
+        )
+    assert (tmp_path / "died").exists()
+    assert rows_of(statuses.groupBy("status").count()) == [("Success", 200)]
+    assert list(files_below(tmp_path / "pictures").values()) == [PICTURE] * 200

@@ -19,6 +19,7 @@ from reelcart.ratings.dimensions import age_band, normalize_gender, split_genres
 from tests.support import frame, settings
 
 few_examples = hypothesis_settings(max_examples=8, deadline=None, derandomize=True, database=None)
+cents_and_counts = st.tuples(st.integers(-(10**20), 10**20), st.integers(1, 10**12))
 
 
 def applied(spark, function, values, data_type="string"):
@@ -98,7 +99,7 @@ def test_dates_ignore_the_session_zone(spark, zone):
 
 
 @few_examples
-@given(pairs=st.lists(st.tuples(st.integers(-(10**20), 10**20), st.integers(1, 10**12)), min_size=9))
+@given(pairs=st.lists(cents_and_counts, min_size=9))
 @example(pairs=[(1, 2), (-1, 2), (3, 2), (10**9, 2 * 10**9 + 1), (-(10**9), 2 * 10**9 + 1)])
 def test_ratios_are_exact_to_the_cent(spark, pairs):
     def nearest(cents, count):
@@ -118,8 +119,8 @@ def test_printed_halves_go_up(spark):
 
 
 def test_an_age_edge_belongs_to_the_band_above(spark):
-    expected = {-1: "0-18", 17: "0-18", 18: "18-35", 35: "35-50", 49: "35-50", 50: "50+", None: None}
-    assert_maps(spark, age_band, expected, "int")
+    expected = {-1: "0-18", 17: "0-18", 18: "18-35", 35: "35-50", 49: "35-50", 50: "50+"}
+    assert_maps(spark, age_band, {**expected, None: None}, "int")
     assert_maps(spark, lambda age: age_band(age, [65]), {64: "0-65", 65: "65+"}, "int")
 
 

@@ -37,7 +37,7 @@ def test_predicted_ratings_beat_the_movie_means(spark, sample_dir, tmp_path):
     later = ratings[ratings.rated_at >= TRAIN_BEFORE].merge(predicted, how="left")
     means = earlier.groupby("movie_id").rating.mean()
     baseline = later.movie_id.map(means).fillna(earlier.rating.mean())
-    errors = [np.sqrt(((later.rating - guess) ** 2).mean()) for guess in (later.predicted, baseline)]
+    errors = [((later.rating - guess) ** 2).mean() ** 0.5 for guess in (later.predicted, baseline)]
     assert later.predicted.between(0.5, 5).all() and predicted.n_test.sum() == len(later)
     assert errors[0] < 0.95 * errors[1]
     assert list(figures(tmp_path, "rating_prediction_quality").values()) == pytest.approx(errors)
@@ -84,7 +84,8 @@ def test_recommendations_equal_scoring_every_movie(spark, like_a_cluster):
 def test_recommendations_get_more_hits_than_the_most_popular_movies(spark, sample_dir, tmp_path):
     picks = rating_jobs.movie_recommendations(spark, sample_dir, str(tmp_path)).collect()
     pairs = "SELECT DISTINCT user_id, movie_id FROM ratings WHERE user_id IS NOT NULL AND rated_at"
-    earlier, later = (set(sql_rows(sample_dir, f"{pairs} {op} {TRAIN_BEFORE}")) for op in ("<", ">="))
+    earlier = set(sql_rows(sample_dir, f"{pairs} < {TRAIN_BEFORE}"))
+    later = set(sql_rows(sample_dir, f"{pairs} >= {TRAIN_BEFORE}"))
     listed = {movie for (movie,) in sql_rows(sample_dir, "SELECT movie_id FROM movies")}
     raters = Counter(movie for _, movie in earlier if movie in listed)
     chart = sorted(raters, key=lambda movie: (-raters[movie], movie))
@@ -117,7 +118,8 @@ def test_customer_clusters_are_tight_and_settled(spark, sample_dir, tmp_path):
 
 def test_equal_customers_share_a_cluster_even_if_there_are_few(spark, tmp_path):
     rows = [(n, 1, [-5.0, 80.0][n % 2], 0.1) for n in range(12)] + [(None, 1, 1.0, 1.0), (99, 1)]
-    metrics = frame(spark, rows, "customer_id int, n_orders int, avg_order_value double, frequency double")
+    columns = "customer_id int, n_orders int, avg_order_value double, frequency double"
+    metrics = frame(spark, rows, columns)
     members = defaultdict(set)
     for row in clusters.customer_clusters(metrics, str(tmp_path)).collect():
         members[row.cluster_id].add(row.customer_id)

@@ -14,11 +14,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from reelcart.frames import photos
-from reelcart.frames.background import GREY
+from reelcart.frames.background import GREY, Remover
 from reelcart.frames.codecs import PpmCodec, encode_png
 from reelcart.plans import frames as jobs
+from reelcart.plans.streams import stream_remove_backgrounds
 from reelcart.sources.images import map_pictures, read_files
-from tests.support import ppm, report_text, rows_of, sorted_rows, table
+from tests.support import message, ppm, report_text, rows_of, sorted_rows, table
 
 PIXELS = np.array([[(10, 20, 30), (250, 240, 230)]], np.uint8)
 NOON = datetime(2025, 3, 5, 12, 0, 0, 250_000)
@@ -40,7 +41,8 @@ def read_png(content):
         for at in range(width * step):
             left, above, corner = row[at], rows[-1][at + step], rows[-1][at]
             nearest = min(left, above, corner, key=lambda v: abs(left + above - corner - v))
-            row.append((next(stream) + [0, left, above, (left + above) // 2, nearest][method]) % 256)
+            guess = [0, left, above, (left + above) // 2, nearest][method]
+            row.append((next(stream) + guess) % 256)
         rows.append(row)
     stored = np.array(rows, np.uint8)[1:, step:].reshape(height, width, step)
     return stored[..., [0, 0, 0] if step == 1 else [0, 1, 2]]
@@ -73,8 +75,9 @@ def sample_pngs(sample_files):
 
 @pytest.fixture(scope="module")
 def sample_pictures(sample_files, sample_pngs):
-    whole = b"\xff\xd8\xff\xd9"
-    return {*sample_pngs, *(path for path, data in sample_files.items() if data[:2] + data[-2:] == whole)}
+    markers = b"\xff\xd8\xff\xd9"
+    whole_jpegs = {path for path, data in sample_files.items() if data[:2] + data[-2:] == markers}
+    return whole_jpegs | set(sample_pngs)
 
 
 def test_a_folder_tree_is_read_with_its_empty_and_hidden_files(spark, tmp_path):
@@ -97,10 +100,11 @@ def test_any_path_survives_decoding_in_several_scans(spark):
 
 def test_content_decides_what_is_readable(spark):
     jpeg = flat_jpeg(spark, (200, 100, 50))
-    files = {"jpeg.txt": jpeg, "cut.jpg": jpeg[:14], "cut.png": encode_png(PIXELS)[:45], "no.png": b""}
-    described = {row[0]: row[1:] for row in photos.describe_photos(photo_table(spark, files)).collect()}
+    broken = {"cut.jpg": jpeg[:14], "cut.png": encode_png(PIXELS)[:45], "empty.png": b""}
+    files = photo_table(spark, {"jpeg.txt": jpeg, **broken})
+    described = {row[0]: row[1:] for row in photos.describe_photos(files).collect()}
     assert described.pop("jpeg.txt")[1:] == pytest.approx((16, 8, 50, 100, 200), abs=2)
-    assert described == dict.fromkeys(["cut.jpg", "cut.png", "no.png"], (False, *[None] * 5))
+    assert described == dict.fromkeys(broken, (False, *[None] * 5))
 
 
 def test_decoded_means_match_an_independent_decoder(
@@ -157,6 +161,23 @@ def test_written_photos_have_their_dark_pixels_painted(spark, sample_dir, sample
 
 def test_photos_can_be_written_by_another_codec(spark, tmp_path):
     files = photo_table(spark, {"a.png": encode_png(PIXELS)})
-    statuses = photos.remove_photo_backgrounds(files, str(tmp_path), codec=PpmCodec)
+    statuses = photos.remove_photo_backgrounds(files, str(tmp_path), Remover(codec=PpmCodec))
     assert rows_of(statuses) == [(0, "a.png", "processed_0_a.png", 2, 1, 1, None)]
     assert (tmp_path / "pictures/processed_0_a.png").read_bytes() == ppm([[GREY, PIXELS[0, 1]]])
+
+
+def test_jpeg_and_png_frames_stream_without_an_imaging_library(spark, tmp_path):
+    jpeg, png = message(flat_jpeg(spark, (9, 9, 9)), 0, "a.jpg"), message(encode_png(PIXELS), 1)
+    (tmp_path / "frame_lines").mkdir()
+    (tmp_path / "frame_lines/camera").write_text("\n".join([jpeg, png, png, message(b"?", 2), "{"]))
+    statuses = stream_remove_backgrounds(spark, str(tmp_path), str(tmp_path), codec="builtin")
+    assert sorted_rows(statuses.select("frame_id", "status", "kept_pixels")) == [
+        (None, "Error", None),
+        (0, "Success", 0),
+        (1, "Success", 1),
+        (1, "Success", 1),
+        (2, "Skipped", None),
+    ]
+    written = {path.name: read_png(path.read_bytes()) for path in tmp_path.glob("pictures/*/*")}
+    assert (written["processed_0_a.jpg"] == GREY).all()
+    assert np.array_equal(written["processed_1_a.ppm"], [[GREY, PIXELS[0, 1]]])

@@ -41,13 +41,14 @@ def test_a_hot_key_is_split_even_between_aggregations_on_it(spark, like_a_cluste
     assert "skew=true" in plan_of(result)
 
 
-def test_no_dimension_is_broadcast_regardless_of_its_size(spark, sample_dir, like_a_cluster, plan_of):
+def test_dimensions_are_broadcast_only_by_their_size(spark, sample_dir, like_a_cluster, plan_of):
     for job in (ratings.occupation_favourite_genres, shop.top_categories_per_country):
         assert "Broadcast" not in plan_of(job(spark, sample_dir))
 
 
 def test_ratings_are_reduced_per_movie_before_any_join(spark, sample_dir, like_a_cluster, plan_of):
-    plan = plan_of(stats.genre_stats(*read_tables(spark, sample_dir, "ratings", "movies")), "simple")
+    result = stats.genre_stats(*read_tables(spark, sample_dir, "ratings", "movies"))
+    plan = plan_of(result, "simple")
     assert re.search(r"Join.*HashAggregate\(keys=\[movie_id.*partial_sum\(rating", plan, re.DOTALL)
     assert "ReadSchema: struct<movie_id:bigint,rating:double>" in plan
 
@@ -58,7 +59,8 @@ def test_only_the_needed_user_columns_are_read(spark, sample_dir, plan_of):
 
 
 def test_the_year_and_the_folder_reach_the_scan(spark, sample_dir, plan_of):
-    assert "GreaterThanOrEqual(purchased_at,2024" in plan_of(shop.category_revenue(spark, sample_dir))
+    revenue = shop.category_revenue(spark, sample_dir)
+    assert "GreaterThanOrEqual(purchased_at,2024" in plan_of(revenue)
     assert "EqualTo(folder,ratings)" in plan_of(rating_files.ingest_ratings(spark, sample_dir))
 
 

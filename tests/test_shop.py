@@ -45,7 +45,8 @@ def test_best_sellers_count_item_review_pairs_with_ids_of_any_type(spark):
 def test_delays_are_counted_in_calendar_days(spark):
     handovers = [day(9), day(10), day(11, 0, 1), None]
     orders = table(spark, "shop_orders", [(n, 1, None, time) for n, time in enumerate(handovers)])
-    items = table(spark, "order_items", [(n, 1, "s", None, None, day(10, 23, 59)) for n in range(5)])
+    deadline = day(10, 23, 59)
+    items = table(spark, "order_items", [(n, 1, "s", None, None, deadline) for n in range(5)])
     labelled = delivery.delivery_performance(items, orders).drop("product_id", "seller_id")
     expected = [(0, -1, "Good"), (1, 0, "On time"), (2, 1, "Late"), (3, None, None)]
     assert sorted_rows(labelled) == expected
@@ -68,7 +69,8 @@ def test_customer_metrics_and_their_segments(spark):
     )
     first = (1, 2, Decimal("0.02"), day(1, 23), day(3, 1), 3, Decimal("0.666667"))
     assert sorted_rows(metrics)[0] == first
-    groups = customers.customer_segments(metrics, exact=True).select("customer_id", "customer_group")
+    segments = customers.customer_segments(metrics, exact=True)
+    groups = segments.select("customer_id", "customer_group")
     assert sorted_rows(groups) == [(1, "Mid-Low-Low"), (2, "Low-High-Mid"), (3, None)]
 
 
@@ -92,3 +94,13 @@ def test_running_the_order_upsert_again_gives_the_same_table(spark, awkward_dir,
     jobs.orders_csv_upsert(spark, awkward_dir, str(tmp_path))
     again = jobs.orders_csv_upsert(spark, awkward_dir, str(tmp_path))
     assert_matches_sql(again, awkward_dir, ORDERS_CSV_UPSERT)
+
+
+def test_exports_are_delivered_with_inferred_or_declared_types(spark, awkward_dir, tmp_path):
+    def price_type(declared):
+        jobs.shop_csv_load(spark, awkward_dir, str(tmp_path), declared=declared)
+        return spark.read.parquet(str(tmp_path / "items_csv_typed")).dtypes[3]
+
+    assert price_type(declared=False) == ("Price", "double")
+    assert price_type(declared=True) == ("price", "decimal(18,2)")
+    assert len(list(tmp_path.glob("*_typed"))) == 5

@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from reelcart import storage, workspace
+from reelcart.session import map_concurrently
 from reelcart.sinks.batch_table import BatchTable
 from reelcart.sinks.images import write_images
 from reelcart.sinks.merge_table import MergeTable, newest_wins
@@ -42,12 +43,12 @@ def test_a_report_keeps_its_order_across_part_files(spark, like_a_cluster, tmp_p
 
 def test_a_rerun_replaces_its_own_result_and_nothing_else(spark, tmp_path):
     (tmp_path / "mine").mkdir()
-    (tmp_path / "mine" / "notes.txt").write_text("keep")
+    (tmp_path / "mine" / "part-0.csv").write_text("keep")
     write_table(spark.range(5), str(tmp_path), "result")
     assert rows_of(write_table(spark.range(1), str(tmp_path), "result")) == [(0,)]
-    with pytest.raises(FileExistsError, match="notes.txt"):
+    with pytest.raises(FileExistsError, match="mine"):
         write_table(spark.range(1), str(tmp_path), "mine")
-    assert (tmp_path / "mine" / "notes.txt").read_text() == "keep"
+    assert (tmp_path / "mine" / "part-0.csv").read_text() == "keep"
 
 
 def test_files_stay_inside_their_folder_whatever_their_name(spark, tmp_path):
@@ -111,3 +112,12 @@ def test_a_table_deletes_only_folders_that_it_wrote_itself(spark, tmp_path):
         table.merge(change, name)
     assert set(tmp_path.glob("v*")) == set(map(Path, [inherited, *table.live_folders()]))
     assert rows_of(table.read()) == [("a", 4)]
+
+
+def test_a_scratch_scope_frees_only_what_was_made_inside_it(spark):
+    before = workspace.materialize(spark.range(3))
+    with workspace.scratch_scope(spark):
+        (inside,) = map_concurrently(spark, workspace.materialize, [spark.range(3)])
+        files = inside.inputFiles()
+    assert files and not any(storage.exists(spark, file) for file in files)
+    assert before.count() == 3

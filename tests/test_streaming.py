@@ -46,13 +46,14 @@ STREAMED_TABLES = {
 
 
 def deliveries(source_dir, data_dir, streamed):
-    """Copy a data folder, pausing after each third of the ``streamed`` tables, newest rows first."""
+    """Copy a data folder, pausing after each third of the ``streamed`` tables' rows."""
     tables = {name: pq.read_table(f"{source_dir}/{name}.parquet") for name in SCHEMAS}
     for name in set(tables) - set(streamed):
         add_file(data_dir, name, tables[name])
     for part in range(3):
         for name in streamed:
-            add_file(data_dir, name, tables[name].take(list(range(len(tables[name])))[::-1][part::3]))
+            newest_first = list(reversed(range(len(tables[name]))))
+            add_file(data_dir, name, tables[name].take(newest_first[part::3]))
         yield part
 
 
@@ -68,7 +69,7 @@ def stop_after_next_call(monkeypatch, owner, method):
 
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_restarts_and_replays_leave_the_batch_result(spark, awkward_dir, tmp_path, monkeypatch, name):
+def test_restarts_and_replays_change_nothing(spark, awkward_dir, tmp_path, monkeypatch, name):
     def run():
         return getattr(streams, name)(spark, str(tmp_path / "in"), str(tmp_path / "out"))
 
@@ -76,10 +77,11 @@ def test_restarts_and_replays_leave_the_batch_result(spark, awkward_dir, tmp_pat
         if part != 1:
             result = run()
             continue
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        with monkeypatch.context() as patch:
             stop_after_next_call(patch, MergeTable, "merge")
             stop_after_next_call(patch, BatchTable, "write")
-            run()
+            with pytest.raises(StreamingQueryException, match="stopped"):
+                run()
     assert_matches_sql(result, awkward_dir, getattr(streams_sql, name.upper()))
 
 
@@ -162,3 +164,10 @@ def test_starting_a_stream_leaves_the_session_as_it_was(spark, awkward_dir):
     before = spark.conf.getAll
     streams.stream_frame_dedup(spark, awkward_dir)
     assert spark.conf.getAll == before
+
+
+def test_a_table_is_not_continued_from_another_checkpoint(spark, awkward_dir, tmp_path):
+    messages = read_line_stream(spark, f"{awkward_dir}/frame_lines.parquet")
+    frames.frame_rate(messages, Destination(str(tmp_path))).result()
+    with pytest.raises(FileExistsError, match="checkpoint"):
+        frames.frame_rate(messages, Destination(str(tmp_path), checkpoint=str(tmp_path / "new")))

@@ -38,7 +38,8 @@ def test_csv_types_come_from_all_files(spark, tmp_path):
     (tmp_path / "2.csv").write_text(f'{header}8;2.5;;"a;""b"""\n')
     table = read_csv(spark, str(tmp_path))
     assert table.columns == header.strip().split(";")
-    assert [kind for _, kind in table.dtypes] == ["bigint", "double", "timestamp_ntz", *["string"] * 2]
+    kinds = [kind for _, kind in table.dtypes]
+    assert kinds == ["bigint", "double", "timestamp_ntz", "string", "string"]
     first = (7, 1.0, datetime(2024, 1, 2, 3, 4, 5), "12", None)
     assert sorted_rows(table) == [first, (8, 2.5, None, 'a;"b"', None)]
 

@@ -18,8 +18,9 @@ BAD_BASE64 = "bad_base64"
 NOT_PICTURE = "not_picture"
 
 _FRAME = ", ".join(f"{name}: {data_type}" for name, data_type in FRAME_FIELDS.items())
-_ENVELOPE = f"values array<struct<{_FRAME}>>, closed boolean"
+_ENVELOPE = f"values array<struct<{_FRAME}>>, closed boolean, corrupt string"
 _STRICT_JSON = {
+    "columnNameOfCorruptRecord": "corrupt",
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "maxStringLen": str(2**31 - 1),
@@ -31,14 +32,16 @@ _ASCII_JSON = {"writeNonAsciiCharacterAsCodePoint": "true"}
 def parse_frames(messages: DataFrame) -> DataFrame:
     """Add ``malformed`` and the four frame fields to a table or stream with a column ``line``.
 
-    A line is malformed unless it is exactly one complete JSON object; its fields are then null.
+    A line is malformed unless it is exactly one complete JSON object whose frame fields have
+    their declared types. A malformed line's fields are null.
     """
     # Spark's parser stops after the first value of a line. Inside an envelope it has to read on
     # to the end, which exposes trailing text and messages that have run into each other.
     wrapped = F.concat(F.lit('{"values":['), "line", F.lit('],"closed":true}'))
     parsed = evaluate_once(messages, envelope=F.from_json(wrapped, _ENVELOPE, _STRICT_JSON))
     frame = F.get("envelope.values", 0)
-    whole = F.col("envelope.closed") & (F.size("envelope.values") == 1) & frame.isNotNull()
+    flawless = F.col("envelope.closed") & F.isnull("envelope.corrupt")
+    whole = flawless & (F.size("envelope.values") == 1) & frame.isNotNull()
     return parsed.select(
         *messages.columns,
         F.coalesce(~whole, F.lit(True)).alias("malformed"),

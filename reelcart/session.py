@@ -13,16 +13,9 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-DEFAULT_SETTINGS = {
+# Settings that are fixed when the session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Joins rely on adaptive execution to split hot keys and to broadcast by measured size.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Where every partition of a dimension is measured to fit in memory, its facts need no sort.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Aggregating sketches falls back to sorting all rows beyond this many groups in a task.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # With one class loader for all sessions, generated code is compiled once and then reused.
@@ -30,20 +23,40 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# Settings that apply unless the cluster or the caller has chosen otherwise.
+TUNING = {
+    "spark.sql.session.timeZone": "UTC",
+    # Where every partition of a dimension is measured to fit in memory, its facts need no sort.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Aggregating sketches falls back to sorting all rows beyond this many groups in a task.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+}
+
 
 def build_session(
     app_name: str = "reelcart",
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Return a session with :data:`DEFAULT_SETTINGS`, overridden by ``settings``.
+    """Return a session that suits the jobs. Leave ``master`` unset under ``spark-submit``.
 
-    Leave ``master`` unset under ``spark-submit``. Any other session gives the same results.
+    Any other session gives the same results. On large data it must keep adaptive execution on,
+    as it is by default, since joins rely on it to split hot keys.
     """
     builder = SparkSession.builder.appName(app_name)
     if master is not None:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    set_if_unset(spark, TUNING)
+    return spark
+
+
+def set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of ``settings`` that the session leaves open, and return their names."""
+    open_keys = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in open_keys:
+        spark.conf.set(key, settings[key])
+    return open_keys
 
 
 def map_concurrently(

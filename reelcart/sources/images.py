@@ -27,13 +27,14 @@ PICTURE_SCHEMA = "file_path string, width int, height int, channels int, data bi
 # Spark keeps the listing of a file scan in memory, so one scan covers about this many files.
 FILES_PER_SCAN = 1_000_000
 
-_BYTES_PER_TASK = 16 * 2**20
+_BYTES_PER_TASK = 64 * 2**20
 
 # The first three bytes of JPEG and of PNG content, in hex.
 _SIGNATURES = ("FFD8FF", "89504E")
 
+# An entry of a folder listing. Subfolders have no size.
 _ENTRY = pa.schema(
-    {"file_path": pa.string(), "modified_at": pa.timestamp("us"), "is_folder": pa.bool_()}
+    {"file_path": pa.string(), "modified_at": pa.timestamp("us"), "n_bytes": pa.int64()}
 )
 
 
@@ -52,7 +53,6 @@ def read_files(spark: SparkSession, root: str) -> DataFrame:
     """
     ship_package(spark)
     uri = storage.qualified(spark, root)
-    n_tasks = shuffle_partitions(spark)
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = storage.TaskFolder(uri)
@@ -62,7 +62,7 @@ def read_files(spark: SparkSession, root: str) -> DataFrame:
                     {
                         "file_path": posixpath.join(folder, entry.base_name),
                         "modified_at": (entry.mtime_ns or 0) // 1000,
-                        "is_folder": not entry.is_file,
+                        "n_bytes": entry.size if entry.is_file else None,
                     }
                     for entry in tree.entries(folder)
                     if entry.type in (FileType.File, FileType.Directory)
@@ -79,11 +79,13 @@ def read_files(spark: SparkSession, root: str) -> DataFrame:
     levels = []
     folders = spark.range(1).select(F.lit("").alias("file_path"))
     while not folders.isEmpty():
-        spread = folders.repartition(n_tasks, "file_path")
+        spread = folders.repartition(spark.sparkContext.defaultParallelism, "file_path")
         levels.append(materialize(spread.mapInArrow(list_folders, entry_schema)))
-        folders = levels[-1].where("is_folder").select("file_path")
-    files = union_all(levels).where(~F.col("is_folder")).drop("is_folder")
-    return files.repartition(n_tasks, "file_path").mapInArrow(add_content, SCHEMAS["image_files"])
+        folders = levels[-1].where(F.isnull("n_bytes")).select("file_path")
+    files = union_all(levels).where(F.isnotnull("n_bytes"))
+    n_tasks = _tasks_for(spark, files.agg(F.sum("n_bytes")).first()[0] or 0)
+    spread = files.drop("n_bytes").repartition(n_tasks, "file_path")
+    return spread.mapInArrow(add_content, SCHEMAS["image_files"])
 
 
 def map_pixels(
@@ -165,5 +167,8 @@ def _scan_pictures(spark: SparkSession, spool: storage.OwnFolder, shelves: list[
         "image.data",
     )
     # Spark would start a task for every few dozen files, however small they are.
-    n_tasks = sum(shelf.n_bytes for shelf in shelves) // _BYTES_PER_TASK
-    return pictures.coalesce(max(n_tasks, spark.sparkContext.defaultParallelism))
+    return pictures.coalesce(_tasks_for(spark, sum(shelf.n_bytes for shelf in shelves)))
+
+
+def _tasks_for(spark: SparkSession, n_bytes: int) -> int:
+    return max(n_bytes // _BYTES_PER_TASK, spark.sparkContext.defaultParallelism)

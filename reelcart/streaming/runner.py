@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelcart import storage
 from reelcart.operators.rows import empty_table
+from reelcart.session import set_if_unset
 from reelcart.sinks.merge_table import Combine, MergeTable
 from reelcart.workspace import scratch_scope
 
@@ -114,12 +115,9 @@ def _start(
     trigger = {"processingTime": to.interval} if to.interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", checkpoint).trigger(**trigger)
     # A query copies the session's settings as it starts, so they can be put back right after.
-    settings = spark.conf
-    borrowed = [key for key in _STATE_SETTINGS if settings.get(key, None) is None]
-    for key in borrowed:
-        settings.set(key, _STATE_SETTINGS[key])
+    borrowed = set_if_unset(spark, _STATE_SETTINGS)
     try:
         return writer.start()
     finally:
         for key in borrowed:
-            settings.unset(key)
+            spark.conf.unset(key)

@@ -60,6 +60,7 @@ def channel_mean_network(shape, channel_axis):
 def test_only_one_complete_object_is_well_formed(spark):
     good = ["{}", ' {"frame_id": 1, "more": [{}]} ']
     bad = ["", "null", "[{}]", "{}{}", "{},{}", "{} x", '{"frame_id": 1', "{'a': 1}", "{}]}", None]
+    bad += ['{"filename": "\\u00e", "frame_id": 1}', '{"data": "\t"}', '{"frame_id": "one"}']
     parsed = parse_frames(messages(spark, good + bad)).collect()
     assert [row.line for row in parsed if not row.malformed] == good
     assert all(row.frame_id is None for row in parsed if row.malformed)

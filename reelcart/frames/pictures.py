@@ -19,6 +19,9 @@ from reelcart.frames.models import (
 )
 from reelcart.operators.resources import map_with_resource
 
+# A picture is nearly black if its mean channel value is below this.
+DARK_LEVEL = 32
+
 
 def decode_frames(messages: DataFrame, codec: CodecFactory = PpmCodec) -> DataFrame:
     """Return each picture's size, channel sums and pixels, ``bgr``, in blue, green, red order.
@@ -52,6 +55,26 @@ def decode_frames(messages: DataFrame, codec: CodecFactory = PpmCodec) -> DataFr
     return decoded.where(F.col("width").isNotNull()).drop("error")
 
 
+def camera_health(
+    messages: DataFrame, codec: CodecFactory = PpmCodec, dark_level: int = DARK_LEVEL
+) -> DataFrame:
+    """Count per connection its pictures, the different ones among them and the nearly black ones.
+
+    Few different pictures betray a camera that is frozen or looping, many dark ones a covered lens.
+    """
+    brightness = F.col("sum_blue") + F.col("sum_green") + F.col("sum_red")
+    n_values = F.octet_length("bgr").cast("bigint")
+    return (
+        decode_frames(messages, codec)
+        .groupBy("connection_id")
+        .agg(
+            F.count("*").alias("n_pictures"),
+            F.countDistinct("width", F.sha2("bgr", 256)).alias("n_different"),
+            F.count_if(brightness < n_values * dark_level).alias("n_dark"),
+        )
+    )
+
+
 def segment_frames(
     messages: DataFrame,
     model: ModelFactory = brightness_model,

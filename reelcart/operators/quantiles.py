@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelcart.operators.joins import enrich
 from reelcart.operators.ordered import running_total
 from reelcart.session import map_concurrently
 
@@ -21,30 +22,38 @@ def sketched_quantiles(column: str, probabilities: Sequence[float]) -> Column:
     return F.percentile_approx(column, list(probabilities), SKETCH_ACCURACY)
 
 
+def exact_quantiles(
+    rows: DataFrame, column: str, probabilities: Sequence[float], group: Sequence[str] = ()
+) -> DataFrame:
+    """Return per group the array ``quantiles`` of a column. Rows with a null are left out.
+
+    The quantile ``p`` of ``n`` values is the one at position ``ceil(p * n)`` in ascending order.
+    Spark's own exact percentiles gather a group's values in one task, which this avoids.
+    """
+    values = rows.select(*group, F.col(column).alias("value")).dropna()
+    histogram = values.groupBy(*group, "value").count()
+    reached = running_total(histogram, "count", "reached", ["value"], group)
+    sizes = values.groupBy(*group).agg(F.count("*").alias("size"))
+    reached = enrich(reached, sizes, group) if group else reached.withColumn("size", sizes.scalar())
+
+    def first_to_reach(probability: float) -> Column:
+        position = F.col("size") * F.lit(Decimal(str(probability)))
+        return F.min(F.when(F.col("reached") >= position, F.col("value")))
+
+    quantiles = F.array(*map(first_to_reach, probabilities))
+    return reached.groupBy(*group).agg(quantiles.alias("quantiles"))
+
+
 def cut_points(
     rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float], *, exact: bool = False
 ) -> dict[str, list[Any]]:
-    """Return each column's quantiles over its non-null values; ``None`` if it has no values.
-
-    The exact quantile ``p`` of ``n`` values is the one at position ``ceil(p * n)`` in ascending
-    order. Spark's own exact percentiles gather all values in one task, which this avoids.
-    """
+    """Return each column's quantiles over its non-null values; ``None`` if it has no values."""
     if exact:
         found = map_concurrently(
-            rows.sparkSession, lambda name: _exact_quantiles(rows, name, probabilities), columns
+            rows.sparkSession,
+            lambda name: exact_quantiles(rows, name, probabilities).first().quantiles,
+            columns,
         )
     else:
         found = rows.agg(*(sketched_quantiles(name, probabilities) for name in columns)).first()
     return {name: cuts or [None] * len(probabilities) for name, cuts in zip(columns, found)}
-
-
-def _exact_quantiles(rows: DataFrame, column: str, probabilities: Sequence[float]) -> list[Any]:
-    values = rows.select(F.col(column).alias("value")).where(F.col("value").isNotNull())
-    histogram = running_total(values.groupBy("value").count(), "count", "reached", ["value"])
-    histogram = histogram.withColumn("n_values", values.groupBy().count().scalar())
-
-    def first_to_reach(probability: float) -> Column:
-        position = F.col("n_values") * F.lit(Decimal(str(probability)))
-        return F.min(F.when(F.col("reached") >= position, F.col("value")))
-
-    return list(histogram.agg(*map(first_to_reach, probabilities)).first())

@@ -65,6 +65,11 @@ def frame_sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequence.sequence_audit(_messages(spark, data_dir))
 
 
+def camera_health(spark: SparkSession, data_dir: str, *, codec: str = "ppm") -> DataFrame:
+    """Find the cameras that are frozen, looping or dark, from the pictures they send."""
+    return pictures.camera_health(_messages(spark, data_dir), CODECS[codec])
+
+
 def remove_backgrounds(
     spark: SparkSession,
     data_dir: str,

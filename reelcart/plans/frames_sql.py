@@ -62,6 +62,13 @@ FROM pixels
 GROUP BY ALL
 """
 
+CAMERA_HEALTH = f"""
+SELECT connection_id, count(*) AS n_pictures, count(DISTINCT (width, bgr_sha256)) AS n_different,
+       count(*) FILTER ((sum_red + sum_green + sum_blue) / (3 * width * height) < 32) AS n_dark
+FROM ({FRAMES_DECODE}) JOIN frame_lines USING (message_id)
+GROUP BY ALL
+"""
+
 FRAMES_QUARANTINE = f"""
 SELECT message_id, connection_id, reason FROM ({_PAYLOADS}) WHERE reason IS NOT NULL
 """

@@ -27,6 +27,11 @@ def ingest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_ratings(landed_lines(spark, data_dir, "ratings").select("line_id", "line"))
 
 
+def rejected_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the rating lines that the reports only count as bad, so that they can be mended."""
+    return ingest.rejected_lines(landed_lines(spark, data_dir, "ratings").drop("folder"))
+
+
 def ingest_ratings_strict(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

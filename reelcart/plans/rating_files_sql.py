@@ -56,6 +56,14 @@ FROM (
 )
 """
 
+REJECTED_RATING_LINES = f"""
+SELECT line_id, file_name, cleaned AS line, status
+FROM text_lines
+JOIN ({INGEST_RATINGS}) USING (line_id)
+JOIN ({_fields_of("ratings")}) USING (line_id)
+WHERE status <> 'ok'
+"""
+
 INGEST_MOVIES = f"""
 SELECT movie_id,
        arg_max(title, line_id) FILTER (title <> '') AS title,

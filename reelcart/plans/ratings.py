@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelcart.ratings import (
     audience,
+    audit,
     bias,
     dimensions,
     facts,
@@ -92,6 +93,11 @@ def unmatched_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.unmatched_ratings(*read_tables(spark, data_dir, "ratings", "users", "movies"))
 
 
+def rating_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the ratings that are out of range, repeated, oddly timed or without user or movie."""
+    return audit.integrity_audit(*read_tables(spark, data_dir, "ratings", "users", "movies"))
+
+
 def genre_by_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare how each gender and age band rates each genre."""
     return audience.genre_by_audience(*read_tables(spark, data_dir, "ratings", "users", "movies"))

@@ -127,6 +127,22 @@ SELECT * FROM (
 WHERE no_genre OR no_gender OR no_age
 """
 
+RATING_INTEGRITY_AUDIT = """
+WITH verdicts AS (
+    SELECT rating < 0.5 OR rating > 5 AS rating_out_of_range,
+           rating % 0.5 <> 0 AS rating_not_in_half_stars,
+           rated_at IS NULL AS time_missing,
+           rated_at <= 0 OR rated_at > 253402300799 AS time_implausible,
+           count(*) OVER (PARTITION BY user_id, movie_id, rating, rated_at) > 1 AS rating_repeated,
+           NOT EXISTS (FROM users WHERE user_id = ratings.user_id) AS rating_without_user,
+           NOT EXISTS (FROM movies WHERE movie_id = ratings.movie_id) AS rating_without_movie
+    FROM ratings
+)
+SELECT check_name, (SELECT count(*) FROM ratings) AS n_checked, n_failed
+FROM (SELECT count(nullif(COLUMNS(*), false)) FROM verdicts)
+UNPIVOT (n_failed FOR check_name IN (COLUMNS(*)))
+"""
+
 GENRE_BY_AUDIENCE = f"""
 SELECT genre, coalesce({GENDER}, 'unknown') AS gender, coalesce({AGE_BAND}, 'unknown') AS age_band,
        count(*) AS n_ratings, avg(rating) AS avg_rating, count(DISTINCT user_id) AS n_users

@@ -70,6 +70,11 @@ def shop_integrity_audit(
     return write_table(counts, output_folder(spark, output_dir), "shop_integrity_audit")
 
 
+def price_outliers(spark: SparkSession, data_dir: str, *, factor: int = 10) -> DataFrame:
+    """List the items whose price is negative or many times the usual one for their product."""
+    return audit.price_outliers(read_table(spark, data_dir, ITEMS), factor)
+
+
 def shop_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the shop's customers, items, orders and sellers."""
     return sales.shop_totals(*read_tables(spark, data_dir, CUSTOMERS, ITEMS))

@@ -308,6 +308,16 @@ SHOP_INTEGRITY_AUDIT = "\nUNION ALL ".join(
     ]
 )
 
+PRICE_OUTLIERS = """
+SELECT order_id, product_id, seller_id, price, usual_price,
+       if(price < 0, 'negative', 'too_high') AS reason
+FROM order_items LEFT JOIN (
+    SELECT product_id, list(price ORDER BY price)[(count(*) + 1) // 2] AS usual_price
+    FROM order_items WHERE price > 0 GROUP BY product_id
+) USING (product_id)
+WHERE price < 0 OR price > 10 * usual_price::DECIMAL(38, 2)
+"""
+
 _CSV_LINES = """
 SELECT folder, line_id,
        line_id = min(line_id) OVER (PARTITION BY folder, file_name) AS is_header,

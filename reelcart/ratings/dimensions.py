@@ -18,6 +18,9 @@ UNTITLED_PREFIX = "MovieID "
 # The ages at which the second, third and fourth age band begin.
 AGE_EDGES = (18, 35, 50)
 
+# The lowest and the highest rating that a user can give.
+STAR_RANGE = (0.5, 5.0)
+
 GENDER_COLUMNS = {"M": "male_avg", "F": "female_avg"}
 
 

@@ -58,7 +58,7 @@ def _classify_ratings(lines: DataFrame) -> DataFrame:
         "rated_at": to_integer(_field(3)),
     }
     return parsed.select(
-        *(name for name in lines.columns if name != "line"),
+        *lines.columns,
         status.alias("status"),
         *(F.when(usable, value).alias(name) for name, value in values.items()),
     )
@@ -70,7 +70,13 @@ def ingest_ratings(lines: DataFrame) -> DataFrame:
     A row is ``ok`` if its movie and rating can be read; a bad user or time is then just null.
     Other rows are ``too_few_fields`` or ``bad_number`` and have no values. No line fails the job.
     """
-    return _classify_ratings(clean_lines(lines))
+    return _classify_ratings(clean_lines(lines)).drop("line")
+
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """Return the cleaned lines that give no rating, each with the ``status`` that says why."""
+    classified = _classify_ratings(clean_lines(lines))
+    return classified.where(F.col("status") != OK).select(*lines.columns, "status")
 
 
 def ingest_movies(lines: DataFrame) -> DataFrame:

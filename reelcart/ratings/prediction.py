@@ -16,15 +16,13 @@ from pyspark.sql import functions as F
 from reelcart import storage
 from reelcart.operators.aggregates import merge_sums
 from reelcart.operators.joins import enrich
-from reelcart.ratings.dimensions import age_band, lead_genres, normalize_gender
+from reelcart.ratings.dimensions import STAR_RANGE, age_band, lead_genres, normalize_gender
 from reelcart.sinks.results import write_figures, write_table
 from reelcart.workspace import materialize
 
 # Ratings before this second, the start of 2024 in UTC, are learned from; later ones test.
 TRAIN_BEFORE = 1_704_067_200
 
-STAR_RANGE = (0.5, 5.0)
-
 
 class Effect(NamedTuple):
     """A table of corrections by ``keys``, each pulled to zero as if by ``damping`` more ratings."""

@@ -1,21 +1,17 @@
-"""Counts of the shop rows that the analyses would silently drop, double or misread."""
+"""The shop rows that the analyses would silently drop, double or misread."""
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelcart.operators.checks import Check, occurrences, run_checks, without_match
+from reelcart.operators.joins import enrich
+from reelcart.operators.quantiles import exact_quantiles
 from reelcart.operators.rows import union_all
 from reelcart.shop.measures import SCORE_LEVELS, item_revenue, review_score
 
 
-class _Check(NamedTuple):
-    n_rows: Column
-    fails: Column
-
-
 def integrity_audit(
     customers: DataFrame,
     orders: DataFrame,
@@ -23,57 +19,46 @@ def integrity_audit(
     products: DataFrame,
     reviews: DataFrame,
 ) -> DataFrame:
-    """Return ``check_name``, ``n_checked`` and ``n_failed`` for ten checks.
-
-    There are no joins. For each kind of id, one aggregation counts how often every id occurs in
-    each table, and all checks on that id are read from those counts.
-    """
-    repeated = F.col("id").isNotNull() & (F.col("customers") > 1)
+    """Return ``check_name``, ``n_checked`` and ``n_failed`` for ten checks of the five tables."""
+    repeated = F.isnotnull("id") & (F.col("customers") > 1)
     too_early = F.col("carrier_at") < F.col("purchased_at")
     good_score = F.coalesce(review_score().isin(*SCORE_LEVELS), F.lit(False))
     results = [
-        _run(
-            _occurrences("customer_id", customers=customers, orders=orders),
-            customer_id_repeated=_Check(F.col("customers"), repeated),
-            order_without_customer=_missing("orders", "customers"),
+        run_checks(
+            occurrences("customer_id", customers=customers, orders=orders),
+            customer_id_repeated=Check(repeated, weight="customers"),
+            order_without_customer=without_match("orders", "customers"),
         ),
-        _run(
-            _occurrences("order_id", orders=orders, items=items, reviews=reviews),
-            order_without_items=_missing("orders", "items"),
-            order_without_review=_missing("orders", "reviews"),
-            item_without_order=_missing("items", "orders"),
-            review_without_order=_missing("reviews", "orders"),
+        run_checks(
+            occurrences("order_id", orders=orders, items=items, reviews=reviews),
+            order_without_items=without_match("orders", "items"),
+            order_without_review=without_match("orders", "reviews"),
+            item_without_order=without_match("items", "orders"),
+            review_without_order=without_match("reviews", "orders"),
         ),
-        _run(
-            _occurrences("product_id", items=items, products=products),
-            item_without_product=_missing("items", "products"),
+        run_checks(
+            occurrences("product_id", items=items, products=products),
+            item_without_product=without_match("items", "products"),
         ),
-        _run(orders, carrier_before_purchase=_Check(F.lit(1), too_early)),
-        _run(items, item_without_amount=_Check(F.lit(1), item_revenue().isNull())),
-        _run(reviews, review_bad_score=_Check(F.lit(1), ~good_score)),
+        run_checks(orders, carrier_before_purchase=Check(too_early)),
+        run_checks(items, item_without_amount=Check(item_revenue().isNull())),
+        run_checks(reviews, review_bad_score=Check(~good_score)),
     ]
     return union_all(results)
 
 
-def _occurrences(key: str, **tables: DataFrame) -> DataFrame:
-    """Return one row per ``id``, with its number of rows in each table."""
-    stacked = union_all(
-        rows.select(F.col(key).alias("id"), F.lit(1).alias(name)) for name, rows in tables.items()
-    )
-    return stacked.groupBy("id").agg(*(F.count(name).alias(name) for name in tables))
-
+def price_outliers(items: DataFrame, factor: int = 10) -> DataFrame:
+    """List the items priced below zero or at over ``factor`` times their product's usual price.
 
-def _missing(table: str, other: str) -> _Check:
-    return _Check(F.col(table), F.col("id").isNull() | (F.col(other) == 0))
-
-
-def _run(rows: DataFrame, **checks: _Check) -> DataFrame:
-    results = [
-        F.struct(
-            F.lit(name).alias("check_name"),
-            F.sum(check.n_rows).alias("n_checked"),
-            F.sum(F.when(check.fails, check.n_rows)).alias("n_failed"),
-        )
-        for name, check in checks.items()
-    ]
-    return rows.agg(F.array(*results).alias("results")).select(F.inline("results")).fillna(0)
+    The ``usual_price`` is the lower median of the product's positive prices, which a misplaced
+    decimal point cannot drag along as it would a mean.
+    """
+    price = F.col("price")
+    medians = exact_quantiles(items.where(price > 0), "price", [0.5], ["product_id"])
+    usual_prices = medians.select("product_id", F.col("quantiles")[0].alias("usual_price"))
+    reason = F.when(price < 0, "negative").when(price > factor * F.col("usual_price"), "too_high")
+    return (
+        enrich(items, usual_prices, "product_id", "left")
+        .select("order_id", "product_id", "seller_id", price, "usual_price", reason.alias("reason"))
+        .dropna(subset="reason")
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelcart.operators.aggregates import mean_and_count
+from reelcart.operators.aggregates import merge_means, sum_and_count, with_mean
 from reelcart.operators.joins import enrich
 from reelcart.workspace import materialize
 
@@ -21,20 +21,23 @@ def adjusted_ratings(ratings: DataFrame, passes: int = 10, damping: float = 5.0)
     with little evidence towards zero. Ratings without a user are left out.
     """
     signed = ratings.where(F.col("user_id").isNotNull()).select("user_id", "movie_id", "rating")
-    overall = signed.agg(F.avg("rating")).first()[0] or 0.0
-    deviations = signed.withColumn("rating", F.col("rating") - overall)
+    sums = materialize(sum_and_count(signed, ["movie_id"], "rating"))
+    overall = merge_means(sums, [], "rating").first().avg_rating or 0.0
 
-    def fit(key: str, explained: DataFrame) -> DataFrame:
-        unexplained = F.sum(F.col("rating") - F.col("bias"))
-        return explained.groupBy(key).agg((unexplained / (F.count("*") + damping)).alias("bias"))
+    def fit(key: str, other_key: str, other_bias: DataFrame) -> DataFrame:
+        unexplained = F.sum(F.col("rating") - overall - F.col("bias"))
+        bias = (unexplained / (F.count("*") + damping)).alias("bias")
+        return enrich(signed, other_bias, other_key).groupBy(key).agg(bias)
 
-    movie_bias = fit("movie_id", deviations.withColumn("bias", F.lit(0.0)))
+    count = F.col("n_ratings")
+    first_bias = (F.col("rating_sum") - count * overall) / (count + damping)
+    movie_bias = sums.select("movie_id", first_bias.alias("bias"))
     for done in range(1, passes):
         if done % _PASSES_PER_PLAN == 0:
             movie_bias = materialize(movie_bias)
-        user_bias = fit("user_id", enrich(deviations, movie_bias, "movie_id"))
-        movie_bias = fit("movie_id", enrich(deviations, user_bias, "user_id"))
+        user_bias = fit("user_id", "movie_id", movie_bias)
+        movie_bias = fit("movie_id", "user_id", user_bias)
 
-    adjusted = movie_bias.select("movie_id", (F.col("bias") + overall).alias("adjusted_rating"))
-    plain = mean_and_count(signed, ["movie_id"], "rating")
-    return plain.select("movie_id", "n_ratings", "avg_rating").join(adjusted, "movie_id")
+    adjusted = (F.col("bias") + overall).alias("adjusted_rating")
+    means = with_mean(sums, "rating").join(movie_bias, "movie_id")
+    return means.select("movie_id", "n_ratings", "avg_rating", adjusted)

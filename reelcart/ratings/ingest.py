@@ -36,8 +36,8 @@ def _field(index: int) -> Column:
 
 
 def _is_record() -> Column:
-    line = F.col("line")
-    return ((line >= "0") & (line < chr(ord("9") + 1))) | line.startswith("-")
+    first = F.substring("line", 1, 1)
+    return first.between("0", "9") | (first == "-")
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:

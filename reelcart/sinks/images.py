@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from reelcart import storage
 from reelcart.workspace import ship_package
 
 _MAX_NAME_BYTES = 255
 
+# Writing a small file to shared storage is mostly waiting, so each task overlaps several.
+_WRITES_IN_FLIGHT = 8
+
 
 def write_images(rows: DataFrame, folder: str, path: Column, content: str) -> DataFrame:
     """Write each row's bytes ``content`` to the relative ``path``; return the rows without them.
@@ -28,15 +31,17 @@ def write_images(rows: DataFrame, folder: str, path: Column, content: str) -> Da
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target = storage.TaskFolder(uri)
-        for batch in batches:
-            for name, data in zip(batch["_path"].to_pylist(), batch[content].to_pylist()):
-                if data is not None:
-                    target.write("/".join(map(storable_name, name.split("/"))), data)
-            yield batch.select(kept)
-
-    return rows.select(*kept, F.col(content), path.alias("_path")).mapInArrow(
-        write, remaining.schema
-    )
+
+        def write_file(name: str, data: bytes | None) -> None:
+            if data is not None:
+                target.write("/".join(map(storable_name, name.split("/"))), data)
+
+        with ThreadPoolExecutor(_WRITES_IN_FLIGHT) as pool:
+            for batch in batches:
+                list(pool.map(write_file, batch["_path"].to_pylist(), batch[content].to_pylist()))
+                yield batch.select(kept)
+
+    return rows.withColumn("_path", path).mapInArrow(write, remaining.schema)
 
 
 def storable_name(name: str) -> str:

@@ -20,7 +20,7 @@ def _claim(spark: SparkSession, output_dir: str, name: str) -> str:
     """
     path, marker = storage.child(output_dir, name), storage.child(output_dir, f".{name}.result")
     if not storage.exists(spark, marker):
-        if storage.exists(spark, path):
+        if storage.list_names(spark, path):
             raise FileExistsError(f"{path} is not an earlier result, so it is left alone")
         storage.write_bytes(spark, marker, b"")
     return path

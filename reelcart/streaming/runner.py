@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -22,6 +23,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Destination:
@@ -115,9 +118,10 @@ def _start(
     trigger = {"processingTime": to.interval} if to.interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", checkpoint).trigger(**trigger)
     # A query copies the session's settings as it starts, so they can be put back right after.
-    borrowed = set_if_unset(spark, _STATE_SETTINGS)
-    try:
-        return writer.start()
-    finally:
-        for key in borrowed:
-            spark.conf.unset(key)
+    with _starting:
+        borrowed = set_if_unset(spark, _STATE_SETTINGS)
+        try:
+            return writer.start()
+        finally:
+            for key in borrowed:
+                spark.conf.unset(key)

@@ -8,7 +8,7 @@ import pytest
 from reelcart.session import build_session
 from reelcart.sources.tables import SCHEMAS
 from tests.awkward import awkward_tables
-from tests.support import add_file, settings
+from tests.support import LIKE_A_CLUSTER, add_file, settings
 
 
 @pytest.fixture(scope="session")
@@ -58,11 +58,5 @@ def empty_dir(spark, tmp_path_factory) -> str:
 
 @pytest.fixture
 def like_a_cluster(spark):
-    """Plan as for large data, with shuffled joins and many partitions, far away from UTC."""
-    values = {
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.coalescePartitions.enabled": False,
-        "spark.sql.session.timeZone": "America/Los_Angeles",
-    }
-    with settings(spark, values):
+    with settings(spark, LIKE_A_CLUSTER):
         yield

@@ -19,6 +19,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from reelcart.sources.tables import SCHEMAS
 
+# Plan as for large data, with shuffled joins and many partitions, far away from UTC.
+LIKE_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.session.timeZone": "America/Los_Angeles",
+}
+
 _SPARK_TYPE_NAMES = {
     "varchar": "string",
     "varchar[]": "array<string>",

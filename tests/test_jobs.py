@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from reelcart.plans.catalog import JOBS
-from tests.support import assert_matches_sql
+from tests.support import LIKE_A_CLUSTER, assert_matches_sql, settings
 
 STATEMENTS = {
     name: getattr(importlib.import_module(f"{job.__module__}_sql"), name.upper(), None)
@@ -36,16 +37,28 @@ def check(spark, name, data_dir):
         assert_matches_sql(result, data_dir, STATEMENTS[name], ordered=name in SORTED_JOBS)
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if STATEMENTS[name]])
-def test_sample_data(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+@pytest.fixture(scope="module")
+def checks(request, spark, sample_dir, awkward_dir, empty_dir):
+    """Run the selected cases several at a time, since one so small leaves most cores idle."""
+    cluster = spark.newSession()
+    inputs = {
+        "sample": (spark, sample_dir),
+        "awkward": (cluster, awkward_dir),
+        "empty": (spark, empty_dir),
+    }
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["data"], item.callspec.params["name"]) for item in selected]
 
+    def run(data, name):
+        session, data_dir = inputs[data]
+        check(session, name, data_dir)
 
-@pytest.mark.parametrize("name", JOBS)
-def test_awkward_rows(spark, awkward_dir, like_a_cluster, name):
-    check(spark, name, awkward_dir)
+    with settings(cluster, LIKE_A_CLUSTER), ThreadPoolExecutor(5) as pool:
+        yield {case: pool.submit(run, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
+def test_job(checks, data, name):
+    checks[data, name].result()

@@ -45,10 +45,10 @@ def unmatched(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str]) -
 def in_key_range(dimension: DataFrame, facts: DataFrame, key: str) -> DataFrame:
     """Narrow a dimension to the range of keys in ``facts``, which changes no join with them.
 
-    The bounds reach the Parquet scan. Where ids grow with time, a small batch of recent facts
-    so reads a small part of a large dimension.
+    The bounds are computed at once, so that they reach the Parquet scan as constants. Where ids
+    grow with time, a small batch of recent facts then reads a small part of a large dimension.
     """
-    lowest, highest = (facts.agg(bound(key)).scalar() for bound in (F.min, F.max))
+    lowest, highest = facts.agg(F.min(key), F.max(key)).first()
     return dimension.where(F.col(key).between(lowest, highest))
 
 

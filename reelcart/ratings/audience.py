@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelcart.operators.aggregates import mean_and_count, pivot_mean, sum_and_count
+from reelcart.operators.aggregates import mean_and_count, merge_means, pivot_mean, sum_and_count
 from reelcart.operators.joins import enrich
 from reelcart.operators.ranking import top_k_per_group
 from reelcart.ratings.dimensions import (
@@ -30,10 +30,6 @@ def _with_gender(ratings: DataFrame, users: DataFrame, others_female: bool = Fal
     return enrich(ratings, users.select("user_id", gender.alias("gender")).dropna(), "user_id")
 
 
-def _with_occupation_id(ratings: DataFrame, users: DataFrame) -> DataFrame:
-    return enrich(ratings, users.select("user_id", "occupation_id"), "user_id")
-
-
 def movie_by_gender(
     ratings: DataFrame,
     users: DataFrame,
@@ -69,7 +65,8 @@ def movie_by_age(
 
 def occupation_stats(ratings: DataFrame, users: DataFrame, occupations: DataFrame) -> DataFrame:
     """Return the mean and count of ratings by the rater's listed occupation."""
-    means = mean_and_count(_with_occupation_id(ratings, users), ["occupation_id"], "rating")
+    per_rater = sum_and_count(ratings, ["user_id"], "rating").join(users, "user_id")
+    means = merge_means(per_rater, ["occupation_id"], "rating")
     named = means.join(occupations, "occupation_id")
     return named.select("occupation_id", "occupation", "avg_rating", "n_ratings")
 
@@ -124,7 +121,7 @@ def occupation_favourite_genres(
     min_ratings: int = MIN_RATINGS,
 ) -> DataFrame:
     """Return the ``k`` genres that each occupation rates highest, given enough ratings."""
-    rated = with_genre(_with_occupation_id(ratings, users), movies)
+    rated = with_genre(enrich(ratings, users, "user_id"), movies)
     means = mean_and_count(rated, ["occupation_id", "genre"], "rating")
     supported = means.where(F.col("n_ratings") >= min_ratings)
     best = top_k_per_group(supported, ["occupation_id"], [F.desc("avg_rating"), "genre"], k)

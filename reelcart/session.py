@@ -26,6 +26,9 @@ STARTUP_SETTINGS = {
 # Settings that apply unless the cluster or the caller has chosen otherwise.
 TUNING = {
     "spark.sql.session.timeZone": "UTC",
+    # Skew is detected by compressed size, and the rows of a hot key compress unusually well.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Where every partition of a dimension is measured to fit in memory, its facts need no sort.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Aggregating sketches falls back to sorting all rows beyond this many groups in a task.

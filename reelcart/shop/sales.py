@@ -69,9 +69,12 @@ def category_revenue(
 ) -> DataFrame:
     """Total the revenue of one purchase year per category, largest first."""
     return (
-        item_facts(items, orders.where(in_year(F.col("purchased_at"), year)), products)
+        enrich(items, orders.where(in_year(F.col("purchased_at"), year)), "order_id")
+        .groupBy("product_id")
+        .agg(F.sum(item_revenue()).alias("revenue"))
+        .join(products, "product_id")
         .groupBy("category")
-        .agg(money_sum(item_revenue()).alias("revenue"))
+        .agg(money_sum("revenue").alias("revenue"))
         .orderBy(F.desc("revenue"), F.asc_nulls_last("category"))
     )
 

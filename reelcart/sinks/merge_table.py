@@ -103,8 +103,7 @@ class MergeTable:
         folder = storage.OwnFolder(self._spark, self.path, f"v{version}")
         self._combine(union_all(parts)).write.mode("append").parquet(folder.path)
         commit = _Commit(version, absorbed[0].first if absorbed else version, folder.name, change)
-        storage.write_bytes(self._spark, storage.child(self._markers, commit.marker()), b"")
-        self._commits.append(commit)
+        self._record(commit)
         self._own_folders[folder.name] = folder
         self._retire(absorbed)
         return True
@@ -113,6 +112,12 @@ class MergeTable:
         """Return the folders that hold the current rows. The table needs no others."""
         return [storage.child(self.path, commit.folder) for commit in self._live_commits()]
 
+    def _record(self, commit: _Commit) -> None:
+        if storage.any_match(self._spark, storage.child(self._markers, f"{commit.version:010d}.*")):
+            raise RuntimeError(f"another writer changed {self.path}; open it again and retry")
+        storage.write_bytes(self._spark, storage.child(self._markers, commit.marker()), b"")
+        self._commits.append(commit)
+
     def _live_commits(self) -> list[_Commit]:
         live, version = [], self.version
         while version > 0:

@@ -39,6 +39,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Tell whether any path matches a glob ``pattern``."""
+    file_system, location = _locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Tell whether ``path`` is a single file."""
     file_system, location = _locate(spark, path)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelcart.frames.background import remove_backgrounds
-from reelcart.operators.joins import enrich
+from reelcart.operators.joins import enrich, in_key_range
 from reelcart.plans import rating_files, ratings, shop
 from reelcart.ratings import audience, stats
 from reelcart.sources.tables import read_table, read_tables
@@ -30,10 +30,14 @@ def plan_of(capsys):
     return explain
 
 
+def hot_facts(spark):
+    key = F.when(F.col("id") < 20_000, 0).otherwise(F.col("id")).alias("key")
+    return spark.range(60_000, numPartitions=12).select(key, F.xxhash64("id").alias("payload"))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_hot_key_is_split_even_between_aggregations_on_it(spark, like_a_cluster, plan_of, how):
-    key = F.when(F.col("id") < 20_000, 0).otherwise(F.col("id")).alias("key")
-    facts = spark.range(60_000, numPartitions=12).select(key, F.xxhash64("id").alias("payload"))
+    facts = hot_facts(spark)
     dimension = facts.where(F.col("key") < 50_000).groupBy("key").count()
     result = enrich(facts, dimension, "key", how).groupBy("key").max()
     with settings(spark, SMALL_SKEW_LIMITS):
@@ -41,6 +45,20 @@ def test_a_hot_key_is_split_even_between_aggregations_on_it(spark, like_a_cluste
     assert "skew=true" in plan_of(result)
 
 
+def test_two_joins_in_a_row_on_one_hot_key_are_both_split(spark, like_a_cluster, plan_of):
+    names = spark.range(100).select(F.col("id").alias("key"), F.lit("a").alias("name"))
+    result = enrich(enrich(hot_facts(spark), names, "key", "left"), names, "key", "semi")
+    with settings(spark, SMALL_SKEW_LIMITS):
+        result.collect()
+    assert len(re.findall(r"Join\(skew=true", plan_of(result, "simple"))) == 2
+
+
+def test_the_key_range_of_a_batch_reaches_the_scan(spark, sample_dir, plan_of):
+    items, orders = read_tables(spark, sample_dir, "order_items", "shop_orders")
+    plan = plan_of(in_key_range(orders, items, "order_id"))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(order_id.*LessThanOrEqual", plan)
+
+
 def test_dimensions_are_broadcast_only_by_their_size(spark, sample_dir, like_a_cluster, plan_of):
     for job in (ratings.occupation_favourite_genres, shop.top_categories_per_country):
         assert "Broadcast" not in plan_of(job(spark, sample_dir))

@@ -93,6 +93,15 @@ def test_a_failed_merge_leaves_the_table_as_it_was(spark, tmp_path):
     assert rows_of(reopened.read()) == [("a", 2)]
 
 
+def test_a_writer_that_missed_a_change_is_stopped(spark, tmp_path):
+    change = frame(spark, [("a", 1)], COUNTS)
+    first, second = (MergeTable(spark, str(tmp_path), COUNTS, add_up) for _ in range(2))
+    first.merge(change, "one")
+    with pytest.raises(RuntimeError, match="another writer"):
+        second.merge(change, "other")
+    assert rows_of(MergeTable(spark, str(tmp_path), COUNTS, add_up).read()) == [("a", 1)]
+
+
 def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path):
     table = MergeTable(spark, str(tmp_path), COUNTS, newest_wins("key"), rewrite_bytes=0)
     table.merge(spark.range(20_000).selectExpr("string(id) AS key", "0L AS n"), "bulk")

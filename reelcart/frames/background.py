@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelcart.frames.codecs import CodecFactory, PpmCodec, encode_png
-from reelcart.frames.messages import NOT_PICTURE, unpack_frames
+from reelcart.frames.messages import EXPLANATIONS, NOT_PICTURE, unpack_frames
 from reelcart.frames.models import FOREGROUND_THRESHOLD, ModelFactory, brightness_model, mask_of
 from reelcart.functions.encoding import base_name
 from reelcart.operators.joins import enrich
@@ -128,13 +128,14 @@ def remove_backgrounds(messages: DataFrame, remover: Remover = Remover()) -> Dat
         )
     done = F.col("kept_pixels").isNotNull()
     failure = F.coalesce("fault", "error")
-    return processed.withColumns(
+    outcomes = processed.withColumns(
         {
             "status": F.when(done, SUCCESS).when(failure.isNull(), SKIPPED).otherwise(ERROR),
             "out_name": F.when(done, out_name(base_name(F.col("filename")))).otherwise(""),
             "detail": F.when(~done, F.coalesce(failure, F.lit(NOT_PICTURE))),
         }
-    ).drop("fault", "error", "file_path")
+    )
+    return outcomes.replace(EXPLANATIONS, subset="detail").drop("fault", "error", "file_path")
 
 
 def remove_and_write(

@@ -17,6 +17,13 @@ MISSING_FIELD = "missing_field"
 BAD_BASE64 = "bad_base64"
 NOT_PICTURE = "not_picture"
 
+EXPLANATIONS = {
+    NOT_JSON: "the line is not one complete JSON object",
+    MISSING_FIELD: "frame_id, filename or data is missing",
+    BAD_BASE64: "data is not standard padded base64",
+    NOT_PICTURE: "the bytes are no complete picture",
+}
+
 _FRAME = ", ".join(f"{name}: {data_type}" for name, data_type in FRAME_FIELDS.items())
 _ENVELOPE = f"values array<struct<{_FRAME}>>, closed boolean, corrupt string"
 _STRICT_JSON = {

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from reelcart.frames.messages import EXPLANATIONS
+
 PARSED_FRAMES = r"""
 SELECT message_id, connection_id, object IS NULL AS malformed,
        (object ->> 'timestamp')::DOUBLE AS frame_time, (object ->> 'frame_id')::BIGINT AS frame_id,
@@ -89,7 +91,7 @@ def removal_results(kept: str) -> str:
            if(reason IS NULL,
               'processed_' || frame_id || '_' || regexp_extract(filename, '[^/\\\\]*$'),
               '') AS out_name,
-           painted.* EXCLUDE (message_id), reason AS detail
+           painted.* EXCLUDE (message_id), MAP {EXPLANATIONS}[reason] AS detail
     FROM messages m LEFT JOIN painted ON painted.message_id = m.message_id AND reason IS NULL
     """
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelcart.functions.parsing import strip_blanks, to_type
+from reelcart.functions.parsing import field, to_type
 from reelcart.operators.joins import enrich
 from reelcart.operators.rows import evaluate_once
 from reelcart.sinks.results import write_table
@@ -44,10 +44,11 @@ class StrictLoad(NamedTuple):
 def _parse(lines: DataFrame) -> DataFrame:
     declared = T.StructType.fromDDL(SCHEMAS["ratings"])
     values = {
-        column.name: to_type(strip_blanks(F.get("fields", index)), column.dataType)
+        column.name: to_type(field(F.col("fields"), index), column.dataType)
         for index, column in enumerate(declared)
     }
-    typed = evaluate_once(evaluate_once(lines, fields=F.split("line", ",")), **values)
+    fields = F.split(F.replace("line", F.lit("\t"), F.lit(" ")), ",")
+    typed = evaluate_once(evaluate_once(lines, fields=fields), **values)
     return typed.withColumn("is_bad", F.greatest(*(F.isnull(name) for name in _VALUES)))
 
 

@@ -58,14 +58,17 @@ def _deadline_features() -> dict[str, Column]:
 
 
 def train_late_shipments(items: DataFrame, orders: DataFrame, model_dir: str) -> LogisticModel:
-    """Learn lateness from the time allowed, the weekday and the seller's usual pace."""
-    parcels = items.groupBy("order_id", "seller_id", "ship_limit_at").count()
+    """Learn lateness from the time allowed, the weekday and the seller's usual pace.
+
+    A seller's items in one order leave together, so they are one example, however many they are.
+    """
+    deadline = F.min("ship_limit_at").alias("ship_limit_at")
+    parcels = items.groupBy("order_id", "seller_id").agg(deadline)
     examples = materialize(
         enrich(parcels, dated_orders(orders), "order_id")
         .where(delay_days().isNotNull())
         .select(
             "seller_id",
-            "count",
             (delay_days() > 0).alias("is_late"),
             _log_days_after_purchase(F.col("carrier_at")).alias("pace"),
             *(feature.alias(name) for name, feature in _deadline_features().items()),
@@ -73,7 +76,7 @@ def train_late_shipments(items: DataFrame, orders: DataFrame, model_dir: str) ->
     )
     record = write_table(track_record(examples, "seller_id", "pace"), model_dir, _RECORD)
     rows = with_track_record(examples, record, "seller_id", own_outcome="pace")
-    model = fit_logistic(rows, [*_deadline_features(), *RECORD_FEATURES], "is_late", "count")
+    model = fit_logistic(rows, [*_deadline_features(), *RECORD_FEATURES], "is_late")
     model.save(items.sparkSession, storage.child(model_dir, _WEIGHTS))
     return model
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from reelcart.frames import background, learning, pictures
 from reelcart.frames.background import GREY, KEEP_MASKED, PAINT_MASKED, MaskRule, Remover
 from reelcart.frames.codecs import OpenCvCodec, PpmCodec
-from reelcart.frames.messages import parse_frames
+from reelcart.frames.messages import EXPLANATIONS, parse_frames
 from reelcart.frames.models import saved_model
 from reelcart.frames.sequence import sequence_audit
 from reelcart.plans import frames as jobs
@@ -84,7 +84,7 @@ def test_quarantine_gives_the_first_reason_and_keeps_the_line(spark):
     assert dict(pictures.quarantine_frames(rows).select("line", "reason").collect()) == reasons
     outcomes = background.remove_backgrounds(rows).select("status", "detail")
     statuses = ["Success", "Error", "Error", "Error", "Skipped"]
-    assert rows_of(outcomes) == list(zip(statuses, [None, *reasons.values()]))
+    assert rows_of(outcomes) == list(zip(statuses, [None, *EXPLANATIONS.values()]))
 
 
 def test_frames_decode_to_blue_green_red(spark):

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelcart import storage
@@ -25,6 +25,7 @@ from reelcart.frames.models import (
     saved_model,
 )
 from reelcart.frames.pictures import segment_frames
+from reelcart.operators.aggregates import sum_where
 from reelcart.operators.classification import LogisticModel, fit_logistic
 from reelcart.sinks.results import write_figures
 from reelcart.workspace import materialize, ship_package
@@ -91,13 +92,10 @@ def _count_pixels(labelled: DataFrame, codec: CodecFactory) -> DataFrame:
 
 def _overlap(cells: DataFrame, model: LogisticModel) -> dict[str, float | None]:
     predicted, labelled = model.probability() > 0.5, F.col("is_person") == 1
-
-    def pixels_where(condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, F.col("n_pixels"))), F.lit(0))
-
-    both, either = pixels_where(predicted & labelled), pixels_where(predicted | labelled)
+    both = sum_where(predicted & labelled, "n_pixels")
+    either = sum_where(predicted | labelled, "n_pixels")
     figures = cells.agg(
-        pixels_where(F.lit(True)).alias("n_test_pixels"),
+        sum_where(F.lit(True), "n_pixels").alias("n_test_pixels"),
         F.try_divide(both, either).alias("intersection_over_union"),
     )
     return figures.first().asDict()

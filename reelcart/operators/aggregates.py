@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 
 Keys = Sequence[str | Column]
 
+# A key is common if it has this share of a probe of the rows, and too many rows there for chance.
+_PROBED_SHARE = 0.001
+_COMMON_SHARE = 0.001
+_COMMON_ROWS = 20
+
 
 def sum_and_count(rows: DataFrame, keys: Keys, value: str) -> DataFrame:
     """Return ``<value>_sum`` and ``n_<value>s`` per key: a mean in a form that can be merged."""
@@ -17,6 +22,21 @@ def sum_and_count(rows: DataFrame, keys: Keys, value: str) -> DataFrame:
     )
 
 
+def collapse_copies(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Return all rows as partial sums, merged per key only if some key is very common.
+
+    Copies of one row compress so well that adaptive execution, which goes by bytes, does not see
+    them as skew in a join. Merging them first costs a shuffle, so a probe decides whether to. The
+    probe chooses the plan and has no bearing on any result.
+    """
+    count = F.col("count")
+    common = F.max(count) >= F.greatest(F.sum(count) * _COMMON_SHARE, F.lit(_COMMON_ROWS))
+    if rows.sample(_PROBED_SHARE, seed=0).groupBy(*keys).count().agg(common).first()[0]:
+        return sum_and_count(rows, keys, value)
+    counted = F.isnotnull(value).cast("bigint").alias(f"n_{value}s")
+    return rows.select(*keys, F.col(value).alias(f"{value}_sum"), counted)
+
+
 def merge_sums(partials: DataFrame, keys: Keys, value: str) -> DataFrame:
     """Add up the results of :func:`sum_and_count` under the same or coarser keys."""
     names = (f"{value}_sum", f"n_{value}s")
@@ -41,29 +61,30 @@ def merge_means(partials: DataFrame, keys: Keys, value: str) -> DataFrame:
 
 
 def pivot_mean(
-    rows: DataFrame,
-    keys: Keys,
-    by: str,
-    columns: Mapping[str, str],
-    value: str,
-    count: str | None = None,
+    partials: DataFrame, keys: Keys, by: str, columns: Mapping[str, str], value: str
 ) -> DataFrame:
-    """Return per key one mean for each category of ``by``, null where a category has no rows.
+    """Return from partial sums one mean per key and category of ``by``, null without rows.
 
-    ``columns`` maps categories to column names. With ``count``, each row is a partial sum:
-    ``value`` adds up that many measurements.
+    ``columns`` maps the categories to column names.
     """
-    weight = F.when(F.col(value).isNotNull(), F.col(count) if count else F.lit(1))
 
     def mean_of(category: str) -> Column:
-        chosen = F.col(by) == category
-        return F.try_divide(F.sum(F.when(chosen, F.col(value))), F.sum(F.when(chosen, weight)))
+        total, count = (
+            F.sum(F.when(F.col(by) == category, F.col(name)))
+            for name in (f"{value}_sum", f"n_{value}s")
+        )
+        return F.try_divide(total, count)
 
-    return rows.groupBy(*keys).agg(
+    return partials.groupBy(*keys).agg(
         *(mean_of(category).alias(name) for category, name in columns.items())
     )
 
 
+def sum_where(condition: Column, count: str) -> Column:
+    """Aggregate to the sum of the column ``count`` where ``condition`` holds; 0 if nowhere."""
+    return F.coalesce(F.sum(F.when(condition, F.col(count))), F.lit(0))
+
+
 def last_valid(attribute: str, order: str) -> Column:
     """Aggregate to the non-null ``attribute`` with the greatest ``order``; null if none."""
     return F.max_by(attribute, F.when(F.col(attribute).isNotNull(), F.col(order)))

@@ -7,7 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelcart.operators.aggregates import mean_and_count, merge_means, pivot_mean, sum_and_count
+from reelcart.operators.aggregates import (
+    collapse_copies,
+    mean_and_count,
+    merge_means,
+    pivot_mean,
+    sum_and_count,
+)
 from reelcart.operators.joins import enrich
 from reelcart.operators.ranking import top_k_per_group
 from reelcart.ratings.dimensions import (
@@ -24,6 +30,11 @@ from reelcart.ratings.stats import MIN_RATINGS
 UNKNOWN = "unknown"
 
 
+def _partial_sums(ratings: DataFrame) -> DataFrame:
+    signed = ratings.where(F.col("user_id").isNotNull())
+    return collapse_copies(signed, ["user_id", "movie_id"], "rating")
+
+
 def _with_gender(ratings: DataFrame, users: DataFrame, others_female: bool = False) -> DataFrame:
     code = F.col("gender")
     gender = F.when(code == "M", "M").otherwise("F") if others_female else normalize_gender(code)
@@ -43,7 +54,7 @@ def movie_by_gender(
     Raters whose code begins with neither M nor F are left out. With ``others_female``, exactly
     ``M`` is male and every other listed rater counts as female.
     """
-    rated = _with_gender(ratings, users, others_female)
+    rated = _with_gender(_partial_sums(ratings), users, others_female)
     means = pivot_mean(rated, ["movie_id"], "gender", GENDER_COLUMNS, "rating")
     return with_title(means, movies, keep_unknown=keep_unknown)
 
@@ -58,7 +69,7 @@ def movie_by_age(
 ) -> DataFrame:
     """Return each movie's mean per age band, null for a band without ratings."""
     bands = users.select("user_id", age_band(F.col("age"), edges).alias("age_band")).dropna()
-    rated = enrich(ratings, bands, "user_id")
+    rated = enrich(_partial_sums(ratings), bands, "user_id")
     means = pivot_mean(rated, ["movie_id"], "age_band", age_band_columns(edges), "rating")
     return with_title(means, movies, keep_unknown=keep_unknown)
 

@@ -14,7 +14,7 @@ from reelcart.functions.parsing import (
     to_integer,
     to_number,
 )
-from reelcart.operators.aggregates import latest_per_key
+from reelcart.operators.aggregates import latest_per_key, sum_where
 from reelcart.operators.rows import evaluate_once
 from reelcart.ratings.dimensions import normalize_gender, split_genres
 from reelcart.ratings.facts import GAPS, flag_gaps
@@ -139,12 +139,13 @@ def ingest_audit(lines: DataFrame, users: DataFrame, movies: DataFrame) -> DataF
     gets a row of zeros.
     """
     rows = _classify_ratings(_cleaned(lines).withColumn("is_record", _is_record()))
-    status = F.when(F.col("is_record"), F.col("status"))
-    return (
-        flag_gaps(rows, users, movies)
-        .groupBy("file_name")
-        .agg(
-            *(F.count_if(status == name).alias(f"n_{name}") for name in STATUSES),
-            *(F.count_if((status == OK) & F.col(gap)).alias(f"n_{gap}") for gap in GAPS),
-        )
+    status = F.col("status")
+    tallies = (
+        rows.withColumn("status", F.when(F.col("is_record"), status))
+        .groupBy("file_name", "status", "user_id", "movie_id")
+        .count()
     )
+    counted = {name: status == name for name in STATUSES}
+    counted.update({gap: counted[OK] & F.col(gap) for gap in GAPS})
+    counters = (sum_where(met, "count").alias(f"n_{name}") for name, met in counted.items())
+    return flag_gaps(tallies, users, movies).groupBy("file_name").agg(*counters)

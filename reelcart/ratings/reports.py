@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelcart.operators.aggregates import pivot_mean, with_mean
+from reelcart.operators.aggregates import merge_sums, pivot_mean, sum_where, with_mean
 from reelcart.operators.joins import enrich
 from reelcart.ratings import layouts, stats
 from reelcart.ratings.dimensions import GENDER_COLUMNS, age_band, age_band_columns, with_title
@@ -85,8 +85,9 @@ def _tally(rows: DataFrame, *keys: str) -> DataFrame:
 
 def _tally_by_segment(rating_lines: DataFrame, user_lines: DataFrame, segment: Column) -> DataFrame:
     segments = ingest_users(user_lines).select("user_id", segment.alias("segment"))
-    rows = enrich(ingest_ratings(rating_lines), segments, "user_id", "left")
-    return materialize(_tally(rows, "segment"))
+    # Tallying first turns a line that was sent a billion times into one row of the join.
+    sums = enrich(_tally(ingest_ratings(rating_lines), "user_id"), segments, "user_id", "left")
+    return materialize(merge_sums(sums, ["status", "movie_id", "segment"], "rating"))
 
 
 def _usable(sums: DataFrame) -> DataFrame:
@@ -97,7 +98,7 @@ def _segment_lines(
     sums: DataFrame, movie_lines: DataFrame, columns: Mapping[str, str], layout: Layout
 ) -> DataFrame:
     known = _usable(sums).where(F.col("segment").isNotNull())
-    means = pivot_mean(known, ["movie_id"], "segment", columns, "rating_sum", count="n_ratings")
+    means = pivot_mean(known, ["movie_id"], "segment", columns, "rating")
     return report_lines(with_title(means, ingest_movies(movie_lines)), layout).drop("title")
 
 
@@ -105,10 +106,5 @@ def _write_counters(sums: DataFrame, output_dir: str, name: str, **gaps: Column)
     """Count the lines of each status, and among the good ones those that have each gap."""
     counted = {status: F.col("status") == status for status in STATUSES}
     counted.update({gap: counted[OK] & has_gap for gap, has_gap in gaps.items()})
-    counters = sums.agg(
-        *(
-            F.coalesce(F.sum(F.when(condition, F.col("n_ratings"))), F.lit(0)).alias(counter)
-            for counter, condition in counted.items()
-        )
-    )
+    counters = sums.agg(*(sum_where(met, "n_ratings").alias(key) for key, met in counted.items()))
     write_figures(sums.sparkSession, counters.first().asDict(), output_dir, f"{name}_counters")

@@ -44,11 +44,21 @@ def test_merged_means_weigh_each_row_alike(spark):
     partials = aggregates.sum_and_count(rows, ["film"], "rating")
     assert rows_of(aggregates.merge_means(partials, [], "rating")) == [(2.0, 4)]
     columns = {"A": "a", "B": "b", "C": "c"}
-    from_rows = aggregates.pivot_mean(rows, [], "film", columns, "rating")
-    from_sums = aggregates.pivot_mean(partials, [], "film", columns, "rating_sum", "n_ratings")
+    unmerged = aggregates.collapse_copies(rows, ["film"], "rating")
+    from_rows = aggregates.pivot_mean(unmerged, [], "film", columns, "rating")
+    from_sums = aggregates.pivot_mean(partials, [], "film", columns, "rating")
     assert rows_of(from_rows) == rows_of(from_sums) == [(5.0, 1.0, None)]
 
 
+@pytest.mark.parametrize(("n_copies", "n_partials"), [(100_000, 200_001), (100, 300_000)])
+def test_copies_are_merged_only_if_common_and_none_is_lost(spark, n_copies, n_partials):
+    key = F.when(F.col("id") < n_copies, -1).otherwise(F.col("id")).alias("key")
+    rows = spark.range(300_000).select(key, F.lit(2.0).alias("rating"))
+    partials = aggregates.collapse_copies(rows, ["key"], "rating")
+    totals = partials.agg(F.count("*"), F.sum("n_ratings"), F.sum("rating_sum"))
+    assert rows_of(totals) == [(n_partials, 300_000, 600_000.0)]
+
+
 def test_running_values_carry_over_slices(spark, like_a_cluster):
     rng = random.Random(1)
     groups = ["hot"] * 8 + ["cold", None]

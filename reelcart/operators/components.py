@@ -64,11 +64,12 @@ def _offer_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         nodes = ends.take(by_hash).dictionary_encode()
         numbers = np.empty(len(ends), np.int32)
         numbers[by_hash] = nodes.indices
-        lowest = _lowest_reachable(len(nodes.dictionary), *numbers.reshape(2, -1))
+        lowest = lowest_reachable(len(nodes.dictionary), *numbers.reshape(2, -1))
         yield pa.record_batch([nodes.dictionary, nodes.dictionary.take(lowest)], ["node", "offer"])
 
 
-def _lowest_reachable(n_nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+def lowest_reachable(n_nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Return for each node, numbered from 0, the lowest one it reaches by the edges in a task."""
     lowest = np.arange(n_nodes)
     while (apart := lowest[one] != lowest[other]).any():
         one, other = lowest[one[apart]], lowest[other[apart]]

@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelcart.operators.rows import shuffle_partitions
+
+# A hot key is cut finer than one slice per task, since slices fall into tasks at random.
+_SLICES_PER_TASK = 4
+
 
 def enrich(
     facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -17,8 +22,10 @@ def enrich(
 
     There is no broadcast hint, because users, movies and orders all grow with the data: Spark
     broadcasts a side when its size is under the session's threshold and shuffles otherwise. In
-    a shuffle, adaptive execution splits a hot key's facts over many tasks. Where both sides are
-    unique on the key, a plain join is better, as it can reuse their partitioning.
+    a shuffle, adaptive execution splits a hot key's facts over many tasks. It goes by compressed
+    bytes and so overlooks copies of one row: facts that may repeat need :func:`enrich_salted`.
+    Where both sides are unique on the key, a plain join is better, as it can reuse their
+    partitioning.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"the facts of a {how} join cannot be split")
@@ -37,9 +44,44 @@ def enrich(
     )
 
 
-def unmatched(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str]) -> DataFrame:
+def enrich_salted(
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    how: str = "inner",
+    *,
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """Join like :func:`enrich`, but split hot keys by their exact number of rows.
+
+    A key gets as many salts as it holds fair shares of the facts, and its dimension rows are
+    repeated once for each. ``counts`` has the columns ``key`` and ``count``; pass it where it is
+    cheaper to get than by counting ``facts``.
+
+    A fact's salt follows from its content and its input partition, never from the order of
+    rows, so a task that is run again sends each row to the same place.
+    """
+    if counts is None:
+        counts = facts.groupBy(key).count()
+    slices = _SLICES_PER_TASK * shuffle_partitions(facts.sparkSession)
+    shares = F.ceil(F.col("count") / counts.agg(F.sum("count")).scalar() * slices)
+    # Fewer than ``slices`` keys can hold more than one share each, which bounds the broadcast.
+    hot = counts.select(F.col(key).alias("_hot"), shares.alias("_salts")).where("_salts > 1")
+
+    def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
+        marked = rows.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col("_hot")), "left")
+        return marked.withColumn("_salt", salt).drop("_hot", "_salts")
+
+    salts = F.coalesce("_salts", F.lit(1))
+    origin = F.hash(*facts.columns).cast("bigint") + F.spark_partition_id()
+    salted = with_salt(facts, F.pmod(origin, salts))
+    repeated = with_salt(dimension, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return enrich(salted, repeated, [key, "_salt"], how).drop("_salt")
+
+
+def unmatched(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """Return the facts whose key is null or missing from the dimension."""
-    return enrich(facts, dimension, on, "anti")
+    return enrich_salted(facts, dimension, key, "anti")
 
 
 def in_key_range(dimension: DataFrame, facts: DataFrame, key: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelcart import storage
 from reelcart.frames import photos
 from reelcart.frames.background import KEEP_MASKED, MaskRule, Remover
-from reelcart.frames.codecs import REMOVAL_CODECS
+from reelcart.frames.codecs import CODECS
 from reelcart.frames.models import choose_model
 from reelcart.plans.catalog import JOBS
 from reelcart.ratings import reports, strict, summaries
@@ -187,9 +187,9 @@ def _add_picture_commands(add: AddCommand) -> None:
     stream.add_argument("--interval", help="keep running, with a batch this often: '5 seconds'")
     for command in (encode, folder, stream):
         command.add_argument("output_dir")
-    for command, codec in ((folder, "builtin"), (stream, "ppm")):
+    for command in (folder, stream):
         command.add_argument("--model", help="a .json, .onnx or .tflite file; default: brightness")
-        command.add_argument("--codec", choices=REMOVAL_CODECS, default=codec)
+        command.add_argument("--codec", choices=CODECS, default="builtin")
         command.add_argument("--threshold", type=float, default=KEEP_MASKED.threshold)
         command.add_argument("--keep", choices=("above", "below"), default=KEEP_MASKED.keep)
         command.add_argument("--colour", type=int, nargs=3, default=KEEP_MASKED.colour)
@@ -197,7 +197,7 @@ def _add_picture_commands(add: AddCommand) -> None:
 
 def _remover(spark: SparkSession, args: Namespace) -> Remover:
     rule = MaskRule(args.threshold, args.keep, tuple(args.colour))
-    return Remover(choose_model(spark, args.model), REMOVAL_CODECS[args.codec], rule)
+    return Remover(choose_model(spark, args.model), CODECS[args.codec], rule)
 
 
 def _photo_messages(spark: SparkSession, args: Namespace) -> None:

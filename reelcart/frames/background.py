@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -12,14 +12,14 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelcart.frames.codecs import CodecFactory, PpmCodec, encode_png
+from reelcart.frames.codecs import BuiltinCodec, CodecFactory, ready_for
+from reelcart.frames.formats import ppm_to_photo
 from reelcart.frames.messages import EXPLANATIONS, NOT_PICTURE, unpack_frames
 from reelcart.frames.models import FOREGROUND_THRESHOLD, ModelFactory, brightness_model, mask_of
 from reelcart.functions.encoding import base_name
 from reelcart.operators.joins import enrich
 from reelcart.operators.resources import map_with_resource
 from reelcart.sinks.images import write_images
-from reelcart.sources.images import map_pixels
 from reelcart.workspace import materialize
 
 SUCCESS, SKIPPED, ERROR = "Success", "Skipped", "Error"
@@ -57,76 +57,85 @@ PAINT_MASKED = MaskRule(threshold=0.2, keep="below")
 
 @dataclass(frozen=True)
 class Remover:
-    """Everything that decides what becomes of a picture.
-
-    Without a ``codec``, JPEG and PNG are read by Spark's own decoders and written as PNG.
-    """
+    """Everything that decides what becomes of a picture."""
 
     model: ModelFactory = brightness_model
-    codec: CodecFactory | None = PpmCodec
+    codec: CodecFactory = BuiltinCodec
     rule: MaskRule = KEEP_MASKED
 
 
 class _Painter:
     """A remover with its model and codec loaded, as each task holds it."""
 
-    OUTPUTS = "kept_pixels bigint, pixel_sum bigint, pixels_sha256 string, picture binary"
+    OUTPUTS = (
+        "width int, height int, kept_pixels bigint, pixel_sum bigint, pixels_sha256 string, "
+        "picture binary"
+    )
 
-    def __init__(self, remover: Remover) -> None:
-        self._model = remover.model()
-        self._codec = remover.codec() if remover.codec else None
-        self._rule = remover.rule
+    def __init__(self, remover: Remover, status_only: bool) -> None:
+        self._model, self._codec, self._rule = remover.model(), remover.codec(), remover.rule
+        self._status_only = status_only
 
-    def paint(self, pixels: np.ndarray, name: str) -> dict[str, Any]:
-        painted, n_kept = self._rule.replace_background(pixels, mask_of(self._model, pixels))
+    def paint(self, payload: bytes, name: str) -> dict[str, Any] | None:
+        pixels = self._codec.decode(payload)
+        if pixels is None:
+            return None
+        mask = mask_of(self._model, pixels)
+        size = {"width": pixels.shape[1], "height": pixels.shape[0]}
+        if self._status_only:
+            return size
+        painted, n_kept = self._rule.replace_background(pixels, mask)
         return {
+            **size,
             "kept_pixels": n_kept,
             "pixel_sum": int(painted.sum()),
             "pixels_sha256": hashlib.sha256(painted.tobytes()).hexdigest(),
-            "picture": self._codec.encode(painted, name) if self._codec else encode_png(painted),
+            "picture": self._codec.encode(painted, name),
         }
 
-    def decode_and_paint(self, payload: bytes, name: str) -> dict[str, Any] | None:
-        pixels = self._codec.decode(payload)
-        if pixels is None:
-            return None
-        return {"width": pixels.shape[1], "height": pixels.shape[0], **self.paint(pixels, name)}
-
 
 def out_name(file_name: Column) -> Column:
     """Return the name under which the processed picture of a row's ``frame_id`` is written."""
     return F.format_string(OUT_NAME, "frame_id", file_name)
 
 
-def paint_files(files: DataFrame, remover: Remover) -> DataFrame:
-    """Return the processed ``picture`` and its measures for each file with JPEG or PNG content."""
-    return map_pixels(files, partial(_Painter, remover), _Painter.paint, _Painter.OUTPUTS)
+def paint(
+    frames: DataFrame, remover: Remover, keep: Sequence[str], *, status_only: bool = False
+) -> DataFrame:
+    """Return ``keep``, the processed ``picture`` and its measures per ``payload`` and ``filename``.
+
+    With the built-in codec, a JPEG or PNG comes out in the format that its name promises, and PPM
+    as PPM. With ``status_only``, the work ends once a picture has its size and mask.
+    """
+    painted = map_with_resource(
+        ready_for(remover.codec, frames).withColumn("name", F.col("filename")),
+        partial(_Painter, remover, status_only),
+        _Painter.paint,
+        inputs=["payload", "name"],
+        keep=[*keep, "converted", "name"],
+        outputs=_Painter.OUTPUTS,
+    )
+    if remover.codec is BuiltinCodec:
+        name = F.when(F.col("converted"), F.col("name"))
+        encoded = ppm_to_photo(frames.sparkSession, F.col("picture"), name)
+        painted = painted.withColumn("picture", encoded)
+    return painted.drop("converted", "name")
 
 
-def remove_backgrounds(messages: DataFrame, remover: Remover = Remover()) -> DataFrame:
+def remove_backgrounds(
+    messages: DataFrame, remover: Remover = Remover(), *, status_only: bool = False
+) -> DataFrame:
     """Return one row per message, with its ``status`` and, on success, the encoded ``picture``.
 
     A payload that is no picture is ``Skipped``; any other failure is an ``Error``, and ``detail``
-    says which. No frame fails the job. With a codec this is a single pass without a shuffle, and
-    ``messages`` may be a stream.
+    says which. No frame fails the job. This is a single pass without a shuffle, and ``messages``
+    may be a stream. ``status_only`` leaves the picture and its pixel counts null.
     """
     sound_payload = F.when(F.isnull("fault"), F.col("payload"))
     frames = unpack_frames(messages).withColumn("payload", sound_payload)
     known = ["message_id", "connection_id", "frame_id", "filename", "fault"]
-    if remover.codec is None:
-        path = F.col("message_id").cast("string").alias("file_path")
-        painted = paint_files(frames.select(path, F.col("payload").alias("file_bytes")), remover)
-        processed = enrich(frames.select(*known, path), painted, "file_path", "left")
-    else:
-        processed = map_with_resource(
-            frames,
-            partial(_Painter, remover),
-            _Painter.decode_and_paint,
-            inputs=["payload", "filename"],
-            keep=known,
-            outputs=f"width int, height int, {_Painter.OUTPUTS}",
-        )
-    done = F.col("kept_pixels").isNotNull()
+    processed = paint(frames, remover, known, status_only=status_only)
+    done = F.col("width").isNotNull()
     failure = F.coalesce("fault", "error")
     outcomes = processed.withColumns(
         {
@@ -135,7 +144,7 @@ def remove_backgrounds(messages: DataFrame, remover: Remover = Remover()) -> Dat
             "detail": F.when(~done, F.coalesce(failure, F.lit(NOT_PICTURE))),
         }
     )
-    return outcomes.replace(EXPLANATIONS, subset="detail").drop("fault", "error", "file_path")
+    return outcomes.replace(EXPLANATIONS, subset="detail").drop("fault", "error")
 
 
 def remove_and_write(
@@ -147,8 +156,8 @@ def remove_and_write(
     """Write each processed picture to ``connection_<id>/<out_name>`` and return the statuses.
 
     ``store`` writes the statuses and returns a scan of them; the pictures are written in the
-    same pass. Where different pictures claim one name, that of the last message stays, so a
-    rerun leaves the same files.
+    same pass, and ``picture_path`` tells where each lies. Where different pictures claim one
+    name, that of the last message stays, so a rerun leaves the same files.
     """
     path = F.format_string("connection_%s/%s", "connection_id", "out_name")
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import re
-import struct
-import zlib
 from collections.abc import Callable
 from typing import Protocol
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelcart.frames.formats import is_photo, photo_to_ppm
 
 
 class Codec(Protocol):
@@ -44,6 +46,20 @@ class PpmCodec:
         return b"P6\n%d %d\n255\n" % (width, height) + pixels.tobytes()
 
 
+class BuiltinCodec(PpmCodec):
+    """JPEG, PNG and PPM, told apart by content. The JVM converts the first two, to and from PPM."""
+
+
+def ready_for(codec: CodecFactory, frames: DataFrame) -> DataFrame:
+    """Bring ``payload`` into the form that ``codec`` decodes; mark it if ``converted``."""
+    if codec is not BuiltinCodec:
+        return frames.withColumn("converted", F.lit(False))
+    payload = F.col("payload")
+    decoded = F.when(is_photo(payload), photo_to_ppm(frames.sparkSession, payload))
+    marked = frames.withColumn("converted", is_photo(payload))
+    return marked.withColumn("payload", decoded.otherwise(payload))
+
+
 class OpenCvCodec:
     """JPEG and PNG through OpenCV, which must be installed on the executors."""
 
@@ -66,22 +82,4 @@ class OpenCvCodec:
         return content.tobytes()
 
 
-CODECS: dict[str, CodecFactory] = {"ppm": PpmCodec, "opencv": OpenCvCodec}
-
-# Background removal can also do without a codec, by Spark's own JPEG and PNG decoders.
-REMOVAL_CODECS: dict[str, CodecFactory | None] = {**CODECS, "builtin": None}
-
-
-def encode_png(pixels: np.ndarray) -> bytes:
-    """Return the pixels as an 8-bit colour PNG."""
-    height, width, _ = pixels.shape
-    unfiltered_rows = np.pad(pixels.reshape(height, width * 3), ((0, 0), (1, 0)))
-    chunks = [
-        b"IHDR" + struct.pack(">2I5B", width, height, 8, 2, 0, 0, 0),
-        b"IDAT" + zlib.compress(unfiltered_rows.tobytes()),
-        b"IEND",
-    ]
-    return b"\x89PNG\r\n\x1a\n" + b"".join(
-        struct.pack(">I", len(chunk) - 4) + chunk + struct.pack(">I", zlib.crc32(chunk))
-        for chunk in chunks
-    )
+CODECS: dict[str, CodecFactory] = {"builtin": BuiltinCodec, "ppm": PpmCodec, "opencv": OpenCvCodec}

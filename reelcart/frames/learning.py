@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelcart import storage
-from reelcart.frames.codecs import CodecFactory, PpmCodec
+from reelcart.frames.codecs import BuiltinCodec, CodecFactory, ready_for
 from reelcart.frames.messages import unpack_frames
 from reelcart.frames.models import (
     FEATURE_LEVELS,
@@ -24,7 +24,7 @@ from reelcart.frames.models import (
     pixel_features,
     saved_model,
 )
-from reelcart.frames.pictures import segment_frames
+from reelcart.frames.pictures import decode_frames, segment_frames
 from reelcart.operators.aggregates import sum_where
 from reelcart.operators.classification import LogisticModel, fit_logistic
 from reelcart.sinks.results import write_figures
@@ -37,20 +37,27 @@ def train_person_model(
     messages: DataFrame,
     output_dir: str,
     train_before: float | None = None,
-    codec: CodecFactory = PpmCodec,
+    codec: CodecFactory = BuiltinCodec,
 ) -> ModelFactory:
     """Learn from the labelled frames, save ``person_model.json`` and return its factory.
 
     With ``train_before`` (epoch seconds), only earlier frames are learned from. The model's
     overlap with the labels of the others is reported in ``person_model_quality.json``.
+
+    Raises ``ValueError`` if there are pictures but no labels of both kinds to learn from, since
+    such a model would erase every picture or none.
     """
     spark = messages.sparkSession
     earlier = F.lit(True) if train_before is None else F.col("timestamp") < train_before
-    labelled = unpack_frames(messages.where(F.col("person_mask").isNotNull())).select(
+    frames = ready_for(codec, unpack_frames(messages.where(F.col("person_mask").isNotNull())))
+    labelled = frames.select(
         F.coalesce(earlier, F.lit(False)).alias("is_training"), "payload", "person_mask"
     )
     cells = materialize(_count_pixels(labelled.dropna(), codec))
     training = F.col("is_training") == 1
+    if cells.where(training).select("is_person").distinct().count() < 2:
+        if not decode_frames(messages, codec, with_pixels=False).isEmpty():
+            raise ValueError("a person model needs frames with labelled person and background")
     model = fit_logistic(cells.where(training), PIXEL_FEATURES, "is_person", weight="n_pixels")
     path = storage.child(output_dir, MODEL_FILE)
     model.save(spark, path)
@@ -61,7 +68,7 @@ def train_person_model(
 
 
 def person_masks(
-    messages: DataFrame, model: ModelFactory, codec: CodecFactory = PpmCodec
+    messages: DataFrame, model: ModelFactory, codec: CodecFactory = BuiltinCodec
 ) -> DataFrame:
     """Return each picture's ``predicted_mask``: ``1`` for person and ``0`` for background."""
     masks = segment_frames(messages.select("message_id", "line"), model, codec)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +27,9 @@ EXPLANATIONS = {
 }
 
 _FRAME = ", ".join(f"{name}: {data_type}" for name, data_type in FRAME_FIELDS.items())
-_ENVELOPE = f"values array<struct<{_FRAME}>>, closed boolean, corrupt string"
+# No sender can know this key, so no line can close the envelope or open another.
+_SEAL = f"seal_{secrets.token_hex(8)}"
+_ENVELOPE = f"{_SEAL} array<struct<{_FRAME}, {_SEAL}: boolean>>, corrupt string"
 _STRICT_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
     "allowSingleQuotes": "false",
@@ -43,12 +47,11 @@ def parse_frames(messages: DataFrame) -> DataFrame:
     their declared types. A malformed line's fields are null.
     """
     # Spark's parser stops after the first value of a line. Inside an envelope it has to read on
-    # to the end, which exposes trailing text and messages that have run into each other.
-    wrapped = F.concat(F.lit('{"values":['), "line", F.lit('],"closed":true}'))
+    # to the seal, which exposes trailing text and messages that have run into each other.
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), "line", F.lit(f',{{"{_SEAL}":true}}]}}'))
     parsed = evaluate_once(messages, envelope=F.from_json(wrapped, _ENVELOPE, _STRICT_JSON))
-    frame = F.get("envelope.values", 0)
-    flawless = F.col("envelope.closed") & F.isnull("envelope.corrupt")
-    whole = flawless & (F.size("envelope.values") == 1) & frame.isNotNull()
+    frame, following = (F.get(f"envelope.{_SEAL}", position) for position in range(2))
+    whole = F.isnull("envelope.corrupt") & frame.isNotNull() & following[_SEAL]
     return parsed.select(
         *messages.columns,
         F.coalesce(~whole, F.lit(True)).alias("malformed"),

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from functools import partial
 
 import numpy as np
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from reelcart import storage
 
@@ -69,6 +69,15 @@ def saved_model(spark: SparkSession, path: str) -> ModelFactory:
     return partial(_load, storage.qualified(spark, path), _LOADERS[ending])
 
 
+def stored_model(model_files: DataFrame, file_name: str) -> ModelFactory | None:
+    """Return the factory for the newest model of that name in a table of files, if there is one."""
+    named = model_files.where(model_files.file_name == file_name)
+    newest = named.orderBy(named.model_id.desc()).first()
+    if newest is None:
+        return None
+    return partial(_LOADERS[posixpath.splitext(file_name)[1]], bytes(newest.file_bytes))
+
+
 def choose_model(spark: SparkSession, path: str | None) -> ModelFactory:
     """Return the factory for the model file at ``path``, or for the stand-in without one."""
     return brightness_model if path is None else saved_model(spark, path)
@@ -92,7 +101,7 @@ def _learned_model(content: bytes) -> Model:
 
 
 def _onnx_model(content: bytes) -> Model:
-    """The network takes one picture scaled to 0..1, channels first or last, and gives one mask."""
+    """The network takes a picture as bytes or from 0 to 1, channels first or last."""
     import onnxruntime
 
     options = onnxruntime.SessionOptions()
@@ -105,7 +114,9 @@ def _onnx_model(content: bytes) -> Model:
 
     def segment(pixels: np.ndarray) -> np.ndarray:
         size = tuple(declared) if has_fixed_size else pixels.shape[:2]
-        picture = _resize(pixels, size).astype(np.float32) / 255
+        picture = _resize(pixels, size)
+        if inlet.type != "tensor(uint8)":
+            picture = picture.astype(np.float32) / 255
         tensor = picture.transpose(2, 0, 1) if channels_first else picture
         scores = network.run(None, {inlet.name: tensor[np.newaxis]})[0]
         return _resize(scores.reshape(size), pixels.shape[:2])
@@ -131,6 +142,8 @@ def _mediapipe_model(content: bytes) -> Model:
 
 
 def _resize(grid: np.ndarray, size: tuple[int, int]) -> np.ndarray:
+    if grid.shape[:2] == size:
+        return grid
     rows, columns = (np.arange(new) * old // new for old, new in zip(grid.shape, size))
     return grid[rows][:, columns]
 

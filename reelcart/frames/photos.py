@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from typing import Any
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelcart import storage
-from reelcart.frames.background import Remover, out_name, paint_files
+from reelcart.frames.background import Remover, out_name, paint
+from reelcart.frames.codecs import PpmCodec
+from reelcart.frames.formats import photo_to_ppm
 from reelcart.frames.messages import frame_messages
 from reelcart.functions.dates import to_epoch_seconds
 from reelcart.functions.encoding import to_base64
 from reelcart.operators.ordered import number_rows
+from reelcart.operators.resources import map_with_resource
 from reelcart.sinks.images import write_images
 from reelcart.sinks.results import write_report, write_table
-from reelcart.sources.images import map_pictures, map_pixels
+from reelcart.workspace import materialize
 
 # The endings of the files that become frames.
 PHOTO_ENDINGS = ("jpg", "jpeg", "png")
@@ -28,17 +30,22 @@ def describe_photos(files: DataFrame) -> DataFrame:
     Content decides, not the file's ending.
     """
 
-    def describe(resource: None, pixels: np.ndarray, file_path: str) -> dict[str, Any]:
+    def describe(decoder: PpmCodec, ppm: bytes) -> dict[str, Any]:
+        pixels = decoder.decode(ppm)
         red, green, blue = (pixels[..., channel].mean() for channel in range(3))
-        return {"mean_blue": blue, "mean_green": green, "mean_red": red}
-
-    outputs = "mean_blue double, mean_green double, mean_red double"
-    described = map_pixels(files, lambda: None, describe, outputs).drop("error")
-    return (
-        files.select("file_path")
-        .join(described, "file_path", "left")
-        .select("file_path", F.col("width").isNotNull().alias("readable"), *described.columns[1:])
-    )
+        size = {"width": pixels.shape[1], "height": pixels.shape[0]}
+        return {**size, "mean_blue": blue, "mean_green": green, "mean_red": red}
+
+    described = map_with_resource(
+        files.withColumn("ppm", photo_to_ppm(files.sparkSession, F.col("file_bytes"))),
+        PpmCodec,
+        describe,
+        inputs=["ppm"],
+        keep=["file_path"],
+        outputs="width int, height int, mean_blue double, mean_green double, mean_red double",
+    ).drop("error")
+    readable = F.col("width").isNotNull().alias("readable")
+    return described.select("file_path", readable, *described.columns[1:])
 
 
 def frames_from_images(files: DataFrame) -> DataFrame:
@@ -46,12 +53,10 @@ def frames_from_images(files: DataFrame) -> DataFrame:
 
     ``data`` is the file's own content and ``timestamp`` its modification time.
     """
-    photos = _photos(files)
-    readable = map_pictures(photos, lambda pictures: pictures.select("file_path"))
-    return photos.join(_frame_ids(readable), "file_path").select(
+    return _numbered_photos(files).select(
         "frame_id",
         "file_path",
-        F.substring_index("file_path", "/", -1).alias("filename"),
+        "filename",
         to_base64(F.col("file_bytes")).alias("data"),
         to_epoch_seconds(F.col("modified_at")).alias("timestamp"),
         F.octet_length("file_bytes").cast("bigint").alias("n_bytes"),
@@ -60,36 +65,32 @@ def frames_from_images(files: DataFrame) -> DataFrame:
 
 def write_messages(files: DataFrame, output_dir: str) -> DataFrame:
     """Write the photos to ``frame_messages`` as the JSON lines that a camera would send."""
-    messages = frame_messages(frames_from_images(files)).select("frame_id", "n_bytes", "line")
+    lines = frame_messages(frames_from_images(files)).select("frame_id", "n_bytes", "line")
+    messages = materialize(lines)
     write_report(messages, output_dir, "frame_messages")
     return messages
 
 
 def remove_photo_backgrounds(
-    files: DataFrame, output_dir: str, remover: Remover = Remover(codec=None)
+    files: DataFrame, output_dir: str, remover: Remover = Remover()
 ) -> DataFrame:
     """Remove the background of each readable photo, numbered as by :func:`frames_from_images`.
 
-    The results go to ``pictures`` and a row for each to the table ``photo_status``. Their content
-    is lossless PNG under any ending, unless the remover has a codec to encode them. A photo on
-    which the model fails has an ``error`` and no file.
+    The results go to ``pictures``, in the format that their ending names, and a row for each to
+    the table ``photo_status``. A photo on which the model fails has an ``error`` and no file.
     """
-    # Numbers depend on which files are readable, so pictures are made first and named after.
-    painted = paint_files(_photos(files), remover).drop("pixel_sum", "pixels_sha256")
-    named = painted.join(_frame_ids(painted), "file_path").select(
-        "frame_id",
-        "file_path",
-        out_name(F.substring_index("file_path", "/", -1)).alias("out_name"),
-        *painted.columns[1:],
-    )
+    photos = _numbered_photos(files).withColumnRenamed("file_bytes", "payload")
+    named = photos.withColumn("out_name", out_name(F.col("filename")))
+    painted = paint(named, remover, ["frame_id", "file_path", "out_name"])
     folder = storage.child(output_dir, "pictures")
-    written = write_images(named, folder, F.col("out_name"), "picture")
-    return write_table(written, output_dir, "photo_status")
-
-
-def _photos(files: DataFrame) -> DataFrame:
-    return files.where(F.col("file_path").rlike(rf"\.({'|'.join(PHOTO_ENDINGS)})\z"))
+    written = write_images(painted, folder, F.col("out_name"), "picture")
+    return write_table(written.drop("pixel_sum", "pixels_sha256"), output_dir, "photo_status")
 
 
-def _frame_ids(readable: DataFrame) -> DataFrame:
-    return number_rows(readable.select("file_path"), "frame_id", ["file_path"])
+def _numbered_photos(files: DataFrame) -> DataFrame:
+    """A photo's number depends on which others are readable, so that takes a pass of its own."""
+    photos = files.where(F.col("file_path").rlike(rf"\.({'|'.join(PHOTO_ENDINGS)})\z"))
+    decoded = photo_to_ppm(files.sparkSession, F.col("file_bytes"))
+    readable = materialize(photos.where(decoded.isNotNull()).select("file_path"))
+    numbered = photos.join(number_rows(readable, "frame_id", ["file_path"]), "file_path")
+    return numbered.withColumn("filename", F.substring_index("file_path", "/", -1))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 from typing import Any
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelcart.frames.codecs import Codec, CodecFactory, PpmCodec
+from reelcart.frames.codecs import BuiltinCodec, Codec, CodecFactory, ready_for
 from reelcart.frames.messages import NOT_PICTURE, unpack_frames
 from reelcart.frames.models import (
     FOREGROUND_THRESHOLD,
@@ -23,10 +24,13 @@ from reelcart.operators.resources import map_with_resource
 DARK_LEVEL = 32
 
 
-def decode_frames(messages: DataFrame, codec: CodecFactory = PpmCodec) -> DataFrame:
+def decode_frames(
+    messages: DataFrame, codec: CodecFactory = BuiltinCodec, *, with_pixels: bool = True
+) -> DataFrame:
     """Return each picture's size, channel sums and pixels, ``bgr``, in blue, green, red order.
 
-    Messages without a picture give no row.
+    Without ``with_pixels``, only their digest ``bgr_sha256`` leaves the task. Messages without a
+    picture give no row.
     """
 
     def decode(decoder: Codec, payload: bytes) -> dict[str, Any] | None:
@@ -34,42 +38,44 @@ def decode_frames(messages: DataFrame, codec: CodecFactory = PpmCodec) -> DataFr
         if pixels is None:
             return None
         red, green, blue = (int(pixels[..., channel].sum()) for channel in range(3))
+        bgr = pixels[..., ::-1].tobytes()
         return {
             "width": pixels.shape[1],
             "height": pixels.shape[0],
             "sum_blue": blue,
             "sum_green": green,
             "sum_red": red,
-            "bgr": pixels[..., ::-1].tobytes(),
+            **({"bgr": bgr} if with_pixels else {"bgr_sha256": hashlib.sha256(bgr).hexdigest()}),
         }
 
     sums = "sum_blue bigint, sum_green bigint, sum_red bigint"
+    content = "bgr binary" if with_pixels else "bgr_sha256 string"
     decoded = map_with_resource(
-        unpack_frames(messages),
+        ready_for(codec, unpack_frames(messages)),
         codec,
         decode,
         inputs=["payload"],
         keep=_identity(messages),
-        outputs=f"width int, height int, {sums}, bgr binary",
+        outputs=f"width int, height int, {sums}, {content}",
     )
     return decoded.where(F.col("width").isNotNull()).drop("error")
 
 
 def camera_health(
-    messages: DataFrame, codec: CodecFactory = PpmCodec, dark_level: int = DARK_LEVEL
+    messages: DataFrame, codec: CodecFactory = BuiltinCodec, dark_level: int = DARK_LEVEL
 ) -> DataFrame:
     """Count per connection its pictures, the different ones among them and the nearly black ones.
 
     Few different pictures betray a camera that is frozen or looping, many dark ones a covered lens.
     """
     brightness = F.col("sum_blue") + F.col("sum_green") + F.col("sum_red")
-    n_values = F.octet_length("bgr").cast("bigint")
+    n_values = F.col("width").cast("bigint") * F.col("height") * 3
     return (
-        decode_frames(messages, codec)
+        decode_frames(messages, codec, with_pixels=False)
         .groupBy("connection_id")
         .agg(
             F.count("*").alias("n_pictures"),
-            F.countDistinct("width", F.sha2("bgr", 256)).alias("n_different"),
+            F.countDistinct("width", "bgr_sha256").alias("n_different"),
             F.count_if(brightness < n_values * dark_level).alias("n_dark"),
         )
     )
@@ -78,13 +84,15 @@ def camera_health(
 def segment_frames(
     messages: DataFrame,
     model: ModelFactory = brightness_model,
-    codec: CodecFactory = PpmCodec,
+    codec: CodecFactory = BuiltinCodec,
     threshold: float = FOREGROUND_THRESHOLD,
+    *,
+    with_mask: bool = True,
 ) -> DataFrame:
     """Apply a model to each picture and return its foreground: count, bounds and ``mask``.
 
-    ``mask`` has a ``1`` or ``0`` per pixel, row by row. Messages without a picture give no row;
-    a picture on which the model fails gives one with nothing but the ``error``.
+    ``mask`` has a ``1`` or ``0`` per pixel, row by row, and is null unless ``with_mask``. Messages
+    without a picture give no row; one on which the model fails has nothing but the ``error``.
     """
 
     def segment(tools: tuple[Model, Codec], payload: bytes) -> dict[str, Any] | None:
@@ -98,15 +106,16 @@ def segment_frames(
             "height": pixels.shape[0],
             "n_pixels": foreground.size,
             "n_foreground": np.count_nonzero(foreground),
-            "mask": (foreground.astype(np.uint8) + ord("0")).tobytes(),
         }
+        if with_mask:
+            found["mask"] = (foreground.astype(np.uint8) + ord("0")).tobytes()
         if found["n_foreground"]:
             rows, columns = (np.flatnonzero(foreground.any(axis=axis)) for axis in (1, 0))
             found.update(min_row=rows[0], max_row=rows[-1], min_col=columns[0], max_col=columns[-1])
         return found
 
     segmented = map_with_resource(
-        unpack_frames(messages),
+        ready_for(codec, unpack_frames(messages)),
         lambda: (model(), codec()),
         segment,
         inputs=["payload"],
@@ -119,10 +128,10 @@ def segment_frames(
     return segmented.where(F.col("width").isNotNull() | F.col("error").isNotNull())
 
 
-def quarantine_frames(messages: DataFrame, codec: CodecFactory = PpmCodec) -> DataFrame:
+def quarantine_frames(messages: DataFrame, codec: CodecFactory = BuiltinCodec) -> DataFrame:
     """Return the messages that cannot be processed, each with the first ``reason`` that applies."""
     checked = map_with_resource(
-        unpack_frames(messages),
+        ready_for(codec, unpack_frames(messages)),
         codec,
         lambda decoder, payload: {"is_picture": decoder.decode(payload) is not None},
         inputs=["payload"],

@@ -6,21 +6,22 @@ The photos are read from the table of that name or, without one, from the folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelcart import storage
 from reelcart.frames import background, learning, photos, pictures, sequence
 from reelcart.frames.background import KEEP_MASKED, PAINT_MASKED, MaskRule, Remover
-from reelcart.frames.codecs import CODECS, REMOVAL_CODECS
-from reelcart.frames.models import choose_model
+from reelcart.frames.codecs import CODECS
+from reelcart.frames.models import choose_model, stored_model
 from reelcart.sinks.results import write_table
 from reelcart.sources.images import landed_files
-from reelcart.sources.tables import read_table
+from reelcart.sources.tables import has_table, read_table
 from reelcart.workspace import output_folder
 
 # Labelled frames before this second, the start of 8 March 2025 in UTC, are learned from.
 TRAIN_BEFORE = 1_741_392_000
 
+PERSON_MODEL = "person_segmenter.onnx"
+
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "frame_lines").drop("person_mask")
@@ -37,23 +38,23 @@ def _remove_and_write(rows: DataFrame, remover: Remover, folder: str) -> DataFra
     return statuses.select("message_id", "status", "out_name", *measures)
 
 
-def frames_decode(spark: SparkSession, data_dir: str, *, codec: str = "ppm") -> DataFrame:
+def frames_decode(spark: SparkSession, data_dir: str, *, codec: str = "builtin") -> DataFrame:
     """Decode each frame to blue, green and red pixels, and give their sums and fingerprint."""
-    decoded = pictures.decode_frames(_messages(spark, data_dir), CODECS[codec])
-    return decoded.withColumn("bgr_sha256", F.sha2("bgr", 256)).drop("connection_id", "bgr")
+    decoded = pictures.decode_frames(_messages(spark, data_dir), CODECS[codec], with_pixels=False)
+    return decoded.drop("connection_id")
 
 
 def frames_segment(
-    spark: SparkSession, data_dir: str, *, model: str | None = None, codec: str = "ppm"
+    spark: SparkSession, data_dir: str, *, model: str | None = None, codec: str = "builtin"
 ) -> DataFrame:
     """Apply a segmentation model to every frame and describe the foreground it finds."""
-    factory = choose_model(spark, model)
-    masks = pictures.segment_frames(_messages(spark, data_dir), factory, CODECS[codec])
+    messages, factory = _messages(spark, data_dir), choose_model(spark, model)
+    masks = pictures.segment_frames(messages, factory, CODECS[codec], with_mask=False)
     return masks.drop("connection_id", "width", "height", "mask", "error")
 
 
 def frames_quarantine(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, codec: str = "ppm"
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, codec: str = "builtin"
 ) -> DataFrame:
     """Write the frames that cannot be processed to a table, each with its line and reason."""
     failed = pictures.quarantine_frames(_messages(spark, data_dir), CODECS[codec])
@@ -65,7 +66,7 @@ def frame_sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequence.sequence_audit(_messages(spark, data_dir))
 
 
-def camera_health(spark: SparkSession, data_dir: str, *, codec: str = "ppm") -> DataFrame:
+def camera_health(spark: SparkSession, data_dir: str, *, codec: str = "builtin") -> DataFrame:
     """Find the cameras that are frozen, looping or dark, from the pictures they send."""
     return pictures.camera_health(_messages(spark, data_dir), CODECS[codec])
 
@@ -76,14 +77,14 @@ def remove_backgrounds(
     output_dir: str | None = None,
     *,
     model: str | None = None,
-    codec: str = "ppm",
+    codec: str = "builtin",
     threshold: float = PAINT_MASKED.threshold,
     keep: str = PAINT_MASKED.keep,
     colour: tuple[int, int, int] = PAINT_MASKED.colour,
 ) -> DataFrame:
     """Paint the masked pixels of stored frames grey, and write the pictures and their statuses."""
     rule = MaskRule(threshold, keep, colour)
-    remover = Remover(choose_model(spark, model), REMOVAL_CODECS[codec], rule)
+    remover = Remover(choose_model(spark, model), CODECS[codec], rule)
     return _remove_and_write(_messages(spark, data_dir), remover, output_folder(spark, output_dir))
 
 
@@ -93,20 +94,23 @@ def remove_backgrounds_person_model(
     output_dir: str | None = None,
     *,
     model: str | None = None,
-    codec: str = "ppm",
+    codec: str = "builtin",
+    threshold: float = KEEP_MASKED.threshold,
+    keep: str = KEEP_MASKED.keep,
 ) -> DataFrame:
     """Keep the person in every frame and paint the rest grey, using a person model.
 
-    ``model`` is a pretrained model file. Without one, a model is first learned from the frames
-    that have a hand-made mask.
+    That is the file ``model``, or else the pretrained segmenter in the table ``model_files``, or
+    else one learned from the frames that have a hand-made mask. With none of these the job fails.
     """
-    folder = output_folder(spark, output_dir)
-    if model is None:
+    folder, rule = output_folder(spark, output_dir), MaskRule(threshold, keep)
+    factory = None if model is None else choose_model(spark, model)
+    if factory is None and has_table(spark, data_dir, "model_files"):
+        factory = stored_model(read_table(spark, data_dir, "model_files"), PERSON_MODEL)
+    if factory is None:
         labelled = read_table(spark, data_dir, "frame_lines")
         factory = learning.train_person_model(labelled, folder, codec=CODECS[codec])
-    else:
-        factory = choose_model(spark, model)
-    remover = Remover(factory, CODECS[codec], KEEP_MASKED)
+    remover = Remover(factory, CODECS[codec], rule)
     return _remove_and_write(_messages(spark, data_dir), remover, folder)
 
 
@@ -116,7 +120,7 @@ def learned_person_masks(
     output_dir: str | None = None,
     *,
     train_before: int = TRAIN_BEFORE,
-    codec: str = "ppm",
+    codec: str = "builtin",
 ) -> DataFrame:
     """Learn to tell person from background on labelled frames, and apply that to every frame."""
     frames = read_table(spark, data_dir, "frame_lines")
@@ -145,5 +149,5 @@ def folder_remove_backgrounds(
 ) -> DataFrame:
     """Remove the backgrounds of all JPEG and PNG photos and write the results as image files."""
     files, folder = landed_files(spark, data_dir), output_folder(spark, output_dir)
-    remover = Remover(choose_model(spark, model), codec=None)
-    return photos.remove_photo_backgrounds(files, folder, remover).drop("error")
+    remover = Remover(choose_model(spark, model))
+    return photos.remove_photo_backgrounds(files, folder, remover).drop("error", "picture_path")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelcart.frames.background import Remover
-from reelcart.frames.codecs import REMOVAL_CODECS
+from reelcart.frames.codecs import CODECS
 from reelcart.frames.models import choose_model
 from reelcart.sources.streams import stream_landed_lines, stream_landed_messages, stream_table
 from reelcart.sources.tables import read_table, read_tables
@@ -86,17 +86,33 @@ def stream_remove_backgrounds(
     interval: str | None = None,
     *,
     model: str | None = None,
-    codec: str = "ppm",
+    codec: str = "builtin",
 ) -> DataFrame:
     """Paint the backgrounds of streaming frames grey, and write the pictures and a status table."""
     messages = stream_landed_messages(spark, data_dir)
-    remover = Remover(choose_model(spark, model), REMOVAL_CODECS[codec])
+    remover = Remover(choose_model(spark, model), CODECS[codec])
     job = frames.remove_backgrounds(messages, _to(spark, output_dir, interval), remover)
     identity = ["message_id", "connection_id", "frame_id", "filename"]
     outcome = ["status", "out_name", "kept_pixels", "pixel_sum", "detail"]
     return job.result().select(*identity, *outcome)
 
 
+def stream_photo_backgrounds(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    *,
+    model: str | None = None,
+) -> DataFrame:
+    """Paint the backgrounds of the JPEG and PNG cameras' frames grey, and write the pictures."""
+    messages = stream_landed_messages(spark, data_dir, "photo_lines")
+    remover = Remover(choose_model(spark, model))
+    job = frames.remove_backgrounds(messages, _to(spark, output_dir, interval), remover)
+    identity = ["message_id", "connection_id", "frame_id"]
+    return job.result().select(*identity, "status", "out_name", "width", "height", "kept_pixels")
+
+
 def stream_frame_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:

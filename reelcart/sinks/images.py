@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from reelcart import storage
 from reelcart.workspace import ship_package
@@ -21,6 +22,9 @@ _WRITES_IN_FLIGHT = 8
 def write_images(rows: DataFrame, folder: str, path: Column, content: str) -> DataFrame:
     """Write each row's bytes ``content`` to the relative ``path``; return the rows without them.
 
+    ``picture_path`` is added: where the file really lies in ``folder``. It differs from ``path``
+    only if that has a name which no file system could store.
+
     The files appear as the result is computed, so store or count it once. Rows without content
     pass through. Each file is written whole or not at all, so tasks can be repeated.
     """
@@ -32,16 +36,20 @@ def write_images(rows: DataFrame, folder: str, path: Column, content: str) -> Da
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target = storage.TaskFolder(uri)
 
-        def write_file(name: str, data: bytes | None) -> None:
-            if data is not None:
-                target.write("/".join(map(storable_name, name.split("/"))), data)
+        def write_file(name: str, data: bytes | None) -> str | None:
+            if data is None:
+                return None
+            stored = "/".join(map(storable_name, name.split("/")))
+            target.write(stored, data)
+            return stored
 
         with ThreadPoolExecutor(_WRITES_IN_FLIGHT) as pool:
             for batch in batches:
-                list(pool.map(write_file, batch["_path"].to_pylist(), batch[content].to_pylist()))
-                yield batch.select(kept)
+                paths = pool.map(write_file, batch["_path"].to_pylist(), batch[content].to_pylist())
+                yield batch.select(kept).append_column("picture_path", pa.array(paths, pa.string()))
 
-    return rows.withColumn("_path", path).mapInArrow(write, remaining.schema)
+    schema = remaining.withColumn("picture_path", F.lit(None).cast("string")).schema
+    return rows.withColumn("_path", path).mapInArrow(write, schema)
 
 
 def storable_name(name: str) -> str:

@@ -1,41 +1,12 @@
-"""Folders of photos as a table of files, and their JPEG and PNG content as pixels."""
+"""Folders of photos as a table of files."""
 
 from __future__ import annotations
 
-import math
-import posixpath
-from collections.abc import Callable, Iterator, Mapping
-from typing import Any
-
-import numpy as np
-import pyarrow as pa
-from pyarrow.fs import FileType
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelcart import storage
-from reelcart.operators.resources import map_with_resource
-from reelcart.operators.rows import empty_table, shuffle_partitions, union_all
-from reelcart.sinks.images import write_images
-from reelcart.sources.tables import SCHEMAS, has_table, read_table
-from reelcart.workspace import materialize, scratch_path, ship_package
-
-# ``data`` runs row by row from the top, in 1 (grey), 3 (B, G, R) or 4 (B, G, R, A) channels.
-PICTURE_SCHEMA = "file_path string, width int, height int, channels int, data binary"
-
-# Spark keeps the listing of a file scan in memory, so one scan covers about this many files.
-FILES_PER_SCAN = 1_000_000
-
-_BYTES_PER_TASK = 64 * 2**20
-
-# The first three bytes of JPEG and of PNG content, in hex.
-_SIGNATURES = ("FFD8FF", "89504E")
-
-# An entry of a folder listing. Subfolders have no size.
-_ENTRY = pa.schema(
-    {"file_path": pa.string(), "modified_at": pa.timestamp("us"), "n_bytes": pa.int64()}
-)
+from reelcart.sources.tables import has_table, read_table
 
 
 def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,127 +19,14 @@ def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_files(spark: SparkSession, root: str) -> DataFrame:
     """Return each file below ``root``: its relative ``file_path``, ``modified_at``, ``file_bytes``.
 
-    Tasks list the tree level by level. Spark's ``binaryFile`` source would pass over empty files
-    and names such as ``_DSC0001.jpg``, which many cameras write.
-    """
-    ship_package(spark)
-    uri = storage.qualified(spark, root)
-
-    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree = storage.TaskFolder(uri)
-        for batch in batches:
-            for folder in batch["file_path"].to_pylist():
-                rows = [
-                    {
-                        "file_path": posixpath.join(folder, entry.base_name),
-                        "modified_at": (entry.mtime_ns or 0) // 1000,
-                        "n_bytes": entry.size if entry.is_file else None,
-                    }
-                    for entry in tree.entries(folder)
-                    if entry.type in (FileType.File, FileType.Directory)
-                ]
-                yield pa.RecordBatch.from_pylist(rows, _ENTRY)
-
-    def add_content(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree = storage.TaskFolder(uri)
-        for batch in batches:
-            for row, path in enumerate(batch["file_path"].to_pylist()):
-                yield batch.slice(row, 1).append_column("file_bytes", pa.array([tree.read(path)]))
-
-    entry_schema = from_arrow_schema(_ENTRY, prefer_timestamp_ntz=True)
-    levels = []
-    folders = spark.range(1).select(F.lit("").alias("file_path"))
-    while not folders.isEmpty():
-        spread = folders.repartition(spark.sparkContext.defaultParallelism, "file_path")
-        levels.append(materialize(spread.mapInArrow(list_folders, entry_schema)))
-        folders = levels[-1].where(F.isnull("n_bytes")).select("file_path")
-    files = union_all(levels).where(F.isnotnull("n_bytes"))
-    n_tasks = _tasks_for(spark, files.agg(F.sum("n_bytes")).first()[0] or 0)
-    spread = files.drop("n_bytes").repartition(n_tasks, "file_path")
-    return spread.mapInArrow(add_content, SCHEMAS["image_files"])
-
-
-def map_pixels(
-    files: DataFrame,
-    load: Callable[[], Any],
-    apply: Callable[[Any, np.ndarray, str], Mapping[str, Any]],
-    outputs: str,
-) -> DataFrame:
-    """Call ``apply(resource, pixels, file_path)`` on the R, G, B pixels of each readable picture.
-
-    Grey fills all three colours and alpha is dropped. The result has ``file_path``, ``width``,
-    ``height``, the ``outputs`` and ``error``, as with :func:`map_with_resource`.
+    Like all of Spark's file sources, this passes over empty files, and over files and folders
+    whose names begin with ``_`` or ``.``, such as ``_DSC0001.jpg``.
     """
-
-    def apply_to_rgb(
-        resource: Any, path: str, width: int, height: int, channels: int, data: bytes
-    ) -> Mapping[str, Any]:
-        stored = np.frombuffer(data, np.uint8).reshape(height, width, channels)
-        return apply(resource, stored[..., [0, 0, 0] if channels == 1 else [2, 1, 0]], path)
-
-    def transform(pictures: DataFrame) -> DataFrame:
-        names = pictures.columns
-        return map_with_resource(
-            pictures, load, apply_to_rgb, inputs=names, keep=names[:3], outputs=outputs
-        )
-
-    return map_pictures(files, transform)
-
-
-def map_pictures(
-    files: DataFrame,
-    transform: Callable[[DataFrame], DataFrame],
-    files_per_scan: int = FILES_PER_SCAN,
-) -> DataFrame:
-    """Decode the files with JPEG or PNG content, apply ``transform`` and store what it returns.
-
-    ``transform`` gets rows of :data:`PICTURE_SCHEMA`, possibly in several portions; unreadable
-    files have no row. Pixels are neither stored nor shuffled unless it returns them.
-
-    The decoders are those of the JVM, which Spark offers only as its ``image`` file source. So
-    the tasks lay the files out in scratch space, under names that spell their paths in hex.
-    """
-    spark = files.sparkSession
-    spool = storage.OwnFolder(spark, scratch_path(spark, "pictures"), "files")
-    signature = F.hex(F.substring("file_bytes", 1, 3))
-    candidates = files.where(signature.isin(*_SIGNATURES)).select(
-        F.pmod(F.xxhash64("file_path"), shuffle_partitions(spark)).alias("shelf"),
-        F.octet_length("file_bytes").alias("n_bytes"),
-        "file_path",
-        "file_bytes",
+    prefix = storage.child(storage.qualified(spark, root), "")
+    micros = F.unix_micros("modificationTime")
+    utc = F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01").cast("timestamp_ntz"))
+    return spark.read.load(str(root), "binaryFile", recursiveFileLookup=True).select(
+        F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
+        utc.alias("modified_at"),
+        F.col("content").alias("file_bytes"),
     )
-    name = F.regexp_replace(F.hex("file_path"), "(.{200})(?=.)", "$1/")
-    path = F.format_string("%s/%s.img", "shelf", name)
-    shelves = (
-        write_images(candidates, spool.path, path, "file_bytes")
-        .groupBy("shelf")
-        .agg(F.count("*").alias("n_files"), F.sum("n_bytes").alias("n_bytes"))
-        .collect()
-    )
-    n_files = sum(shelf.n_files for shelf in shelves)
-    n_scans = min(math.ceil(n_files / files_per_scan), len(shelves))
-    results = [
-        materialize(transform(_scan_pictures(spark, spool, shelves[scan::n_scans])))
-        for scan in range(n_scans)
-    ]
-    spool.remove()
-    return union_all(results or [transform(empty_table(spark, PICTURE_SCHEMA))])
-
-
-def _scan_pictures(spark: SparkSession, spool: storage.OwnFolder, shelves: list[Row]) -> DataFrame:
-    folders = [storage.child(spool.path, str(shelf.shelf)) for shelf in shelves]
-    images = spark.read.load(folders, "image", dropInvalid=True, recursiveFileLookup=True)
-    name = F.regexp_extract("_metadata.file_path", rf"/{spool.name}/[0-9]+/(.*)\.img", 1)
-    pictures = images.select(
-        F.unhex(F.replace(name, F.lit("/"))).cast("string").alias("file_path"),
-        "image.width",
-        "image.height",
-        F.col("image.nChannels").alias("channels"),
-        "image.data",
-    )
-    # Spark would start a task for every few dozen files, however small they are.
-    return pictures.coalesce(_tasks_for(spark, sum(shelf.n_bytes for shelf in shelves)))
-
-
-def _tasks_for(spark: SparkSession, n_bytes: int) -> int:
-    return max(n_bytes // _BYTES_PER_TASK, spark.sparkContext.defaultParallelism)

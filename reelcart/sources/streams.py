@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import posixpath
 import time
+from collections.abc import Iterator
+from itertools import groupby
 from urllib.parse import urlsplit
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -13,6 +16,7 @@ from pyspark.sql.streaming import DataStreamReader
 from reelcart import storage
 from reelcart.sources.tables import SCHEMAS, has_table, table_path
 from reelcart.sources.text import locate_lines, with_origin
+from reelcart.workspace import ship_package
 
 SOCKET_PREFIX = "socket://"
 
@@ -55,24 +59,47 @@ def read_line_stream(spark: SparkSession, source: str) -> DataFrame:
     """Read newline-delimited messages as ``message_id``, ``connection_id`` and ``line``.
 
     ``source`` is a ``.parquet`` table with these columns, a folder in which each text file is
-    one connection, or ``socket://host:port``, where each run is one. Raw lines carry no id and
-    get a hash of their content. A socket cannot replay, so use files where no loss is allowed.
+    one connection, or ``socket://host:port``, where each run is one. A socket cannot replay, so
+    use files where no loss is allowed.
+
+    Raw lines get ids that ascend within their connection, so a resent line has an id of its own.
+    They follow from the file and the place in it; a replay with the same settings repeats them.
     """
     if source.rstrip("/").endswith(".parquet"):
         return _stream_parquet(spark, source, SCHEMAS["frame_lines"]).drop("person_mask")
     if source.startswith(SOCKET_PREFIX):
         address = urlsplit(source)
-        text = spark.readStream.load(format="socket", host=address.hostname, port=address.port)
-        connection = F.lit(time.time_ns() // 1_000_000)
+        endpoint = {"host": address.hostname, "port": address.port, "numPartitions": 1}
+        text = spark.readStream.load(format="socket", **endpoint)
+        connection, block_start = F.lit(time.time_ns() // 1_000_000), F.lit(None).cast("bigint")
     else:
         text = _file_reader(spark).text(source)
         connection = F.shiftrightunsigned(F.xxhash64("_metadata.file_path"), 1)
-    messages = text.select(connection.alias("connection_id"), F.col("value").alias("line"))
-    return messages.select(F.xxhash64("connection_id", "line").alias("message_id"), "*")
-
-
-def stream_landed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the table ``frame_lines`` if there is one, else the text folder of that name."""
-    if has_table(spark, data_dir, "frame_lines"):
-        return read_line_stream(spark, table_path(data_dir, "frame_lines"))
-    return read_line_stream(spark, storage.child(data_dir, "frame_lines"))
+        block_start = F.col("_metadata.file_block_start")
+    ship_package(spark)
+    lines = text.select(block_start, connection, "value").toDF("block", "connection_id", "line")
+    return lines.mapInArrow(_number_lines, "message_id bigint, connection_id bigint, line string")
+
+
+def _number_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count each block's lines up from its byte offset, which no earlier block can reach."""
+    current, next_id = None, 0
+    for batch in batches:
+        ids: list[int] = []
+        origins = zip(batch["connection_id"].to_pylist(), batch["block"].to_pylist())
+        for origin, lines in groupby(origins):
+            if origin != current:
+                connection, block_start = current = origin
+                next_id = time.time_ns() if block_start is None else connection // 2 + block_start
+            ids += (next_id + position for position, _ in enumerate(lines))
+            next_id = ids[-1] + 1
+        yield batch.set_column(0, "message_id", pa.array(ids, pa.int64()))
+
+
+def stream_landed_messages(
+    spark: SparkSession, data_dir: str, name: str = "frame_lines"
+) -> DataFrame:
+    """Stream the table of messages ``name`` if there is one, else the text folder of that name."""
+    if has_table(spark, data_dir, name):
+        return read_line_stream(spark, table_path(data_dir, name))
+    return read_line_stream(spark, storage.child(data_dir, name))

@@ -28,6 +28,8 @@ SCHEMAS = {
     "text_lines": "line_id bigint, folder string, file_name string, line string",
     "frame_lines": "message_id bigint, connection_id bigint, line string, person_mask binary",
     "image_files": "file_path string, modified_at timestamp_ntz, file_bytes binary",
+    "photo_lines": "message_id bigint, connection_id bigint, line string",
+    "model_files": "model_id bigint, file_name string, file_bytes binary",
 }
 
 

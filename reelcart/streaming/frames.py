@@ -52,7 +52,8 @@ def remove_backgrounds(
     The frames handled in each batch are logged. A batch that is replayed after a stop writes the
     same files again and replaces its own status rows.
     """
-    layout = background.remove_backgrounds(messages).drop("picture")
+    outcomes = background.remove_backgrounds(messages, remover)
+    layout = outcomes.drop("picture").withColumn("picture_path", F.lit(""))
     table = BatchTable.like(layout, to.path("frame_status"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -70,7 +71,7 @@ def frame_summary(messages: DataFrame, to: Destination, remover: Remover = Remov
     table = BatchTable.like(layout, to.path("frame_summary"))
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        statuses = background.remove_backgrounds(batch, remover)
+        statuses = background.remove_backgrounds(batch, remover, status_only=True)
         table.write(background.frame_summary(statuses, "connection_id"), batch_id)
 
     def totals() -> DataFrame:

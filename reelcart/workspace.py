@@ -11,7 +11,7 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from importlib import resources
@@ -96,16 +96,21 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the application's Python tasks."""
     context = spark.sparkContext
     with _lock:
-        if context.applicationId in _shipped_to:
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-            for name, source in _modules(resources.files(__package__), __package__):
-                archive.writestr(name, source)
-        path = storage.child(_run_folder(spark), f"{__package__}-{uuid.uuid4().hex[:12]}.zip")
-        storage.write_bytes(spark, path, content.getvalue())
-        context.addPyFile(path)
-        _shipped_to.add(context.applicationId)
+        if context.applicationId not in _shipped_to:
+            modules = _modules(resources.files(__package__), __package__)
+            context.addPyFile(write_archive(spark, modules, ".zip"))
+            _shipped_to.add(context.applicationId)
+
+
+def write_archive(spark: SparkSession, files: Iterable[tuple[str, bytes]], ending: str) -> str:
+    """Pack code for the executors into shared storage, for as long as the application runs."""
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for name, data in files:
+            archive.writestr(name, data)
+    path = storage.child(_run_folder(spark), f"{__package__}-{uuid.uuid4().hex[:12]}{ending}")
+    storage.write_bytes(spark, path, content.getvalue())
+    return path
 
 
 def _modules(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:

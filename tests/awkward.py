@@ -11,10 +11,9 @@ from decimal import Decimal
 
 import numpy as np
 
-from reelcart.frames.codecs import encode_png
 from reelcart.functions.parsing import BYTE_ORDER_MARK as BOM
 from reelcart.shop.exports import EXPORTS
-from tests.support import message, ppm
+from tests.support import message, png, ppm
 
 BIGGEST = 2**63 - 1
 
@@ -227,7 +226,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "text_lines": _text_lines(),
         "frame_lines": _frame_lines(pixels),
         "image_files": [
-            ("a/_DSC 1:2%20+.png", TIMES[6], encode_png(pixels)),
+            ("a/_DSC 1:2%20+.png", TIMES[6], png(pixels)),
             ("a/empty.jpg", TIMES[3], b""),
         ],
     }

@@ -32,6 +32,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -43,7 +45,10 @@ def sample_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
-    for name, rows in awkward_tables().items():
+    tables = awkward_tables()
+    tables["photo_lines"] = [row[:3] for row in tables["frame_lines"]]
+    for name in SCHEMAS:
+        rows = tables.get(name, [])
         add_file(folder, name, rows[::2])
         add_file(folder, name, rows[1::2])
     return str(folder)

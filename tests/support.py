@@ -5,6 +5,8 @@ from __future__ import annotations
 import base64
 import json
 import math
+import struct
+import zlib
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -145,6 +147,21 @@ def ppm(pixels: Sequence | np.ndarray) -> bytes:
     return f"P6\n{array.shape[1]} {array.shape[0]}\n255\n".encode() + array.tobytes()
 
 
+def png(pixels: Sequence | np.ndarray, bits: int = 8) -> bytes:
+    """Return a PNG file: in grey for a grid of numbers, in colour for a grid of triples."""
+    array = np.asarray(pixels, f">u{bits // 8}")
+    height, width, *colour = array.shape
+    chunks = [
+        b"IHDR" + struct.pack(">2I5B", width, height, bits, 2 if colour else 0, 0, 0, 0),
+        b"IDAT" + zlib.compress(b"".join(b"\0" + row.tobytes() for row in array)),
+        b"IEND",
+    ]
+    return b"\x89PNG\r\n\x1a\n" + b"".join(
+        struct.pack(">I", len(chunk) - 4) + chunk + struct.pack(">I", zlib.crc32(chunk))
+        for chunk in chunks
+    )
+
+
 def message(payload: bytes, frame_id: int = 0, filename: str = "a.ppm", **fields: object) -> str:
     """Return a camera message that carries ``payload``. ``fields`` add to or replace its own."""
     data = base64.b64encode(payload).decode()

@@ -14,10 +14,10 @@ import pytest
 
 import reelcart
 from reelcart.cli import main
-from reelcart.frames.codecs import encode_png
 from reelcart.ratings.deliveries import LatestRatings, MovieTotals
 from reelcart.shop.exports import EXPORTS
-from tests.support import add_file, figures, message, ppm, report_text, rows_of
+from tests.support import add_file, figures, message, png, ppm, report_text, rows_of
+from tests.test_photos import read_png
 
 
 @pytest.fixture
@@ -124,14 +124,14 @@ def test_the_shop_analysis_takes_wide_exports_with_text_ids(run, tmp_path):
 
 
 def test_a_photo_folder_becomes_messages_and_pictures(run, tmp_path):
-    black = encode_png(np.zeros((1, 1, 3), np.uint8))
-    write(tmp_path / "photos", {"b/_1.png": black, "a/broken.png": black[:20]})
+    black = png(np.zeros((1, 1, 3), np.uint8))
+    write(tmp_path / "photos", {"b/1.png": black, "a/broken.png": black[:20]})
     assert run("photo-messages @photos @out") == 0
     (line,) = report_text(tmp_path / "out/frame_messages")
-    assert json.loads(line)["filename"] == "_1.png"
+    assert json.loads(line)["filename"] == "1.png"
     assert run("photo-backgrounds @photos @out --colour 1 2 3") == 0
-    painted = encode_png(np.array([[(1, 2, 3)]], np.uint8))
-    assert (tmp_path / "out/pictures/processed_0__1.png").read_bytes() == painted
+    painted = read_png((tmp_path / "out/pictures/processed_0_1.png").read_bytes())
+    assert painted.tolist() == [[[1, 2, 3]]]
 
 
 def test_the_stream_command_takes_a_source_a_rule_and_a_checkpoint(run, tmp_path):

@@ -9,7 +9,9 @@ import sys
 from types import SimpleNamespace
 
 import numpy as np
+import onnxruntime
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PythonException
@@ -61,6 +63,7 @@ def test_only_one_complete_object_is_well_formed(spark):
     good = ["{}", ' {"frame_id": 1, "more": [{}]} ']
     bad = ["", "null", "[{}]", "{}{}", "{},{}", "{} x", '{"frame_id": 1', "{'a': 1}", "{}]}", None]
     bad += ['{"filename": "\\u00e", "frame_id": 1}', '{"data": "\t"}', '{"frame_id": "one"}']
+    bad += ['{}],"closed":true} junk', '{}],"x":[', '{}],"x":[{}', '{}],"values":[{}', "{},"]
     parsed = parse_frames(messages(spark, good + bad)).collect()
     assert [row.line for row in parsed if not row.malformed] == good
     assert all(row.frame_id is None for row in parsed if row.malformed)
@@ -208,8 +211,35 @@ def test_the_remover_loads_a_learned_model_that_ignores_test_labels(spark, tmp_p
     assert content == ppm([[GREY, warm], [GREY, warm]])
 
 
-def test_the_person_model_keeps_about_the_labelled_pixels(spark, sample_dir, tmp_path):
-    statuses = jobs.remove_backgrounds_person_model(spark, sample_dir, str(tmp_path)).toPandas()
+def test_pictures_without_a_model_or_labels_are_refused(spark, tmp_path):
+    unlabelled, only_background = (0, 1, message(PICTURE)), (1, 1, message(PICTURE), bytes(6))
+    add_file(tmp_path, "frame_lines", [unlabelled, only_background])
+    with pytest.raises(ValueError, match="labelled person and background"):
+        jobs.remove_backgrounds_person_model(spark, str(tmp_path))
+
+
+def test_the_pretrained_model_is_applied_with_the_given_rule(spark, data_root):
+    data_dir = data_root / "sf0.001"
+    (content,) = pd.read_parquet(data_dir / "model_files.parquet").file_bytes
+    network = onnxruntime.InferenceSession(content)
+    result = jobs.remove_backgrounds_person_model(spark, str(data_dir), threshold=0.5, keep="below")
+    done = result.where("status = 'Success'").toPandas()
+    assert len(done) > 0
+    for row in done.merge(pd.read_parquet(data_dir / "frame_lines.parquet")).itertuples():
+        pixels = PpmCodec().decode(base64.b64decode(json.loads(row.line)["data"]))
+        assert row.kept_pixels == (network.run(None, {"pixels": pixels[None]})[0] <= 0.5).sum()
+
+
+def test_the_status_of_an_overlong_name_leads_to_its_file(spark, tmp_path):
+    add_file(tmp_path, "frame_lines", [(0, 1, message(ppm([[DARK]]), 0, "n" * 300))])
+    jobs.remove_backgrounds(spark, str(tmp_path), str(tmp_path / "out"))
+    (status,) = spark.read.parquet(str(tmp_path / "out" / "frame_status")).collect()
+    assert files_below(tmp_path / "out" / "pictures") == {status.picture_path: ppm([[DARK]])}
+
+
+def test_a_learned_person_model_keeps_about_the_labelled_pixels(spark, sample_dir, tmp_path):
+    add_file(tmp_path, "frame_lines", pq.read_table(f"{sample_dir}/frame_lines.parquet"))
+    statuses = jobs.remove_backgrounds_person_model(spark, str(tmp_path), str(tmp_path)).toPandas()
     labelled = statuses.merge(pd.read_parquet(f"{sample_dir}/frame_lines.parquet").dropna())
     agreement = []
     for row in labelled[labelled.status == "Success"].itertuples():

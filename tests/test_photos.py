@@ -14,12 +14,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from reelcart.frames import photos
-from reelcart.frames.background import GREY, Remover
-from reelcart.frames.codecs import PpmCodec, encode_png
+from reelcart.frames.background import GREY, Remover, remove_backgrounds
 from reelcart.plans import frames as jobs
-from reelcart.plans.streams import stream_remove_backgrounds
-from reelcart.sources.images import map_pictures, read_files
-from tests.support import message, ppm, report_text, rows_of, sorted_rows, table
+from reelcart.plans.streams import stream_frame_summary, stream_photo_backgrounds
+from reelcart.sources.images import read_files
+from reelcart.sources.tables import read_table
+from tests.support import add_file, message, png, ppm, report_text, rows_of, sorted_rows, table
 
 PIXELS = np.array([[(10, 20, 30), (250, 240, 230)]], np.uint8)
 NOON = datetime(2025, 3, 5, 12, 0, 0, 250_000)
@@ -50,7 +50,7 @@ def read_png(content):
 
 def flat_jpeg(spark, colour):
     java = spark._jvm
-    source = encode_png(np.full((8, 16, 3), colour, np.uint8))
+    source = png(np.full((8, 16, 3), colour, np.uint8))
     picture = java.javax.imageio.ImageIO.read(java.java.io.ByteArrayInputStream(source))
     content = java.java.io.ByteArrayOutputStream()
     java.javax.imageio.ImageIO.write(picture, "jpg", content)
@@ -80,9 +80,11 @@ def sample_pictures(sample_files, sample_pngs):
     return whole_jpegs | set(sample_pngs)
 
 
-def test_a_folder_tree_is_read_with_its_empty_and_hidden_files(spark, tmp_path):
-    files = {"top.png": b"1", "a b/_DSC0001.jpg": b"22", "a b/.deep/k=v/1:2%20.jpg": b""}
-    for path, content in files.items():
+def test_a_folder_tree_is_read_in_place_without_empty_and_hidden_files(
+    spark, like_a_cluster, tmp_path
+):
+    files = {"top.png": b"1", "a b/k=v/\N{CAMERA}+2%20.jpg": b"22"}
+    for path, content in {**files, "_DSC0001.jpg": b"3", "empty.jpg": b""}.items():
         (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / path).write_bytes(content)
         os.utime(tmp_path / path, (0, NOON.replace(tzinfo=UTC).timestamp()))
@@ -90,17 +92,23 @@ def test_a_folder_tree_is_read_with_its_empty_and_hidden_files(spark, tmp_path):
     assert sorted_rows(read_files(spark, str(tmp_path))) == sorted_rows(photo_table(spark, files))
 
 
-def test_any_path_survives_decoding_in_several_scans(spark):
+def test_any_path_is_decoded_in_the_task_that_scans_it(spark, capsys):
     paths = [f"{n}.png" for n in range(9)] + ["_a/.b c+%41:[*].png", "\N{CAMERA}" * 60, "x" * 100]
-    files = photo_table(spark, dict.fromkeys(paths, encode_png(PIXELS)))
-    decoded = map_pictures(files, lambda pictures: pictures, files_per_scan=5)
-    bgr = PIXELS[..., ::-1].tobytes()
-    assert sorted_rows(decoded) == [(path, 2, 1, 3, bgr) for path in sorted(paths)]
+    described = photos.describe_photos(photo_table(spark, dict.fromkeys(paths, png(PIXELS))))
+    assert sorted_rows(described) == [(path, True, 2, 1, 130, 130, 130) for path in sorted(paths)]
+    described.explain()
+    assert "Exchange" not in capsys.readouterr().out and not described.inputFiles()
+
+
+def test_sixteen_bits_are_scaled_alike_in_grey_and_colour(spark):
+    files = {"grey": png([[0xF001]], bits=16), "colour": png([[[0xF001] * 3]], bits=16)}
+    described = photos.describe_photos(photo_table(spark, files))
+    assert [row[-3:] for row in described.collect()] == [(239, 239, 239)] * 2
 
 
 def test_content_decides_what_is_readable(spark):
     jpeg = flat_jpeg(spark, (200, 100, 50))
-    broken = {"cut.jpg": jpeg[:14], "cut.png": encode_png(PIXELS)[:45], "empty.png": b""}
+    broken = {"cut.jpg": jpeg[:14], "cut.png": png(PIXELS)[:45], "empty.png": b""}
     files = photo_table(spark, {"jpeg.txt": jpeg, **broken})
     described = {row[0]: row[1:] for row in photos.describe_photos(files).collect()}
     assert described.pop("jpeg.txt")[1:] == pytest.approx((16, 8, 50, 100, 200), abs=2)
@@ -130,7 +138,7 @@ def test_frames_are_numbered_by_path_without_gaps(
 
 def test_messages_parse_back_to_their_files(spark, like_a_cluster, tmp_path):
     name = 'a"b\\c\n\N{LINE SEPARATOR}\N{CAMERA}.png'
-    content = encode_png(np.random.default_rng(1).integers(0, 256, (9, 9, 3), np.uint8))
+    content = png(np.random.default_rng(1).integers(0, 256, (9, 9, 3), np.uint8))
     files = photo_table(spark, {f"album/{name}": content, "album/UPPER.PNG": content})
     (returned,) = photos.write_messages(files, str(tmp_path)).collect()
     assert report_text(tmp_path / "frame_messages") == returned.line.splitlines()
@@ -151,26 +159,37 @@ def test_written_photos_have_their_dark_pixels_painted(spark, sample_dir, sample
     assert {path.name for path in (tmp_path / "pictures").iterdir()} == {r.out_name for r in rows}
     for row in rows:
         assert row.out_name == f"processed_{row.frame_id}_{row.file_path.split('/')[-1]}"
+        content = (tmp_path / "pictures" / row.out_name).read_bytes()
+        assert content.startswith(b"\x89PNG" if row.out_name.endswith(".png") else b"\xff\xd8\xff")
         if row.file_path in sample_pngs:
             pixels = sample_pngs[row.file_path]
             bright = pixels.sum(axis=2, keepdims=True) >= 461
-            written = read_png((tmp_path / "pictures" / row.out_name).read_bytes())
-            assert np.array_equal(written, np.where(bright, pixels, GREY))
+            if row.out_name.endswith(".png"):
+                assert np.array_equal(read_png(content), np.where(bright, pixels, GREY))
             assert row.kept_pixels == bright.sum()
 
 
-def test_photos_can_be_written_by_another_codec(spark, tmp_path):
-    files = photo_table(spark, {"a.png": encode_png(PIXELS)})
-    statuses = photos.remove_photo_backgrounds(files, str(tmp_path), Remover(codec=PpmCodec))
-    assert rows_of(statuses) == [(0, "a.png", "processed_0_a.png", 2, 1, 1, None)]
-    assert (tmp_path / "pictures/processed_0_a.png").read_bytes() == ppm([[GREY, PIXELS[0, 1]]])
+def test_photos_can_be_read_and_written_by_another_codec(spark, tmp_path):
+    class PngToPpm:
+        def decode(self, payload):
+            return read_png(payload)
+
+        def encode(self, pixels, file_name):
+            return ppm(pixels)
+
+    files = photo_table(spark, {"a.png": png(PIXELS)})
+    statuses = photos.remove_photo_backgrounds(files, str(tmp_path), Remover(codec=PngToPpm))
+    name = "processed_0_a.png"
+    assert rows_of(statuses) == [(0, "a.png", name, 2, 1, 1, None, name)]
+    assert (tmp_path / "pictures" / name).read_bytes() == ppm([[GREY, PIXELS[0, 1]]])
 
 
-def test_jpeg_and_png_frames_stream_without_an_imaging_library(spark, tmp_path):
-    jpeg, png = message(flat_jpeg(spark, (9, 9, 9)), 0, "a.jpg"), message(encode_png(PIXELS), 1)
-    (tmp_path / "frame_lines").mkdir()
-    (tmp_path / "frame_lines/camera").write_text("\n".join([jpeg, png, png, message(b"?", 2), "{"]))
-    statuses = stream_remove_backgrounds(spark, str(tmp_path), str(tmp_path), codec="builtin")
+def test_jpeg_and_png_frames_stream_out_in_the_format_of_their_name(spark, tmp_path):
+    dark, mixed = message(flat_jpeg(spark, (9, 9, 9)), 0, "a.JPG"), message(png(PIXELS), 1, "a.png")
+    (tmp_path / "photo_lines").mkdir()
+    lines = [dark, mixed, mixed, message(b"?", 2), "{"]
+    (tmp_path / "photo_lines/camera").write_text("\n".join(lines))
+    statuses = stream_photo_backgrounds(spark, str(tmp_path), str(tmp_path))
     assert sorted_rows(statuses.select("frame_id", "status", "kept_pixels")) == [
         (None, "Error", None),
         (0, "Success", 0),
@@ -178,6 +197,36 @@ def test_jpeg_and_png_frames_stream_without_an_imaging_library(spark, tmp_path):
         (1, "Success", 1),
         (2, "Skipped", None),
     ]
-    written = {path.name: read_png(path.read_bytes()) for path in tmp_path.glob("pictures/*/*")}
-    assert (written["processed_0_a.jpg"] == GREY).all()
-    assert np.array_equal(written["processed_1_a.ppm"], [[GREY, PIXELS[0, 1]]])
+    written = {path.name: path.read_bytes() for path in tmp_path.glob("pictures/*/*")}
+    assert np.array_equal(read_png(written.pop("processed_1_a.png")), [[GREY, PIXELS[0, 1]]])
+    assert written["processed_0_a.JPG"].startswith(b"\xff\xd8\xff")
+    (described,) = photos.describe_photos(photo_table(spark, written)).collect()
+    assert described[2:] == pytest.approx((16, 8, *GREY), abs=1)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.frames_decode,
+        jobs.frames_segment,
+        jobs.frames_quarantine,
+        jobs.camera_health,
+        jobs.learned_person_masks,
+        stream_frame_summary,
+    ],
+)
+def test_frame_jobs_take_png_like_ppm(spark, tmp_path, job):
+    for encode in (png, ppm):
+        row = 1, 1, message(encode(PIXELS)), bytes([0, 1])
+        add_file(tmp_path / encode.__name__, "frame_lines", [row])
+    assert rows_of(job(spark, str(tmp_path / "png"))) == rows_of(job(spark, str(tmp_path / "ppm")))
+
+
+def test_sample_photo_frames_are_all_read_without_a_shuffle(spark, sample_dir, capsys):
+    messages = read_table(spark, sample_dir, "photo_lines")
+    outcomes = remove_backgrounds(messages)
+    outcomes.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    for row in outcomes.join(messages, "message_id").where("status != 'Error'").collect():
+        content = base64.b64decode(json.loads(row.line)["data"])
+        assert (row.status == "Success") == content.endswith((b"\xff\xd9", b"IEND\xaeB`\x82"))

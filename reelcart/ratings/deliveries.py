@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from reelcart import storage
 from reelcart.operators.aggregates import sum_and_count
-from reelcart.operators.joins import unmatched
+from reelcart.operators.joins import enrich
+from reelcart.operators.rows import union_all
 from reelcart.ratings.ingest import ingest_ratings
 from reelcart.sinks.batch_table import BatchTable
 from reelcart.sinks.merge_table import MergeTable
 from reelcart.sources.tables import SCHEMAS
 from reelcart.workspace import materialize
 
+_FILE = ["folder", "file_name"]
+_MENTION = ["file_name", "movie_id"]
+
 
 class LatestRatings:
     """Each user's current rating of each movie, and how many versions of it have arrived."""
@@ -53,22 +57,38 @@ class MovieTotals:
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = "movie_id bigint, rating_sum double, n_ratings bigint, n_files bigint"
         self._totals = MergeTable(spark, storage.child(path, "totals"), schema, _add_totals)
-        self._files = BatchTable(spark, storage.child(path, "files"), "file_name string")
+        files, mentions = (storage.child(path, name) for name in ("files", "mentions"))
+        self._files = BatchTable(spark, files, "folder string, file_name string")
+        self._mentions = BatchTable(spark, mentions, "file_name string, movie_id bigint")
 
     def merge(self, lines: DataFrame) -> None:
-        """Add the raw lines of a delivery of whole files, skipping files whose name is known."""
-        fresh = ingest_ratings(unmatched(lines, self.merged_files(), "file_name"))
-        sums = materialize(sum_and_count(fresh, ["file_name", "movie_id"], "rating"))
-        # The names are filed under the version to come, so they count only once the totals do.
+        """Add the raw lines of a delivery of whole files, skipping files whose path is known.
+
+        Files of one name in different folders all count, but are one of a movie's ``n_files``.
+        """
+        known = self.merged_files()
+        ratings = ingest_ratings(lines.withColumn("file_name", F.struct(*_FILE)))
+        by_path = ratings.select("file_name.*", "movie_id", "rating")
+        per_file = sum_and_count(by_path, [*_FILE, "movie_id"], "rating")
+        sums = materialize(enrich(per_file, known, _FILE, "anti"))
+        rated = sums.where(F.col("n_ratings") > 0)
+        mentions = rated.select(*_MENTION).distinct()
+        if not sums.join(known, "file_name", "semi").isEmpty():
+            mentions = mentions.join(self._committed(self._mentions), _MENTION, "anti")
+
+        # These are filed under the version to come, so they count only once the totals do.
         version = self._totals.version + 1
-        self._files.write(sums.select("file_name").distinct(), version)
-        rated = sums.where(F.col("n_ratings") > 0).drop("file_name")
-        self._totals.merge(rated.withColumn("n_files", F.lit(1)), f"delivery {version}")
+        self._files.write(sums.select(*_FILE).distinct(), version)
+        mentions = self._mentions.write(materialize(mentions), version)
+        first_seen = mentions.select("movie_id", F.lit(1).alias("n_files"))
+        self._totals.merge(union_all([rated.drop(*_FILE), first_seen]), f"delivery {version}")
 
     def merged_files(self) -> DataFrame:
-        """Return the ``file_name`` of each file whose ratings are in the totals."""
-        merged = self._files.read().where(F.col("batch_id") <= self._totals.version)
-        return merged.select("file_name")
+        """Return the ``folder`` and ``file_name`` of each file whose ratings are in the totals."""
+        return self._committed(self._files)
+
+    def _committed(self, table: BatchTable) -> DataFrame:
+        return table.read().where(F.col("batch_id") <= self._totals.version).drop("batch_id")
 
     def read(self) -> DataFrame:
         """Return the current totals, with the mean that follows from them."""

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelcart import storage
 from reelcart.functions.parsing import field, to_type
 from reelcart.operators.joins import enrich
 from reelcart.operators.rows import evaluate_once
@@ -17,9 +18,6 @@ from reelcart.sources.tables import SCHEMAS
 
 logger = logging.getLogger(__name__)
 
-# How many rejected files the log names. The table of verdicts names them all.
-_LOGGED_REJECTIONS = 100
-
 _FILE = ["folder", "file_name"]
 _VALUES = ["user_id", "movie_id", "rating", "rated_at"]
 
@@ -95,8 +93,10 @@ def load_accepted_files(lines: DataFrame, output_dir: str) -> StrictLoad:
     A rejected file adds no rows and does not hold up the others.
     """
     verdicts = write_table(check_files(lines), output_dir, "rating_files")
-    for rejection in verdicts.select("error").dropna().take(_LOGGED_REJECTIONS):
-        logger.warning("%s", rejection.error)
+    n_rejected, example = verdicts.agg(F.count("error"), F.min("error")).first()
+    if n_rejected:
+        listing = storage.child(output_dir, "rating_files")
+        logger.warning("rejected files: %d, all named in %s. %s", n_rejected, listing, example)
     accepted = enrich(lines, verdicts.where("accepted").select(*_FILE), _FILE, "semi")
     ratings = write_table(ingest_ratings_or_fail(accepted), output_dir, "accepted_ratings")
     return StrictLoad(ratings, verdicts)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelcart.operators.aggregates import latest_per_key
 from reelcart.sinks.merge_table import MergeTable, newest_wins
@@ -16,29 +17,37 @@ class StoredOrders:
     """A stored copy of the orders. Its ``outcome`` says what changes have done to each order."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = f"{SCHEMAS['shop_orders']}, outcome string"
+        orders = T.StructType.fromDDL(SCHEMAS["shop_orders"])
+        # Only a changed order remembers the ``original`` values that it was copied with.
+        self._original = T.StructType([orders[name] for name in _VALUES])
+        schema = orders.add("outcome", "string").add("original", self._original)
         self._table = MergeTable(spark, path, schema, newest_wins("order_id"))
 
     def start_from(self, orders: DataFrame) -> None:
         """Fill the table with ``orders``, all ``unchanged``, unless it already has rows."""
         if self._table.version == 0:
-            self._table.merge(orders.withColumn("outcome", F.lit("unchanged")), "initial copy")
+            history = {"outcome": F.lit("unchanged"), "original": F.lit(None).cast(self._original)}
+            self._table.merge(orders.withColumns(history), "initial copy")
 
     def apply(self, changes: DataFrame) -> None:
         """Upsert order records that carry a ``line_id``. Applying them again changes nothing.
 
         Each value comes from the order's last record that has one; a null never erases a value.
+        A copied order is ``updated`` while it differs from the copy, however many changes it took.
         """
         identified = changes.where(F.col("order_id").isNotNull())
         latest = latest_per_key(identified, "order_id", "line_id", _VALUES)
-        paired = latest.alias("new").join(self.read().alias("old"), "order_id", "left")
+        paired = latest.alias("new").join(self._table.read().alias("old"), "order_id", "left")
         values = [F.coalesce(f"new.{name}", f"old.{name}").alias(name) for name in _VALUES]
-        differs = F.struct(*values) != F.struct(*(f"old.{name}" for name in _VALUES))
+        before = F.struct(*(f"old.{name}" for name in _VALUES))
         was_copied = F.col("outcome").isin("unchanged", "updated")
-        outcome = F.when(was_copied, "updated").otherwise("inserted").alias("outcome")
-        changed = paired.where(F.isnull("outcome") | differs).select("order_id", *values, outcome)
+        original = F.when(was_copied, F.coalesce("original", before)).alias("original")
+        restored = F.when(F.struct(*values) == original, "unchanged")
+        outcome = restored.when(was_copied, "updated").otherwise("inserted").alias("outcome")
+        touched = paired.where(F.isnull("outcome") | (F.struct(*values) != before))
+        changed = touched.select("order_id", *values, outcome, original)
         self._table.merge(changed, f"changes after version {self._table.version}")
 
     def read(self) -> DataFrame:
         """Return the current orders."""
-        return self._table.read()
+        return self._table.read().drop("original")

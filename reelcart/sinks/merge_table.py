@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import time
-from collections import deque
+from bisect import bisect_left
+from collections import defaultdict, deque
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -20,22 +21,19 @@ Combine = Callable[[DataFrame], DataFrame]
 VERSION = "_version"
 
 
+# The folders that this run has written, by name, and those it has replaced since, by table.
+_own_folders: dict[str, storage.OwnFolder] = {}
+_replaced: dict[str, deque[tuple[float, storage.OwnFolder]]] = defaultdict(deque)
+
+
 class _Commit(NamedTuple):
-    """A folder that holds the changes ``first`` to ``version``. Its marker file has this name."""
+    """A folder that holds the changes ``first`` to ``version``."""
 
     version: int
     first: int
     folder: str
     change: str
 
-    def marker(self) -> str:
-        return f"{self.version:010d}.{self.first:010d}.{self.folder}.{self.change}"
-
-    @classmethod
-    def from_marker(cls, name: str) -> _Commit:
-        version, first, folder, change = name.split(".")
-        return cls(int(version), int(first), folder, change)
-
 
 class MergeTable:
     """A stored table that one writer keeps current by merging changes into it.
@@ -44,11 +42,12 @@ class MergeTable:
     adding up sums per key. It may use the column ``_version``, which is higher for newer rows.
 
     A merge writes a new folder and then an empty marker file, so a job that stops halfway leaves
-    the table as it was. A table of up to ``rewrite_bytes`` is rewritten whole. A larger one
-    keeps recent changes beside the bulk of its rows until they have grown as large, so the cost
-    of a merge follows the size of the change, not of the table.
+    the table as it was. Recent changes lie beside the bulk of the rows until they have grown as
+    large, so the cost of a merge follows the size of the change, not of the table. Markers are
+    looked up by name: opening a table takes a logarithmic number of lookups, however old it is.
 
-    Folders that this object wrote are deleted ``retention_seconds`` after it replaced them.
+    Folders that this run wrote are deleted ``retention_seconds`` after it replaced them. Those of
+    earlier runs are never deleted; :meth:`replaced_folders` tells which of them can go.
     """
 
     def __init__(
@@ -58,19 +57,18 @@ class MergeTable:
         schema: T.StructType | str,
         combine: Combine,
         *,
-        rewrite_bytes: int = 128 * 2**20,
         retention_seconds: float = 3600.0,
     ) -> None:
         self.path = path
         self._spark = spark
         self._schema = schema
         self._combine = combine
-        self._rewrite_bytes = rewrite_bytes
         self._retention_seconds = retention_seconds
-        self._markers = storage.child(path, "_commits")
-        self._commits = list(map(_Commit.from_marker, storage.list_names(spark, self._markers)))
-        self._own_folders: dict[str, storage.OwnFolder] = {}
-        self._replaced: deque[tuple[float, storage.OwnFolder]] = deque()
+        self._live: list[_Commit] = []
+        version = self._latest_version()
+        while version > 0:
+            self._live.insert(0, self._commit(version))
+            version = self._live[0].first - 1
 
     @classmethod
     def like(cls, rows: DataFrame, path: str, combine: Combine) -> MergeTable:
@@ -81,55 +79,82 @@ class MergeTable:
     @property
     def version(self) -> int:
         """The number of changes merged so far."""
-        return len(self._commits)
+        return self._live[-1].version if self._live else 0
 
     def read(self) -> DataFrame:
         """Return the current rows."""
-        live = self._live_commits()
-        if not live:
+        if not self._live:
             return empty_table(self._spark, self._schema)
-        if len(live) == 1:
-            return self._scan(live[0]).drop(VERSION)
-        return self._combine(union_all(map(self._scan, live)))
+        if len(self._live) == 1:
+            return self._scan(self._live[0]).drop(VERSION)
+        return self._combine(union_all(map(self._scan, self._live)))
+
+    def has_change(self, change_id: str) -> bool:
+        """Tell whether the change with this id is part of the table."""
+        change = _digest(change_id)
+        attempts = storage.list_names(self._spark, storage.child(self.path, "_changes", change))
+        commits = (self._commit(int(version)) for version in attempts)
+        return any(commit is not None and commit.change == change for commit in commits)
 
     def merge(self, rows: DataFrame, change_id: str) -> bool:
         """Merge ``rows`` unless a change with this id already was; tell whether they were new."""
-        change = hashlib.sha256(change_id.encode()).hexdigest()[:32]
-        if any(commit.change == change for commit in self._commits):
+        if self.has_change(change_id):
             return False
-        version = self.version + 1
         absorbed = self._commits_to_absorb()
-        parts = [rows.withColumn(VERSION, F.lit(version)), *map(self._scan, absorbed)]
-        folder = storage.OwnFolder(self._spark, self.path, f"v{version}")
-        self._combine(union_all(parts)).write.mode("append").parquet(folder.path)
-        commit = _Commit(version, absorbed[0].first if absorbed else version, folder.name, change)
-        self._record(commit)
-        self._own_folders[folder.name] = folder
-        self._retire(absorbed)
+        parts = [rows.withColumn(VERSION, F.lit(self.version + 1)), *map(self._scan, absorbed)]
+        self._write(self._combine(union_all(parts)), change_id, absorbed)
         return True
 
+    def replace(self, rows: DataFrame, change_id: str) -> None:
+        """Make ``rows`` the whole content of the table. They may be computed from it."""
+        self._write(rows, change_id, self._live)
+
     def live_folders(self) -> list[str]:
         """Return the folders that hold the current rows. The table needs no others."""
-        return [storage.child(self.path, commit.folder) for commit in self._live_commits()]
+        return [storage.child(self.path, commit.folder) for commit in self._live]
+
+    def replaced_folders(self) -> list[str]:
+        """Return the folders that are still there although the markers show them as replaced."""
+        commits = set(map(self._commit, range(1, self.version))) - set(self._live)
+        replaced = (storage.child(self.path, commit.folder) for commit in sorted(commits))
+        return [folder for folder in replaced if storage.exists(self._spark, folder)]
 
-    def _record(self, commit: _Commit) -> None:
-        if storage.any_match(self._spark, storage.child(self._markers, f"{commit.version:010d}.*")):
+    def _write(self, rows: DataFrame, change_id: str, absorbed: Sequence[_Commit]) -> None:
+        version, change = self.version + 1, _digest(change_id)
+        first = absorbed[0].first if absorbed else version
+        folder = storage.OwnFolder(self._spark, self.path, f"v{version}")
+        rows.write.mode("append").parquet(folder.path)
+        if self._commit(version) is not None:
             raise RuntimeError(f"another writer changed {self.path}; open it again and retry")
-        storage.write_bytes(self._spark, storage.child(self._markers, commit.marker()), b"")
-        self._commits.append(commit)
+        # The first marker only says where to look for the change; the second one commits it.
+        self._mark("_changes", change, str(version))
+        self._mark("_commits", str(version), f"{first}.{folder.name}.{change}")
+        _own_folders[folder.name] = folder
+        remaining = [commit for commit in self._live if commit not in absorbed]
+        self._live = [*remaining, _Commit(version, first, folder.name, change)]
+        self._retire(absorbed)
 
-    def _live_commits(self) -> list[_Commit]:
-        live, version = [], self.version
-        while version > 0:
-            live.insert(0, self._commits[version - 1])
-            version = live[0].first - 1
-        return live
+    def _mark(self, *names: str) -> None:
+        storage.write_bytes(self._spark, storage.child(self.path, *names), b"")
+
+    def _commit(self, version: int) -> _Commit | None:
+        folder = storage.child(self.path, "_commits", str(version))
+        if not (markers := storage.list_names(self._spark, folder)):
+            return None
+        first, *names = markers[0].split(".")
+        return _Commit(version, int(first), *names)
+
+    def _latest_version(self) -> int:
+        beyond = 1
+        while self._commit(beyond) is not None:
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=lambda n: self._commit(n) is None)
 
     def _commits_to_absorb(self) -> list[_Commit]:
         sizes = [storage.size_in_bytes(self._spark, folder) for folder in self.live_folders()]
         for index, size in enumerate(sizes):
-            if size <= max(self._rewrite_bytes, sum(sizes[index + 1 :])):
-                return self._live_commits()[index:]
+            if size <= sum(sizes[index + 1 :]):
+                return self._live[index:]
         return []
 
     def _scan(self, commit: _Commit) -> DataFrame:
@@ -138,12 +163,16 @@ class MergeTable:
         return rows.withColumn(VERSION, F.lit(commit.version))
 
     def _retire(self, absorbed: Sequence[_Commit]) -> None:
-        now = time.monotonic()
+        now, waiting = time.monotonic(), _replaced[self.path]
         for commit in absorbed:
-            if commit.folder in self._own_folders:
-                self._replaced.append((now, self._own_folders.pop(commit.folder)))
-        while self._replaced and now - self._replaced[0][0] >= self._retention_seconds:
-            self._replaced.popleft()[1].remove()
+            if commit.folder in _own_folders:
+                waiting.append((now, _own_folders.pop(commit.folder)))
+        while waiting and now - waiting[0][0] >= self._retention_seconds:
+            waiting.popleft()[1].remove()
+
+
+def _digest(change_id: str) -> str:
+    return hashlib.sha256(change_id.encode()).hexdigest()[:32]
 
 
 def newest_wins(*keys: str) -> Combine:

@@ -39,12 +39,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    """Tell whether any path matches a glob ``pattern``."""
-    file_system, location = _locate(spark, pattern)
-    return bool(file_system.globStatus(location))
-
-
 def is_file(spark: SparkSession, path: str) -> bool:
     """Tell whether ``path`` is a single file."""
     file_system, location = _locate(spark, path)
@@ -115,10 +109,6 @@ class TaskFolder:
             self._store, self._root = arrow_fs.FileSystem.from_uri(arrow_uri)
         self._known_folders: set[str] = set()
 
-    def entries(self, name: str = "") -> list[arrow_fs.FileInfo]:
-        """List the files and folders directly inside the subfolder ``name``."""
-        return self._store.get_file_info(arrow_fs.FileSelector(child(self._root, name)))
-
     def read(self, name: str) -> bytes:
         """Return the content of the file ``name``."""
         with self._store.open_input_stream(child(self._root, name), compression=None) as stream:

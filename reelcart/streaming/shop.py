@@ -41,7 +41,7 @@ def late_shipments(orders: DataFrame, items: DataFrame, to: Destination) -> Stre
 
     Spark's stream-stream join would hold every item in state for good, and all items of a hot
     order in one task. This job stores each order's hand-over time, and only those items that
-    arrive before their order. Each order must arrive once.
+    still wait for their order. Each order must arrive once.
     """
     handovers = orders.select("order_id", "carrier_at")
     deadlines = items.where(F.col("ship_limit_at").isNotNull()).select(
@@ -52,15 +52,19 @@ def late_shipments(orders: DataFrame, items: DataFrame, to: Destination) -> Stre
     alerts = BatchTable.like(shipping_delay(deadlines, handovers), to.path("late_shipments"))
 
     def match(batch: DataFrame, batch_id: int) -> None:
+        change = f"batch {batch_id}"
+        # The waiting items are stored last. After that, the batch's alerts cannot be made again.
+        if early_items.has_change(change):
+            return
         arrived = materialize(batch)
         new_orders = arrived.where(F.isnull("ship_limit_at")).select(*handovers.columns)
         new_items = arrived.where(F.isnotnull("ship_limit_at")).select(*deadlines.columns)
-        known_orders.merge(new_orders, f"batch {batch_id}")
+        known_orders.merge(new_orders, change)
         known = in_key_range(known_orders.read(), new_items, "order_id")
-        waiting = in_key_range(early_items.read(), new_orders, "order_id")
-        delays = shipping_delay(new_items, known).union(shipping_delay(waiting, new_orders))
+        meetings = [(new_items, known), (early_items.read(), new_orders)]
+        delays = union_all(shipping_delay(*sides) for sides in meetings)
         alerts.write(delays.where(F.col("delay_days") > 0), batch_id)
-        early_items.merge(unmatched(new_items, known, "order_id"), f"batch {batch_id}")
+        early_items.replace(union_all(unmatched(*sides, "order_id") for sides in meetings), change)
 
     query = run_stream(union_all([handovers, deadlines]), match, to, "late_shipments")
     return StreamJob(query, lambda: alerts.read().drop("batch_id"))

@@ -177,7 +177,7 @@ def test_files_are_merged_once_despite_repeats_and_a_stop(spark, tmp_path, monke
         patch.setattr(MergeTable, "merge", lambda *_: 1 / 0)
         MovieTotals(spark, str(tmp_path)).merge(both)
     totals = MovieTotals(spark, str(tmp_path))
-    assert rows_of(totals.merged_files()) == [("a.txt",)]
+    assert rows_of(totals.merged_files()) == [("in", "a.txt")]
     totals.merge(both)
     totals.merge(both)
     assert sorted_rows(totals.read()) == [(1, 12.0, 3, 4.0, 2), (2, 4.0, 1, 4.0, 1)]

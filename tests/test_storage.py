@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelcart import storage, workspace
 from reelcart.session import map_concurrently
+from reelcart.sinks import merge_table
 from reelcart.sinks.batch_table import BatchTable
 from reelcart.sinks.images import write_images
 from reelcart.sinks.merge_table import MergeTable, newest_wins
@@ -78,7 +79,7 @@ def test_a_change_is_merged_once_even_by_a_later_run(spark, tmp_path):
     reopened = MergeTable(spark, str(tmp_path), COUNTS, add_up)
     assert not reopened.merge(change, "monday")
     assert sorted_rows(reopened.read()) == [(None, 2), ("a", 6)]
-    assert sorted_rows(spark.read.parquet(*reopened.live_folders())) == [(None, 2), ("a", 6)]
+    assert spark.read.parquet(*reopened.live_folders()).agg(F.sum("n")).first() == (8,)
 
 
 def test_a_failed_merge_leaves_the_table_as_it_was(spark, tmp_path):
@@ -103,7 +104,7 @@ def test_a_writer_that_missed_a_change_is_stopped(spark, tmp_path):
 
 
 def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path):
-    table = MergeTable(spark, str(tmp_path), COUNTS, newest_wins("key"), rewrite_bytes=0)
+    table = MergeTable(spark, str(tmp_path), COUNTS, newest_wins("key"))
     table.merge(spark.range(20_000).selectExpr("string(id) AS key", "0L AS n"), "bulk")
     (bulk,) = table.live_folders()
     for step in range(1, 9):
@@ -112,15 +113,32 @@ def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path):
     assert rows_of(table.read().agg(F.count("*"), F.sum("n"))) == [(20_000, 16)]
 
 
-def test_a_table_deletes_only_folders_that_it_wrote_itself(spark, tmp_path):
+def test_a_run_deletes_only_folders_that_it_wrote_itself(spark, tmp_path, monkeypatch):
+    def reopened():
+        return MergeTable(spark, str(tmp_path), COUNTS, add_up, retention_seconds=0)
+
     change = frame(spark, [("a", 1)], COUNTS)
-    MergeTable(spark, str(tmp_path), COUNTS, add_up).merge(change, "an earlier run")
-    table = MergeTable(spark, str(tmp_path), COUNTS, add_up, retention_seconds=0)
-    (inherited,) = table.live_folders()
-    for name in "abc":
-        table.merge(change, name)
+    with monkeypatch.context() as earlier_run:
+        earlier_run.setattr(merge_table, "_own_folders", {})
+        reopened().merge(change, "an earlier run")
+    (inherited,) = reopened().live_folders()
+    for name in "abcde":
+        reopened().merge(change, name)
+    table = reopened()
     assert set(tmp_path.glob("v*")) == set(map(Path, [inherited, *table.live_folders()]))
-    assert rows_of(table.read()) == [("a", 4)]
+    assert table.replaced_folders() == [inherited]
+    assert rows_of(table.read()) == [("a", 6)]
+
+
+def test_opening_a_table_does_not_list_its_history(spark, tmp_path, monkeypatch):
+    for version in range(1, 1001):
+        (tmp_path / "_commits" / str(version)).mkdir(parents=True)
+        (tmp_path / "_commits" / str(version) / f"1.v{version}.change").touch()
+    listed, list_names = [], storage.list_names
+    monkeypatch.setattr(storage, "list_names", lambda *at: listed.append(at) or list_names(*at))
+    table = MergeTable(spark, str(tmp_path), COUNTS, add_up)
+    assert table.version == 1000 and not table.has_change("new")
+    assert len(listed) < 30
 
 
 def test_a_scratch_scope_frees_only_what_was_made_inside_it(spark):

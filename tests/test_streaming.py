@@ -15,7 +15,7 @@ from pyspark.errors import StreamingQueryException
 from reelcart.frames.background import GREY, Remover
 from reelcart.plans import streams, streams_sql
 from reelcart.sinks.batch_table import BatchTable
-from reelcart.sinks.merge_table import MergeTable
+from reelcart.sinks.merge_table import MergeTable, keep_all
 from reelcart.sources import streams as stream_sources
 from reelcart.sources.streams import read_line_stream, stream_table
 from reelcart.sources.tables import SCHEMAS
@@ -27,6 +27,7 @@ from tests.support import (
     message,
     ppm,
     rows_of,
+    settings,
     sorted_rows,
     sql_rows,
     table,
@@ -147,6 +148,31 @@ def test_each_text_file_is_a_connection_and_batches_are_logged(spark, tmp_path,
     assert re.search(r"batch 0: .*'n_processed': 4", caplog.text)
 
 
+def test_raw_lines_get_unique_ascending_ids_and_the_last_picture_wins(spark, tmp_path):
+    shades = [200, *range(200, 230)]
+    (tmp_path / "frame_lines").mkdir()
+    lines = (message(ppm([[(shade,) * 3]])) for shade in shades)
+    (tmp_path / "frame_lines" / "camera").write_text("\n".join(lines))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 700}):
+        runs = [
+            sorted_rows(streams.stream_remove_backgrounds(spark, str(tmp_path), str(tmp_path / to)))
+            for to in ("out", "again")
+        ]
+    assert runs[0] == runs[1] and len({row[0] for row in runs[0]}) == len(shades)
+    assert [pixel_sum // 3 for *_, pixel_sum, _ in runs[0]] == shades
+    (picture,) = tmp_path.glob("out/pictures/*/*")
+    assert picture.read_bytes() == ppm([[(shades[-1],) * 3]])
+
+
+def test_items_stop_waiting_once_their_order_has_come(spark, awkward_dir, tmp_path):
+    for _ in deliveries(awkward_dir, tmp_path / "in", ["shop_orders", "order_items"]):
+        streams.stream_late_shipments(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    waiting = MergeTable(spark, str(tmp_path / "out/early_items"), "order_id bigint", keep_all)
+    orphans = """SELECT order_id FROM order_items ANTI JOIN shop_orders USING (order_id)
+        WHERE ship_limit_at IS NOT NULL"""
+    assert_matches_sql(waiting.read(), awkward_dir, orphans)
+
+
 def test_a_model_that_cannot_load_stops_the_stream(spark, awkward_dir, tmp_path):
     messages = read_line_stream(spark, f"{awkward_dir}/frame_lines.parquet")
     job = frames.remove_backgrounds(messages, Destination(str(tmp_path)), Remover(lambda: 1 / 0))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import operator
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelcart import storage
+from reelcart.session import map_concurrently
 from reelcart.shop import (
     audit,
     baskets,
@@ -43,11 +46,34 @@ def shop_csv_load(
 
 
 def shop_analysis_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, year: int = REVENUE_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    year: int = REVENUE_YEAR,
+    text_ids: bool = False,
 ) -> DataFrame:
-    """Load the five CSV exports and write the answers to ten business questions as tables."""
-    shop = exports.load_shop(landed_csv(spark, data_dir, list(exports.EXPORTS)))
-    return exports.run_analysis(shop, output_folder(spark, output_dir), year)
+    """Load the five CSV exports and write the answers to ten business questions as tables.
+
+    Ids are integers unless ``text_ids`` is set. What the load loses is logged as a warning and
+    counted in the table ``shop_export_audit``.
+    """
+    texts = landed_csv(spark, data_dir, list(exports.EXPORTS))
+    folder = output_folder(spark, output_dir)
+    steps = [
+        lambda: exports.write_audit(texts, folder, text_ids=text_ids),
+        lambda: exports.run_analysis(exports.load_shop(texts, text_ids=text_ids), folder, year),
+    ]
+    _, control_sheet = map_concurrently(spark, operator.call, steps)
+    return control_sheet
+
+
+def shop_export_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, text_ids: bool = False
+) -> DataFrame:
+    """Write counts of each CSV export's misfit values and its dropped, replaced and loaded rows."""
+    texts = landed_csv(spark, data_dir, list(exports.EXPORTS))
+    return exports.write_audit(texts, output_folder(spark, output_dir), text_ids=text_ids)
 
 
 def orders_csv_upsert(

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -18,12 +19,19 @@ from reelcart.sources.csv import PROFILE_SCHEMA, CsvText, infer_schemas, profile
 from reelcart.sources.tables import SCHEMAS
 from reelcart.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 
 class Export(NamedTuple):
-    """The table that an export stands for, and the header's names for that table's columns."""
+    """The table that an export stands for, and the header's names for that table's columns.
+
+    The flags tell whether a record must have the id in its first column, and have it to itself.
+    """
 
     table: str
     header: str
+    needs_id: bool = False
+    unique_id: bool = False
 
 
 EXPORTS = {
@@ -31,11 +39,17 @@ EXPORTS = {
     "orders_csv": Export(
         "shop_orders",
         "Order_ID;Customer_Trx_ID;Order_Purchase_Timestamp;Order_Delivered_Carrier_Date",
+        needs_id=True,
+        unique_id=True,
     ),
     "items_csv": Export(
-        "order_items", "Order_ID;Product_ID;Seller_ID;Price;Freight_Value;Shipping_Limit_Date"
+        "order_items",
+        "Order_ID;Product_ID;Seller_ID;Price;Freight_Value;Shipping_Limit_Date",
+        needs_id=True,
+    ),
+    "products_csv": Export(
+        "products", "Product_ID;Product_Category_Name", needs_id=True, unique_id=True
     ),
-    "products_csv": Export("products", "Product_ID;Product_Category_Name"),
     "reviews_csv": Export("order_reviews", "Order_ID;Review_Score"),
 }
 
@@ -78,36 +92,71 @@ def declared_records(folder: str, text: CsvText, *, text_ids: bool = False) -> D
     Columns are found by name if the header has all the usual names, so an export may have more
     columns; otherwise they are taken by position. With ``text_ids``, ids stay text.
     """
+    return text.records.select("line_id", *text.columns(*_layout(folder, text, text_ids)))
+
+
+def _layout(folder: str, text: CsvText, text_ids: bool) -> tuple[T.StructType, Sequence[int]]:
     export = EXPORTS[folder]
     ddl = SCHEMAS[export.table]
     schema = T.StructType.fromDDL(ddl.replace("_id bigint", "_id string") if text_ids else ddl)
     names = export.header.split(";")
     by_name = all(name in text.header for name in names)
-    positions = [text.header.index(name) for name in names] if by_name else ()
-    return text.records.select("line_id", *text.columns(schema, positions))
+    return schema, [text.header.index(name) for name in names] if by_name else range(len(names))
+
+
+def audit_exports(exports: Mapping[str, CsvText], *, text_ids: bool = False) -> DataFrame:
+    """Account for every record that :func:`load_shop` reads, in one row per export.
+
+    A value is missing if its field is empty, and a misfit if it turns null for its type. A record
+    is dropped for want of an id, replaced by a later one of the same id, or loaded.
+    """
+
+    def audit(folder: str) -> DataFrame:
+        export, text = EXPORTS[folder], exports[folder]
+        schema, positions = _layout(folder, text, text_ids)
+        missing = sum(F.isnull(F.get("cells", position)).cast("int") for position in positions)
+        records = text.records.select(*text.columns(schema, positions), missing.alias("missing"))
+        nulls = sum(F.isnull(name).cast("int") for name in schema.names)
+        identified = F.count(schema.names[0] if export.needs_id else "*")
+        loaded = F.countDistinct(schema.names[0]) if export.unique_id else identified
+        return records.agg(
+            F.lit(folder).alias("folder"),
+            F.count("*").alias("n_records"),
+            F.zeroifnull(F.sum("missing")).alias("n_missing_values"),
+            F.zeroifnull(F.sum(nulls - F.col("missing"))).alias("n_misfit_values"),
+            (F.count("*") - identified).alias("n_no_id"),
+            (identified - loaded).alias("n_replaced"),
+            loaded.alias("n_loaded"),
+        )
+
+    return union_all(map(audit, EXPORTS))
+
+
+def write_audit(
+    exports: Mapping[str, CsvText], output_dir: str, *, text_ids: bool = False
+) -> DataFrame:
+    """Write :func:`audit_exports` as the table ``shop_export_audit``, and warn of any loss."""
+    counts = write_table(audit_exports(exports, text_ids=text_ids), output_dir, "shop_export_audit")
+    lossy = counts.where("n_misfit_values > 0 OR n_no_id > 0")
+    for row in lossy.select("folder", "n_misfit_values", "n_no_id", "n_records").collect():
+        logger.warning("%s: %d values do not fit their type; %d of %d records have no id", *row)
+    return counts
 
 
 def load_shop(exports: Mapping[str, CsvText], *, text_ids: bool = False) -> Shop:
     """Parse the exports once into stored tables. A resent order or product replaces the earlier."""
-    records = Shop(*(declared_records(name, exports[name], text_ids=text_ids) for name in EXPORTS))
-    tables = Shop(
-        customers=records.customers.drop("line_id"),
-        orders=_last_record(records.orders, "order_id"),
-        items=records.items.where(F.col("order_id").isNotNull()).drop("line_id"),
-        products=_last_record(records.products, "product_id"),
-        reviews=records.reviews.drop("line_id"),
-    )
-    return Shop(*map_concurrently(tables.orders.sparkSession, materialize, tables))
-
-
-def _last_record(records: DataFrame, key: str) -> DataFrame:
-    values = F.struct(*(name for name in records.columns if name not in (key, "line_id")))
-    return (
-        records.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.max_by(values, "line_id").alias("last"))
-        .select(key, "last.*")
-    )
+
+    def load(folder: str) -> DataFrame:
+        records = declared_records(folder, exports[folder], text_ids=text_ids)
+        _, key, *values = records.columns
+        if EXPORTS[folder].needs_id:
+            records = records.where(F.col(key).isNotNull())
+        if EXPORTS[folder].unique_id:
+            last = F.max_by(F.struct(*values), "line_id").alias("last")
+            records = records.groupBy(key).agg(last).select(key, "last.*")
+        return materialize(records.drop("line_id"))
+
+    return Shop(*map_concurrently(exports["orders_csv"].records.sparkSession, load, EXPORTS))
 
 
 def run_analysis(shop: Shop, output_dir: str, year: int = sales.REVENUE_YEAR) -> DataFrame:

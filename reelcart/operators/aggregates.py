@@ -9,11 +9,6 @@ from pyspark.sql import functions as F
 
 Keys = Sequence[str | Column]
 
-# A key is common if it has this share of a probe of the rows, and too many rows there for chance.
-_PROBED_SHARE = 0.001
-_COMMON_SHARE = 0.001
-_COMMON_ROWS = 20
-
 
 def sum_and_count(rows: DataFrame, keys: Keys, value: str) -> DataFrame:
     """Return ``<value>_sum`` and ``n_<value>s`` per key: a mean in a form that can be merged."""
@@ -22,21 +17,6 @@ def sum_and_count(rows: DataFrame, keys: Keys, value: str) -> DataFrame:
     )
 
 
-def collapse_copies(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Return all rows as partial sums, merged per key only if some key is very common.
-
-    Copies of one row compress so well that adaptive execution, which goes by bytes, does not see
-    them as skew in a join. Merging them first costs a shuffle, so a probe decides whether to. The
-    probe chooses the plan and has no bearing on any result.
-    """
-    count = F.col("count")
-    common = F.max(count) >= F.greatest(F.sum(count) * _COMMON_SHARE, F.lit(_COMMON_ROWS))
-    if rows.sample(_PROBED_SHARE, seed=0).groupBy(*keys).count().agg(common).first()[0]:
-        return sum_and_count(rows, keys, value)
-    counted = F.isnotnull(value).cast("bigint").alias(f"n_{value}s")
-    return rows.select(*keys, F.col(value).alias(f"{value}_sum"), counted)
-
-
 def merge_sums(partials: DataFrame, keys: Keys, value: str) -> DataFrame:
     """Add up the results of :func:`sum_and_count` under the same or coarser keys."""
     names = (f"{value}_sum", f"n_{value}s")

@@ -10,6 +10,9 @@ Three exact steps prevent it:
   (Chaudhuri, Ganti and Kaushik, 2006). The largest group therefore yields no pairs at all.
 * What remains of a group is cut into blocks of about ``block_size`` items, and each pair of
   blocks is a unit of work of its own, so no task ever holds a large group.
+
+Jobs that need not list every pair use :func:`class_pairs`, which also merges the items that are in
+exactly the same groups. Many items that the same few groups share then cost linear work.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelcart.operators.joins import enrich, unmatched
+from reelcart.operators.joins import enrich
 from reelcart.operators.ranking import top_k_per_group
 from reelcart.operators.rows import shuffle_partitions, union_all
 from reelcart.workspace import materialize
@@ -35,16 +38,45 @@ def frequent_pairs(
     ``n_both`` counts the groups with both items, and ``n_a`` and ``n_b`` those with each.
     Repeated rows count once and rows with a null are left out.
     """
+    memberships, reach = _frequent_items(rows, group, item, min_shared)
+    return _pairs_among(memberships, reach.select("item", "count"), min_shared, block_size)
+
+
+def class_pairs(
+    rows: DataFrame, group: str, item: str, min_shared: int
+) -> tuple[DataFrame, DataFrame]:
+    """Merge the items with equal sets of groups into classes, and pair up the classes.
+
+    Returns each frequent ``item`` with its ``count`` of groups and its class's lowest item,
+    ``leader``; and the :func:`frequent_pairs` of the leaders. Sets are compared by 128-bit digests.
+    """
+    memberships, reach = _frequent_items(rows, group, item, min_shared)
+    leaders = reach.groupBy("digest").agg(F.min("item").alias("leader"))
+    classes = materialize(enrich(reach, leaders, "digest").drop("digest"))
+    leading = classes.where(F.col("item") == F.col("leader")).select("item", "count")
+    return classes, _pairs_among(memberships, leading, min_shared, BLOCK_SIZE)
+
+
+def _frequent_items(
+    rows: DataFrame, group: str, item: str, min_shared: int
+) -> tuple[DataFrame, DataFrame]:
     if min_shared < 1:
         raise ValueError("pairs must share at least one group")
     named = rows.select(F.col(group).alias("group"), F.col(item).alias("item"))
     memberships = materialize(named.dropna().distinct())
-    reach = materialize(memberships.groupBy("item").count().where(F.col("count") >= min_shared))
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "group")) for half in range(2)))
+    reach = memberships.groupBy("item").agg(F.count("*").alias("count"), digest.alias("digest"))
+    return memberships, materialize(reach.where(F.col("count") >= min_shared))
+
+
+def _pairs_among(
+    memberships: DataFrame, reach: DataFrame, min_shared: int, block_size: int
+) -> DataFrame:
     members = enrich(memberships, reach, "item", "semi")
     sizes = members.groupBy("group").agg(F.count("*").alias("size"))
     oversized = materialize(sizes.where(F.col("size") > block_size))
 
-    meetings = _pairs_within(_blocks(unmatched(members, oversized, "group"), "group"))
+    meetings = _pairs_within(_blocks(enrich(members, oversized, "group", "anti"), "group"))
     if oversized.isEmpty():
         pairs = _count(meetings)
     else:

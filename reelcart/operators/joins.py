@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelcart.operators.rows import shuffle_partitions
+from reelcart.operators.rows import shuffle_partitions, with_copies_merged
 
 # A hot key is cut finer than one slice per task, since slices fall into tasks at random.
-_SLICES_PER_TASK = 4
+_SLICES_PER_TASK = 16
 
 
 def enrich(
@@ -23,7 +23,7 @@ def enrich(
     There is no broadcast hint, because users, movies and orders all grow with the data: Spark
     broadcasts a side when its size is under the session's threshold and shuffles otherwise. In
     a shuffle, adaptive execution splits a hot key's facts over many tasks. It goes by compressed
-    bytes and so overlooks copies of one row: facts that may repeat need :func:`enrich_salted`.
+    bytes and so overlooks copies of one row: merge those first, or use :func:`enrich_salted`.
     Where both sides are unique on the key, a plain join is better, as it can reuse their
     partitioning.
     """
@@ -79,9 +79,9 @@ def enrich_salted(
     return enrich(salted, repeated, [key, "_salt"], how).drop("_salt")
 
 
-def unmatched(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+def unmatched(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Return the facts whose key is null or missing from the dimension."""
-    return enrich_salted(facts, dimension, key, "anti")
+    return with_copies_merged(facts, lambda rows: enrich(rows, dimension, on, "anti"))
 
 
 def in_key_range(dimension: DataFrame, facts: DataFrame, key: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,6 +40,16 @@ def repeat_rows(rows: DataFrame, times: Column, name: str) -> DataFrame:
     return spread.select(*rows.columns, F.explode(run).alias(name))
 
 
+def with_copies_merged(rows: DataFrame, transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply row-by-row joins and filters to each different row, and then restore its copies.
+
+    Copies of one row compress so well that adaptive execution, which goes by bytes, does not see
+    them as skew. ``transform`` must pass on the columns that it does not know.
+    """
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    return repeat_rows(transform(counted), F.col("_copies"), "_copy").drop("_copies", "_copy")
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name, keeping repeated rows. Missing columns are null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)

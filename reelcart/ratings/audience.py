@@ -4,16 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelcart.operators.aggregates import (
-    collapse_copies,
-    mean_and_count,
-    merge_means,
-    pivot_mean,
-    sum_and_count,
-)
+from reelcart.operators.aggregates import merge_means, merge_sums, pivot_mean, sum_and_count
 from reelcart.operators.joins import enrich
 from reelcart.operators.ranking import top_k_per_group
 from reelcart.ratings.dimensions import (
@@ -26,13 +20,14 @@ from reelcart.ratings.dimensions import (
     with_title,
 )
 from reelcart.ratings.stats import MIN_RATINGS
+from reelcart.workspace import materialize
 
 UNKNOWN = "unknown"
 
 
 def _partial_sums(ratings: DataFrame) -> DataFrame:
-    signed = ratings.where(F.col("user_id").isNotNull())
-    return collapse_copies(signed, ["user_id", "movie_id"], "rating")
+    """Merge each user's ratings of a movie, so that no join gets many copies of one row."""
+    return sum_and_count(ratings, ["user_id", "movie_id"], "rating")
 
 
 def _with_gender(ratings: DataFrame, users: DataFrame, others_female: bool = False) -> DataFrame:
@@ -86,16 +81,18 @@ def gender_gap_movies(
     ratings: DataFrame, users: DataFrame, movies: DataFrame, min_ratings: int = MIN_RATINGS
 ) -> DataFrame:
     """Return women's mean minus men's for movies with enough ratings by both, widest first."""
-    by_men = F.when(F.col("gender") == "M", F.col("rating"))
-    by_women = F.when(F.col("gender") == "F", F.col("rating"))
+
+    def total(name: str, gender: str) -> Column:
+        return F.sum(F.when(F.col("gender") == gender, F.col(name)).otherwise(0))
+
     gaps = (
-        _with_gender(ratings, users)
+        _with_gender(_partial_sums(ratings), users)
         .groupBy("movie_id")
         .agg(
-            F.count(by_men).alias("n_male"),
-            F.count(by_women).alias("n_female"),
-            F.avg(by_men).alias("male_avg"),
-            F.avg(by_women).alias("female_avg"),
+            total("n_ratings", "M").alias("n_male"),
+            total("n_ratings", "F").alias("n_female"),
+            F.try_divide(total("rating_sum", "M"), total("n_ratings", "M")).alias("male_avg"),
+            F.try_divide(total("rating_sum", "F"), total("n_ratings", "F")).alias("female_avg"),
         )
         .where(F.least("n_male", "n_female") >= min_ratings)
         .withColumn("gap", F.col("female_avg") - F.col("male_avg"))
@@ -110,7 +107,8 @@ def genre_by_audience(ratings: DataFrame, users: DataFrame, movies: DataFrame) -
         normalize_gender(F.col("gender")).alias("gender"),
         age_band(F.col("age")).alias("age_band"),
     )
-    per_rater = sum_and_count(with_genre(ratings, movies), ["user_id", "genre"], "rating")
+    rated = with_genre(_partial_sums(ratings), movies)
+    per_rater = merge_sums(rated, ["user_id", "genre"], "rating")
     return (
         enrich(per_rater, audience, "user_id", "left")
         .fillna(UNKNOWN, ["gender", "age_band"])
@@ -132,8 +130,9 @@ def occupation_favourite_genres(
     min_ratings: int = MIN_RATINGS,
 ) -> DataFrame:
     """Return the ``k`` genres that each occupation rates highest, given enough ratings."""
-    rated = with_genre(enrich(ratings, users, "user_id"), movies)
-    means = mean_and_count(rated, ["occupation_id", "genre"], "rating")
+    employed = enrich(_partial_sums(ratings), users, "user_id")
+    rated = with_genre(merge_sums(employed, ["occupation_id", "movie_id"], "rating"), movies)
+    means = merge_means(rated, ["occupation_id", "genre"], "rating")
     supported = means.where(F.col("n_ratings") >= min_ratings)
     best = top_k_per_group(supported, ["occupation_id"], [F.desc("avg_rating"), "genre"], k)
     return best.join(occupations, "occupation_id").select(
@@ -144,14 +143,23 @@ def occupation_favourite_genres(
 def user_rating_profiles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Return each rater's activity, mean rating, first and last time, and most-rated genre."""
     signed = ratings.where(F.col("user_id").isNotNull())
-    activity = signed.groupBy("user_id").agg(
-        F.count("*").alias("n_ratings"),
-        F.countDistinct("movie_id").alias("n_movies"),
-        F.avg("rating").alias("avg_rating"),
-        F.min("rated_at").alias("first_rated_at"),
-        F.max("rated_at").alias("last_rated_at"),
+    per_movie = materialize(
+        signed.groupBy("user_id", "movie_id").agg(
+            F.count("*").alias("n"),
+            F.sum("rating").alias("total"),
+            F.min("rated_at").alias("first"),
+            F.max("rated_at").alias("last"),
+        )
+    )
+    activity = per_movie.groupBy("user_id").agg(
+        F.sum("n").alias("n_ratings"),
+        F.count("movie_id").alias("n_movies"),
+        (F.sum("total") / F.sum("n")).alias("avg_rating"),
+        F.min("first").alias("first_rated_at"),
+        F.max("last").alias("last_rated_at"),
     )
-    genre_counts = with_genre(signed, movies).groupBy("user_id", "genre").count()
+    by_genre = with_genre(per_movie, movies).groupBy("user_id", "genre")
+    genre_counts = by_genre.agg(F.sum("n").alias("count"))
     favourites = top_k_per_group(genre_counts, ["user_id"], [F.desc("count"), "genre"], 1)
     top_genres = favourites.select("user_id", F.col("genre").alias("top_genre"))
     return activity.join(top_genres, "user_id", "left")

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelcart.operators.aggregates import merge_means, sum_and_count, with_mean
+from reelcart.operators.aggregates import merge_means, merge_sums, sum_and_count, with_mean
 from reelcart.operators.joins import enrich
 from reelcart.workspace import materialize
 
-# Passes that run as one plan share their two shuffles of the ratings, by user and by movie.
+# Passes that run as one plan share their two shuffles of the pairs, by user and by movie.
 _PASSES_PER_PLAN = 5
 
 
@@ -20,16 +20,17 @@ def adjusted_ratings(ratings: DataFrame, passes: int = 10, damping: float = 5.0)
     the other leaves unexplained, over the number of ratings plus ``damping``, which pulls biases
     with little evidence towards zero. Ratings without a user are left out.
     """
-    signed = ratings.where(F.col("user_id").isNotNull()).select("user_id", "movie_id", "rating")
-    sums = materialize(sum_and_count(signed, ["movie_id"], "rating"))
-    overall = merge_means(sums, [], "rating").first().avg_rating or 0.0
+    signed = ratings.where(F.col("user_id").isNotNull())
+    pairs = materialize(sum_and_count(signed, ["user_id", "movie_id"], "rating"))
+    sums = merge_sums(pairs, ["movie_id"], "rating")
+    overall = merge_means(pairs, [], "rating").first().avg_rating or 0.0
+    count = F.col("n_ratings")
 
     def fit(key: str, other_key: str, other_bias: DataFrame) -> DataFrame:
-        unexplained = F.sum(F.col("rating") - overall - F.col("bias"))
-        bias = (unexplained / (F.count("*") + damping)).alias("bias")
-        return enrich(signed, other_bias, other_key).groupBy(key).agg(bias)
+        unexplained = F.sum(F.col("rating_sum") - count * (F.col("bias") + overall))
+        bias = (unexplained / (F.sum(count) + damping)).alias("bias")
+        return enrich(pairs, other_bias, other_key).groupBy(key).agg(bias)
 
-    count = F.col("n_ratings")
     first_bias = (F.col("rating_sum") - count * overall) / (count + damping)
     movie_bias = sums.select("movie_id", first_bias.alias("bias"))
     for done in range(1, passes):

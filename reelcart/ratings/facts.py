@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelcart.operators.joins import enrich
+from reelcart.operators.rows import with_copies_merged
 from reelcart.ratings.dimensions import age_band, display_title, genre_list, normalize_gender
 
 GAPS = ("no_genre", "no_gender", "no_age")
@@ -21,9 +22,10 @@ def rating_facts(
         age_band(F.col("age")).alias("age_band"),
         "occupation",
     )
-    # Titles are the widest column, so they join last and never pass through a shuffle of facts.
-    facts = enrich(ratings, raters, "user_id")
-    facts = enrich(facts, movies.select("movie_id", "title"), "movie_id", "left")
+    titles = movies.select("movie_id", "title")
+    facts = with_copies_merged(
+        ratings, lambda rows: enrich(enrich(rows, raters, "user_id"), titles, "movie_id", "left")
+    )
     title = display_title().alias("title")
     return facts.select(*ratings.columns, title, "gender", "age_band", "occupation")
 
@@ -42,4 +44,6 @@ def flag_gaps(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFr
 
 def unmatched_ratings(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
     """Return the ratings that the genre, gender or age analyses cannot use, flagged with why."""
-    return flag_gaps(ratings, users, movies).where(F.greatest(*GAPS))
+    return with_copies_merged(
+        ratings, lambda rows: flag_gaps(rows, users, movies).where(F.greatest(*GAPS))
+    )

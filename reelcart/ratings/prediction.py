@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelcart import storage
-from reelcart.operators.aggregates import merge_sums
+from reelcart.operators.aggregates import merge_means, merge_sums, sum_and_count
 from reelcart.operators.joins import enrich
 from reelcart.ratings.dimensions import STAR_RANGE, age_band, lead_genres, normalize_gender
 from reelcart.sinks.results import write_figures, write_table
@@ -41,47 +41,69 @@ RATER_EFFECTS = (
 )
 
 
-def _with_traits(rows: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
+def _with_traits(
+    rows: DataFrame, users: DataFrame, movies: DataFrame, movie_effects: DataFrame
+) -> DataFrame:
     traits = users.select(
         "user_id",
         normalize_gender(F.col("gender")).alias("gender"),
         age_band(F.col("age")).alias("age_band"),
         "occupation_id",
     )
-    return enrich(enrich(rows, lead_genres(movies), "movie_id", "left"), traits, "user_id", "left")
+    about_movies = lead_genres(movies).join(movie_effects, "movie_id", "full")
+    return enrich(enrich(rows, about_movies, "movie_id", "left"), traits, "user_id", "left")
 
 
 def train(ratings: DataFrame, users: DataFrame, movies: DataFrame, model_dir: str) -> None:
     """Fit the effects one after the other, and save them in ``model_dir``."""
-    overall = ratings.agg(F.coalesce(F.avg("rating"), F.lit(sum(STAR_RANGE) / 2))).first()[0]
-    write_figures(ratings.sparkSession, {"mean": overall}, model_dir, "overall")
+    _train_on_sums(_pair_sums(ratings), users, movies, model_dir)
+
+
+def _pair_sums(ratings: DataFrame) -> DataFrame:
+    return materialize(sum_and_count(ratings, ["user_id", "movie_id"], "rating"))
+
+
+def _train_on_sums(sums: DataFrame, users: DataFrame, movies: DataFrame, model_dir: str) -> float:
+    """Fit and save the effects, and return the overall mean."""
+    mean = merge_means(sums, [], "rating").first().avg_rating
+    overall = sum(STAR_RANGE) / 2 if mean is None else mean
+    write_figures(sums.sparkSession, {"mean": overall}, model_dir, "overall")
 
     def fit(effect: Effect, rows: DataFrame) -> DataFrame:
         correction = F.sum("error_sum") / (F.sum("n_errors") + effect.damping)
         fitted = rows.groupBy(*effect.keys).agg(correction.alias(effect.name)).dropna()
-        joined = enrich(rows, write_table(fitted, model_dir, effect.name), effect.keys, "left")
+        return write_table(fitted, model_dir, effect.name)
+
+    def without(effect: Effect, rows: DataFrame) -> DataFrame:
         explained = F.col("n_errors") * F.coalesce(effect.name, F.lit(0.0))
-        return joined.withColumn("error_sum", F.col("error_sum") - explained)
+        return rows.withColumn("error_sum", F.col("error_sum") - explained)
 
-    errors = ratings.withColumns({"error_sum": F.col("rating") - overall, "n_errors": F.lit(1)})
-    errors = _with_traits(fit(MOVIE_EFFECT, errors), users, movies)
+    count = F.col("n_ratings")
+    errors = sums.withColumn("error_sum", F.col("rating_sum") - count * overall)
+    errors = errors.withColumn("n_errors", count)
+    errors = without(MOVIE_EFFECT, _with_traits(errors, users, movies, fit(MOVIE_EFFECT, errors)))
     # The other effects do not tell movies of one genre apart, so one row per user and genre does.
     cell = list(dict.fromkeys(key for effect in RATER_EFFECTS for key in effect.keys))
     errors = materialize(merge_sums(errors, cell, "error"))
     for effect in RATER_EFFECTS:
-        errors = fit(effect, errors)
+        errors = without(effect, enrich(errors, fit(effect, errors), effect.keys, "left"))
+    return overall
 
 
 def predict(pairs: DataFrame, users: DataFrame, movies: DataFrame, model_dir: str) -> DataFrame:
     """Add the ``predicted`` rating to rows with a ``user_id`` and a ``movie_id``, seen or not."""
     spark = pairs.sparkSession
     overall = json.loads(storage.read_bytes(spark, storage.child(model_dir, "overall.json")))
-    rows, estimate = _with_traits(pairs, users, movies), F.lit(overall["mean"])
-    for effect in (MOVIE_EFFECT, *RATER_EFFECTS):
-        schema = rows.select(*effect.keys).schema.add(effect.name, "double")
-        table = spark.read.schema(schema).parquet(storage.child(model_dir, effect.name))
-        rows = enrich(rows, table, effect.keys, "left")
-        estimate = estimate + F.coalesce(effect.name, F.lit(0.0))
+
+    def saved(effect: Effect, keyed: DataFrame) -> DataFrame:
+        schema = keyed.select(*effect.keys).schema.add(effect.name, "double")
+        return spark.read.schema(schema).parquet(storage.child(model_dir, effect.name))
+
+    rows = _with_traits(pairs, users, movies, saved(MOVIE_EFFECT, pairs))
+    for effect in RATER_EFFECTS:
+        rows = enrich(rows, saved(effect, rows), effect.keys, "left")
+    corrections = (F.zeroifnull(effect.name) for effect in (MOVIE_EFFECT, *RATER_EFFECTS))
+    estimate = sum(corrections, F.lit(overall["mean"]))
     lowest, highest = map(F.lit, STAR_RANGE)
     clipped = F.least(F.greatest(estimate, lowest), highest)
     return rows.select(*pairs.columns, clipped.alias("predicted"))
@@ -99,8 +121,8 @@ def predict_later_ratings(
     The error is reported beside that of predicting each movie's earlier mean.
     """
     model_dir = storage.child(output_dir, "rating_model")
-    earlier = ratings.where(F.col("rated_at") < train_before)
-    train(earlier, users, movies, model_dir)
+    earlier = _pair_sums(ratings.where(F.col("rated_at") < train_before))
+    overall = _train_on_sums(earlier, users, movies, model_dir)
     pairs = (
         ratings.where(F.col("rated_at") >= train_before)
         .groupBy("user_id", "movie_id")
@@ -111,14 +133,14 @@ def predict_later_ratings(
         )
     )
     scored = write_table(predict(pairs, users, movies, model_dir), output_dir, "rating_prediction")
-    figures = _errors(scored, earlier)
+    figures = _errors(scored, earlier, overall)
     write_figures(ratings.sparkSession, figures, output_dir, "rating_prediction_quality")
     return scored.drop("variance")
 
 
-def _errors(scored: DataFrame, earlier: DataFrame) -> dict[str, float | None]:
-    movie_means = earlier.groupBy("movie_id").agg(F.avg("rating").alias("movie_mean"))
-    baseline = F.coalesce("movie_mean", earlier.agg(F.avg("rating")).scalar())
+def _errors(scored: DataFrame, earlier: DataFrame, overall: float) -> dict[str, float | None]:
+    movie_means = merge_means(earlier, ["movie_id"], "rating")
+    baseline = F.coalesce("avg_rating", F.lit(overall))
 
     def rmse(estimate: str) -> Column:
         squared = (F.col("actual") - F.col(estimate)) ** 2 + F.col("variance")

@@ -13,7 +13,7 @@ is exactly what scoring everything would give.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -101,10 +101,12 @@ def recommend_and_report(
     """
     recommender = Recommender.fit(ratings.where(F.col("rated_at") < train_before), movies)
     picks = write_table(recommender.recommend(k), output_dir, "movie_recommendations")
-    lists = {"hits": picks, "baseline_hits": recommender.most_popular(k)}
     pair = ["user_id", "movie_id"]
-    offered = union_all(rows.select(*pair, F.lit(1).alias(name)) for name, rows in lists.items())
     later = ratings.where(F.col("rated_at") >= train_before).select(*pair).distinct()
+    # Only users who come back can have a hit, so the baseline is worked out for them alone.
+    returning = enrich(recommender.seen, later.select("user_id").distinct(), "user_id", "semi")
+    lists = {"hits": picks, "baseline_hits": replace(recommender, seen=returning).most_popular(k)}
+    offered = union_all(rows.select(*pair, F.lit(1).alias(name)) for name, rows in lists.items())
     hits = offered.join(later, pair).agg(*(F.count(name).alias(name) for name in lists)).first()
     write_figures(ratings.sparkSession, hits.asDict(), output_dir, "movie_recommendations_quality")
     return picks

@@ -23,7 +23,7 @@ def genre_reach_sketches(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Summarize the different raters of each genre and year as a sketch, ``raters``."""
     signed = with_year(ratings).where(F.col("user_id").isNotNull())
     return (
-        with_genre(signed, movies)
+        with_genre(signed.select("movie_id", "year", "user_id").distinct(), movies)
         .groupBy("genre", "year")
         .agg(distinct_sketch("user_id").alias("raters"))
     )

@@ -147,8 +147,8 @@ def train_low_reviews(
     examples = materialize(_order_outcomes(orders, items, reviews).dropna(subset="is_low"))
     punctual = ~F.col("is_unshipped") & ~F.col("is_late")
     complaint = F.when(punctual, F.col("is_low").cast("double")).alias("complaint")
-    products = items.select("order_id", "product_id")
-    contents = enrich(products, examples.select("order_id", complaint), "order_id").distinct()
+    products = items.select("order_id", "product_id").distinct()
+    contents = enrich(products, examples.select("order_id", complaint), "order_id")
     record = write_table(track_record(contents, "product_id", "complaint"), model_dir, _RECORD)
     rows = _with_product_records(examples, contents, record, own_outcome="complaint")
     model = fit_logistic(rows, [*_shipping_features(), *RECORD_FEATURES], "is_low")
@@ -161,7 +161,7 @@ def score_low_reviews(
 ) -> DataFrame:
     """Return each order's ``low_probability``. Its reviews only fill in ``is_low`` beside it."""
     model, record = _load(orders.sparkSession, model_dir)
-    contents = enrich(items, orders, "order_id", "semi").select("order_id", "product_id").distinct()
+    contents = enrich(items.select("order_id", "product_id").distinct(), orders, "order_id", "semi")
     rows = _with_product_records(_order_outcomes(orders, items, reviews), contents, record)
     return rows.select("order_id", "is_low", model.probability().alias("low_probability"))
 

@@ -51,7 +51,7 @@ def orders_by_country(orders: DataFrame, customers: DataFrame) -> DataFrame:
     placed = orders.groupBy("customer_id").agg(F.count("*").alias("n_placed"))
     listed = customers.groupBy("customer_id", "country").agg(F.count("*").alias("n_listed"))
     return (
-        enrich(listed, placed, "customer_id")
+        listed.join(placed, "customer_id")
         .groupBy("country")
         .agg(F.sum(F.col("n_placed") * F.col("n_listed")).alias("n_orders"))
         .orderBy(F.desc("n_orders"), F.asc_nulls_last("country"))
@@ -104,11 +104,18 @@ def top_categories_per_country(
     """Return the ``k`` named categories that earned most in each country in one year."""
     of_year = orders.where(in_year(F.col("purchased_at"), year))
     located = enrich(of_year, home_countries(customers), "customer_id", "left")
-    priced = items.where(item_revenue().isNotNull())
+    priced = (
+        items.where(item_revenue().isNotNull())
+        .groupBy("order_id", "product_id")
+        .agg(F.sum(item_revenue()).alias("revenue"))
+    )
     revenues = (
-        item_facts(priced, located, products.where(F.col("category").isNotNull()))
+        enrich(priced, located, "order_id")
+        .groupBy("country", "product_id")
+        .agg(F.sum("revenue").alias("revenue"))
+        .join(products.where(F.col("category").isNotNull()), "product_id")
         .groupBy("country", "category")
-        .agg(money_sum(item_revenue()).alias("revenue"))
+        .agg(money_sum("revenue").alias("revenue"))
     )
     best = top_k_per_group(revenues, ["country"], [F.desc("revenue"), "category"], k)
     return best.select("country", "place", "category", "revenue")

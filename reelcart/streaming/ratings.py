@@ -47,11 +47,16 @@ def genre_daily(ratings: DataFrame, movies: DataFrame, to: Destination) -> Strea
         utc_date(F.col("rated_at")).alias("rating_date"), "movie_id", "rating"
     )
     keys = ["rating_date", "genre"]
+
+    def summarize(batch: DataFrame) -> DataFrame:
+        per_movie = sum_and_count(batch, ["rating_date", "movie_id"], "rating")
+        return with_genre(per_movie, movies).drop("movie_id")
+
     return keep_current(
         dated,
         to,
         "genre_daily",
-        summarize=lambda batch: sum_and_count(with_genre(batch, movies), keys, "rating"),
+        summarize=summarize,
         combine=lambda days: days.groupBy(*keys).agg(*_merged_totals()),
         present=_without_sums,
     )

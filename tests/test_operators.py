@@ -24,7 +24,7 @@ from reelcart.operators.joins import enrich, unmatched
 from reelcart.operators.ordered import number_rows, preceding_max, running_total
 from reelcart.operators.quantiles import cut_points
 from reelcart.operators.resources import map_with_resource
-from reelcart.operators.rows import repeat_rows
+from reelcart.operators.rows import repeat_rows, with_copies_merged
 from tests.support import frame, rows_of, sorted_rows
 
 
@@ -44,19 +44,18 @@ def test_merged_means_weigh_each_row_alike(spark):
     partials = aggregates.sum_and_count(rows, ["film"], "rating")
     assert rows_of(aggregates.merge_means(partials, [], "rating")) == [(2.0, 4)]
     columns = {"A": "a", "B": "b", "C": "c"}
-    unmerged = aggregates.collapse_copies(rows, ["film"], "rating")
+    unmerged = rows.selectExpr("film", "rating rating_sum", "int(rating IS NOT NULL) n_ratings")
     from_rows = aggregates.pivot_mean(unmerged, [], "film", columns, "rating")
     from_sums = aggregates.pivot_mean(partials, [], "film", columns, "rating")
     assert rows_of(from_rows) == rows_of(from_sums) == [(5.0, 1.0, None)]
 
 
-@pytest.mark.parametrize(("n_copies", "n_partials"), [(100_000, 200_001), (100, 300_000)])
-def test_copies_are_merged_only_if_common_and_none_is_lost(spark, n_copies, n_partials):
-    key = F.when(F.col("id") < n_copies, -1).otherwise(F.col("id")).alias("key")
-    rows = spark.range(300_000).select(key, F.lit(2.0).alias("rating"))
-    partials = aggregates.collapse_copies(rows, ["key"], "rating")
-    totals = partials.agg(F.count("*"), F.sum("n_ratings"), F.sum("rating_sum"))
-    assert rows_of(totals) == [(n_partials, 300_000, 600_000.0)]
+@pytest.mark.parametrize("n_copies", [100_000, 100])
+def test_copies_are_merged_and_none_is_lost(spark, n_copies):
+    rows = spark.range(300_000).select(F.when(F.col("id") >= n_copies, F.col("id")).alias("key"))
+    restored = with_copies_merged(rows, lambda once: once.withColumn("n", F.lit(once.count())))
+    totals = restored.agg(F.count("*"), F.count_if(F.isnull("key")), F.max("n"))
+    assert rows_of(totals) == [(300_000, n_copies, 300_001 - n_copies)]
 
 
 def test_running_values_carry_over_slices(spark, like_a_cluster):

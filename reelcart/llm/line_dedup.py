@@ -67,7 +67,9 @@ def remove_repeated_lines(
         text: F.when(F.isnull(removed), F.col(text)).otherwise(F.array_join(rest, "\n")),
         "n_removed_lines": F.zeroifnull(F.array_size(removed)),
     }
-    return enrich(identified, repeats, doc, "left").withColumns(cleaned).drop(doc, removed)
+    # A hash join on the small lists of line numbers spares the texts a sort.
+    joined = enrich(identified, repeats.hint("shuffle_hash"), doc, "left")
+    return joined.withColumns(cleaned).drop(doc, removed)
 
 
 def _winnow(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:

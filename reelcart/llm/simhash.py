@@ -24,6 +24,7 @@ from xxhash import xxh64_intdigest
 from reelcart.llm import buckets
 from reelcart.llm.batches import with_computed
 from reelcart.operators.joins import enrich_salted
+from reelcart.operators.ranking import top_k_per_group
 from reelcart.workspace import materialize
 
 _BYTES = 8
@@ -76,10 +77,11 @@ def drop_near_duplicates(
     rows = docs.select(identity, F.struct("*").alias("row"))
     texts = rows.select("id", F.col("row")[text].alias("text"))
     groups = near_duplicates(texts, key="id", **options)
-    winners = materialize(groups.where("id = component_id").groupBy("id").count())
-    kept = enrich_salted(rows, winners, "id", counts=winners)
-    repeated = kept.where("count > 1").dropDuplicates(["id"])
-    return kept.where("count = 1").unionByName(repeated).select("row.*")
+    winners = materialize(groups.where("id = component_id").select("id").distinct())
+    # Repeats are thinned out before the one shuffle of the rows, which the join then reuses.
+    alike = rows.withColumn("id", F.col("id").cast(winners.schema["id"].dataType))
+    different = top_k_per_group(alike, ["id"], ["id"], 1)
+    return different.join(winners, "id", "semi").select("row.*")
 
 
 def link_fingerprints(

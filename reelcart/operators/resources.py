@@ -1,8 +1,9 @@
-"""Applying a costly resource, such as a model, to every row in Arrow batches."""
+"""Streaming rows through Python code, such as a model, in Arrow batches."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import islice
 from typing import Any
 
 import pyarrow as pa
@@ -58,3 +59,19 @@ def map_with_resource(
 
     schema = T.StructType([*(rows.schema[name] for name in keep), *added]).toNullable()
     return rows.select(*dict.fromkeys([*keep, *inputs])).mapInArrow(run, schema)
+
+
+def map_rows(
+    rows: DataFrame, convert: Callable[[Iterator[dict]], Iterator[tuple | dict]], outputs: str
+) -> DataFrame:
+    """Stream each partition, in its order, through ``convert`` into the DDL columns ``outputs``."""
+    ship_package(rows.sparkSession)
+    schema = T.StructType.fromDDL(outputs)
+    row_type = pa.struct(to_arrow_schema(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = convert(row for batch in batches for row in batch.to_pylist())
+        while portion := list(islice(results, _ROWS_PER_PORTION)):
+            yield pa.RecordBatch.from_struct_array(pa.array(portion, row_type))
+
+    return rows.mapInArrow(run, schema)

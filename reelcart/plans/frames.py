@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelcart import storage
-from reelcart.frames import background, learning, photos, pictures, sequence
+from reelcart.frames import background, learning, motion, photos, pictures, sequence
 from reelcart.frames.background import KEEP_MASKED, PAINT_MASKED, MaskRule, Remover
 from reelcart.frames.codecs import CODECS
 from reelcart.frames.models import choose_model, stored_model
@@ -66,6 +66,18 @@ def frame_sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequence.sequence_audit(_messages(spark, data_dir))
 
 
+def frame_motion(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    codec: str = "builtin",
+    tolerance: int = motion.TOLERANCE,
+    still_percent: float = motion.STILL_PERCENT,
+) -> DataFrame:
+    """Compare each camera frame with the one before it, and mark those in which something moved."""
+    return motion.frame_motion(_messages(spark, data_dir), CODECS[codec], tolerance, still_percent)
+
+
 def camera_health(spark: SparkSession, data_dir: str, *, codec: str = "builtin") -> DataFrame:
     """Find the cameras that are frozen, looping or dark, from the pictures they send."""
     return pictures.camera_health(_messages(spark, data_dir), CODECS[codec])

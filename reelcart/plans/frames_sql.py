@@ -71,6 +71,26 @@ FROM ({FRAMES_DECODE}) JOIN frame_lines USING (message_id)
 GROUP BY ALL
 """
 
+FRAME_MOTION = f"""{_PIXELS}, firsts AS (
+    SELECT connection_id, frame_id, min(message_id) AS message_id
+    FROM messages WHERE has_picture AND frame_id IS NOT NULL GROUP BY ALL
+), pairs AS (
+    SELECT *, lag(frame_id) OVER camera AS previous_frame_id, lag(message_id) OVER camera AS earlier
+    FROM firsts WINDOW camera AS (PARTITION BY connection_id ORDER BY frame_id)
+), changes AS (
+    SELECT pairs.message_id, count(*) AS n_pixels, count(*) FILTER (
+        greatest(abs(a.red - b.red), abs(a.green - b.green), abs(a.blue - b.blue)) > 25
+    ) AS changed_pixels
+    FROM pairs JOIN pixels a ON a.message_id = pairs.message_id
+    LEFT JOIN pixels b ON b.message_id = earlier AND b.pixel_no = a.pixel_no
+        AND b.width = a.width AND b.height = a.height
+    GROUP BY ALL HAVING count(b.pixel_no) > 0
+)
+SELECT connection_id, frame_id, previous_frame_id, changed_pixels,
+       100 * changed_pixels > n_pixels AS moved
+FROM pairs LEFT JOIN changes USING (message_id)
+"""
+
 FRAMES_QUARANTINE = f"""
 SELECT message_id, connection_id, reason FROM ({_PAYLOADS}) WHERE reason IS NOT NULL
 """

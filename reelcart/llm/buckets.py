@@ -60,7 +60,10 @@ def shared_buckets(postings: DataFrame) -> DataFrame:
 def compare_in_cells(
     members: DataFrame, compare: Callable[[Cells], pa.RecordBatch], schema: str, block_size: int
 ) -> DataFrame:
-    """Apply ``compare`` to the cells of the result of :func:`shared_buckets`."""
+    """Apply ``compare`` to the cells of ``members``: a ``node``, its ``bucket`` and its size.
+
+    The size, ``count``, only sets the number of blocks, and must be the same throughout a bucket.
+    """
     prepare_tasks(members.sparkSession)
     n_blocks = F.ceil(F.col("count") / block_size).cast("int")
     cells = (
@@ -82,8 +85,8 @@ def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[Cells]:
         last_start = _cell_starts(rows)[-1]
         unfinished = [rows[last_start:]]
         if last_start:
-            yield _cells(rows[:last_start])
-    yield from map(_cells, unfinished)
+            yield find_cells(rows[:last_start])
+    yield from map(find_cells, unfinished)
 
 
 def _cell_starts(rows: pa.RecordBatch) -> np.ndarray:
@@ -91,7 +94,8 @@ def _cell_starts(rows: pa.RecordBatch) -> np.ndarray:
     return np.flatnonzero(np.append(True, changes))
 
 
-def _cells(rows: pa.RecordBatch) -> Cells:
+def find_cells(rows: pa.RecordBatch) -> Cells:
+    """Find the cells among rows that are sorted by bucket, cell and block."""
     start = _cell_starts(rows)
     stop = np.append(start[1:], len(rows))
     block, low, high = (rows[name].to_numpy() for name in ("block", "low_block", "high_block"))

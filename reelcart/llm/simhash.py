@@ -7,6 +7,10 @@ shared bytes are tallied, and those that reach the minimum are verified bit by b
 A list for one byte holds 1/256 of the corpus, which no cluster could pair up. So the index holds
 the intersections of ``key_bytes`` such lists, for just enough choices of positions that any
 ``8 - d`` shared bytes include one of them. That spares only pairs that are below the minimum.
+
+The lists themselves are never shuffled. Those whose positions have two in common travel together:
+a fingerprint is sent once along each such *route*, to the bucket of its two bytes there, and the
+task that receives a bucket builds its lists. At a distance of 4 that makes eight rows per text.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -28,9 +32,13 @@ from reelcart.operators.ranking import top_k_per_group
 from reelcart.workspace import materialize
 
 _BYTES = 8
+_ROUTE_BYTES = 2
+_BUCKETS_PER_ROUTE = 256**_ROUTE_BYTES
 _SEED = 42
 _SHINGLES_PER_TALLY = 1 << 15
 
+Positions = tuple[int, ...]
+
 
 def with_fingerprint(docs: DataFrame, *, text: str = "text", shingle_words: int = 4) -> DataFrame:
     """Add ``fingerprint``, whose bits are those set in over half the hashes of the shingles.
@@ -90,7 +98,8 @@ def link_fingerprints(
     """Add ``component_id`` to rows of ``id`` and ``fingerprint``.
 
     Equal fingerprints are merged before the search. ``key_bytes`` and ``block_size`` only trade
-    the size of the index against the pairs that are tallied; no link depends on them.
+    the size of the index against the pairs that are tallied; no link depends on them. A bucket
+    is cut into blocks if it exceeds both ``block_size`` and twice an even share.
     """
     if not 0 <= max_distance < _BYTES:
         raise ValueError(f"a shared byte is guaranteed only at distances from 0 to {_BYTES - 1}")
@@ -99,10 +108,12 @@ def link_fingerprints(
             F.min("id").alias("lowest_id"), F.count("*").alias("count")
         )
     )
-    masks = map(_mask, index_positions(_BYTES - max_distance, key_bytes))
-    lists = F.array(*(F.xxhash64(F.lit(mask), F.col("node").bitwiseAND(mask)) for mask in masks))
-    members = buckets.shared_buckets(nodes.select(F.explode(lists).alias("bucket"), "node"))
-    link = partial(_link, max_distance=max_distance)
+    route_of = index_positions(_BYTES - max_distance, key_bytes)
+    routes = sorted(set(route_of.values()))
+    masks = [[_mask(key) for key in route_of if route_of[key] == route] for route in routes]
+    block_size = max(block_size, 2 * nodes.count() // _BUCKETS_PER_ROUTE)
+    members = _route(nodes, routes, block_size)
+    link = partial(_link, masks=masks, max_distance=max_distance)
     forests = buckets.compare_in_cells(members, link, "node bigint, root bigint", block_size)
 
     components = buckets.with_component_ids(nodes.drop("count"), forests)
@@ -110,16 +121,43 @@ def link_fingerprints(
     return enrich_salted(rows, components, "node", counts=nodes).drop("node")
 
 
-def index_positions(min_shared: int, key_bytes: int) -> list[tuple[int, ...]]:
-    """Choose few sets of byte positions so that any ``min_shared`` positions include one."""
-    choices = list(combinations(range(_BYTES), min(key_bytes, min_shared)))
-    uncovered = [set(shared) for shared in combinations(range(_BYTES), min_shared)]
-    chosen = []
-    while uncovered:
-        best = max(choices, key=lambda key: sum(shared.issuperset(key) for shared in uncovered))
-        uncovered = [shared for shared in uncovered if not shared.issuperset(best)]
-        chosen.append(best)
-    return chosen
+def index_positions(min_shared: int, key_bytes: int) -> dict[Positions, Positions]:
+    """Choose few sets of byte positions so that any ``min_shared`` positions include one.
+
+    Each set is mapped to its route, the part of it that decides which task holds its lists.
+    """
+    key_bytes = min(key_bytes, min_shared)
+    ways = [set(shared) for shared in combinations(range(_BYTES), min_shared)]
+    return {
+        key: route
+        for route, served in _cover(ways, min(_ROUTE_BYTES, key_bytes))
+        for key, _ in _cover(served, key_bytes, route)
+    }
+
+
+def _cover(
+    ways: list[set[int]], size: int, required: Positions = ()
+) -> Iterator[tuple[Positions, list[set[int]]]]:
+    """Greedily pick ``size`` positions at a time, with those of ``ways`` that they newly cover."""
+    choices = [key for key in combinations(range(_BYTES), size) if set(key).issuperset(required)]
+    while ways:
+        best = max(choices, key=lambda key: sum(shared.issuperset(key) for shared in ways))
+        yield best, [shared for shared in ways if shared.issuperset(best)]
+        ways = [shared for shared in ways if not shared.issuperset(best)]
+
+
+def _route(nodes: DataFrame, routes: list[Positions], block_size: int) -> DataFrame:
+    """List each ``node`` once per route, with its ``bucket``. Only crowded ones ``count``."""
+
+    def bucket(number: int, route: Positions) -> Column:
+        values = (F.shiftright("node", 8 * position).bitwiseAND(255) for position in route)
+        return number * _BUCKETS_PER_ROUTE + sum(value * 256**n for n, value in enumerate(values))
+
+    targets = F.array(*(bucket(number, route) for number, route in enumerate(routes)))
+    postings = nodes.select(F.explode(targets).alias("bucket"), "node")
+    # A route has 65,536 buckets however large the corpus is, which bounds the broadcast.
+    crowded = postings.groupBy("bucket").count().where(F.col("count") > block_size)
+    return postings.join(F.broadcast(crowded), "bucket", "left").fillna({"count": 1})
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
@@ -133,14 +171,14 @@ def _fingerprint(text: bytes, shingle_words: int) -> bytes:
     return np.packbits(2 * votes > len(hashes)).tobytes()
 
 
-def _mask(positions: tuple[int, ...]) -> int:
-    return int.from_bytes(bytes(255 * (n in positions) for n in range(_BYTES)), signed=True)
+def _mask(positions: Positions) -> int:
+    return sum(255 << 8 * position for position in positions)
 
 
-def _link(cells: buckets.Cells, max_distance: int) -> pa.RecordBatch:
+def _link(cells: buckets.Cells, masks: list[list[int]], max_distance: int) -> pa.RecordBatch:
     prints = cells.rows["node"].to_numpy().view(np.uint64)
     forest = buckets.Forest(cells.rows)
-    for one, other in _pairs(cells):
+    for one, other in _listed_together(cells.rows, prints, masks):
         same_bytes = prints[one].view(np.uint8) == prints[other].view(np.uint8)
         retained = np.bitwise_count(same_bytes.view(np.uint64)) >= _BYTES - max_distance
         one, other = one[retained], other[retained]
@@ -150,6 +188,21 @@ def _link(cells: buckets.Cells, max_distance: int) -> pa.RecordBatch:
     return edges.filter(forest.nodes != forest.roots())
 
 
+def _listed_together(
+    rows: pa.RecordBatch, prints: np.ndarray, masks: list[list[int]]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Build the lists for each route's ``masks``, and go through the pairs of rows in them."""
+    routes = rows["bucket"].to_numpy() // _BUCKETS_PER_ROUTE
+    for route in np.unique(routes):
+        members = np.flatnonzero(routes == route)
+        for mask in map(np.uint64, masks[route]):
+            listed = members[np.argsort(prints[members] & mask, kind="stable")]
+            entries = rows.take(listed).drop_columns("bucket")
+            lists = entries.append_column("bucket", pa.array(prints[listed] & mask))
+            for one, other in _pairs(buckets.find_cells(lists)):
+                yield listed[one], listed[other]
+
+
 def _pairs(cells: buckets.Cells) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Go through the pairs of all cells in rounds, in which each row has at most one partner."""
     sizes = cells.middle - cells.start

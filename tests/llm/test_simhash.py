@@ -37,6 +37,25 @@ def test_every_way_to_share_enough_bytes_is_indexed(min_shared, key_bytes):
         assert any(set(key) <= set(shared) for key in keys)
 
 
+@pytest.mark.parametrize("key_bytes", [2, 3, 4])
+def test_longer_keys_shuffle_no_more_rows(key_bytes):
+    route_of = simhash.index_positions(4, key_bytes)
+    assert len(set(route_of.values())) == 8
+    assert all(len(key) == key_bytes and set(route) <= set(key) for key, route in route_of.items())
+
+
+def test_four_flipped_bits_link_in_whichever_bytes_they_lie(spark):
+    random = Random(0)
+    prints, expected = [], []
+    for positions in [*combinations(range(8), 4), *combinations(range(8), 5)]:
+        bits, first = random.getrandbits(64), len(prints)
+        prints += [bits, bits ^ sum(1 << 8 * n + random.randrange(8) for n in positions)]
+        expected += [first, first + (len(positions) > 4)]
+    rows = frame(spark, list(enumerate(map(signed, prints))), "id bigint, fingerprint bigint")
+    linked = simhash.link_fingerprints(rows).select("id", "component_id")
+    assert sorted_rows(linked) == list(enumerate(expected))
+
+
 def test_sample_documents_match_brute_force(spark, data_root):
     data_dir = str(data_root / "sf0.001")
     docs = stored_rows(data_dir, "documents")
@@ -45,7 +64,7 @@ def test_sample_documents_match_brute_force(spark, data_root):
     assert sorted_rows(jobs.group_near_duplicates(spark, data_dir)) == sorted(expected)
 
 
-@pytest.mark.parametrize(("distance", "key_bytes"), [(4, 3), (6, 1)])
+@pytest.mark.parametrize(("distance", "key_bytes"), [(4, 3), (4, 4), (6, 1)])
 def test_crowded_lists_are_cut_into_blocks_without_losing_a_link(
     spark, like_a_cluster, distance, key_bytes
 ):

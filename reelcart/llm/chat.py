@@ -3,20 +3,18 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Collection, Iterator
 from itertools import groupby, islice
 from operator import itemgetter
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from reelcart.llm.batches import clean_text, prepare_tasks
 from reelcart.llm.chat_templates import Template, Turn, parse_tagged, render, tagged, unescape
 from reelcart.operators.joins import enrich
 from reelcart.operators.ordered import running_total
+from reelcart.operators.resources import map_rows
 from reelcart.workspace import materialize
 
 _EXAMPLE = """conv_id bigint, first_turn bigint, whole boolean, formatted string,
@@ -25,7 +23,6 @@ _EXAMPLE = """conv_id bigint, first_turn bigint, whole boolean, formatted string
     rewritten_at int"""
 _DIGESTS = """conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint,
     loss_sha256 string, formatted_chars bigint, rewrites_history boolean"""
-_ROWS_PER_BATCH = 64
 
 
 def format_conversations(
@@ -47,6 +44,7 @@ def format_conversations(
     Null roles and texts are empty. Null turn numbers come last, ties are ordered by role and text,
     and repeated rows are repeated turns. Null ids are one conversation. Other columns are ignored.
     """
+    prepare_tasks(turns.sparkSession)
     turn = F.struct(F.isnull("turn"), "turn").alias("turn")
     cleaned = (clean_text(name).alias(name) for name in ("role", "text"))
     rows = turns.select(F.struct("conv_id").alias("conv"), turn, *cleaned)
@@ -65,7 +63,7 @@ def format_conversations(
         .repartition("conv", "stretch")
         .sortWithinPartitions("conv", "stretch", "turn", "role", "text")
     )
-    return _map_rows(in_order.drop("turn"), examples, _EXAMPLE)
+    return map_rows(in_order.drop("turn"), examples, _EXAMPLE)
 
 
 def read_back(examples: DataFrame) -> DataFrame:
@@ -78,6 +76,7 @@ def read_back(examples: DataFrame) -> DataFrame:
     Whole conversations are digested where they lie. Only the examples of longer ones are
     shuffled, and pass through the digest one after another.
     """
+    prepare_tasks(examples.sparkSession)
 
     def digest_whole(rows: Iterator[dict]) -> Iterator[tuple]:
         for row in rows:
@@ -89,9 +88,9 @@ def read_back(examples: DataFrame) -> DataFrame:
             yield tuple(done.values()) if done else _digest(conv_id, (r["waiting"] for r in group))
 
     either = f"done struct<{_DIGESTS}>, waiting struct<{_EXAMPLE}>"
-    partly = _map_rows(examples, digest_whole, f"conv_id bigint, first_turn bigint, {either}")
+    partly = map_rows(examples, digest_whole, f"conv_id bigint, first_turn bigint, {either}")
     in_order = partly.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
-    return _map_rows(in_order, digest_rest, _DIGESTS)
+    return map_rows(in_order, digest_rest, _DIGESTS)
 
 
 def _stretches(rows: DataFrame, max_turns: int) -> DataFrame:
@@ -122,19 +121,3 @@ def _digest(conv_id: int | None, examples: Iterator[dict]) -> tuple:
         rewritten |= example["rewritten_at"] is not None
     digests = n_turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest()
     return conv_id, *digests, formatted_chars, rewritten
-
-
-def _map_rows(
-    rows: DataFrame, convert: Callable[[Iterator[dict]], Iterator[tuple]], outputs: str
-) -> DataFrame:
-    """Stream each partition through ``convert``, holding only one batch of rows at a time."""
-    prepare_tasks(rows.sparkSession)
-    schema = T.StructType.fromDDL(outputs)
-    row_type = pa.struct(to_arrow_schema(schema))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = convert(row for batch in batches for row in batch.to_pylist())
-        while portion := list(islice(results, _ROWS_PER_BATCH)):
-            yield pa.RecordBatch.from_struct_array(pa.array(portion, row_type))
-
-    return rows.mapInArrow(run, schema)

@@ -24,8 +24,9 @@ from reelcart.llm.html_examples import example_pages
 from reelcart.llm.piece_model import PieceModel
 from reelcart.llm.tables import read_table
 
-# The ordered grades that the two flags of the labels table add up to.
-JUNK, TOXIC, CLEAN = range(3)
+# The ordered grades that the two flags of the labels table add up to. Toxic comes lowest, as no
+# number of insults is too many for the lowest grade, while a middle one would limit their weights.
+TOXIC, JUNK, CLEAN = range(3)
 DEFAULT_TOKENIZER = "piece_bpe_32k.model"
 _FOLDS = 5
 
@@ -40,9 +41,9 @@ def load_tokenizer(spark: SparkSession, path: str | None = None) -> PieceModel:
 
 
 def graded_ratings(labels: DataFrame) -> DataFrame:
-    """Grade a document as junk, well written but toxic, or clean; null if the flags don't tell."""
+    """Grade a document as toxic, harmless junk or clean; null if the flags don't tell."""
     well_written, toxic = F.col("quality") > 0, F.col("toxic") > 0
-    grade = F.when(~well_written, JUNK).when(well_written, CLEAN - toxic.cast("int"))
+    grade = F.when(toxic, TOXIC).when(~well_written, JUNK).when(well_written & ~toxic, CLEAN)
     return labels.select("doc_id", grade.alias("grade"))
 
 

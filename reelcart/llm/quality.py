@@ -28,7 +28,7 @@ _STEM_LENGTHS = (5, 7)
 # room, and much more for each unit of log odds by which the feature surely sets grades apart.
 _MIN_TEXTS = 3
 _BASE_SPREAD = 4.0
-_SPREAD_PER_LOG_ODDS = 50.0
+_SPREAD_PER_LOG_ODDS = 12.0
 _STANDARD_ERRORS = 1.5
 
 

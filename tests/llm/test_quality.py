@@ -7,7 +7,7 @@ from reelcart.llm import jobs
 from reelcart.llm.features import SparseRows
 from reelcart.llm.ordinal import fit_ordinal
 from reelcart.llm.quality import grade_quality, text_features, train_quality_model
-from reelcart.llm.tables import read_table
+from reelcart.llm.tables import SCHEMAS, read_table
 from tests.llm.support import DOCS, prose
 from tests.support import frame, rows_of
 
@@ -43,9 +43,16 @@ def test_held_out_junk_and_toxic_documents_go_and_clean_ones_stay(spark, data_ro
     model = train_quality_model(docs, ratings.where("doc_id % 4 > 0"))
     graded = grade_quality(docs.join(ratings.where("doc_id % 4 = 0"), "doc_id"), model, jobs.CLEAN)
     means = graded.selectExpr("grade", "int(kept)", "expected_grade").toPandas().groupby("grade")
-    junk, toxic, clean = means.mean().itertuples()
-    assert junk.kept < 0.03 and toxic.kept < 0.12 and clean.kept > 0.98
-    assert [round(row.expected_grade) for row in (junk, toxic, clean)] == [0, 1, 2]
+    toxic, junk, clean = means.mean().itertuples()
+    assert toxic.kept < 0.02 and junk.kept < 0.03 and clean.kept > 0.98
+    assert [round(row.expected_grade) for row in (toxic, junk, clean)] == [0, 1, 2]
+
+
+def test_the_worse_flag_decides_the_grade(spark):
+    flags = [(1, 1), (0, 1), (None, 1), (0, 0), (0, None), (1, 0), (1, None), (None, 0)]
+    labels = frame(spark, [(n, *pair) for n, pair in enumerate(flags)], SCHEMAS["labels"])
+    grades = [row.grade for row in jobs.graded_ratings(labels).collect()]
+    assert grades == [jobs.TOXIC] * 3 + [jobs.JUNK] * 2 + [jobs.CLEAN, None, None]
 
 
 def test_odd_rows_and_a_bounded_sample(spark):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +32,7 @@ from reelcart.streaming.runner import Destination
 
 logger = logging.getLogger("reelcart")
 
+Job = Callable[..., DataFrame]
 Handler = Callable[[SparkSession, Namespace], None]
 AddCommand = Callable[[str, str, Handler], ArgumentParser]
 
@@ -43,9 +44,9 @@ _REPORTS = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit code."""
-    args = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, parser: ArgumentParser | None = None) -> int:
+    """Run one command, by default of :func:`build_parser`, and return its exit code."""
+    args = (parser or build_parser()).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     try:
@@ -58,9 +59,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def build_parser() -> ArgumentParser:
     """Return the parser for all commands."""
-    parser = ArgumentParser(prog="reelcart", description="Analyse ratings, orders and frames.")
-    parser.add_argument("--master", help="Spark master URL; leave it out under spark-submit")
-    parser.add_argument("--traceback", action="store_true", help="show where a job failed")
+    parser = _common_parser("reelcart", "Analyse ratings, orders and frames.")
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
 
     def add(name: str, summary: str, handler: Handler) -> ArgumentParser:
@@ -68,22 +67,40 @@ def build_parser() -> ArgumentParser:
         command.set_defaults(handler=handler)
         return command
 
-    _add_jobs(add("run", "Run a job over a data folder; 'run --help' lists them.", _run_job))
+    run = add("run", "Run a job over a data folder; 'run --help' lists them.", _run_job)
+    _add_jobs(run, JOBS.values())
     _add_rating_commands(add)
     _add_shop_commands(add)
     _add_picture_commands(add)
     return parser
 
 
+def build_job_parser(prog: str, description: str, jobs: Iterable[Job]) -> ArgumentParser:
+    """Return a parser that offers other ``jobs`` the way ``run`` offers the built-in ones."""
+    parser = _common_parser(prog, description)
+    parser.set_defaults(command="run", handler=_run_job)
+    _add_jobs(parser, jobs)
+    return parser
+
+
+def _common_parser(prog: str, description: str) -> ArgumentParser:
+    parser = ArgumentParser(prog=prog, description=description)
+    parser.add_argument("--master", help="Spark master URL; leave it out under spark-submit")
+    parser.add_argument("--traceback", action="store_true", help="show where a job failed")
+    return parser
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
-def _add_jobs(run: ArgumentParser) -> None:
+def _add_jobs(run: ArgumentParser, jobs: Iterable[Job]) -> None:
     """Give every job a command, with one option for each of its optional parameters."""
-    jobs = run.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
-        command = jobs.add_parser(name, help=_summary(job), description=inspect.getdoc(job))
+    choice = run.add_subparsers(dest="job", metavar="JOB", required=True)
+    for job in jobs:
+        texts = {"help": _summary(job), "description": inspect.getdoc(job)}
+        command = choice.add_parser(job.__name__, **texts)
+        command.set_defaults(function=job)
         command.add_argument("data_dir")
         command.add_argument("output_dir")
         command.add_argument("--save", action="store_true", help="always write the returned rows")
@@ -102,7 +119,7 @@ def _add_jobs(run: ArgumentParser) -> None:
 
 
 def _run_job(spark: SparkSession, args: Namespace) -> None:
-    job = JOBS[args.job]
+    job = args.function
     parameters = list(inspect.signature(job).parameters)
     rows = job(spark, **{name: getattr(args, name) for name in parameters[1:]})
     if args.save or "output_dir" not in parameters:

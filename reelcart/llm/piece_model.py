@@ -62,8 +62,8 @@ def parse_model(content: bytes) -> PieceModel:
     algorithm = trainer.get(_ALGORITHM, _UNIGRAM)
     if Kind.UNKNOWN not in kinds or algorithm not in (_UNIGRAM, _BPE):
         raise ValueError("not a unigram or BPE SentencePiece model")
-    if kinds & {Kind.USER_DEFINED, Kind.UNUSED}:
-        raise ValueError("user-defined and unused pieces are not supported")
+    if Kind.UNUSED in kinds:
+        raise ValueError("unused pieces are not supported")
     if trainer.get(_SPACE_AS_SUFFIX) or not normaliser.get(_MARK_SPACES, True):
         raise ValueError("only models that mark spaces at the start of a word are supported")
     return PieceModel(

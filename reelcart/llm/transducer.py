@@ -7,11 +7,16 @@ negative log probability. A BPE model's scores are ranks, which do not add up to
 last machine gives infinite weight to any two neighbouring pieces that merging would not leave side
 by side. One path remains, and it is the BPE encoding (Berglund and van der Merwe, 2023).
 
+User-defined pieces, such as ``<start_of_turn>``, pass the normaliser untouched. In a unigram model
+their arcs are nearly free, and in a BPE model no other arc may reach into them.
+
 The cascade is composed with the input on demand, for all words of a portion of texts at once.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -26,6 +31,8 @@ from reelcart.llm.piece_model import SPACE_MARK, Kind, PieceModel
 # The label of fallback arcs. As an index it names the spare last row of the per-piece tables.
 _FALLBACK = -1
 _FALLBACK_PENALTY = 10.0
+# What a user-defined piece of a unigram model saves for each byte after its first.
+_SYMBOL_BONUS = 0.1
 # A prime number of slots for the arcs of the merge order that have been worked out.
 _REMEMBERED_ARCS = 1_048_573
 
@@ -38,6 +45,12 @@ class Lattice(NamedTuple):
     piece: np.ndarray
 
 
+def _longest_of(texts: Iterable[str]) -> re.Pattern[bytes] | None:
+    """Return an acceptor that prefers the longest of ``texts``, or None if there are none."""
+    choices = [re.escape(text.encode()) for text in sorted(texts, key=len, reverse=True)]
+    return re.compile(b"|".join(choices)) if choices else None
+
+
 class Normaliser:
     """The model's character map and spacing rules. Being deterministic, it has one path."""
 
@@ -48,6 +61,8 @@ class Normaliser:
         self._outputs = model.character_map[4 + size :]
         self._prefix = b" " if model.dummy_prefix else b""
         self._squeeze = model.squeeze_spaces
+        symbols = (piece.text for piece in model.pieces if piece.kind == Kind.USER_DEFINED)
+        self._symbols = _longest_of(text.replace(" ", SPACE_MARK) for text in symbols)
 
     def compose(self, text: bytes) -> bytes:
         """Return what the path for ``text`` writes, with plain spaces for the space marks."""
@@ -74,12 +89,15 @@ class Normaliser:
             alive = unit & 0x800000FF == data[end]
             start, end, state = start[alive], end[alive] + 1, (state ^ jump(unit))[alive]
             final = unit[alive] & 0x100 > 0
-            outputs = self._units[state[final]] & 0x7FFFFFFF
+            places = self._units[state[final]] & 0x7FFFFFFF
+            outputs = (self._outputs[place : self._outputs.index(0, place)] for place in places)
             longest.update(zip(start[final], zip(end[final], outputs)))
+        for symbol in self._symbols.finditer(text) if self._symbols else ():
+            longest[symbol.start()] = symbol.end(), symbol[0]
         parts, done = [], 0
         for first, (stop, output) in sorted(longest.items()):
             if first >= done:
-                parts += [text[done:first], self._outputs[output : self._outputs.index(0, output)]]
+                parts += [text[done:first], output]
                 done = stop
         return b"".join([*parts, text[done:]])
 
@@ -204,10 +222,15 @@ class Encoder:
         for number, piece in enumerate(model.pieces):
             ids[piece.kind][piece.text] = number
         self._normaliser = Normaliser(model)
-        self._lexicon = Lexicon(ids[Kind.NORMAL])
+        symbols = ids[Kind.USER_DEFINED]
+        self._lexicon = Lexicon(ids[Kind.NORMAL] | symbols)
+        self._unmergeable = _longest_of(symbols) if model.merges_pairs else None
         self._merge_order = MergeOrder(model, ids[Kind.NORMAL]) if model.merges_pairs else None
         weights = [-piece.score for piece in model.pieces]
         self._weights = np.array([*weights, max(weights) + _FALLBACK_PENALTY])
+        bonus = 0 if model.merges_pairs else _SYMBOL_BONUS
+        for text, piece in symbols.items():
+            self._weights[piece] = bonus * (1 - len(text.encode()))
         if self._merge_order:
             self._weights[self._merge_order.unreachable] = np.inf
         self._unknown = min(ids[Kind.UNKNOWN].values())
@@ -221,6 +244,11 @@ class Encoder:
         text_bounds = offsets_of([len(text) for text in texts])
         passed = self._lexicon.bottlenecks(data)
         passed[text_bounds] = True
+        if self._unmergeable:
+            for first, stop in pairwise(text_bounds):
+                for symbol in self._unmergeable.finditer(data.data, first, stop):
+                    passed[slice(*symbol.span())] = False
+                    passed[list(symbol.span())] = True
         cuts = np.flatnonzero(passed).astype(np.int32)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers).dictionary_encode()

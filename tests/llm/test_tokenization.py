@@ -3,6 +3,7 @@ from __future__ import annotations
 import os
 import struct
 from pathlib import Path
+from random import Random
 
 import pytest
 import sentencepiece
@@ -66,6 +67,17 @@ def test_the_shortest_path_is_the_encoding_of_the_sentencepiece_library(encoders
     assert own.encode([text.encode() for text in texts]).to_pylist() == library.encode(texts)
 
 
+@pytest.mark.parametrize("algorithm", ["bpe", "unigram"])
+def test_user_defined_pieces_are_encoded_as_the_library_does(bpe_model, algorithm):
+    symbols = ["<turn>", "<turn>>", "n><t", "ﬁx", "▁<b", "thea", "\n\n"]
+    added = [piece(text, 0, Kind.USER_DEFINED) for text in symbols]
+    content = b"".join([bpe_model, *added]) if algorithm == "bpe" else unigram_model(*added)
+    random, parts = Random(0), [*symbols, "the", "<b", *" <>abﬁx\n"]
+    texts = ["".join(random.choices(parts, k=n % 12)) for n in range(2000)]
+    ids = Encoder(parse_model(content)).encode([text.encode() for text in texts]).to_pylist()
+    assert ids == sentencepiece.SentencePieceProcessor(model_proto=content).encode(texts)
+
+
 def test_all_sample_documents_match_the_library_and_come_back(spark, sample_dir, library):
     texts = {row["doc_id"]: row["text"] for row in stored_rows(sample_dir, "documents")}
     result = jobs.tokenize_documents(spark, sample_dir).toArrow().to_pydict()
@@ -98,7 +110,7 @@ def test_decoding_follows_the_library_on_odd_ids(spark, bpe_model, library):
 
 
 @pytest.mark.parametrize(
-    "content", [b"", b"\x0a\xff", unigram_model(piece("<x>", 0, Kind.USER_DEFINED))], ids=len
+    "content", [b"", b"\x0a\xff", unigram_model(piece("<x>", 0, Kind.UNUSED))], ids=len
 )
 def test_models_that_would_be_misread_are_refused(content):
     with pytest.raises(ValueError):

@@ -86,7 +86,8 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, **options: object) -> D
 
 def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int | None, str]]]:
     block, size = [], 0
-    items = benchmark.select("item_id", clean_text("text")).distinct()
+    # Each partition is fetched by a job of its own. A stored table has only as many as it needs.
+    items = materialize(benchmark.select("item_id", clean_text("text").alias("text")).distinct())
     for item_id, text in items.toLocalIterator():
         if block and size + len(text) > block_chars:
             yield block

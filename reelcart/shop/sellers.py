@@ -43,7 +43,7 @@ def seller_scorecard(items: DataFrame, orders: DataFrame, reviews: DataFrame) ->
         )
     )
     return (
-        enrich(per_order, review_totals(reviews), "order_id", "left")
+        per_order.join(review_totals(reviews), "order_id", "left")
         .groupBy("seller_id")
         .agg(
             money_sum("revenue").alias("revenue"),

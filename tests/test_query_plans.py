@@ -71,6 +71,10 @@ def test_ratings_are_reduced_per_movie_before_any_join(spark, sample_dir, like_a
     assert "ReadSchema: struct<movie_id:bigint,rating:double>" in plan
 
 
+def test_review_totals_are_not_shuffled_again(spark, sample_dir, like_a_cluster, plan_of):
+    assert plan_of(shop.seller_scorecard(spark, sample_dir), "simple").count("Exchange") == 6
+
+
 def test_only_the_needed_user_columns_are_read(spark, sample_dir, plan_of):
     result = audience.movie_by_age(*read_tables(spark, sample_dir, "ratings", "users", "movies"))
     assert "ReadSchema: struct<user_id:bigint,age:int>" in plan_of(result)

@@ -10,6 +10,7 @@ import posixpath
 import uuid
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
@@ -114,6 +115,13 @@ class TaskFolder:
         with self._store.open_input_stream(child(self._root, name), compression=None) as stream:
             return stream.read()
 
+    def map(self, name: str) -> pa.Buffer:
+        """Return the file ``name`` mapped into memory, or fetched if its store is not mounted."""
+        if self._store.type_name != "local":
+            return pa.py_buffer(self.read(name))
+        with pa.memory_map(child(self._root, name)) as mapped:
+            return mapped.read_buffer()
+
     def write(self, name: str, content: bytes) -> None:
         """Write the file ``name`` so that a lost or repeated task never leaves half of it."""
         target = child(self._root, name)

@@ -16,6 +16,9 @@ JOBS = (
     jobs.group_near_duplicates,
     jobs.group_similar_embeddings,
     jobs.find_benchmark_leaks,
+    jobs.find_collocations,
+    jobs.score_documents,
+    jobs.find_hard_negatives,
     jobs.format_conversations,
     jobs.tokenize_documents,
     jobs.shard_documents,

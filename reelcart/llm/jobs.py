@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcart import storage
 from reelcart.llm import (
     chat,
+    collocations,
     decontamination,
     embedding_dedup,
+    hard_negatives,
     html_extraction,
     language,
     line_dedup,
+    lm_scoring,
     quality,
     sharding,
     simhash,
@@ -28,7 +31,6 @@ from reelcart.llm.tables import read_table
 # number of insults is too many for the lowest grade, while a middle one would limit their weights.
 TOXIC, JUNK, CLEAN = range(3)
 DEFAULT_TOKENIZER = "piece_bpe_32k.model"
-_FOLDS = 5
 
 
 def load_tokenizer(spark: SparkSession, path: str | None = None) -> PieceModel:
@@ -116,7 +118,39 @@ def grade_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each document's language. One in five is held out from learning, to measure by."""
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % _FOLDS == 0
-    docs = read_table(spark, data_dir, "documents").withColumn("held_out", held_out)
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", _fold(5) == 0)
     model = language.train_language_model(docs.where(~F.col("held_out")))
     return language.identify_language(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def find_collocations(
+    spark: SparkSession, data_dir: str, min_count: int = 100, top: int = 2000
+) -> DataFrame:
+    """Rank each language's frequent phrases of two to five words by how firmly they hold."""
+    docs = read_table(spark, data_dir, "documents")
+    return collocations.mine_collocations(docs, min_count=min_count, top=top)
+
+
+def score_documents(spark: SparkSession, data_dir: str, order: int = 3) -> DataFrame:
+    """Score each document under an n-gram model. One in seven is held out from learning."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _fold(7) == 2
+    model = lm_scoring.train_ngram_model(docs.where(~held_out), order=order)
+    return lm_scoring.score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def find_hard_negatives(spark: SparkSession, data_dir: str, anchor_step: int = 50) -> DataFrame:
+    """List positives and hard negatives for the vectors whose id is a multiple of a step."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return hard_negatives.mine_hard_negatives(embeddings, F.col("vec_id") % anchor_step == 0)
+
+
+def _fold(n_folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds

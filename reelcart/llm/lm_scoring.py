@@ -14,6 +14,8 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -56,10 +58,24 @@ FROM tokens LEFT JOIN counts USING (token), totals GROUP BY ALL
 
 _COUNTED = "target bigint, grams binary, counts binary"
 _ASKED = "target bigint, slice bigint, grams binary, keys binary, sizes binary"
+_ANSWERED = "target bigint, keys binary, figures binary"
+_SUMS = "key bigint, n_tokens bigint, n_known bigint, base_score double, steps bigint"
 _NULL_KEY = -(2**63)
 _CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # Of one bundle, a task gets at most twice a shard's fair share of the tokens, or so many.
 _FEW_TOKENS = 64
+# How many partial sums a task gathers before it adds them up and passes them on.
+_HELD_SUMS = 1 << 20
+
+
+class _Sums(NamedTuple):
+    """What some of the tokens of each ``key`` add up to."""
+
+    key: np.ndarray
+    n_tokens: np.ndarray
+    n_known: np.ndarray
+    base_score: np.ndarray
+    steps: np.ndarray
 
 
 def train_ngram_model(
@@ -123,10 +139,10 @@ def score_texts(
     shared = spark.sparkContext.broadcast(model)
     number = F.coalesce(F.col(key).cast("bigint"), F.lit(_NULL_KEY)).alias("key")
     questions = docs.select(number, _bytes_of(text)).mapInArrow(partial(_ask, shared), _ASKED)
-    figures = "n_tokens bigint, n_known bigint, base_score double, steps bigint"
-    sliced = _dealt(questions, F.col("target") + F.col("slice"))
-    answers = parcels.deliver(sliced, partial(_answer, shared), f"key bigint, {figures}")
-    return answers.groupBy(F.nullif("key", F.lit(_NULL_KEY)).alias(key)).agg(
+    sliced = _dealt(questions, F.col("target") + F.col("slice")).sortWithinPartitions("target")
+    answers = sliced.mapInArrow(partial(_answer, shared, shuffle_partitions(spark)), _ANSWERED)
+    sums = _dealt(answers).mapInArrow(_open_answers, _SUMS)
+    return sums.groupBy(F.nullif("key", F.lit(_NULL_KEY)).alias(key)).agg(
         *(F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score")),
         (F.least(F.sum("steps"), F.lit(0)) / STEPS_PER_DECADE).alias("score"),
     )
@@ -181,16 +197,14 @@ def _count_grams(shared: Broadcast, batches: Batches) -> Batches:
     model = shared.value
     for bundle in bundles(batches):
         grams = model.grams(split_words(bundle["text"]))
-        grams, counts, hashes = _add_up(grams, np.ones(grams.shape[1], np.int64))
-        yield _counted(((hashes >> 32) * model.n_shards >> 32).view(np.int64), grams, counts)
+        grams, counts = _merge_equal(grams, np.ones(grams.shape[1], np.int64))
+        yield _counted((hash_columns(grams) % model.n_shards).view(np.int64), grams, counts)
 
 
 def _merge_counts(shared: Broadcast, _: int, batches: Batches) -> Batches:
     model = shared.value
-    grams, counts, _ = _add_up(*_received(batches, model.order))
-    shards = model.shards(grams)
-    order = parcels.by_target(shards)
-    yield _counted(shards[order], grams.take(order, axis=1), counts[order])
+    grams, counts = _merge_equal(*_received(batches, model.order))
+    yield _counted(model.shards(grams), grams, counts)
 
 
 def _write_shard(shared: Broadcast, shard: int, batches: Batches) -> Batches:
@@ -201,32 +215,33 @@ def _write_shard(shared: Broadcast, shard: int, batches: Batches) -> Batches:
     yield pa.record_batch({"n_bytes": [len(content)]})
 
 
-def _add_up(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+def _merge_equal(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
     """Merge equal n-grams by sorting on a hash. Should two collide, both stay as they are."""
-    hashes = hash_columns(grams)
-    order = np.argsort(hashes)
+    order = parcels.sort_order((hash_columns(grams) >> 24).view(np.int64))
     grams = grams.take(order, axis=1)
     firsts = parcels.run_bounds(*grams)[:-1]
-    return grams.take(firsts, axis=1), np.add.reduceat(counts[order], firsts), hashes[order[firsts]]
+    return grams.take(firsts, axis=1), np.add.reduceat(counts[order], firsts)
 
 
 def _counted(targets: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    order = parcels.sort_order(targets)
+    targets, grams, counts = targets[order], grams.take(order, axis=1), counts[order]
     bounds = parcels.run_bounds(targets)
-    packed = {"grams": _pack_grams(grams, bounds), "counts": parcels.pack(counts, bounds)}
+    packed = {"grams": _pack(grams, bounds), "counts": parcels.pack(counts, bounds)}
     return pa.record_batch({"target": targets[bounds[:-1]], **packed})
 
 
 def _received(batches: Batches, order: int) -> tuple[np.ndarray, np.ndarray]:
     rows = pa.concat_batches(list(batches))
-    return _unpack_grams(rows["grams"], order), parcels.unpack(rows["counts"])[0]
+    return _unpack(rows["grams"], order), parcels.unpack(rows["counts"])[0]
 
 
-def _pack_grams(grams: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    return parcels.pack(grams.T.ravel(), bounds * len(grams))
+def _pack(matrix: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return parcels.pack(matrix.T.ravel(), bounds * len(matrix))
 
 
-def _unpack_grams(packed: pa.Array, order: int) -> np.ndarray:
-    return np.ascontiguousarray(parcels.unpack(packed)[0].reshape(-1, order).T)
+def _unpack(packed: pa.Array, height: int) -> np.ndarray:
+    return np.ascontiguousarray(parcels.unpack(packed)[0].reshape(-1, height).T)
 
 
 def _ask(shared: Broadcast, batches: Batches) -> Batches:
@@ -236,7 +251,7 @@ def _ask(shared: Broadcast, batches: Batches) -> Batches:
         words = split_words(bundle["text"])
         grams = model.grams(words)
         shards = model.shards(grams)
-        order = parcels.by_target(shards)
+        order = parcels.sort_order(shards)
         keys = np.repeat(bundle["key"].to_numpy(), np.diff(words.bounds) + 1)
         grams, shards, keys = grams.take(order, axis=1), shards[order], keys[order]
 
@@ -250,26 +265,54 @@ def _ask(shared: Broadcast, batches: Batches) -> Batches:
             {
                 "target": shards[bounds[:-1]],
                 "slice": slices[bounds[:-1]],
-                "grams": _pack_grams(grams, bounds),
+                "grams": _pack(grams, bounds),
                 "keys": parcels.pack(keys[documents[:-1]], per_parcel),
                 "sizes": parcels.pack(np.diff(documents), per_parcel),
             }
         )
 
 
-def _answer(shared: Broadcast, shard: int, batches: Batches) -> Batches:
-    model = shared.value
+def _answer(shared: Broadcast, n_targets: int, batches: Batches) -> Batches:
+    """Look the tokens up, and send the sums of each document to one target."""
+    shards = (_look_up(shared.value, *group) for group in parcels.groups(batches, "target"))
+    for sums in _added_up(chain.from_iterable(shards)):
+        targets = (hash_columns([sums.key]) % n_targets).view(np.int64)
+        order = parcels.sort_order(targets)
+        keys, n_tokens, n_known, base_score, steps = (column[order] for column in sums)
+        figures = np.stack([n_tokens, n_known, (-base_score).view(np.int64), -steps])
+        bounds = parcels.run_bounds(targets[order])
+        packed = {"keys": parcels.pack_ascending(keys, bounds), "figures": _pack(figures, bounds)}
+        yield pa.record_batch({"target": targets[order[bounds[:-1]]], **packed})
+
+
+def _open_answers(batches: Batches) -> Batches:
+    def unpacked(batch: pa.RecordBatch) -> _Sums:
+        keys, _ = parcels.unpack_ascending(batch["keys"])
+        n_tokens, n_known, base_bits, steps = _unpack(batch["figures"], 4)
+        return _Sums(keys, n_tokens, n_known, -base_bits.view(np.float64), -steps)
+
+    return (pa.record_batch(sums._asdict()) for sums in _added_up(map(unpacked, batches)))
+
+
+def _look_up(model: NgramModel, shard: int, batches: Batches) -> Iterator[_Sums]:
     trie = ngram_trie.Trie(storage.TaskFolder(model.folder).map(f"{shard}.trie"))
     for batch in batches:
-        grams = _unpack_grams(batch["grams"], model.order)
+        grams = _unpack(batch["grams"], model.order)
         matches = trie.match(grams)
         counts = model.word_counts(grams[0], matches.counts)
-        per_token = {
-            "n_known": np.minimum(counts, 1),
-            "base_score": np.log10(model.base_probabilities(counts)),
-            "steps": model.token_steps(grams[0], matches),
-        }
+        base_scores = np.log10(model.base_probabilities(counts))
+        per_token = np.minimum(counts, 1), base_scores, model.token_steps(grams[0], matches)
         keys, sizes = (parcels.unpack(batch[name])[0] for name in ("keys", "sizes"))
         firsts = np.cumsum(sizes) - sizes
-        sums = {name: np.add.reduceat(values, firsts) for name, values in per_token.items()}
-        yield pa.record_batch({"key": keys, "n_tokens": sizes, **sums})
+        yield _Sums(keys, sizes, *(np.add.reduceat(values, firsts) for values in per_token))
+
+
+def _added_up(parts: Iterator[_Sums]) -> Iterator[_Sums]:
+    for first in parts:
+        held = [first]
+        while sum(len(part.key) for part in held) < _HELD_SUMS and (more := next(parts, None)):
+            held.append(more)
+        keys, *figures = map(np.concatenate, zip(*held))
+        order = parcels.sort_order(keys)
+        firsts = parcels.run_bounds(keys[order])[:-1]
+        yield _Sums(keys[order[firsts]], *(np.add.reduceat(x[order], firsts) for x in figures))

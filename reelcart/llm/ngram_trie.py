@@ -19,9 +19,11 @@ import pandas as pd
 
 from reelcart.llm import elias_fano
 from reelcart.llm.batches import offsets_of
-from reelcart.llm.parcels import run_bounds
+from reelcart.llm.parcels import run_bounds, sort_order
 
 _ALIGNMENT = 8
+# Small and large word ids are stored apart, so that the gaps of the one cost the other no bits.
+_LARGE_ID = 1 << 32
 
 
 class Level(NamedTuple):
@@ -38,11 +40,11 @@ def count_levels(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, lis
     Row ``i`` of ``grams`` holds the word ``i`` places before the last. The first level has a node
     for every word of the vocabulary, so that it needs no search of its own.
     """
-    vocabulary, words = _ranked(grams)
+    vocabulary, words = _vocabulary_of(grams)
     nodes, size = words[0], len(vocabulary)
     levels = [Level(np.zeros(size, np.int64), np.arange(size), np.bincount(nodes, counts, size))]
     for earlier in words[1:]:
-        keys, nodes = np.unique(nodes * size + earlier, return_inverse=True)
+        keys, nodes = _ranked(nodes * size + earlier)
         levels.append(Level(*np.divmod(keys, size), np.bincount(nodes, counts)))
     return vocabulary, levels
 
@@ -52,7 +54,7 @@ def serialize(
 ) -> bytes:
     """Return a trie's file: the first level's counts, and an integer for each deeper node."""
     totals = offsets_of(levels[0].counts.astype(np.int64))
-    sections = [elias_fano.encode(vocabulary), elias_fano.encode(totals)]
+    sections = [*map(elias_fano.encode, [*_by_size(vocabulary), totals])]
     for (above, level), own in zip(pairwise(levels), values, strict=True):
         pointers = offsets_of(np.bincount(level.parents, minlength=len(above.words)))
         siblings = run_bounds(level.parents)
@@ -78,8 +80,8 @@ class Trie:
     """A view of the result of :func:`serialize`."""
 
     def __init__(self, content: memoryview | bytes) -> None:
-        vocabulary, totals, *rest = _sections(memoryview(content))
-        self._vocabulary, self._totals = map(elias_fano.Sequence, (vocabulary, totals))
+        small, large, totals, *rest = _sections(memoryview(content))
+        self._small, self._large, self._totals = map(elias_fano.Sequence, (small, large, totals))
         self._levels = []
         for pointers, words, coding, codes in zip(*[iter(rest)] * 4):
             lowest, width = np.frombuffer(coding, "<i8")
@@ -88,20 +90,23 @@ class Trie:
 
     def match(self, grams: np.ndarray) -> Matches:
         """Follow each column of ``grams`` from its first row on, as far as the trie has it."""
-        different, numbers = _ranked(grams)
-        positions, known = self._vocabulary.successor(different)
+        different, numbers = _vocabulary_of(grams)
+        small, large = _by_size(different)
+        found = self._small.successor(small), self._large.successor(large)
+        positions, known = map(np.concatenate, zip(*found))
+        positions[len(small) :] += len(self._small)
         counts = np.zeros(len(different), np.int64)
         counts[known] = self._totals[positions[known] + 1] - self._totals[positions[known]]
         words = np.where(known, positions, -1)[numbers]
 
         lengths, values = np.ones(grams.shape[1], np.int8), np.zeros(grams.shape[1], np.int64)
         alive = np.flatnonzero(words[0] >= 0)
-        nodes, size = words[0, alive], len(self._vocabulary)
+        nodes, size = words[0, alive], len(self._totals)
         for earlier, (pointers, rising, lowest, codes) in zip(words[1:], self._levels):
             has_word = earlier[alive] >= 0
             alive, nodes = alive[has_word], nodes[has_word]
             # Each search is made once, and in the order in which the level lies in the file.
-            searches, search_of = np.unique(nodes * size + earlier[alive], return_inverse=True)
+            searches, search_of = _ranked(nodes * size + earlier[alive])
             nodes = _children(pointers, rising, *np.divmod(searches, size))[search_of]
             alive, nodes = alive[nodes >= 0], nodes[nodes >= 0]
             lengths[alive] += 1
@@ -123,10 +128,22 @@ def _children(
     return np.where(equal & (positions <= np.repeat(ends, repeats)), positions - 1, -1)
 
 
-def _ranked(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Return the different ids in ascending order, and where among them each id is."""
-    numbers, different = pd.factorize(ids.ravel(), sort=True)
-    return different, numbers.reshape(ids.shape)
+def _ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the different keys in ascending order, and where among them each key is."""
+    order = sort_order(keys)
+    runs = run_bounds(keys[order])
+    ranks = np.empty_like(order)
+    ranks[order] = np.repeat(np.arange(len(runs) - 1), np.diff(runs))
+    return keys[order[runs[:-1]]], ranks
+
+
+def _vocabulary_of(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    numbers, different = pd.factorize(grams.ravel(), sort=True)
+    return different, numbers.reshape(grams.shape)
+
+
+def _by_size(ids: np.ndarray) -> list[np.ndarray]:
+    return np.split(ids, [np.searchsorted(ids, _LARGE_ID)])
 
 
 def _narrowed(values: np.ndarray) -> tuple[bytes, bytes]:

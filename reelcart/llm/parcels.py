@@ -78,9 +78,16 @@ def unpack_ascending(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return totals[1:] - np.repeat(totals[bounds[:-1]], np.diff(bounds)), bounds
 
 
-def by_target(targets: np.ndarray) -> np.ndarray:
-    """Return the order that brings entries of equal targets together, and else keeps them."""
-    return np.argsort(targets.astype(np.min_scalar_type(targets.max(initial=0))), kind="stable")
+def sort_order(keys: np.ndarray) -> np.ndarray:
+    """Return the stable order of some 64-bit integers.
+
+    Where the keys leave room for their positions, both are sorted as one number, which NumPy does
+    several times faster.
+    """
+    bits = len(keys).bit_length()
+    if max(int(keys.max(initial=0)), -int(keys.min(initial=0))) >> 63 - bits:
+        return np.argsort(keys, kind="stable")
+    return np.sort(keys << bits | np.arange(len(keys))) & (1 << bits) - 1
 
 
 def groups(batches: Batches, column: str) -> Iterator[tuple[int, Batches]]:

@@ -12,9 +12,10 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from reelcart.llm import elias_fano, jobs, ngram_trie, parcels
+from reelcart.llm import elias_fano, jobs, lm_scoring, ngram_trie, parcels
 from reelcart.llm.lm_scoring import BASE_SCORES, score_texts, train_ngram_model
 from reelcart.llm.ngram_model import Prior
 from tests.llm.support import DOCS, prose, stored_rows
@@ -160,19 +161,21 @@ def test_sample_documents_match_the_sql_and_beat_their_base(spark, sample_dir, t
     assert base < score < 0
 
 
-def test_a_hot_word_pair_is_scored_by_many_tasks(spark, like_a_cluster, monkeypatch):
+def test_a_hot_word_pair_is_scored_by_many_tasks(spark, like_a_cluster, monkeypatch, tmp_path):
     docs = as_docs(spark, [f"{prose(n, 100)} {'ha ' * 100}" for n in range(200)])
     model = train_ngram_model(docs, tokens_per_shard=1000)
-    deliver, answers = parcels.deliver, []
-
-    def deliver_and_keep(*arguments):
-        answers.append(deliver(*arguments))
-        return answers[0]
-
-    monkeypatch.setattr(parcels, "deliver", deliver_and_keep)
-    score_texts(docs, model)
-    loads = answers[0].groupBy(F.spark_partition_id()).agg(F.sum("n_tokens")).collect()
-    assert max(n for _, n in loads) < 2 * median(n for _, n in loads)
+    look_up = lm_scoring._look_up
+
+    def record_load(shared, n_targets, batches):
+        parts = (look_up(shared.value, *group) for group in parcels.groups(batches, "target"))
+        load = sum(sums.n_tokens.sum() for part in parts for sums in part)
+        (tmp_path / str(TaskContext.get().partitionId())).write_text(str(load))
+        return iter([])
+
+    monkeypatch.setattr(lm_scoring, "_answer", record_load)
+    score_texts(docs, model).collect()
+    loads = [int(path.read_text()) for path in tmp_path.iterdir()]
+    assert sum(loads) == model.n_tokens and max(loads) < 2 * median(loads)
 
 
 def test_odd_rows(spark):

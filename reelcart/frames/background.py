@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -12,13 +12,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelcart.frames.codecs import BuiltinCodec, CodecFactory, ready_for
-from reelcart.frames.formats import ppm_to_photo
+from reelcart.frames.codecs import BuiltinCodec, CodecFactory
+from reelcart.frames.formats import encode_strips, promised_format
 from reelcart.frames.messages import EXPLANATIONS, NOT_PICTURE, unpack_frames
-from reelcart.frames.models import FOREGROUND_THRESHOLD, ModelFactory, brightness_model, mask_of
+from reelcart.frames.models import FOREGROUND_THRESHOLD, ModelFactory, brightness_model
+from reelcart.frames.strips import Picture, map_pictures
 from reelcart.functions.encoding import base_name
 from reelcart.operators.joins import enrich
-from reelcart.operators.resources import map_with_resource
 from reelcart.sinks.images import write_images
 from reelcart.workspace import materialize
 
@@ -28,6 +28,14 @@ SUCCESS, SKIPPED, ERROR = "Success", "Skipped", "Error"
 GREY = (192, 192, 192)
 OUT_NAME = "processed_%s_%s"
 
+_MEASURES = {
+    "width": "int",
+    "height": "int",
+    "kept_pixels": "bigint",
+    "pixel_sum": "bigint",
+    "pixels_sha256": "string",
+}
+
 
 @dataclass(frozen=True)
 class MaskRule:
@@ -62,36 +70,8 @@ class Remover:
     model: ModelFactory = brightness_model
     codec: CodecFactory = BuiltinCodec
     rule: MaskRule = KEEP_MASKED
-
-
-class _Painter:
-    """A remover with its model and codec loaded, as each task holds it."""
-
-    OUTPUTS = (
-        "width int, height int, kept_pixels bigint, pixel_sum bigint, pixels_sha256 string, "
-        "picture binary"
-    )
-
-    def __init__(self, remover: Remover, status_only: bool) -> None:
-        self._model, self._codec, self._rule = remover.model(), remover.codec(), remover.rule
-        self._status_only = status_only
-
-    def paint(self, payload: bytes, name: str) -> dict[str, Any] | None:
-        pixels = self._codec.decode(payload)
-        if pixels is None:
-            return None
-        mask = mask_of(self._model, pixels)
-        size = {"width": pixels.shape[1], "height": pixels.shape[0]}
-        if self._status_only:
-            return size
-        painted, n_kept = self._rule.replace_background(pixels, mask)
-        return {
-            **size,
-            "kept_pixels": n_kept,
-            "pixel_sum": int(painted.sum()),
-            "pixels_sha256": hashlib.sha256(painted.tobytes()).hexdigest(),
-            "picture": self._codec.encode(painted, name),
-        }
+    # Whether a JPEG is first turned as its EXIF orientation says. The result has no such tag.
+    upright: bool = True
 
 
 def out_name(file_name: Column) -> Column:
@@ -99,42 +79,65 @@ def out_name(file_name: Column) -> Column:
     return F.format_string(OUT_NAME, "frame_id", file_name)
 
 
-def paint(
-    frames: DataFrame, remover: Remover, keep: Sequence[str], *, status_only: bool = False
-) -> DataFrame:
+def paint(frames: DataFrame, remover: Remover, keep: Sequence[str]) -> DataFrame:
     """Return ``keep``, the processed ``picture`` and its measures per ``payload`` and ``filename``.
 
     With the built-in codec, a JPEG or PNG comes out in the format that its name promises, and PPM
-    as PPM. With ``status_only``, the work ends once a picture has its size and mask.
+    as PPM. A picture that cannot be segmented or encoded has nothing but an ``error``.
     """
-    painted = map_with_resource(
-        ready_for(remover.codec, frames).withColumn("name", F.col("filename")),
-        partial(_Painter, remover, status_only),
-        _Painter.paint,
-        inputs=["payload", "name"],
-        keep=[*keep, "converted", "name"],
-        outputs=_Painter.OUTPUTS,
+    named = frames.withColumn("format", F.coalesce(promised_format(F.col("filename")), F.lit("")))
+    measures = ", ".join(f"{name} {kind}" for name, kind in _MEASURES.items())
+    strips = map_pictures(
+        named,
+        partial(_paint, remover.rule),
+        keep=keep,
+        inputs=["filename", "format"],
+        outputs=f"{measures}, format string, strip binary, goes_on boolean",
+        codec=remover.codec,
+        model=remover.model,
+        upright=remover.upright,
+    )
+    rest, last = F.struct(*keep, *_MEASURES).alias("rest"), F.isnull("goes_on").alias("last")
+    files = encode_strips(strips.select(rest, "width", "height", "format", "strip", last, "error"))
+    return files.select(
+        *(F.col("rest")[name].alias(name) for name in keep),
+        *(F.when(F.isnotnull("content"), F.col("rest")[name]).alias(name) for name in _MEASURES),
+        F.col("content").alias("picture"),
+        "error",
     )
-    if remover.codec is BuiltinCodec:
-        name = F.when(F.col("converted"), F.col("name"))
-        encoded = ppm_to_photo(frames.sparkSession, F.col("picture"), name)
-        painted = painted.withColumn("picture", encoded)
-    return painted.drop("converted", "name")
 
 
-def remove_backgrounds(
-    messages: DataFrame, remover: Remover = Remover(), *, status_only: bool = False
-) -> DataFrame:
+def _paint(rule: MaskRule, picture: Picture, name: str, to_format: str) -> Iterator[dict[str, Any]]:
+    """Yield the painted strips for the JVM to encode, or else the file that the codec makes."""
+    in_strips = picture.converted and to_format
+    digest, n_kept, total, held = hashlib.sha256(), 0, 0, []
+    for pixels, mask in picture.strips:
+        if in_strips and held:
+            strip = held.pop().tobytes()
+            yield picture.size | {"format": to_format, "strip": strip, "goes_on": True}
+        painted, kept = rule.replace_background(pixels, mask)
+        digest.update(painted.tobytes())
+        n_kept, total = n_kept + kept, total + int(painted.sum())
+        held.append(painted)
+    if in_strips:
+        content = {"format": to_format, "strip": held.pop().tobytes()}
+    else:
+        content = {"strip": picture.codec.encode(np.concatenate(held), name)}
+    measures = {"kept_pixels": n_kept, "pixel_sum": total, "pixels_sha256": digest.hexdigest()}
+    yield picture.size | measures | content
+
+
+def remove_backgrounds(messages: DataFrame, remover: Remover = Remover()) -> DataFrame:
     """Return one row per message, with its ``status`` and, on success, the encoded ``picture``.
 
     A payload that is no picture is ``Skipped``; any other failure is an ``Error``, and ``detail``
     says which. No frame fails the job. This is a single pass without a shuffle, and ``messages``
-    may be a stream. ``status_only`` leaves the picture and its pixel counts null.
+    may be a stream.
     """
     sound_payload = F.when(F.isnull("fault"), F.col("payload"))
     frames = unpack_frames(messages).withColumn("payload", sound_payload)
     known = ["message_id", "connection_id", "frame_id", "filename", "fault"]
-    processed = paint(frames, remover, known, status_only=status_only)
+    processed = paint(frames, remover, known)
     done = F.col("width").isNotNull()
     failure = F.coalesce("fault", "error")
     outcomes = processed.withColumns(
@@ -180,12 +183,17 @@ def remove_and_write(
     return statuses
 
 
-def frame_summary(statuses: DataFrame, *keys: str) -> DataFrame:
-    """Count frames by outcome for each value of ``keys``."""
+def outcome_counts() -> list[Column]:
+    """Return the aggregates that count frames by their ``status``."""
     status = F.col("status")
-    return statuses.groupBy(*keys).agg(
+    return [
         F.count_if(status == SUCCESS).alias("n_success"),
         F.count_if(status == SKIPPED).alias("n_skipped"),
         F.count_if(status == ERROR).alias("n_error"),
         F.count_if(status != SKIPPED).alias("n_processed"),
-    )
+    ]
+
+
+def frame_summary(statuses: DataFrame, *keys: str) -> DataFrame:
+    """Count frames by outcome for each value of ``keys``."""
+    return statuses.groupBy(*keys).agg(*outcome_counts())

@@ -7,10 +7,6 @@ from collections.abc import Callable
 from typing import Protocol
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from reelcart.frames.formats import is_photo, photo_to_ppm
 
 
 class Codec(Protocol):
@@ -27,6 +23,11 @@ class Codec(Protocol):
 CodecFactory = Callable[[], Codec]
 
 
+def ppm_header(width: int, height: int) -> bytes:
+    """Return what stands before the pixels in a binary PPM file."""
+    return b"P6\n%d %d\n255\n" % (width, height)
+
+
 class PpmCodec:
     """Uncompressed binary PPM, which needs no imaging library."""
 
@@ -43,21 +44,11 @@ class PpmCodec:
 
     def encode(self, pixels: np.ndarray, file_name: str) -> bytes:
         height, width, _ = pixels.shape
-        return b"P6\n%d %d\n255\n" % (width, height) + pixels.tobytes()
+        return ppm_header(width, height) + pixels.tobytes()
 
 
 class BuiltinCodec(PpmCodec):
-    """JPEG, PNG and PPM, told apart by content. The JVM converts the first two, to and from PPM."""
-
-
-def ready_for(codec: CodecFactory, frames: DataFrame) -> DataFrame:
-    """Bring ``payload`` into the form that ``codec`` decodes; mark it if ``converted``."""
-    if codec is not BuiltinCodec:
-        return frames.withColumn("converted", F.lit(False))
-    payload = F.col("payload")
-    decoded = F.when(is_photo(payload), photo_to_ppm(frames.sparkSession, payload))
-    marked = frames.withColumn("converted", is_photo(payload))
-    return marked.withColumn("payload", decoded.otherwise(payload))
+    """JPEG, PNG and PPM, told apart by content. The JVM reads and writes the first two."""
 
 
 class OpenCvCodec:

@@ -1,7 +1,13 @@
-"""JPEG and PNG as column expressions, so that a picture is decoded in the task that scans it.
+"""JPEG and PNG as rows of pixel strips, so that a picture is decoded in the task that scans it.
 
-Spark offers the JVM's codecs only as a file source. ``PictureFormats.java`` makes them a function.
-It is built once per application by the compiler inside Spark, so no JDK is needed.
+Spark offers the JVM's codecs only as a file source, for whole pictures. ``PictureStrips.java``
+makes them two lazy steps over a partition. It is built once per application by the compiler inside
+Spark, so no JDK is needed.
+
+A picture is a run of rows in one task, of which the final one is marked ``last``. Each has the
+whole picture's ``width`` and ``height`` and a ``strip`` of its rows as R, G, B bytes. A picture
+that fails ends in a row without a strip, whose ``error`` says why. ``rest`` carries the caller's
+other columns.
 """
 
 from __future__ import annotations
@@ -10,12 +16,17 @@ import threading
 from importlib import resources
 from typing import Any
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelcart.workspace import write_archive
 
-_CLASS = "reelcart.frames.PictureFormats"
+# A strip has at most so many pixels, unless a single row has more.
+STRIP_PIXELS = 1 << 20
+STRIP_FIELDS = "width int, height int, strip binary, last boolean, error string"
+
+_CLASS = "PictureStrips"
 # The first three bytes of JPEG and of PNG content, in hex.
 _SIGNATURES = ("FFD8FF", "89504E")
 
@@ -23,37 +34,58 @@ _lock = threading.Lock()
 _converters: dict[str, Any] = {}
 
 
-def is_photo(content: Column) -> Column:
-    """Tell whether bytes begin like a JPEG or PNG file."""
-    return F.hex(F.substring(content, 1, 3)).isin(*_SIGNATURES)
+def only_photo(content: Column) -> Column:
+    """Return bytes that begin like a JPEG or PNG file, and null for any others."""
+    return F.when(F.hex(F.substring(content, 1, 3)).isin(*_SIGNATURES), content)
+
+
+def decode_strips(rows: DataFrame, content: Column, rest: Column, *, upright: bool) -> DataFrame:
+    """Decode ``content`` that is JPEG or PNG to strips. The first and last have ``rest``.
+
+    Grey fills all three channels, alpha is dropped and other bit depths are scaled. With
+    ``upright``, a JPEG is turned and mirrored as its EXIF orientation says. Any other content
+    becomes a single row without a size, which has it unchanged as its ``strip``.
+    """
+    step = _converter(rows.sparkSession).decoder(upright, STRIP_PIXELS)
+    return _apply(rows.select(rest.alias("rest"), content.alias("content")), step, STRIP_FIELDS)
 
 
-def photo_to_ppm(spark: SparkSession, content: Column) -> Column:
-    """Decode JPEG or PNG to 8-bit binary PPM; null for other or damaged bytes.
+def encode_strips(strips: DataFrame) -> DataFrame:
+    """Encode each run of strips in its ``format``; return ``rest``, ``content`` and ``error``.
 
-    Grey fills all three channels, alpha is dropped and other bit depths are scaled.
+    ``rest`` is that of the last strip. A row without a format keeps its strip as content.
+    A picture that cannot be encoded has an error and no content, and fails nothing else.
     """
-    return _convert(spark, F.when(is_photo(content), content), F.lit("ppm"))
+    return _apply(strips, _converter(strips.sparkSession).encoder(), "content binary, error string")
+
+
+def promised_format(file_name: Column) -> Column:
+    """Return ``jpeg`` or ``png`` by a name's ending; null for any other."""
+    jpeg = F.when(file_name.rlike(r"(?i)\.jpe?g\z"), "jpeg")
+    return jpeg.when(file_name.rlike(r"(?i)\.png\z"), "png")
 
 
-def ppm_to_photo(spark: SparkSession, ppm: Column, file_name: Column) -> Column:
-    """Encode PPM as the JPEG or PNG that a name promises. Under any other name it stays PPM."""
-    promised = F.when(file_name.rlike(r"(?i)\.jpe?g\z"), "jpeg")
-    return _convert(spark, ppm, promised.when(file_name.rlike(r"(?i)\.png\z"), "png"))
+def _apply(rows: DataFrame, step: Any, added: str) -> DataFrame:
+    spark = rows.sparkSession
+    schema = T.StructType([rows.schema["rest"], *T.StructType.fromDDL(added)]).toNullable()
+    sql = spark._jvm.org.apache.spark.sql
+    encoder = sql.Encoders.row(sql.types.DataType.fromJson(schema.json()))
+    return DataFrame(rows._jdf.mapPartitions(step, encoder), spark)
 
 
-def _convert(spark: SparkSession, content: Column, to_format: Column) -> Column:
+def _converter(spark: SparkSession) -> Any:
     application = spark.sparkContext.applicationId
     with _lock:
         if application not in _converters:
             _converters[application] = _build_converter(spark)
-    return Column(_converters[application].convert(content._jc, to_format._jc))
+        return _converters[application]
 
 
 def _build_converter(spark: SparkSession) -> Any:
-    """Compile the Java class, send it to the executors and return an instance of it."""
+    """Compile the Java classes, send them to the executors and return an instance of the outer."""
     compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
-    compiler.cook(resources.files(__package__).joinpath("PictureFormats.java").read_text())
-    class_file = f"{_CLASS.replace('.', '/')}.class", bytes(compiler.getBytecodes().get(_CLASS))
-    spark._jsc.addJar(write_archive(spark, [class_file], ".jar"))
-    return compiler.getClassLoader().loadClass(_CLASS).newInstance()
+    compiler.cook(resources.files(__package__).joinpath(f"{_CLASS}.java").read_text())
+    classes = compiler.getBytecodes()
+    files = ((f"{name.replace('.', '/')}.class", bytes(classes[name])) for name in classes)
+    spark._jsc.addJar(write_archive(spark, files, ".jar"))
+    return compiler.getClassLoader().loadClass(f"{__package__}.{_CLASS}").newInstance()

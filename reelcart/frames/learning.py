@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelcart import storage
-from reelcart.frames.codecs import BuiltinCodec, CodecFactory, ready_for
+from reelcart.frames.codecs import BuiltinCodec, CodecFactory
 from reelcart.frames.messages import unpack_frames
 from reelcart.frames.models import (
     FEATURE_LEVELS,
@@ -25,6 +25,7 @@ from reelcart.frames.models import (
     saved_model,
 )
 from reelcart.frames.pictures import decode_frames, segment_frames
+from reelcart.frames.strips import as_strips, whole_payloads
 from reelcart.operators.aggregates import sum_where
 from reelcart.operators.classification import LogisticModel, fit_logistic
 from reelcart.sinks.results import write_figures
@@ -49,7 +50,7 @@ def train_person_model(
     """
     spark = messages.sparkSession
     earlier = F.lit(True) if train_before is None else F.col("timestamp") < train_before
-    frames = ready_for(codec, unpack_frames(messages.where(F.col("person_mask").isNotNull())))
+    frames = unpack_frames(messages.where(F.col("person_mask").isNotNull()))
     labelled = frames.select(
         F.coalesce(earlier, F.lit(False)).alias("is_training"), "payload", "person_mask"
     )
@@ -81,19 +82,18 @@ def _count_pixels(labelled: DataFrame, codec: CodecFactory) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = codec()
         grid = np.zeros((2, 2) + (FEATURE_LEVELS,) * len(PIXEL_FEATURES), np.int64)
-        for batch in batches:
-            for is_training, payload, label in zip(*batch.to_pydict().values()):
-                pixels = decoder.decode(payload)
-                if pixels is not None and len(label) * 3 == pixels.size:
-                    is_person = np.minimum(np.frombuffer(label, np.uint8), 1)
-                    levels = pixel_features(pixels).reshape(len(PIXEL_FEATURES), -1)
-                    np.add.at(grid[int(is_training)], (is_person, *levels), 1)
+        for row in whole_payloads(row for batch in batches for row in batch.to_pylist()):
+            pixels = decoder.decode(row["payload"] or b"")
+            if pixels is not None and len(row["person_mask"]) * 3 == pixels.size:
+                is_person = np.minimum(np.frombuffer(row["person_mask"], np.uint8), 1)
+                levels = pixel_features(pixels).reshape(len(PIXEL_FEATURES), -1)
+                np.add.at(grid[int(row["is_training"])], (is_person, *levels), 1)
         occupied = grid.nonzero()
         yield pa.record_batch([*occupied, grid[occupied]], [*axes, "n_pixels"])
 
     ship_package(labelled.sparkSession)
     schema = ", ".join(f"{name} bigint" for name in [*axes, "n_pixels"])
-    counts = labelled.mapInArrow(count, schema)
+    counts = as_strips(labelled, codec, ["is_training", "person_mask"]).mapInArrow(count, schema)
     return counts.groupBy(*axes).agg(F.sum("n_pixels").alias("n_pixels"))
 
 

@@ -7,8 +7,10 @@ pickled, and one that cannot load fails the job instead of marking every frame a
 from __future__ import annotations
 
 import json
+import math
 import posixpath
 from collections.abc import Callable
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -22,23 +24,51 @@ ModelFactory = Callable[[], Model]
 # A pixel is foreground where its mask is above this.
 FOREGROUND_THRESHOLD = 0.1
 
+# Pictures are stacked for a model up to so many pixels in all.
+STACK_PIXELS = 1 << 20
+
 # What the learned model sees of a pixel, each as one of so many levels.
 PIXEL_FEATURES = ("red", "green", "blue", "support")
 FEATURE_LEVELS = 16
 
 
-def mask_of(model: Model, pixels: np.ndarray) -> np.ndarray:
-    """Apply a model, and check that it gave one score per pixel."""
-    mask = np.asarray(model(pixels))
-    size = pixels.shape[:2]
-    if mask.shape not in (size, (*size, 1)):
-        raise ValueError(f"the model gave a mask of {mask.shape} for a picture of {size}")
-    return mask.reshape(size)
+@dataclass(frozen=True)
+class Segmenter:
+    """A model, with what it allows a job to do.
+
+    If it ``takes_stacks``, it is given ``n`` pictures of one size at a time and returns ``n``
+    masks. If a pixel's score depends only on the rows within ``reach`` of it, a large picture is
+    segmented in strips. Without a reach, the model is given every picture whole.
+    """
+
+    function: Model
+    takes_stacks: bool = False
+    reach: int | None = None
+
+    @classmethod
+    def of(cls, model: Model) -> Segmenter:
+        """Take any model. A plain function promises nothing."""
+        return model if isinstance(model, cls) else cls(model)
+
+    def __call__(self, pixels: np.ndarray) -> np.ndarray:
+        return self.masks(pixels[np.newaxis])[0] if self.takes_stacks else self.masks(pixels)
+
+    def masks(self, pixels: np.ndarray) -> np.ndarray:
+        """Apply the function, and check that it gave one score per pixel."""
+        masks, size = np.asarray(self.function(pixels)), pixels.shape[:-1]
+        if masks.shape not in (size, (*size, 1)):
+            raise ValueError(f"the model gave a mask of {masks.shape} for pixels of {size}")
+        return masks.reshape(size)
 
 
 def brightness_model() -> Model:
     """Return the stand-in model, which takes whatever is bright for foreground."""
-    return lambda pixels: pixels.sum(axis=2, dtype=np.uint16) / 768 - 0.5
+
+    def segment(stack: np.ndarray) -> np.ndarray:
+        red, green, blue = np.moveaxis(stack, -1, 0)
+        return (red.astype(np.uint16) + green + blue) / 768 - 0.5
+
+    return Segmenter(segment, takes_stacks=True, reach=0)
 
 
 def pixel_features(pixels: np.ndarray) -> np.ndarray:
@@ -55,37 +85,37 @@ def pixel_features(pixels: np.ndarray) -> np.ndarray:
     return np.minimum(levels, FEATURE_LEVELS - 1).astype(np.uint8)
 
 
-def saved_model(spark: SparkSession, path: str) -> ModelFactory:
+def saved_model(spark: SparkSession, path: str, reach: int | None = None) -> ModelFactory:
     """Return the factory for a model file on shared storage, chosen by its ending.
 
     ``.json`` is a model learned by this library, ``.onnx`` needs ONNX Runtime on the executors
-    and ``.tflite`` needs MediaPipe.
+    and ``.tflite`` needs MediaPipe. For ``reach``, see :class:`Segmenter`.
     """
     ending = posixpath.splitext(path)[1]
     if ending not in _LOADERS:
         raise ValueError(f"a model file ends in one of {', '.join(_LOADERS)}: {path}")
     if not storage.is_file(spark, path):
         raise FileNotFoundError(f"there is no model file at {path}")
-    return partial(_load, storage.qualified(spark, path), _LOADERS[ending])
+    folder, name = posixpath.split(storage.qualified(spark, path))
+    return lambda: _load(name, storage.TaskFolder(folder).read(name), reach)
 
 
-def stored_model(model_files: DataFrame, file_name: str) -> ModelFactory | None:
+def stored_model(
+    model_files: DataFrame, file_name: str, reach: int | None = None
+) -> ModelFactory | None:
     """Return the factory for the newest model of that name in a table of files, if there is one."""
     named = model_files.where(model_files.file_name == file_name)
     newest = named.orderBy(named.model_id.desc()).first()
-    if newest is None:
-        return None
-    return partial(_LOADERS[posixpath.splitext(file_name)[1]], bytes(newest.file_bytes))
+    return newest and partial(_load, file_name, bytes(newest.file_bytes), reach)
 
 
-def choose_model(spark: SparkSession, path: str | None) -> ModelFactory:
+def choose_model(spark: SparkSession, path: str | None, reach: int | None = None) -> ModelFactory:
     """Return the factory for the model file at ``path``, or for the stand-in without one."""
-    return brightness_model if path is None else saved_model(spark, path)
+    return brightness_model if path is None else saved_model(spark, path, reach)
 
 
-def _load(uri: str, loader: Callable[[bytes], Model]) -> Model:
-    folder, name = posixpath.split(uri)
-    return loader(storage.TaskFolder(folder).read(name))
+def _load(file_name: str, content: bytes, reach: int | None) -> Model:
+    return replace(Segmenter.of(_LOADERS[posixpath.splitext(file_name)[1]](content)), reach=reach)
 
 
 def _learned_model(content: bytes) -> Model:
@@ -101,7 +131,7 @@ def _learned_model(content: bytes) -> Model:
 
 
 def _onnx_model(content: bytes) -> Model:
-    """The network takes a picture as bytes or from 0 to 1, channels first or last."""
+    """The network takes pictures as bytes or from 0 to 1, channels first or last."""
     import onnxruntime
 
     options = onnxruntime.SessionOptions()
@@ -112,16 +142,20 @@ def _onnx_model(content: bytes) -> Model:
     declared = inlet.shape[2:] if channels_first else inlet.shape[1:3]
     has_fixed_size = all(isinstance(length, int) for length in declared)
 
-    def segment(pixels: np.ndarray) -> np.ndarray:
-        size = tuple(declared) if has_fixed_size else pixels.shape[:2]
-        picture = _resize(pixels, size)
+    def run(stack: np.ndarray, size: tuple[int, int]) -> np.ndarray:
+        pictures = _resize(stack, size)
         if inlet.type != "tensor(uint8)":
-            picture = picture.astype(np.float32) / 255
-        tensor = picture.transpose(2, 0, 1) if channels_first else picture
-        scores = network.run(None, {inlet.name: tensor[np.newaxis]})[0]
-        return _resize(scores.reshape(size), pixels.shape[:2])
+            pictures = pictures.astype(np.float32) / 255
+        tensor = pictures.transpose(0, 3, 1, 2) if channels_first else pictures
+        scores = network.run(None, {inlet.name: tensor})[0]
+        return _resize(scores.reshape(len(stack), *size), stack.shape[1:3])
 
-    return segment
+    def segment(stack: np.ndarray) -> np.ndarray:
+        size = tuple(declared) if has_fixed_size else stack.shape[1:3]
+        step = 1 if inlet.shape[0] == 1 else max(STACK_PIXELS // math.prod(size), 1)
+        return np.concatenate([run(stack[n : n + step], size) for n in range(0, len(stack), step)])
+
+    return Segmenter(segment, takes_stacks=True)
 
 
 def _mediapipe_model(content: bytes) -> Model:
@@ -141,11 +175,11 @@ def _mediapipe_model(content: bytes) -> Model:
     return segment
 
 
-def _resize(grid: np.ndarray, size: tuple[int, int]) -> np.ndarray:
-    if grid.shape[:2] == size:
-        return grid
-    rows, columns = (np.arange(new) * old // new for old, new in zip(grid.shape, size))
-    return grid[rows][:, columns]
+def _resize(stack: np.ndarray, size: tuple[int, int]) -> np.ndarray:
+    if stack.shape[1:3] == size:
+        return stack
+    rows, columns = (np.arange(new) * old // new for old, new in zip(stack.shape[1:], size))
+    return stack[:, rows][:, :, columns]
 
 
 _LOADERS = {".json": _learned_model, ".onnx": _onnx_model, ".tflite": _mediapipe_model}

@@ -17,8 +17,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelcart.frames.codecs import BuiltinCodec, Codec, CodecFactory, ready_for
+from reelcart.frames.codecs import BuiltinCodec, Codec, CodecFactory
 from reelcart.frames.messages import unpack_frames
+from reelcart.frames.strips import as_strips, whole_payloads
 from reelcart.operators.resources import map_rows
 from reelcart.workspace import materialize
 
@@ -52,8 +53,10 @@ def frame_motion(
     walk = partial(_compare, codec=codec, tolerance=tolerance, still_percent=still_percent)
     frames = unpack_frames(messages).dropna(subset=["frame_id", "payload"])
     slices = frames.select(*_ORDER, "payload").repartitionByRange(*_ORDER)
-    pictures = ready_for(codec, slices.sortWithinPartitions(*_ORDER))
-    walked = materialize(map_rows(pictures, lambda rows: _keep_ends(walk(rows)), _WALKED))
+    strips = as_strips(slices.sortWithinPartitions(*_ORDER), codec, _ORDER)
+    walked = materialize(
+        map_rows(strips, lambda rows: _keep_ends(walk(whole_payloads(rows))), _WALKED)
+    )
 
     ends = walked.dropna(subset="payload").repartition("connection_id")
     settled = map_rows(ends.sortWithinPartitions(*_ORDER), walk, _WALKED).where("open")

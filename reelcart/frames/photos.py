@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelcart import storage
-from reelcart.frames.background import Remover, out_name, paint
-from reelcart.frames.codecs import PpmCodec
-from reelcart.frames.formats import photo_to_ppm
+from reelcart.frames.background import ERROR, SKIPPED, SUCCESS, Remover, out_name, paint
+from reelcart.frames.formats import decode_strips, encode_strips, only_photo
 from reelcart.frames.messages import frame_messages
+from reelcart.frames.pictures import channel_sums
+from reelcart.frames.strips import Picture, map_pictures
 from reelcart.functions.dates import to_epoch_seconds
 from reelcart.functions.encoding import to_base64
+from reelcart.operators.aligned import SCAN_TASK, join_in_place
 from reelcart.operators.ordered import number_rows
-from reelcart.operators.resources import map_with_resource
 from reelcart.sinks.images import write_images
 from reelcart.sinks.results import write_report, write_table
 from reelcart.workspace import materialize
@@ -27,20 +29,18 @@ PHOTO_ENDINGS = ("jpg", "jpeg", "png")
 def describe_photos(files: DataFrame) -> DataFrame:
     """Tell of every file whether it is a ``readable`` picture, with its size and channel means.
 
-    Content decides, not the file's ending.
+    Content decides, not the file's ending. The size is the stored one, whatever the orientation.
     """
 
-    def describe(decoder: PpmCodec, ppm: bytes) -> dict[str, Any]:
-        pixels = decoder.decode(ppm)
-        red, green, blue = (pixels[..., channel].mean() for channel in range(3))
-        size = {"width": pixels.shape[1], "height": pixels.shape[0]}
-        return {**size, "mean_blue": blue, "mean_green": green, "mean_red": red}
+    def describe(picture: Picture) -> Iterator[dict[str, Any]]:
+        sums = sum(channel_sums(strip.pixels) for strip in picture.strips)
+        means = sums / (picture.width * picture.height)
+        yield picture.size | dict(zip(("mean_blue", "mean_green", "mean_red"), means))
 
-    described = map_with_resource(
-        files.withColumn("ppm", photo_to_ppm(files.sparkSession, F.col("file_bytes"))),
-        PpmCodec,
+    described = map_pictures(
+        files.withColumn("payload", only_photo(F.col("file_bytes"))),
         describe,
-        inputs=["ppm"],
+        upright=False,
         keep=["file_path"],
         outputs="width int, height int, mean_blue double, mean_green double, mean_red double",
     ).drop("error")
@@ -48,6 +48,27 @@ def describe_photos(files: DataFrame) -> DataFrame:
     return described.select("file_path", readable, *described.columns[1:])
 
 
+def upright_jpegs(files: DataFrame) -> DataFrame:
+    """Convert each photo to a JPEG that needs no turning: ``data``, in base64, with its size.
+
+    A file that is no readable JPEG or PNG has the ``status`` ``Skipped``, and a picture that JPEG
+    cannot hold ``Error``; ``detail`` says why. The pixels never leave the task or the JVM.
+    """
+    content = only_photo(F.col("file_bytes"))
+    strips = decode_strips(_photos(files), content, F.col("file_path"), upright=True)
+    rest = F.struct(F.col("rest").alias("file_path"), "width", "height")
+    encoded = encode_strips(strips.withColumns({"rest": rest, "format": F.lit("jpeg")}))
+    done = F.isnotnull("content")
+    status = F.when(done, SUCCESS).when(F.isnull("rest.width"), SKIPPED).otherwise(ERROR)
+    return encoded.select(
+        "rest.file_path",
+        status.alias("status"),
+        *(F.when(done, F.col("rest")[name]).alias(name) for name in ("width", "height")),
+        to_base64(F.col("content")).alias("data"),
+        F.when(~done, F.coalesce("error", F.lit("the file is no JPEG or PNG"))).alias("detail"),
+    )
+
+
 def frames_from_images(files: DataFrame) -> DataFrame:
     """Turn the readable photos into frame records, numbered from 0 in the order of their paths.
 
@@ -77,7 +98,7 @@ def remove_photo_backgrounds(
     """Remove the background of each readable photo, numbered as by :func:`frames_from_images`.
 
     The results go to ``pictures``, in the format that their ending names, and a row for each to
-    the table ``photo_status``. A photo on which the model fails has an ``error`` and no file.
+    the table ``photo_status``. One that cannot be processed has an ``error`` and no file.
     """
     photos = _numbered_photos(files).withColumnRenamed("file_bytes", "payload")
     named = photos.withColumn("out_name", out_name(F.col("filename")))
@@ -87,10 +108,21 @@ def remove_photo_backgrounds(
     return write_table(written.drop("pixel_sum", "pixels_sha256"), output_dir, "photo_status")
 
 
+def _photos(files: DataFrame) -> DataFrame:
+    return files.where(F.col("file_path").rlike(rf"\.({'|'.join(PHOTO_ENDINGS)})\z"))
+
+
 def _numbered_photos(files: DataFrame) -> DataFrame:
-    """A photo's number depends on which others are readable, so that takes a pass of its own."""
-    photos = files.where(F.col("file_path").rlike(rf"\.({'|'.join(PHOTO_ENDINGS)})\z"))
-    decoded = photo_to_ppm(files.sparkSession, F.col("file_bytes"))
-    readable = materialize(photos.where(decoded.isNotNull()).select("file_path"))
-    numbered = photos.join(number_rows(readable, "frame_id", ["file_path"]), "file_path")
+    """A photo's number depends on which others are readable, so that takes a pass of its own.
+
+    Only the paths are sorted. The numbers then come to the bytes, in the tasks that scan them.
+    """
+
+    def number(photos: DataFrame) -> DataFrame:
+        content, place = only_photo(F.col("file_bytes")), F.struct("file_path", SCAN_TASK)
+        ends = decode_strips(photos, content, place, upright=False).where("last")
+        checked = materialize(ends.select("rest.*", F.isnotnull("width").alias("readable")))
+        return number_rows(checked, "frame_id", ["file_path"], ["readable"])
+
+    numbered = join_in_place(_photos(files), "file_path", number).where("readable")
     return numbered.withColumn("filename", F.substring_index("file_path", "/", -1))

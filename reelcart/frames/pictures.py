@@ -3,27 +3,27 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 from typing import Any
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelcart.frames.codecs import BuiltinCodec, Codec, CodecFactory, ready_for
+from reelcart.frames.codecs import BuiltinCodec, CodecFactory
 from reelcart.frames.messages import NOT_PICTURE, unpack_frames
-from reelcart.frames.models import (
-    FOREGROUND_THRESHOLD,
-    Model,
-    ModelFactory,
-    brightness_model,
-    mask_of,
-)
-from reelcart.operators.resources import map_with_resource
+from reelcart.frames.models import FOREGROUND_THRESHOLD, ModelFactory, brightness_model
+from reelcart.frames.strips import Picture, map_pictures, read_through
 
 # A picture is nearly black if its mean channel value is below this.
 DARK_LEVEL = 32
 
 
+def channel_sums(pixels: np.ndarray) -> np.ndarray:
+    """Return the sums of blue, green and red, in that order."""
+    return pixels.sum(axis=0, dtype=np.int64).sum(axis=0)[::-1]
+
+
 def decode_frames(
     messages: DataFrame, codec: CodecFactory = BuiltinCodec, *, with_pixels: bool = True
 ) -> DataFrame:
@@ -33,30 +33,23 @@ def decode_frames(
     picture give no row.
     """
 
-    def decode(decoder: Codec, payload: bytes) -> dict[str, Any] | None:
-        pixels = decoder.decode(payload)
-        if pixels is None:
-            return None
-        red, green, blue = (int(pixels[..., channel].sum()) for channel in range(3))
-        bgr = pixels[..., ::-1].tobytes()
-        return {
-            "width": pixels.shape[1],
-            "height": pixels.shape[0],
-            "sum_blue": blue,
-            "sum_green": green,
-            "sum_red": red,
-            **({"bgr": bgr} if with_pixels else {"bgr_sha256": hashlib.sha256(bgr).hexdigest()}),
-        }
+    def decode(picture: Picture) -> Iterator[dict[str, Any]]:
+        sums, digest, parts = np.zeros(3, np.int64), hashlib.sha256(), []
+        take = parts.append if with_pixels else digest.update
+        for pixels, _ in picture.strips:
+            sums += channel_sums(pixels)
+            take(pixels[..., ::-1].tobytes())
+        found = {"bgr": b"".join(parts)} if with_pixels else {"bgr_sha256": digest.hexdigest()}
+        yield picture.size | dict(zip(("sum_blue", "sum_green", "sum_red"), sums)) | found
 
     sums = "sum_blue bigint, sum_green bigint, sum_red bigint"
     content = "bgr binary" if with_pixels else "bgr_sha256 string"
-    decoded = map_with_resource(
-        ready_for(codec, unpack_frames(messages)),
-        codec,
+    decoded = map_pictures(
+        unpack_frames(messages),
         decode,
-        inputs=["payload"],
         keep=_identity(messages),
         outputs=f"width int, height int, {sums}, {content}",
+        codec=codec,
     )
     return decoded.where(F.col("width").isNotNull()).drop("error")
 
@@ -95,30 +88,26 @@ def segment_frames(
     without a picture give no row; one on which the model fails has nothing but the ``error``.
     """
 
-    def segment(tools: tuple[Model, Codec], payload: bytes) -> dict[str, Any] | None:
-        segmenter, decoder = tools
-        pixels = decoder.decode(payload)
-        if pixels is None:
-            return None
-        foreground = mask_of(segmenter, pixels) > threshold
-        found = {
-            "width": pixels.shape[1],
-            "height": pixels.shape[0],
-            "n_pixels": foreground.size,
-            "n_foreground": np.count_nonzero(foreground),
-        }
-        if with_mask:
-            found["mask"] = (foreground.astype(np.uint8) + ord("0")).tobytes()
+    def segment(picture: Picture) -> Iterator[dict[str, Any]]:
+        per_row, in_column, digits = [], np.zeros(picture.width, bool), []
+        for _, mask in picture.strips:
+            foreground = mask > threshold
+            per_row.append(foreground.sum(axis=1))
+            in_column |= foreground.any(axis=0)
+            if with_mask:
+                digits.append((foreground.astype(np.uint8) + ord("0")).tobytes())
+        in_row = np.concatenate(per_row)
+        found = {"n_pixels": picture.width * picture.height, "n_foreground": in_row.sum()}
         if found["n_foreground"]:
-            rows, columns = (np.flatnonzero(foreground.any(axis=axis)) for axis in (1, 0))
+            rows, columns = np.flatnonzero(in_row), np.flatnonzero(in_column)
             found.update(min_row=rows[0], max_row=rows[-1], min_col=columns[0], max_col=columns[-1])
-        return found
+        yield picture.size | found | {"mask": b"".join(digits) or None}
 
-    segmented = map_with_resource(
-        ready_for(codec, unpack_frames(messages)),
-        lambda: (model(), codec()),
+    segmented = map_pictures(
+        unpack_frames(messages),
         segment,
-        inputs=["payload"],
+        codec=codec,
+        model=model,
         keep=_identity(messages),
         outputs=(
             "width int, height int, n_pixels bigint, n_foreground bigint, "
@@ -130,11 +119,15 @@ def segment_frames(
 
 def quarantine_frames(messages: DataFrame, codec: CodecFactory = BuiltinCodec) -> DataFrame:
     """Return the messages that cannot be processed, each with the first ``reason`` that applies."""
-    checked = map_with_resource(
-        ready_for(codec, unpack_frames(messages)),
-        codec,
-        lambda decoder, payload: {"is_picture": decoder.decode(payload) is not None},
-        inputs=["payload"],
+
+    def check(picture: Picture) -> Iterator[dict[str, Any]]:
+        read_through(picture)
+        yield {"is_picture": True}
+
+    checked = map_pictures(
+        unpack_frames(messages),
+        check,
+        codec=codec,
         keep=[*messages.columns, "fault"],
         outputs="is_picture boolean",
     )

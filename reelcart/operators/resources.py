@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from itertools import islice
 from typing import Any
 
 import pyarrow as pa
@@ -15,63 +14,79 @@ from reelcart.workspace import ship_package
 
 # Results can be far larger than their input, so they leave the task in small portions.
 _ROWS_PER_PORTION = 64
+_BYTES_PER_PORTION = 1 << 22
+
+Values = Mapping[str, Any]
 
 
 def map_with_resource(
     rows: DataFrame,
     load: Callable[[], Any],
-    apply: Callable[..., Mapping[str, Any] | None],
+    apply: Callable[..., Values | Iterator[Values] | None],
     *,
     inputs: Sequence[str],
-    keep: Sequence[str],
+    keep: Sequence[str] | T.StructType,
     outputs: str,
+    gather: Callable[[Any, Iterator[dict]], Iterator[dict]] | None = None,
 ) -> DataFrame:
     """Return for each row the columns ``keep``, the ``outputs`` of ``apply``, and ``error``.
 
     Each task calls ``load()`` once, and then ``apply(resource, *inputs)`` for each row without a
-    null input. That returns values for the DDL columns ``outputs``, or ``None`` for all nulls.
-    If ``load`` raises, the job fails. If ``apply`` does, only that row has an ``error``.
+    null input. That returns values for the DDL columns ``outputs``, or ``None`` for all nulls, or
+    yields those of several rows. If ``load`` raises, the job fails. If ``apply`` does, only that
+    row has an ``error``.
+
+    ``gather(resource, rows)`` may first regroup a task's rows. ``inputs`` then names columns of
+    what it yields, and ``keep`` is a schema of such columns.
     """
-    ship_package(rows.sparkSession)
-    added = T.StructType.fromDDL(f"{outputs}, error string")
-    arrow_added = to_arrow_schema(added)
+    if gather is None:
+        rows, keep = rows.select(*dict.fromkeys([*keep, *inputs])), rows.select(*keep).schema
 
-    def attempt(resource: Any, values: Sequence[Any]) -> Mapping[str, Any]:
-        if any(value is None for value in values):
-            return {}
+    def attempt(resource: Any, values: Sequence[Any]) -> Iterator[Values]:
         try:
-            return apply(resource, *values) or {}
+            complete = all(value is not None for value in values)
+            result = apply(resource, *values) if complete else None
+            yield from result if isinstance(result, Iterator) else [result or {}]
         except MemoryError:
             raise
         except Exception as error:
-            return {"error": f"{type(error).__name__}: {error}"}
+            yield {"error": f"{type(error).__name__}: {error}"}
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def convert(given: Iterator[dict]) -> Iterator[dict]:
         resource = load()
-        for batch in batches:
-            for start in range(0, batch.num_rows, _ROWS_PER_PORTION):
-                portion = batch.slice(start, _ROWS_PER_PORTION)
-                arguments = zip(*(portion[name].to_pylist() for name in inputs))
-                results = [attempt(resource, values) for values in arguments]
-                new = pa.RecordBatch.from_pylist(results, arrow_added)
-                columns = [*portion.select(keep).columns, *new.columns]
-                yield pa.RecordBatch.from_arrays(columns, [*keep, *arrow_added.names])
+        for row in gather(resource, given) if gather else given:
+            for result in attempt(resource, [row[name] for name in inputs]):
+                yield {**{name: row[name] for name in keep.names}, **result}
 
-    schema = T.StructType([*(rows.schema[name] for name in keep), *added]).toNullable()
-    return rows.select(*dict.fromkeys([*keep, *inputs])).mapInArrow(run, schema)
+    schema = T.StructType([*keep, *T.StructType.fromDDL(f"{outputs}, error string")])
+    return map_rows(rows, convert, schema.toNullable())
 
 
 def map_rows(
-    rows: DataFrame, convert: Callable[[Iterator[dict]], Iterator[tuple | dict]], outputs: str
+    rows: DataFrame,
+    convert: Callable[[Iterator[dict]], Iterator[tuple | dict]],
+    outputs: str | T.StructType,
 ) -> DataFrame:
-    """Stream each partition, in its order, through ``convert`` into the DDL columns ``outputs``."""
+    """Stream each partition, in its order, through ``convert`` into the columns ``outputs``."""
     ship_package(rows.sparkSession)
-    schema = T.StructType.fromDDL(outputs)
+    schema = T.StructType.fromDDL(outputs) if isinstance(outputs, str) else outputs
     row_type = pa.struct(to_arrow_schema(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = convert(row for batch in batches for row in batch.to_pylist())
-        while portion := list(islice(results, _ROWS_PER_PORTION)):
+        for portion in _portions(convert(row for batch in batches for row in batch.to_pylist())):
             yield pa.RecordBatch.from_struct_array(pa.array(portion, row_type))
 
     return rows.mapInArrow(run, schema)
+
+
+def _portions(rows: Iterator[tuple | dict]) -> Iterator[list]:
+    portion, size = [], 0
+    for row in rows:
+        portion.append(row)
+        values = row.values() if isinstance(row, dict) else row
+        size += sum(len(value) for value in values if isinstance(value, bytes | str))
+        if len(portion) == _ROWS_PER_PORTION or size >= _BYTES_PER_PORTION:
+            yield portion
+            portion, size = [], 0
+    if portion:
+        yield portion

@@ -8,10 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelcart import storage
-from reelcart.frames import background, learning, motion, photos, pictures, sequence
+from reelcart.frames import background, evaluation, learning, motion, photos, pictures, sequence
 from reelcart.frames.background import KEEP_MASKED, PAINT_MASKED, MaskRule, Remover
 from reelcart.frames.codecs import CODECS
-from reelcart.frames.models import choose_model, stored_model
+from reelcart.frames.models import ModelFactory, choose_model, stored_model
 from reelcart.sinks.results import write_table
 from reelcart.sources.images import landed_files
 from reelcart.sources.tables import has_table, read_table
@@ -20,13 +20,24 @@ from reelcart.workspace import output_folder
 # Labelled frames before this second, the start of 8 March 2025 in UTC, are learned from.
 TRAIN_BEFORE = 1_741_392_000
 
+# The pretrained segmenter. It looks at each pixel's neighbours, well within so many rows.
 PERSON_MODEL = "person_segmenter.onnx"
+PERSON_MODEL_REACH = 16
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "frame_lines").drop("person_mask")
 
 
+def _person_model(spark: SparkSession, data_dir: str, path: str | None) -> ModelFactory | None:
+    if path is not None:
+        return choose_model(spark, path)
+    if not has_table(spark, data_dir, "model_files"):
+        return None
+    models = read_table(spark, data_dir, "model_files")
+    return stored_model(models, PERSON_MODEL, PERSON_MODEL_REACH)
+
+
 def _remove_and_write(rows: DataFrame, remover: Remover, folder: str) -> DataFrame:
     statuses = background.remove_and_write(
         rows,
@@ -116,9 +127,7 @@ def remove_backgrounds_person_model(
     else one learned from the frames that have a hand-made mask. With none of these the job fails.
     """
     folder, rule = output_folder(spark, output_dir), MaskRule(threshold, keep)
-    factory = None if model is None else choose_model(spark, model)
-    if factory is None and has_table(spark, data_dir, "model_files"):
-        factory = stored_model(read_table(spark, data_dir, "model_files"), PERSON_MODEL)
+    factory = _person_model(spark, data_dir, model)
     if factory is None:
         labelled = read_table(spark, data_dir, "frame_lines")
         factory = learning.train_person_model(labelled, folder, codec=CODECS[codec])
@@ -126,6 +135,22 @@ def remove_backgrounds_person_model(
     return _remove_and_write(_messages(spark, data_dir), remover, folder)
 
 
+def person_model_evaluation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model: str | None = None
+) -> DataFrame:
+    """Score a person model against the hand-made masks, per camera and threshold.
+
+    That is the file ``model``, or else the pretrained segmenter in the table ``model_files``.
+    """
+    factory = _person_model(spark, data_dir, model)
+    if factory is None:
+        raise FileNotFoundError(f"name a model, or put {PERSON_MODEL} into model_files")
+    # A model that cannot load fails the job at once, and also if no frame has a label.
+    factory()
+    scores = evaluation.evaluate_model(read_table(spark, data_dir, "frame_lines"), factory)
+    return evaluation.write_evaluation(scores, output_folder(spark, output_dir))
+
+
 def learned_person_masks(
     spark: SparkSession,
     data_dir: str,
@@ -146,6 +171,14 @@ def image_files_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return photos.describe_photos(landed_files(spark, data_dir))
 
 
+def photos_to_upright_jpeg(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Convert the photos to upright JPEG payloads, and write them with a status for each file."""
+    payloads = photos.upright_jpegs(landed_files(spark, data_dir))
+    return write_table(payloads, output_folder(spark, output_dir), "upright_jpegs").drop("detail")
+
+
 def frames_from_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the photos into numbered frame records, skipping unreadable files."""
     return photos.frames_from_images(landed_files(spark, data_dir)).drop("timestamp", "n_bytes")

@@ -11,6 +11,7 @@ import uuid
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.dataset as ds
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
@@ -115,6 +116,16 @@ class TaskFolder:
         with self._store.open_input_stream(child(self._root, name), compression=None) as stream:
             return stream.read()
 
+    def read_table(
+        self, name: str, schema: pa.Schema, wanted: ds.Expression | None = None
+    ) -> pa.Table:
+        """Return the ``wanted`` rows of the Parquet files below ``name``; none if it is absent."""
+        path = posixpath.normpath(child(self._root, name))
+        if self._store.get_file_info(path).type == arrow_fs.FileType.NotFound:
+            return schema.empty_table()
+        files = ds.dataset(path, schema, "parquet", self._store)
+        return files.to_table(filter=wanted, use_threads=False)
+
     def map(self, name: str) -> pa.Buffer:
         """Return the file ``name`` mapped into memory, or fetched if its store is not mounted."""
         if self._store.type_name != "local":

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reelcart.frames import background
@@ -14,6 +13,7 @@ from reelcart.frames.background import Remover
 from reelcart.frames.messages import parse_frames
 from reelcart.functions.dates import LAST_SECOND
 from reelcart.sinks.batch_table import BatchTable
+from reelcart.streaming.progress import BatchLog
 from reelcart.streaming.runner import (
     Destination,
     StreamJob,
@@ -23,8 +23,6 @@ from reelcart.streaming.runner import (
 )
 from reelcart.workspace import ship_package
 
-logger = logging.getLogger(__name__)
-
 WINDOW_SECONDS = 10
 
 _FRAME_KEY = ["connection_id", "frame_id"]
@@ -49,20 +47,27 @@ def remove_backgrounds(
 ) -> StreamJob:
     """Write each frame without its background to ``pictures``, and its outcome to ``frame_status``.
 
-    The frames handled in each batch are logged. A batch that is replayed after a stop writes the
-    same files again and replaces its own status rows.
+    Each batch's frames are counted as they are written, and recorded with its duration in
+    ``frame_batches``. A batch that is replayed after a stop writes the same files again and
+    replaces its own status rows and its record.
     """
     outcomes = background.remove_backgrounds(messages, remover)
     layout = outcomes.drop("picture").withColumn("picture_path", F.lit(""))
     table = BatchTable.like(layout, to.path("frame_status"))
+    counts = [F.count("*").alias("n_frames"), *background.outcome_counts()]
+    counted = outcomes.agg(*counts).schema.toNullable().toDDL()
+    log = BatchLog(messages.sparkSession, to.path("frame_batches"), counted)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        statuses = background.remove_and_write(
-            batch, remover, to.path("pictures"), lambda rows: table.write(rows, batch_id)
-        )
-        logger.info("batch %d: %s", batch_id, background.frame_summary(statuses).first().asDict())
+        seen = Observation()
+
+        def store(statuses: DataFrame) -> DataFrame:
+            return table.write(statuses.observe(seen, *counts), batch_id)
+
+        background.remove_and_write(batch, remover, to.path("pictures"), store)
+        log.note(batch_id, seen.get)
 
-    return StreamJob(run_stream(messages, process, to, "frame_status"), table.read)
+    return StreamJob(run_stream(messages, process, to, "frame_status", log=log), table.read, log)
 
 
 def frame_summary(messages: DataFrame, to: Destination, remover: Remover = Remover()) -> StreamJob:
@@ -71,7 +76,7 @@ def frame_summary(messages: DataFrame, to: Destination, remover: Remover = Remov
     table = BatchTable.like(layout, to.path("frame_summary"))
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        statuses = background.remove_backgrounds(batch, remover, status_only=True)
+        statuses = background.remove_backgrounds(batch, remover)
         table.write(background.frame_summary(statuses, "connection_id"), batch_id)
 
     def totals() -> DataFrame:

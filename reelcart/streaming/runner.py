@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from reelcart import storage
 from reelcart.operators.rows import empty_table
 from reelcart.session import set_if_unset
 from reelcart.sinks.merge_table import Combine, MergeTable
+from reelcart.streaming.progress import BatchLog
 from reelcart.workspace import scratch_scope
 
 # State that grows with the data belongs on disk. Settings of the session take precedence.
@@ -46,14 +48,17 @@ class Destination:
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A started query, and a way to ``read`` what it has stored so far."""
+    """A started query, a way to ``read`` what it has stored so far, and its ``batches``."""
 
     query: StreamingQuery
     read: Callable[[], DataFrame]
+    batches: BatchLog | None = None
 
     def result(self) -> DataFrame:
         """Wait for the query to end, raising its error if it fails, and read its table."""
         self.query.awaitTermination()
+        if self.batches:
+            self.batches.catch_up(self.query)
         return self.read()
 
 
@@ -63,6 +68,7 @@ def run_stream(
     to: Destination,
     name: str,
     output_mode: str = "append",
+    log: BatchLog | None = None,
 ) -> StreamingQuery:
     """Call ``on_batch(rows, batch_id)`` per micro-batch. After a stop, the last call may repeat."""
 
@@ -71,7 +77,14 @@ def run_stream(
             on_batch(batch, batch_id)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
-    return _start(stream, writer, to, name)
+    with ExitStack() as unless_started:
+        if log:
+            writer = writer.queryName(log.query_name)
+            stream.sparkSession.streams.addListener(log)
+            unless_started.callback(stream.sparkSession.streams.removeListener, log)
+        query = _start(stream, writer, to, name)
+        unless_started.pop_all()
+    return query
 
 
 def append_to_table(stream: DataFrame, to: Destination, name: str) -> StreamJob:

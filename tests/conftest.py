@@ -3,6 +3,7 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from reelcart.session import build_session
@@ -43,7 +44,7 @@ def sample_dir(data_root) -> str:
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(spark, tmp_path_factory) -> str:
+def awkward_dir(spark, sample_dir, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
     tables = awkward_tables()
     tables["photo_lines"] = [row[:3] for row in tables["frame_lines"]]
@@ -51,14 +52,16 @@ def awkward_dir(spark, tmp_path_factory) -> str:
         rows = tables.get(name, [])
         add_file(folder, name, rows[::2])
         add_file(folder, name, rows[1::2])
+    add_file(folder, "model_files", pq.read_table(f"{sample_dir}/model_files.parquet"))
     return str(folder)
 
 
 @pytest.fixture(scope="session")
-def empty_dir(spark, tmp_path_factory) -> str:
+def empty_dir(spark, sample_dir, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("empty")
     for name in SCHEMAS:
         add_file(folder, name, [])
+    add_file(folder, "model_files", pq.read_table(f"{sample_dir}/model_files.parquet"))
     return str(folder)
 
 

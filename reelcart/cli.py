@@ -189,7 +189,7 @@ def _shop_analysis(spark: SparkSession, args: Namespace) -> None:
         folder: csv_from_files(spark, storage.child(args.csv_dir, getattr(args, folder)))
         for folder in exports.EXPORTS
     }
-    shop = exports.load_shop(texts, text_ids=args.text_ids)
+    shop = exports.load_shop(texts, args.output_dir, text_ids=args.text_ids)
     exports.run_analysis(shop, args.output_dir, args.year).show(truncate=False)
 
 
@@ -197,15 +197,17 @@ def _add_picture_commands(add: AddCommand) -> None:
     encode = add("photo-messages", "Write a folder of photos as camera messages.", _photo_messages)
     folder = add("photo-backgrounds", "Remove the backgrounds of photos.", _photo_backgrounds)
     stream = add("stream-backgrounds", "Remove the backgrounds of a stream.", _stream_backgrounds)
-    for command in (encode, folder):
+    convert = add("photo-jpegs", "Convert photos to upright JPEG payloads.", _photo_jpegs)
+    for command in (encode, folder, convert):
         command.add_argument("photo_dir", help="a folder tree of JPEG and PNG files")
     stream.add_argument("source", help="a text folder, a .parquet table or socket://host:port")
     stream.add_argument("--checkpoint", help="default: inside the output folder")
     stream.add_argument("--interval", help="keep running, with a batch this often: '5 seconds'")
-    for command in (encode, folder, stream):
+    for command in (encode, folder, convert, stream):
         command.add_argument("output_dir")
     for command in (folder, stream):
         command.add_argument("--model", help="a .json, .onnx or .tflite file; default: brightness")
+        command.add_argument("--reach", type=int, help="rows that the model sees around a pixel")
         command.add_argument("--codec", choices=CODECS, default="builtin")
         command.add_argument("--threshold", type=float, default=KEEP_MASKED.threshold)
         command.add_argument("--keep", choices=("above", "below"), default=KEEP_MASKED.keep)
@@ -214,13 +216,18 @@ def _add_picture_commands(add: AddCommand) -> None:
 
 def _remover(spark: SparkSession, args: Namespace) -> Remover:
     rule = MaskRule(args.threshold, args.keep, tuple(args.colour))
-    return Remover(choose_model(spark, args.model), CODECS[args.codec], rule)
+    return Remover(choose_model(spark, args.model, args.reach), CODECS[args.codec], rule)
 
 
 def _photo_messages(spark: SparkSession, args: Namespace) -> None:
     photos.write_messages(read_files(spark, args.photo_dir), args.output_dir)
 
 
+def _photo_jpegs(spark: SparkSession, args: Namespace) -> None:
+    payloads = photos.upright_jpegs(read_files(spark, args.photo_dir))
+    write_table(payloads, args.output_dir, "upright_jpegs")
+
+
 def _photo_backgrounds(spark: SparkSession, args: Namespace) -> None:
     files = read_files(spark, args.photo_dir)
     photos.remove_photo_backgrounds(files, args.output_dir, _remover(spark, args))
@@ -232,4 +239,4 @@ def _stream_backgrounds(spark: SparkSession, args: Namespace) -> None:
     interval = args.interval or ("1 second" if endless else None)
     to = Destination(args.output_dir, interval, args.checkpoint)
     job = frame_streams.remove_backgrounds(read_line_stream(spark, args.source), to, remover)
-    job.query.awaitTermination()
+    job.result()

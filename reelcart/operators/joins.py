@@ -12,6 +12,10 @@ from reelcart.operators.rows import shuffle_partitions, with_copies_merged
 # A hot key is cut finer than one slice per task, since slices fall into tasks at random.
 _SLICES_PER_TASK = 16
 
+# A Bloom filter has at most so many words of 64 bits, and a key sets so many bits in one of them.
+_BLOOM_WORDS = 1 << 20
+_BLOOM_BITS = 3
+
 
 def enrich(
     facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -94,6 +98,24 @@ def in_key_range(dimension: DataFrame, facts: DataFrame, key: str) -> DataFrame:
     return dimension.where(F.col(key).between(lowest, highest))
 
 
+def might_match(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """Drop, where they are scanned, most facts whose key a dimension lacks, and no others.
+
+    The dimension's keys are summed up in a Bloom filter. Spark injects one by itself only for a
+    dimension of a few megabytes. This one is broadcast as its non-empty words, of which there is
+    a fixed number at most. It passes a tenth of the other facts at ten million keys, and most of
+    them beyond fifty million.
+    """
+    code = F.xxhash64(F.col(key).try_cast(facts.schema[key].dataType))
+    word, mask = F.pmod(F.shiftright(code, 32), F.lit(_BLOOM_WORDS)), F.lit(0)
+    for number in range(_BLOOM_BITS):
+        bit = F.shiftright(code, 6 * number).bitwiseAND(63).cast("int")
+        mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit).bitwiseOR(mask)
+    words = dimension.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bloom"))
+    passes = (word == F.col("_word")) & (F.col("_bloom").bitwiseAND(mask) == mask)
+    return facts.join(F.broadcast(words), passes, "semi")
+
+
 def _splittable(key: str) -> Column:
     """Return the key's own value as an expression that no neighbouring operator shares.
 

@@ -9,6 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The column that says how many equal rows a row stands for.
+COPIES = "n_copies"
+
 _COPIES_PER_RUN = 4096
 
 
@@ -40,14 +43,31 @@ def repeat_rows(rows: DataFrame, times: Column, name: str) -> DataFrame:
     return spread.select(*rows.columns, F.explode(run).alias(name))
 
 
+def merge_copies(rows: DataFrame) -> DataFrame:
+    """Return each different row once, with its :data:`COPIES`. Those it has are added up.
+
+    Copies of one row compress so well that adaptive execution, which goes by bytes, does not see
+    them as skew. So they are merged before a join.
+    """
+    copies = F.sum(COPIES) if COPIES in rows.columns else F.count("*")
+    return rows.groupBy(*rows.drop(COPIES).columns).agg(copies.alias(COPIES))
+
+
+def restore_copies(rows: DataFrame) -> DataFrame:
+    """Undo :func:`merge_copies`. Only rows with very many copies are shuffled for that."""
+    copies = F.col(COPIES)
+    each = F.explode(F.array_repeat(F.lit(0), copies.cast("int")))
+    few = rows.where(copies <= _COPIES_PER_RUN).withColumn("_copy", each)
+    many = repeat_rows(rows.where(copies > _COPIES_PER_RUN), copies, "_copy")
+    return few.union(many).drop(COPIES, "_copy")
+
+
 def with_copies_merged(rows: DataFrame, transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply row-by-row joins and filters to each different row, and then restore its copies.
 
-    Copies of one row compress so well that adaptive execution, which goes by bytes, does not see
-    them as skew. ``transform`` must pass on the columns that it does not know.
+    ``transform`` must pass on the columns that it does not know.
     """
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    return repeat_rows(transform(counted), F.col("_copies"), "_copy").drop("_copies", "_copy")
+    return restore_copies(transform(merge_copies(rows)))
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

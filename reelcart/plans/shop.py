@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-import operator
-
 from pyspark.sql import DataFrame, SparkSession
 
 from reelcart import storage
-from reelcart.session import map_concurrently
 from reelcart.shop import (
     audit,
     baskets,
@@ -15,6 +12,7 @@ from reelcart.shop import (
     customers,
     delivery,
     exports,
+    forecast,
     predictions,
     reviews,
     sales,
@@ -60,12 +58,7 @@ def shop_analysis_run(
     """
     texts = landed_csv(spark, data_dir, list(exports.EXPORTS))
     folder = output_folder(spark, output_dir)
-    steps = [
-        lambda: exports.write_audit(texts, folder, text_ids=text_ids),
-        lambda: exports.run_analysis(exports.load_shop(texts, text_ids=text_ids), folder, year),
-    ]
-    _, control_sheet = map_concurrently(spark, operator.call, steps)
-    return control_sheet
+    return exports.run_analysis(exports.load_shop(texts, folder, text_ids=text_ids), folder, year)
 
 
 def shop_export_audit(
@@ -118,7 +111,7 @@ def orders_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each sold item with its customer, purchase time, category and revenue."""
-    facts = sales.sales_facts(*read_tables(spark, data_dir, ITEMS, ORDERS, PRODUCTS))
+    facts = sales.item_facts(*read_tables(spark, data_dir, ITEMS, ORDERS, PRODUCTS))
     return write_table(facts, output_folder(spark, output_dir), "item_facts")
 
 
@@ -132,6 +125,20 @@ def category_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.category_monthly_revenue(*read_tables(spark, data_dir, ITEMS, ORDERS, PRODUCTS))
 
 
+def category_sales_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    start: str = forecast.FORECAST_FROM,
+    n_weeks: int = forecast.N_WEEKS,
+) -> DataFrame:
+    """Forecast how many units each category will sell in each of the next weeks."""
+    tables = read_tables(spark, data_dir, ITEMS, ORDERS, PRODUCTS)
+    folder = output_folder(spark, output_dir)
+    return forecast.forecast_category_sales(*tables, folder, start, n_weeks)
+
+
 def top_categories_per_country(
     spark: SparkSession, data_dir: str, *, year: int = REVENUE_YEAR, k: int = 3
 ) -> DataFrame:

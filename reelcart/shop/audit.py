@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelcart.operators.checks import Check, occurrences, run_checks, without_match
 from reelcart.operators.joins import enrich
 from reelcart.operators.quantiles import exact_quantiles
-from reelcart.operators.rows import union_all
+from reelcart.operators.rows import merge_copies, restore_copies, union_all
 from reelcart.shop.measures import SCORE_LEVELS, item_revenue, review_score
 
 
@@ -57,8 +57,6 @@ def price_outliers(items: DataFrame, factor: int = 10) -> DataFrame:
     medians = exact_quantiles(items.where(price > 0), "price", [0.5], ["product_id"])
     usual_prices = medians.select("product_id", F.col("quantiles")[0].alias("usual_price"))
     reason = F.when(price < 0, "negative").when(price > factor * F.col("usual_price"), "too_high")
-    return (
-        enrich(items, usual_prices, "product_id", "left")
-        .select("order_id", "product_id", "seller_id", price, "usual_price", reason.alias("reason"))
-        .dropna(subset="reason")
-    )
+    priced = merge_copies(items.select("order_id", "product_id", "seller_id", price))
+    judged = enrich(priced, usual_prices, "product_id", "left").withColumn("reason", reason)
+    return restore_copies(judged.dropna(subset="reason"))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from reelcart.functions.labels import tier
 from reelcart.functions.numbers import rounded_ratio
 from reelcart.operators.quantiles import cut_points, sketched_quantiles
-from reelcart.shop.measures import MONEY, item_revenue, money_sum
+from reelcart.operators.rows import COPIES
+from reelcart.shop.measures import MONEY, Items, by_order, counted_revenue, money_sum
 from reelcart.workspace import materialize
 
 METRICS = ("n_orders", "avg_order_value", "frequency")
@@ -21,15 +22,15 @@ CUT_COLUMNS = ("value_cut_low", "value_cut_mid", "frequency_cut_low", "frequency
 _CUT_METRICS = ("avg_order_value", "frequency")
 
 
-def order_values(orders: DataFrame, items: DataFrame) -> DataFrame:
+def order_values(orders: DataFrame, items: Items) -> DataFrame:
     """Total each listed order's items. Orders without items drop out."""
-    totals = items.groupBy("order_id").agg(
-        F.count("*").alias("n_items"), money_sum(item_revenue()).alias("order_value")
+    totals = by_order(items).aggregate(
+        F.sum(COPIES).alias("n_items"), money_sum(counted_revenue()).alias("order_value")
     )
     return orders.select("order_id", "customer_id", "purchased_at").join(totals, "order_id")
 
 
-def _metrics_with_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
+def _metrics_with_revenue(orders: DataFrame, items: Items) -> DataFrame:
     totals = (
         order_values(orders, items)
         .groupBy("customer_id")
@@ -54,7 +55,7 @@ def _metrics_with_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def customer_metrics(orders: DataFrame, items: DataFrame) -> DataFrame:
+def customer_metrics(orders: DataFrame, items: Items) -> DataFrame:
     """Return each customer's orders, mean order value, active days and orders per active day."""
     return _metrics_with_revenue(orders, items).drop("revenue")
 

@@ -8,20 +8,26 @@ from pyspark.sql import functions as F
 from reelcart.operators.joins import enrich
 from reelcart.operators.ordered import running_total
 from reelcart.operators.quantiles import sketched_quantiles
-from reelcart.shop.measures import delay_days, performance
+from reelcart.operators.rows import COPIES, restore_copies
+from reelcart.shop.measures import Items, by_order, delay_days, performance
 from reelcart.shop.reviews import mean_score, review_totals
 from reelcart.shop.sales import dated_orders
 
 DELAY_PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-def shipping_delay(items: DataFrame, orders: DataFrame) -> DataFrame:
+def shipping_delay(items: Items, orders: DataFrame) -> DataFrame:
     """Return each item's ``delay_days``: how long after its deadline the carrier got it."""
-    timed = enrich(items, orders.select("order_id", "carrier_at"), "order_id")
-    return timed.select("order_id", "product_id", "seller_id", delay_days().alias("delay_days"))
+    return restore_copies(_counted_delays(items, orders, "product_id", "seller_id"))
 
 
-def delivery_performance(items: DataFrame, orders: DataFrame) -> DataFrame:
+def _counted_delays(items: Items, orders: DataFrame, *columns: str) -> DataFrame:
+    handovers = orders.select("order_id", "carrier_at")
+    timed = by_order(items).join(handovers, [*columns, "ship_limit_at"])
+    return timed.select("order_id", *columns, delay_days().alias("delay_days"), COPIES)
+
+
+def delivery_performance(items: Items, orders: DataFrame) -> DataFrame:
     """Return each item's delay with its label: ``Good``, ``On time`` or ``Late``."""
     return shipping_delay(items, orders).withColumn("performance", performance(F.col("delay_days")))
 
@@ -66,12 +72,12 @@ def carrier_backlog(orders: DataFrame) -> DataFrame:
     return running_total(daily, "change", "n_waiting", ["backlog_date"]).drop("change")
 
 
-def delay_percentiles(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+def delay_percentiles(items: Items, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Estimate the median and the tail of each category's shipping delay, in days."""
-    delays = shipping_delay(items, orders).where(F.col("delay_days").isNotNull())
+    delays = _counted_delays(items, orders, "product_id").where(F.col("delay_days").isNotNull())
     quantiles = sketched_quantiles("delay_days", list(DELAY_PERCENTILES.values()))
     return (
-        enrich(delays, products, "product_id")
+        restore_copies(enrich(delays, products, "product_id"))
         .groupBy("category")
         .agg(
             F.count("*").alias("n_items"),

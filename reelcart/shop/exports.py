@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import logging
+import operator
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelcart.operators.facts import BucketedFacts, store_bucketed
 from reelcart.operators.rows import empty_table, union_all
 from reelcart.session import map_concurrently
 from reelcart.shop import customers, delivery, reviews, sales, sellers
@@ -21,6 +24,10 @@ from reelcart.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
+_AUDIT = """folder string, n_records bigint, n_missing_values bigint, n_misfit_values bigint,
+    n_no_id bigint, n_replaced bigint, n_loaded bigint"""
+_LOSS = "%s: %d values do not fit their type; %d of %d records have no id"
+
 
 class Export(NamedTuple):
     """The table that an export stands for, and the header's names for that table's columns.
@@ -55,13 +62,14 @@ EXPORTS = {
 
 
 class Shop(NamedTuple):
-    """The shop's five tables, in the order of :data:`EXPORTS`."""
+    """The shop's tables. ``orders``, ``items`` and ``review_totals`` lie in the same buckets."""
 
     customers: DataFrame
     orders: DataFrame
-    items: DataFrame
+    items: BucketedFacts
     products: DataFrame
     reviews: DataFrame
+    review_totals: DataFrame
 
 
 def load_tables(
@@ -104,59 +112,101 @@ def _layout(folder: str, text: CsvText, text_ids: bool) -> tuple[T.StructType, S
     return schema, [text.header.index(name) for name in names] if by_name else range(len(names))
 
 
-def audit_exports(exports: Mapping[str, CsvText], *, text_ids: bool = False) -> DataFrame:
-    """Account for every record that :func:`load_shop` reads, in one row per export.
+def write_audit(
+    exports: Mapping[str, CsvText], output_dir: str, *, text_ids: bool = False
+) -> DataFrame:
+    """Account for every record that :func:`load_shop` would read, without loading any.
 
-    A value is missing if its field is empty, and a misfit if it turns null for its type. A record
-    is dropped for want of an id, replaced by a later one of the same id, or loaded.
+    The table ``shop_export_audit`` gets one row per export. A value is missing if its field is
+    empty, and a misfit if it turns null for its type. A record is dropped for want of an id,
+    replaced by a later one of the same id, or loaded. Any loss is logged as a warning.
     """
 
-    def audit(folder: str) -> DataFrame:
-        export, text = EXPORTS[folder], exports[folder]
-        schema, positions = _layout(folder, text, text_ids)
-        missing = sum(F.isnull(F.get("cells", position)).cast("int") for position in positions)
-        records = text.records.select(*text.columns(schema, positions), missing.alias("missing"))
-        nulls = sum(F.isnull(name).cast("int") for name in schema.names)
-        identified = F.count(schema.names[0] if export.needs_id else "*")
-        loaded = F.countDistinct(schema.names[0]) if export.unique_id else identified
-        return records.agg(
-            F.lit(folder).alias("folder"),
-            F.count("*").alias("n_records"),
-            F.zeroifnull(F.sum("missing")).alias("n_missing_values"),
-            F.zeroifnull(F.sum(nulls - F.col("missing"))).alias("n_misfit_values"),
-            (F.count("*") - identified).alias("n_no_id"),
-            (identified - loaded).alias("n_replaced"),
-            loaded.alias("n_loaded"),
-        )
+    def audit(folder: str) -> dict[str, int]:
+        records, counters = _counted_records(folder, exports[folder], text_ids)
+        if EXPORTS[folder].unique_id:
+            counters.append(F.countDistinct(records.columns[1]).alias("n_loaded"))
+        return records.agg(*counters).first().asDict()
 
-    return union_all(map(audit, EXPORTS))
+    spark = exports["orders_csv"].records.sparkSession
+    return _report(spark, map_concurrently(spark, audit, EXPORTS), output_dir)
 
 
-def write_audit(
-    exports: Mapping[str, CsvText], output_dir: str, *, text_ids: bool = False
-) -> DataFrame:
-    """Write :func:`audit_exports` as the table ``shop_export_audit``, and warn of any loss."""
-    counts = write_table(audit_exports(exports, text_ids=text_ids), output_dir, "shop_export_audit")
-    lossy = counts.where("n_misfit_values > 0 OR n_no_id > 0")
-    for row in lossy.select("folder", "n_misfit_values", "n_no_id", "n_records").collect():
-        logger.warning("%s: %d values do not fit their type; %d of %d records have no id", *row)
-    return counts
-
+def load_shop(exports: Mapping[str, CsvText], output_dir: str, *, text_ids: bool = False) -> Shop:
+    """Parse the exports once into stored tables. A resent order or product replaces the earlier.
 
-def load_shop(exports: Mapping[str, CsvText], *, text_ids: bool = False) -> Shop:
-    """Parse the exports once into stored tables. A resent order or product replaces the earlier."""
+    The counts of :func:`write_audit` are observed in that same pass. They are taken in the stage
+    that stores the records, where Spark counts a task once however often it is run.
+    """
 
-    def load(folder: str) -> DataFrame:
-        records = declared_records(folder, exports[folder], text_ids=text_ids)
+    def parse(folder: str) -> tuple[DataFrame, dict[str, int]]:
+        records, counters = _counted_records(folder, exports[folder], text_ids)
+        seen = Observation()
+        records = materialize(records.observe(seen, *counters).drop("missing"))
         _, key, *values = records.columns
         if EXPORTS[folder].needs_id:
             records = records.where(F.col(key).isNotNull())
         if EXPORTS[folder].unique_id:
             last = F.max_by(F.struct(*values), "line_id").alias("last")
             records = records.groupBy(key).agg(last).select(key, "last.*")
-        return materialize(records.drop("line_id"))
-
-    return Shop(*map_concurrently(exports["orders_csv"].records.sparkSession, load, EXPORTS))
+        return records.drop("line_id"), seen.get
+
+    spark = exports["orders_csv"].records.sparkSession
+    tables, counts = zip(*map_concurrently(spark, parse, EXPORTS))
+    shop = store_shop(*tables)
+    for export, stored, own in zip(EXPORTS.values(), shop, counts):
+        if export.unique_id:
+            own["n_loaded"] = stored.count()
+    _report(spark, counts, output_dir)
+    return shop
+
+
+def store_shop(
+    listed_customers: DataFrame,
+    orders: DataFrame,
+    items: DataFrame,
+    products: DataFrame,
+    all_reviews: DataFrame,
+) -> Shop:
+    """Store the shop by order, so that no analysis has to shuffle its items to join them."""
+    facts = BucketedFacts.store(items, "order_id")
+    beside_items = partial(store_bucketed, key=facts.key, n_buckets=facts.n_buckets)
+    steps = [
+        lambda: beside_items(orders),
+        lambda: materialize(products),
+        lambda: beside_items(reviews.review_totals(all_reviews)),
+    ]
+    by_id, catalogue, totals = map_concurrently(items.sparkSession, operator.call, steps)
+    return Shop(listed_customers, by_id, facts, catalogue, all_reviews, totals)
+
+
+def _counted_records(folder: str, text: CsvText, text_ids: bool) -> tuple[DataFrame, list[Column]]:
+    """Return an export's typed records, and the aggregates that account for them."""
+    schema, positions = _layout(folder, text, text_ids)
+    missing = sum(F.isnull(F.get("cells", position)).cast("int") for position in positions)
+    typed = text.columns(schema, positions)
+    nulls = sum(F.isnull(name).cast("int") for name in schema.names)
+    no_id = F.isnull(schema.names[0]) & F.lit(EXPORTS[folder].needs_id)
+    return text.records.select("line_id", *typed, missing.alias("missing")), [
+        F.count("*").alias("n_records"),
+        F.coalesce(F.sum("missing"), F.lit(0)).alias("n_missing_values"),
+        F.coalesce(F.sum(nulls - F.col("missing")), F.lit(0)).alias("n_misfit_values"),
+        F.count(F.when(no_id, 1)).alias("n_no_id"),
+    ]
+
+
+def _report(spark: SparkSession, counts: Sequence[dict[str, int]], output_dir: str) -> DataFrame:
+    rows = []
+    for folder, own in zip(EXPORTS, counts):
+        n_records, n_missing, n_misfit, n_no_id, *n_different = own.values()
+        (n_loaded,) = n_different or [n_records - n_no_id]
+        n_replaced = n_records - n_no_id - n_loaded
+        row = folder, n_records, n_missing, n_misfit, n_no_id, n_replaced, n_loaded
+        rows.append(F.struct(*map(F.lit, row)).cast(f"struct<{_AUDIT}>"))
+        if n_misfit or n_no_id:
+            logger.warning(_LOSS, folder, n_misfit, n_no_id, n_records)
+    table = spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
+    return write_table(table, output_dir, "shop_export_audit")
 
 
 def run_analysis(shop: Shop, output_dir: str, year: int = sales.REVENUE_YEAR) -> DataFrame:
@@ -167,7 +217,7 @@ def run_analysis(shop: Shop, output_dir: str, year: int = sales.REVENUE_YEAR) ->
     metrics = customers.customer_metrics(shop.orders, shop.items)
     segments = customers.customer_segments(metrics, exact=True)
     revenue = sales.category_revenue(shop.items, shop.orders, shop.products, year)
-    best_category = reviews.best_selling(shop.items, shop.reviews, shop.products)
+    best_category = reviews.best_selling(shop.items, shop.review_totals, shop.products)
     delays = delivery.delivery_performance(shop.items, shop.orders)
     answers = {
         "shop_totals": (sales.shop_totals(shop.customers, shop.items), "n_items"),

@@ -6,6 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelcart.functions.parsing import to_integer
+from reelcart.operators.facts import Facts
+from reelcart.operators.rows import COPIES
+
+# The sold items: a plain table, or one that is stored in buckets of its orders.
+Items = DataFrame | Facts
 
 MONEY = "decimal(38,2)"
 SCORE_LEVELS = (1, 2, 3, 4, 5)
@@ -14,6 +19,16 @@ SCORE_LEVELS = (1, 2, 3, 4, 5)
 EARLY, ON_TIME, LATE = "Good", "On time", "Late"
 
 
+def by_order(items: Items) -> Facts:
+    """Return the items as facts of their orders. Two units of a product are copies of a row."""
+    return Facts.of(items, "order_id")
+
+
+def counted_revenue() -> Column:
+    """Return the revenue of all copies of an item together."""
+    return item_revenue() * F.col(COPIES)
+
+
 def item_revenue() -> Column:
     """Return an item's ``price`` plus ``freight``; null if either is missing."""
     return F.col("price") + F.col("freight")

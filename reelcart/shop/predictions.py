@@ -20,7 +20,8 @@ from reelcart.operators.classification import (
     with_track_record,
 )
 from reelcart.operators.joins import enrich
-from reelcart.shop.measures import delay_days, review_score
+from reelcart.operators.rows import COPIES, restore_copies
+from reelcart.shop.measures import by_order, delay_days, review_score
 from reelcart.shop.sales import dated_orders
 from reelcart.sinks.results import write_figures, write_table
 from reelcart.workspace import materialize
@@ -87,14 +88,17 @@ def score_late_shipments(items: DataFrame, orders: DataFrame, model_dir: str) ->
     ``is_late`` gives what really happened, where that is known.
     """
     model, record = _load(items.sparkSession, model_dir)
-    bought = enrich(items, dated_orders(orders), "order_id").withColumns(_deadline_features())
-    return with_track_record(bought, record, "seller_id").select(
+    columns = "product_id", "seller_id", "ship_limit_at"
+    bought = by_order(items).join(dated_orders(orders), columns).withColumns(_deadline_features())
+    scores = with_track_record(bought, record, "seller_id").select(
         "order_id",
         "product_id",
         "seller_id",
         (delay_days() > 0).alias("is_late"),
         model.probability().alias("late_probability"),
+        COPIES,
     )
+    return restore_copies(scores)
 
 
 def predict_late_shipments(

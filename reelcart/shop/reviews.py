@@ -10,15 +10,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelcart.functions.labels import level_flags
-from reelcart.operators.joins import enrich
 from reelcart.operators.ranking import top_k
-from reelcart.shop.measures import SCORE_LEVELS, review_score
+from reelcart.operators.rows import COPIES
+from reelcart.shop.measures import SCORE_LEVELS, Items, by_order, review_score
 
 REVIEW_TOTALS = ("n_reviews", "n_scores", "score_sum")
 
 
 def review_totals(reviews: DataFrame) -> DataFrame:
-    """Return per order its number of reviews and the number and sum of their readable scores."""
+    """Return per order its number of reviews and the number and sum of their readable scores.
+
+    A table of such totals, as a job may have stored it, is returned as it is.
+    """
+    if set(REVIEW_TOTALS) <= set(reviews.columns):
+        return reviews
     return (
         reviews.select("order_id", review_score().alias("score"))
         .groupBy("order_id")
@@ -50,17 +55,19 @@ def review_summary(reviews: DataFrame) -> DataFrame:
     )
 
 
-def _product_totals(items: DataFrame, reviews: DataFrame, products: DataFrame) -> DataFrame:
+def _product_totals(items: Items, reviews: DataFrame, products: DataFrame) -> DataFrame:
+    totals = (F.sum(F.col(name) * F.col(COPIES)).alias(name) for name in REVIEW_TOTALS)
     return (
-        enrich(items, review_totals(reviews), "order_id", "left")
+        by_order(items)
+        .join(review_totals(reviews), ["product_id"], "left")
         .groupBy("product_id")
-        .agg(F.count("*").alias("n_items"), *(F.sum(name).alias(name) for name in REVIEW_TOTALS))
+        .agg(F.sum(COPIES).alias("n_items"), *totals)
         .join(products, "product_id")
     )
 
 
 def best_selling(
-    items: DataFrame,
+    items: Items,
     reviews: DataFrame,
     products: DataFrame,
     by: str = "category",

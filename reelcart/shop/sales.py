@@ -2,43 +2,62 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelcart.functions.dates import in_year
 from reelcart.operators.joins import enrich
 from reelcart.operators.ranking import top_k_per_group
+from reelcart.operators.rows import COPIES, restore_copies
 from reelcart.operators.sketches import estimated_distinct
 from reelcart.shop.customers import home_countries
-from reelcart.shop.measures import item_revenue, money_sum, purchase_month, with_revenue
+from reelcart.shop.measures import (
+    Items,
+    by_order,
+    counted_revenue,
+    item_revenue,
+    money_sum,
+    purchase_month,
+    with_revenue,
+)
+
+AMOUNTS = ("price", "freight")
 
 # The purchase year that the revenue reports cover unless told otherwise.
 REVENUE_YEAR = 2024
 
 
-def item_facts(items: DataFrame, per_order: DataFrame, products: DataFrame) -> DataFrame:
-    """Join items with a table keyed by order and with their product; unmatched items drop out."""
-    return enrich(enrich(items, per_order, "order_id"), products, "product_id")
+def counted_item_facts(
+    items: Items, per_order: DataFrame, products: DataFrame, columns: Sequence[str] = ()
+) -> DataFrame:
+    """Join items with a table keyed by order and with their product; unmatched items drop out.
+
+    Items that agree in order, product and ``columns`` are one row, with their number of copies.
+    """
+    return enrich(by_order(items).join(per_order, ["product_id", *columns]), products, "product_id")
 
 
-def sales_facts(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+def item_facts(items: Items, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Return each item with its customer, purchase time, category and revenue."""
-    return with_revenue(item_facts(items, orders, products)).select(
-        "order_id", "product_id", "seller_id", "customer_id", "purchased_at", "category", "revenue"
-    )
+    facts = with_revenue(counted_item_facts(items, orders, products, ["seller_id", *AMOUNTS]))
+    ids = "order_id", "product_id", "seller_id", "customer_id"
+    return restore_copies(facts.select(*ids, "purchased_at", "category", "revenue", COPIES))
 
 
-def shop_totals(customers: DataFrame, items: DataFrame) -> DataFrame:
+def shop_totals(customers: DataFrame, items: Items) -> DataFrame:
     """Return one row of headline counts. Among different ids, null counts as one."""
 
     def n_different(rows: DataFrame, column: str) -> Column:
         return rows.select(column).distinct().groupBy().count().scalar()
 
-    return items.agg(F.count("*").alias("n_items")).select(
+    sold = by_order(items).rows
+    return sold.agg(F.zeroifnull(F.sum(COPIES)).alias("n_items")).select(
         n_different(customers, "customer_id").alias("n_customers"),
         "n_items",
-        n_different(items, "order_id").alias("n_orders"),
-        n_different(items, "seller_id").alias("n_sellers"),
+        n_different(sold, "order_id").alias("n_orders"),
+        n_different(sold, "seller_id").alias("n_sellers"),
     )
 
 
@@ -65,13 +84,19 @@ def orders_by_month(orders: DataFrame) -> DataFrame:
 
 
 def category_revenue(
-    items: DataFrame, orders: DataFrame, products: DataFrame, year: int = REVENUE_YEAR
+    items: Items, orders: DataFrame, products: DataFrame, year: int = REVENUE_YEAR
 ) -> DataFrame:
-    """Total the revenue of one purchase year per category, largest first."""
+    """Total the revenue of one purchase year per category, largest first.
+
+    Most items of other years are skipped in the scan, or at least before any shuffle.
+    """
+    of_year = orders.where(in_year(F.col("purchased_at"), year)).select("order_id")
     return (
-        enrich(items, orders.where(in_year(F.col("purchased_at"), year)), "order_id")
+        by_order(items)
+        .narrowed_to(of_year)
+        .join(of_year, ["product_id", *AMOUNTS])
         .groupBy("product_id")
-        .agg(F.sum(item_revenue()).alias("revenue"))
+        .agg(F.sum(counted_revenue()).alias("revenue"))
         .join(products, "product_id")
         .groupBy("category")
         .agg(money_sum("revenue").alias("revenue"))
@@ -79,14 +104,14 @@ def category_revenue(
     )
 
 
-def category_monthly_revenue(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+def category_monthly_revenue(items: Items, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Return each category's revenue and orders per month, and its revenue in the year so far."""
     year_so_far = Window.partitionBy("category", "year").orderBy("month")
     return (
-        item_facts(items, dated_orders(orders), products)
+        counted_item_facts(items, dated_orders(orders), products, AMOUNTS)
         .groupBy("category", *purchase_month())
         .agg(
-            money_sum(item_revenue()).alias("revenue"),
+            money_sum(counted_revenue()).alias("revenue"),
             F.countDistinct("order_id").alias("n_orders"),
         )
         .withColumn("year_to_date", F.sum("revenue").over(year_so_far))
@@ -121,13 +146,14 @@ def top_categories_per_country(
     return best.select("country", "place", "category", "revenue")
 
 
-def monthly_activity(orders: DataFrame, items: DataFrame) -> DataFrame:
+def monthly_activity(orders: DataFrame, items: Items) -> DataFrame:
     """Count each month's items and estimate its different customers, sellers and products."""
     return (
-        enrich(items, dated_orders(orders), "order_id")
+        by_order(items)
+        .join(dated_orders(orders), ["seller_id", "product_id"])
         .groupBy(*purchase_month())
         .agg(
-            F.count("*").alias("n_items"),
+            F.sum(COPIES).alias("n_items"),
             estimated_distinct("customer_id").alias("approx_customers"),
             estimated_distinct("seller_id").alias("approx_sellers"),
             estimated_distinct("product_id").alias("approx_products"),

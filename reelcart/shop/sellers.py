@@ -5,24 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelcart.operators.joins import enrich
-from reelcart.shop.measures import delay_days, item_revenue, money_sum
+from reelcart.operators.aggregates import sum_where
+from reelcart.operators.rows import COPIES
+from reelcart.shop.measures import Items, by_order, counted_revenue, delay_days, money_sum
 from reelcart.shop.reviews import mean_score, review_totals
 
 
-def seller_ranking(items: DataFrame) -> DataFrame:
+def seller_ranking(items: Items) -> DataFrame:
     """List all sellers by revenue, then by their number of different orders, highest first."""
     return (
-        items.groupBy("seller_id")
-        .agg(
-            money_sum(item_revenue()).alias("revenue"),
-            F.countDistinct("order_id").alias("n_orders"),
-        )
+        by_order(items)
+        .aggregate(F.sum(counted_revenue()).alias("revenue"), by=["seller_id"])
+        .groupBy("seller_id")
+        .agg(money_sum("revenue").alias("revenue"), F.count("order_id").alias("n_orders"))
         .orderBy(F.desc("revenue"), F.desc("n_orders"), F.asc_nulls_last("seller_id"))
     )
 
 
-def top_sellers(items: DataFrame, k: int = 10) -> DataFrame:
+def top_sellers(items: Items, k: int = 10) -> DataFrame:
     """Return the first ``k`` sellers of the ranking. Spark finds them without a full sort."""
     return seller_ranking(items).limit(k)
 
@@ -32,14 +32,15 @@ def seller_scorecard(items: DataFrame, orders: DataFrame, reviews: DataFrame) ->
 
     A review counts once for a seller, however many of the order's items that seller sold.
     """
-    sold = items.where(F.col("seller_id").isNotNull())
+    sold = by_order(items.where(F.col("seller_id").isNotNull()))
+    handovers = orders.select("order_id", "carrier_at")
     per_order = (
-        enrich(sold, orders.select("order_id", "carrier_at"), "order_id", "left")
+        sold.join(handovers, ["seller_id", "price", "freight", "ship_limit_at"], "left")
         .groupBy("seller_id", "order_id")
         .agg(
-            F.sum(item_revenue()).alias("revenue"),
-            F.count(delay_days()).alias("n_timed"),
-            F.count_if(delay_days() > 0).alias("n_late"),
+            F.sum(counted_revenue()).alias("revenue"),
+            sum_where(delay_days().isNotNull(), COPIES).alias("n_timed"),
+            sum_where(delay_days() > 0, COPIES).alias("n_late"),
         )
     )
     return (

@@ -105,10 +105,6 @@ class MergeTable:
         self._write(self._combine(union_all(parts)), change_id, absorbed)
         return True
 
-    def replace(self, rows: DataFrame, change_id: str) -> None:
-        """Make ``rows`` the whole content of the table. They may be computed from it."""
-        self._write(rows, change_id, self._live)
-
     def live_folders(self) -> list[str]:
         """Return the folders that hold the current rows. The table needs no others."""
         return [storage.child(self.path, commit.folder) for commit in self._live]

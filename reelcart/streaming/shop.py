@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelcart.operators.joins import in_key_range, unmatched
-from reelcart.operators.rows import union_all
-from reelcart.shop.delivery import shipping_delay
-from reelcart.shop.measures import item_revenue, money_sum
-from reelcart.shop.sales import dated_orders, item_facts
+from reelcart.operators.joins import enrich, in_key_range
+from reelcart.operators.rows import COPIES, merge_copies, restore_copies, union_all
+from reelcart.shop.measures import counted_revenue, delay_days, money_sum
+from reelcart.shop.sales import AMOUNTS, counted_item_facts, dated_orders
 from reelcart.sinks.batch_table import BatchTable
-from reelcart.sinks.merge_table import MergeTable, keep_all
+from reelcart.sinks.merge_table import VERSION, MergeTable, keep_all
 from reelcart.streaming.runner import Destination, StreamJob, keep_current, run_stream
 from reelcart.workspace import materialize
 
@@ -23,8 +22,11 @@ def category_revenue(
 
     def summarize(batch: DataFrame) -> DataFrame:
         nearby_orders = in_key_range(dated_orders(orders), batch, "order_id")
-        return item_facts(batch, nearby_orders, products).select(
-            F.year("purchased_at").alias("year"), "category", "revenue", F.lit(1).alias("n_items")
+        return counted_item_facts(batch, nearby_orders, products, AMOUNTS).select(
+            F.year("purchased_at").alias("year"),
+            "category",
+            counted_revenue().alias("revenue"),
+            F.col(COPIES).alias("n_items"),
         )
 
     def combine(rows: DataFrame) -> DataFrame:
@@ -32,7 +34,7 @@ def category_revenue(
             money_sum("revenue").alias("revenue"), F.sum("n_items").alias("n_items")
         )
 
-    sold = items.select("order_id", "product_id", item_revenue().alias("revenue"))
+    sold = items.select("order_id", "product_id", *AMOUNTS)
     return keep_current(sold, to, "category_revenue", summarize, combine)
 
 
@@ -41,30 +43,41 @@ def late_shipments(orders: DataFrame, items: DataFrame, to: Destination) -> Stre
 
     Spark's stream-stream join would hold every item in state for good, and all items of a hot
     order in one task. This job stores each order's hand-over time, and only those items that
-    still wait for their order. Each order must arrive once.
+    still wait for their order: a batch adds the copies that begin to wait, and subtracts those
+    whose order it brings. So what it writes follows its own size. Each order must arrive once.
     """
     handovers = orders.select("order_id", "carrier_at")
     deadlines = items.where(F.col("ship_limit_at").isNotNull()).select(
         "order_id", "product_id", "seller_id", "ship_limit_at"
     )
     known_orders = MergeTable.like(handovers, to.path("known_orders"), keep_all)
-    early_items = MergeTable.like(deadlines, to.path("early_items"), keep_all)
-    alerts = BatchTable.like(shipping_delay(deadlines, handovers), to.path("late_shipments"))
+    early_items = MergeTable.like(deadlines, to.path("early_items"), still_waiting)
+    alert = ["order_id", "product_id", "seller_id", delay_days().alias("delay_days")]
+    both = union_all([handovers, deadlines])
+    alerts = BatchTable.like(both.select(*alert), to.path("late_shipments"))
 
     def match(batch: DataFrame, batch_id: int) -> None:
         change = f"batch {batch_id}"
         # The waiting items are stored last. After that, the batch's alerts cannot be made again.
         if early_items.has_change(change):
             return
-        arrived = materialize(batch)
+        arrived = materialize(merge_copies(batch))
         new_orders = arrived.where(F.isnull("ship_limit_at")).select(*handovers.columns)
-        new_items = arrived.where(F.isnotnull("ship_limit_at")).select(*deadlines.columns)
+        new_items = arrived.where(F.isnotnull("ship_limit_at")).drop("carrier_at")
         known_orders.merge(new_orders, change)
         known = in_key_range(known_orders.read(), new_items, "order_id")
-        meetings = [(new_items, known), (early_items.read(), new_orders)]
-        delays = union_all(shipping_delay(*sides) for sides in meetings)
-        alerts.write(delays.where(F.col("delay_days") > 0), batch_id)
-        early_items.replace(union_all(unmatched(*sides, "order_id") for sides in meetings), change)
+        nearby = in_key_range(early_items.read(), new_orders, "order_id")
+        released = enrich(nearby, new_orders, "order_id")
+        met = union_all([enrich(new_items, known, "order_id"), released])
+        alerts.write(restore_copies(met.where(delay_days() > 0).select(*alert, COPIES)), batch_id)
+        leaving = released.drop("carrier_at").withColumn(COPIES, -F.col(COPIES))
+        coming = enrich(new_items, known, "order_id", "anti")
+        early_items.merge(union_all([coming, leaving]), change)
 
-    query = run_stream(union_all([handovers, deadlines]), match, to, "late_shipments")
+    query = run_stream(both, match, to, "late_shipments")
     return StreamJob(query, lambda: alerts.read().drop("batch_id"))
+
+
+def still_waiting(changes: DataFrame) -> DataFrame:
+    """Add up the copies of each waiting item. One that comes to none is gone from the table."""
+    return merge_copies(changes.drop(VERSION)).where(F.col(COPIES) != 0)

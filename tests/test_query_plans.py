@@ -72,7 +72,10 @@ def test_ratings_are_reduced_per_movie_before_any_join(spark, sample_dir, like_a
 
 
 def test_review_totals_are_not_shuffled_again(spark, sample_dir, like_a_cluster, plan_of):
-    assert plan_of(shop.seller_scorecard(spark, sample_dir), "simple").count("Exchange") == 6
+    plan = plan_of(shop.seller_scorecard(spark, sample_dir), "simple")
+    # One of the shuffles merges the copies of each item.
+    assert plan.count("Exchange") == 7
+    assert re.search(r"Sort \[order_id.*\n.*HashAggregate.*count\(score", plan)
 
 
 def test_only_the_needed_user_columns_are_read(spark, sample_dir, plan_of):
@@ -86,6 +89,15 @@ def test_the_year_and_the_folder_reach_the_scan(spark, sample_dir, plan_of):
     assert "EqualTo(folder,ratings)" in plan_of(rating_files.ingest_ratings(spark, sample_dir))
 
 
+def test_other_years_items_are_dropped_before_their_first_shuffle(
+    spark, sample_dir, like_a_cluster, plan_of
+):
+    plan = plan_of(shop.category_revenue(spark, sample_dir), "simple")
+    above_scan, scan = re.split(r"FileScan parquet \[order_id#\d+L,product_id", plan)
+    assert re.search(r"BroadcastHashJoin .*LeftSemi.*_bloom", above_scan.rpartition("Exchange")[2])
+    assert re.search(r"DataFilters: .*order_id#\d+L >= ", scan.partition("\n")[0])
+
+
 def test_top_lists_are_cut_before_they_are_shuffled(spark, sample_dir, plan_of):
     assert "TakeOrderedAndProject" in plan_of(shop.top_sellers(spark, sample_dir))
     per_genre = plan_of(ratings.top_movies_per_genre(spark, sample_dir), "simple")

@@ -7,19 +7,21 @@ from __future__ import annotations
 
 import logging
 import re
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelcart.frames.background import GREY, Remover
+from reelcart.operators.rows import restore_copies
 from reelcart.plans import streams, streams_sql
 from reelcart.sinks.batch_table import BatchTable
-from reelcart.sinks.merge_table import MergeTable, keep_all
+from reelcart.sinks.merge_table import MergeTable
 from reelcart.sources import streams as stream_sources
 from reelcart.sources.streams import read_line_stream, stream_table
 from reelcart.sources.tables import SCHEMAS
-from reelcart.streaming import frames, ratings
+from reelcart.streaming import frames, ratings, shop
 from reelcart.streaming.runner import Destination
 from tests.support import (
     add_file,
@@ -145,7 +147,7 @@ def test_each_text_file_is_a_connection_and_batches_are_logged(spark, tmp_path,
     assert sorted_rows(statuses.groupBy("status").count()) == [("Error", 2), ("Success", 2)]
     written = tmp_path.glob("out/pictures/connection_*/processed_0_a.ppm")
     assert [path.read_bytes() for path in written] == [ppm([[GREY]])] * 2
-    assert re.search(r"batch 0: .*'n_processed': 4", caplog.text)
+    assert re.search(r'batch_0: .*"n_processed": 4', caplog.text)
 
 
 def test_raw_lines_get_unique_ascending_ids_and_the_last_picture_wins(spark, tmp_path):
@@ -167,10 +169,40 @@ def test_raw_lines_get_unique_ascending_ids_and_the_last_picture_wins(spark, tmp
 def test_items_stop_waiting_once_their_order_has_come(spark, awkward_dir, tmp_path):
     for _ in deliveries(awkward_dir, tmp_path / "in", ["shop_orders", "order_items"]):
         streams.stream_late_shipments(spark, str(tmp_path / "in"), str(tmp_path / "out"))
-    waiting = MergeTable(spark, str(tmp_path / "out/early_items"), "order_id bigint", keep_all)
+    columns = f"{SCHEMAS['order_items']}, n_copies bigint"
+    waiting = MergeTable(spark, str(tmp_path / "out/early_items"), columns, shop.still_waiting)
     orphans = """SELECT order_id FROM order_items ANTI JOIN shop_orders USING (order_id)
         WHERE ship_limit_at IS NOT NULL"""
-    assert_matches_sql(waiting.read(), awkward_dir, orphans)
+    assert_matches_sql(restore_copies(waiting.read()).select("order_id"), awkward_dir, orphans)
+
+
+def test_a_batch_writes_only_its_own_changes_to_the_waiting_items(spark, tmp_path):
+    deadline, late = datetime(2024, 1, 1), datetime(2024, 1, 3)
+    items = [(n // 2, 1, "s", None, None, deadline) for n in range(20_000)]
+    add_file(tmp_path, "order_items", items)
+    for order_id in (-1, 5, 6):
+        add_file(tmp_path, "shop_orders", [(order_id, 1, deadline, late)])
+        alerts = streams.stream_late_shipments(spark, str(tmp_path), str(tmp_path / "out"))
+    assert sorted_rows(alerts) == [(5, 1, "s", 2)] * 2 + [(6, 1, "s", 2)] * 2
+    versions = sorted(tmp_path.glob("out/early_items/v*"))
+    assert [len(pq.read_table(version)) for version in versions] == [10_000, 1, 1]
+
+
+def test_each_batch_is_recorded_once_with_its_frames_and_duration(spark, tmp_path):
+    good = message(ppm([[(0, 0, 0)]]))
+    for lines in ([good, good, "torn"], [message(b"?")], None):
+        if lines:
+            add_file(tmp_path, "frame_lines", [(n, 1, line) for n, line in enumerate(lines)])
+        else:
+            for record in ("1", ".1.crc"):
+                (tmp_path / "out/_checkpoints/frame_status/commits" / record).unlink()
+        messages = read_line_stream(spark, f"{tmp_path}/frame_lines.parquet")
+        job = frames.remove_backgrounds(messages, Destination(str(tmp_path / "out")))
+        job.result()
+    records = sorted_rows(job.batches.read())
+    assert [record[:6] for record in records] == [(0, 3, 2, 0, 1, 3), (1, 1, 0, 1, 0, 0)]
+    assert all(started_at and duration > 0 for *_, started_at, duration in records)
+    assert records[1][-1] == job.query.recentProgress[0].batchDuration
 
 
 def test_a_model_that_cannot_load_stops_the_stream(spark, awkward_dir, tmp_path):

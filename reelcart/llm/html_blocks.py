@@ -9,13 +9,13 @@ from typing import NamedTuple
 
 # HTML elements, by what they do to the text in and around them.
 _CONTAINERS = frozenset(
-    "article aside body center dialog div footer form header html main nav section td".split()
+    "article aside body center dialog div footer form header html main menu nav section td".split()
 )
 _BREAKS = _CONTAINERS | frozenset(
     """address blockquote caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6
-    hgroup hr legend li menu ol p pre summary table tbody tfoot th thead tr ul""".split()
+    hgroup hr legend li ol p pre summary table tbody tfoot th thead tr ul""".split()
 )
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_HEADING_LEVELS = {f"h{level}": level for level in range(1, 7)}
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INVISIBLE = frozenset(
     """audio button canvas datalist iframe noembed noframes noscript object script select style
@@ -23,38 +23,31 @@ _INVISIBLE = frozenset(
 )
 # Elements that the next of their kind closes.
 _SELF_ENDING = frozenset("a dd dt li p td th".split())
-
-# Words in an element's name, role, class or id that announce the article or what surrounds it.
-_ARTICLE_WORDS = frozenset("article content entry main post story".split())
-_FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement adverts alert banner breadcrumb breadcrumbs byline
-    comment comments complementary consent contentinfo cookie cookies copyright dialog disqus foot
-    footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup promo
-    recommended related replies reply share sharing sidebar signup social sponsor sponsored
-    subscribe toolbar topbar widget""".split()
-)
-_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# Classes such as "has-sidebar" or "tag-cookies" do not say what the element itself is.
-_DESCRIPTIVE_CLASS = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 class Block(NamedTuple):
-    """A stretch of text between two block-level tags.
-
-    ``container_share`` compares the unlinked words of the element that holds the block with those
-    of the page's fullest such element, and ``with_headline`` tells whether it holds an ``h1``.
-    """
+    """A stretch of text between two block-level tags, with the number of its ``container``."""
 
     text: str
     words: int
     link_density: float
-    heading: bool
-    in_article: bool
-    in_furniture: bool
-    container_share: float
-    with_headline: bool
+    tag: str
+    container: int
+
+    @property
+    def heading(self) -> int:
+        """The level of a heading, and 0 for any other block."""
+        return _HEADING_LEVELS.get(self.tag, 0)
+
+
+class Container(NamedTuple):
+    """An element that groups blocks. The first is the page, and each comes after its ``parent``."""
+
+    parent: int = 0
+    tag: str = ""
+    role: str = ""
+    names: str = ""
 
 
 class _Element(NamedTuple):
@@ -62,59 +55,27 @@ class _Element(NamedTuple):
 
     tag: str = ""
     container: int = 0
-    inner_container: int = 0
     invisible: bool = False
     link: bool = False
-    heading: str = ""
-    article: bool = False
-    furniture: bool = False
-    form: bool = False
-
-    @property
-    def is_furniture(self) -> bool:
-        return self.furniture or self.form
-
-    @property
-    def place(self) -> tuple:
-        return self.container, self.article, self.is_furniture
+    block_tag: str = ""
 
 
-def split_blocks(html: str) -> list[Block]:
-    """Return the blocks that hold text. Tags may be unclosed, stray or cut off."""
+def split_blocks(html: str) -> tuple[list[Block], list[Container]]:
+    """Return the blocks that hold text, and all containers. Tags may be unclosed or stray."""
     parser = _Flattener()
     parser.feed(html)
     parser.close()
     parser.end_block()
-    # Furniture belongs to no container, and nor does the rest of a page that marks its article.
-    bodies = (element for *_, element in parser.blocks if not element.heading)
-    marked = any(element.article and not element.is_furniture for element in bodies)
-    plain_words, headlined = Counter(), set()
-    for _, words, density, element in parser.blocks:
-        if not element.is_furniture and element.article == marked:
-            plain_words[element.place] += words * (1 - density)
-            if element.heading == "h1":
-                headlined.add(element.place)
-    fullest = max([1, *plain_words.values()])
-    return [
-        Block(
-            *measures,
-            heading=bool(element.heading),
-            in_article=element.article,
-            in_furniture=element.is_furniture,
-            container_share=plain_words[element.place] / fullest,
-            with_headline=element.place in headlined,
-        )
-        for *measures, element in parser.blocks
-    ]
+    return parser.blocks, parser.containers
 
 
 class _Flattener(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
-        self.blocks: list[tuple[str, int, float, _Element]] = []
+        self.blocks: list[Block] = []
+        self.containers = [Container()]
         self._stack = [_Element()]
         self._open: Counter[str] = Counter()
-        self._containers = 0
         self._pieces: list[tuple[str, _Element]] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -147,7 +108,8 @@ class _Flattener(HTMLParser):
         if pieces and (words := "".join(text for text, _ in pieces).split()):
             linked = sum(len(text.split()) for text, element in pieces if element.link)
             _, element = max(pieces, key=lambda piece: len(piece[0].strip()))
-            self.blocks.append((" ".join(words), len(words), min(linked / len(words), 1), element))
+            measures = len(words), min(linked / len(words), 1), element.block_tag
+            self.blocks.append(Block(" ".join(words), *measures, element.container))
 
     def _close(self, tag: str) -> None:
         remaining = self._open[tag] - 1
@@ -156,33 +118,16 @@ class _Flattener(HTMLParser):
 
     def _inherit(self, tag: str, attributes: dict[str, str]) -> _Element:
         parent = self._stack[-1]
-        container = inner_container = parent.inner_container
+        container = parent.container
         if tag in _CONTAINERS:
-            inner_container = self._containers = self._containers + 1
-        elif tag not in _BREAKS:
-            container = parent.container
-        hints = _hints(attributes) if attributes and tag not in ("html", "body", "a") else set()
-        is_main = tag == "main" or attributes.get("role") == "main"
-        is_header = (tag == "header" or "header" in hints) and not parent.article
-        furniture = not is_main and (
-            parent.furniture or tag in _FURNITURE_TAGS or not hints.isdisjoint(_FURNITURE_WORDS)
-        )
-        article = not furniture and (is_main or tag == "article" or bool(hints & _ARTICLE_WORDS))
+            names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
+            self.containers.append(Container(container, tag, attributes.get("role", ""), names))
+            container = len(self.containers) - 1
         hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
         return _Element(
             tag,
             container,
-            inner_container,
             invisible=parent.invisible or hidden or tag in _INVISIBLE,
             link=parent.link or (tag == "a" and "href" in attributes),
-            heading=tag if tag in _HEADINGS else "" if tag in _BREAKS else parent.heading,
-            article=parent.article or article,
-            furniture=furniture or (is_header and not article),
-            # Some sites wrap the whole page in a form, so an article inside one is not part of it.
-            form=tag == "form" or (parent.form and not article),
+            block_tag=tag if tag in _BREAKS else parent.block_tag,
         )
-
-
-def _hints(attributes: dict[str, str]) -> set[str]:
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    return {word.lower() for word in _WORD.findall(_DESCRIPTIVE_CLASS.sub("", names))}

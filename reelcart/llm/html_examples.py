@@ -1,22 +1,25 @@
 """A small table of labelled pages, for users who have labelled none of their own.
 
 The pages are made up: common page parts, filled with numbered filler words and put together in
-three styles of markup. The classifier sees only lengths, links and nesting, never the words.
+several styles of markup. The classifier sees only lengths, links and nesting, never the words.
+Names that mislead, such as a wrapper called ``sidebar-right``, occur in every style.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import count
 from random import Random
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-# Parts are marked by HTML5 elements, by telling class names, or not at all.
-_STYLES = ("elements", "classes", "bare")
+# Parts are marked by HTML5 elements, by telling class names, or by names that tell nothing.
+_STYLES = ("elements", "classes", "unknown")
+_MISLEADING = ("layout-sidebar", "share-prices", "related-studies", "menu-open", "cookie-recipes")
 
 
-def example_pages(spark: SparkSession, n_pages: int = 240, seed: int = 0) -> DataFrame:
+def example_pages(spark: SparkSession, n_pages: int = 1500, seed: int = 0) -> DataFrame:
     """Return pages as ``html``, each with the ``main_text`` that should be extracted."""
     random = Random(seed)
     pages = [_Page(random, _STYLES[n % len(_STYLES)]).compose() for n in range(n_pages)]
@@ -30,82 +33,115 @@ class _Page:
         self._main_blocks: list[str] = []
 
     def compose(self) -> dict[str, str]:
-        above = self._some(self._masthead, self._menu, self._notice, self._advert)
-        below = self._some(self._comments, self._sidebar, self._form, self._blurb, self._footer)
-        html = f"<html><body>{above}{self._article()}{below}</body></html>"
-        return {"html": html, "main_text": "\n\n".join(self._main_blocks)}
+        above = self._some(0.6, self._masthead, self._menu, self._notice, self._advert)
+        beside = self._some(0.5, self._comments, self._sidebar, self._advert)
+        below = self._some(0.5, self._form, self._blurb, self._footer)
+        middle = self._wrapped(self._article() + beside, "main")
+        page = self._wrapped(above + middle + below, "form")
+        return {"html": f"<body>{page}</body>", "main_text": "\n\n".join(self._main_blocks)}
 
-    def _some(self, *parts) -> str:
-        return "".join(part() for part in parts if self._random.random() < 0.6)
+    def _happens(self, chance: float) -> bool:
+        return self._random.random() < chance
+
+    def _some(self, chance: float, *parts: Callable[[], str]) -> str:
+        return "".join(part() for part in parts if self._happens(chance))
+
+    def _several(self, part: Callable[[], str], fewest: int, most: int) -> str:
+        return "".join(part() for _ in range(self._random.randint(fewest, most)))
 
     def _words(self, fewest: int, most: int) -> str:
         length = round(fewest * (most / fewest) ** self._random.random())
-        return " ".join(f"w{next(self._serials)}" for _ in range(length))
+        return " ".join([f"w{next(self._serials)}"] * length)
+
+    def _link(self, most_words: int) -> str:
+        return f'<a href="/">{self._words(1, most_words)}</a>'
 
     def _links(self, most_words: int) -> str:
-        items = (self._words(1, most_words) for _ in range(self._random.randint(2, 6)))
-        return "<ul>" + "".join(f'<li><a href="/">{item}</a></li>' for item in items) + "</ul>"
+        return "<ul>" + self._several(lambda: f"<li>{self._link(most_words)}</li>", 2, 6) + "</ul>"
 
     def _box(self, element: str, name: str, content: str) -> str:
-        if self._style == "elements" and element != "div":
-            return f"<{element}>{content}</{element}>"
-        return f'<div class="{"box" if self._style == "bare" else name}">{content}</div>'
+        tag = element if self._style == "elements" else "div"
+        telling = self._style == "classes" or (self._style == "elements" and self._happens(0.6))
+        return f'<{tag} class="{name if telling else "kasten"}">{content}</{tag}>'
+
+    def _wrapped(self, content: str, element: str) -> str:
+        tag = element if self._happens(0.3) else "div"
+        return self._named(tag, content) if self._happens(0.4) else content
+
+    def _named(self, tag: str, content: str) -> str:
+        name = self._random.choice(_MISLEADING) if self._happens(0.4) else "part"
+        return f'<{tag} id="{name}">{content}</{tag}>'
 
     def _main(self, tag: str, fewest: int, most: int) -> str:
         words = self._words(fewest, most).split()
         self._main_blocks.append(" ".join(words))
-        (share,) = self._random.choices([0, self._random.random() * 0.7, 1], [20, 6, 1])
+        (share,) = self._random.choices([0, self._random.random() ** 2 * 0.8, 1], [80, 24, 1])
         if linked := int(len(words) * share):
             words[:linked] = ['<a href="/">', *words[:linked], "</a>"]
         return f"<{tag}>{' '.join(words)}</{tag}>"
 
-    def _article(self) -> str:
-        marked = self._style != "bare"
+    def _passage(self) -> str:
         weights = {
-            lambda: self._main("p", 10, 150): 10,
+            lambda: self._main("p", 10, 150): 12,
             lambda: self._main("p", 1, 10): 3,
-            lambda: self._main("h2", 1, 8): 2,
+            lambda: self._main("h3", 1, 8): 2,
             lambda: self._main("blockquote", 5, 40): 1,
-            lambda: "<ul>" + "".join(self._main("li", 1, 15) for _ in range(3)) + "</ul>": 1,
-            lambda: f"<section>{self._main('p', 1, 150)}</section>": 2 * marked,
-            lambda: self._links(8): 0.5,
-            self._advert: marked,
-            self._form: 0.3,
+            lambda: f"<div>{self._main('pre', 4, 80)}</div>": 1,
+            lambda: f"<ul>{self._several(lambda: self._main('li', 1, 15), 1, 4)}</ul>": 1,
+            lambda: f"<table>{self._several(lambda: self._main('td', 1, 6), 2, 6)}</table>": 0.4,
         }
-        parts = self._random.choices([*weights], [*weights.values()], k=self._random.randint(1, 12))
-        headline = self._main("h1", 1, 14) if self._random.random() < 0.85 else ""
-        return self._box("article", "post", headline + "".join(part() for part in parts))
+        return self._random.choices([*weights], [*weights.values()])[0]()
+
+    def _chapter(self) -> str:
+        tag = "section" if self._happens(0.6) else "div"
+        title = self._main("h2", 1, 8) if tag == "div" or self._happens(0.7) else ""
+        opening = title + self._main("p", 10, 150)
+        return self._named(tag, opening + self._several(self._passage, 0, 2))
+
+    def _article(self) -> str:
+        headline = self._main("h1", 1, 14) if self._happens(0.85) else ""
+        if headline and self._happens(0.25):
+            headline = self._box("header", "title", headline)
+        parts = [self._passage, self._chapter, self._advert, self._form, lambda: self._links(8)]
+        chosen = self._random.choices(parts, [12, 3, 2.5, 0.8, 0.5], k=self._random.randint(-1, 8))
+        opening = self._main("span" if self._happens(0.2) else "p", 1, 150)
+        body = opening + "".join(part() for part in chosen)
+        body = self._named("div", body) if self._happens(0.25) else body
+        ending = self._some(0.15, self._footer, self._comments)
+        name = self._random.choice(_MISLEADING) if self._happens(0.3) else "post"
+        return self._box("article", name, headline + body + ending)
 
     def _masthead(self) -> str:
         tag = self._random.choice(["h1", "h2", "div"])
         name_and_motto = f"<{tag}>{self._words(1, 3)}</{tag}><p>{self._words(2, 9)}</p>"
-        return self._box("header", "header", name_and_motto)
+        return self._box("header", "banner", name_and_motto)
 
     def _menu(self) -> str:
         return self._box("nav", "menu", self._links(3))
 
     def _notice(self) -> str:
-        return self._box("div", "cookie-notice", f'<p>{self._words(8, 40)} <a href="/">OK</a></p>')
+        return self._box("div", "cookie-notice", f"<p>{self._words(8, 60)} {self._link(2)}</p>")
 
     def _advert(self) -> str:
-        return self._box("div", "ad", self._words(2, 30 if self._style == "bare" else 120))
+        text = f"{self._words(2, 100)} {self._some(0.6, lambda: self._link(5))}"
+        return self._box("div", "ad", f"<p>{text}</p>" if self._happens(0.5) else text)
 
     def _blurb(self) -> str:
-        return f"<div><p>{self._words(2, 20 if self._style == 'bare' else 90)}</p></div>"
+        return f"<div><p>{self._words(2, 30)}</p></div>"
 
     def _sidebar(self) -> str:
-        about = f"<h3>{self._words(1, 3)}</h3><p>{self._words(8, 40)}</p>"
+        about = f"<h3>{self._words(1, 3)}</h3><p>{self._words(8, 60)}</p>"
         return self._box("aside", "sidebar", about + self._links(9))
 
     def _comments(self) -> str:
-        comments = "".join(
-            f'<div><p><a href="/">{self._words(1, 2)}</a></p><p>{self._words(3, 60)}</p></div>'
-            for _ in range(self._random.randint(1, 4))
-        )
-        return self._box("div", "comments", f"<h3>{self._words(1, 3)}</h3>{comments}")
+        author = self._link if self._happens(0.7) else lambda most: self._words(1, most)
+        thread = self._several(lambda: f"<div><p>{author(3)}<p>{self._words(3, 90)}</div>", 1, 4)
+        title = self._some(0.7, lambda: f"<h3>{self._words(1, 3)}</h3>")
+        return self._box("section", "comments", title + thread)
 
     def _form(self) -> str:
-        return f"<form><p>{self._words(4, 25)}</p><label>{self._words(1, 3)}</label><input></form>"
+        return f"<form><p>{self._words(4, 90)}</p><label>{self._words(1, 3)}</label><input></form>"
 
     def _footer(self) -> str:
-        return self._box("footer", "footer", f"<p>{self._words(3, 30)}</p>{self._links(2)}")
+        links = self._some(0.6, lambda: self._links(2))
+        return self._box("footer", "footer", f"<p>{self._words(3, 30)}</p>{links}")

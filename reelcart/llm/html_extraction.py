@@ -1,42 +1,33 @@
 """The main text of web pages, from shallow features of flat blocks (Kohlschütter et al., 2010).
 
 A decision tree tells content from boilerplate by the word count and link density of each block and
-its two neighbours, and by what the enclosing markup announces. The trained tree becomes a column
-expression over each page's list of blocks, so no block is ever shuffled.
+its two neighbours, and of the containers around them (see ``html_features``). Pages are split and
+classified in the tasks that scan them, so no block is ever shuffled.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelcart.llm.batches import clean_text, unused_name, with_computed
+from reelcart.llm.batches import clean_text, with_computed
 from reelcart.llm.html_blocks import split_blocks
+from reelcart.llm.html_features import Features, block_features
+from reelcart.operators.resources import map_rows
 from reelcart.workspace import materialize
 
 BLOCK_SEPARATOR = "\n\n"
-FEATURES = (
-    "words",
-    "link_density",
-    "previous_words",
-    "previous_link_density",
-    "next_words",
-    "next_link_density",
-    "heading",
-    "in_article",
-    "in_furniture",
-    "container_share",
-    "with_headline",
-    "page_has_article",
-)
-_PAGE = """struct<has_article: boolean, blocks: array<struct<
-    text: string, words: int, link_density: double, heading: boolean, in_article: boolean,
-    in_furniture: boolean, container_share: double, with_headline: boolean>>>"""
+# Up to the square of this many blocks, Spark draws no sample, so any cluster learns the same tree.
+_BINS = 256
+# A node in Spark's description of a tree, which lists them depth first.
+_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 
 class Split(NamedTuple):
@@ -53,30 +44,30 @@ def train_block_tree(
     *,
     html: str = "html",
     main_text: str = "main_text",
-    max_depth: int = 7,
-    min_blocks_per_leaf: int = 10,
+    max_depth: int = 12,
+    min_blocks_per_leaf: int = 8,
 ) -> Split | bool:
     """Learn from pages whose ``main_text`` lists their content blocks, with blank lines between.
 
     Pages with a null ``main_text`` are ignored. Without any labelled block, the tree keeps all.
     """
-    pages = labelled.select(html, main_text).toDF("html", "main_text").dropna()
-    page, wanted = F.col("page"), F.split("main_text", BLOCK_SEPARATOR)
 
-    def example(block: Column, number: Column) -> Column:
-        features = F.array(*(_feature(name, page, number) for name in FEATURES))
-        label = F.array_contains(wanted, block["text"]).cast("double")
-        return F.struct(features.alias("features"), label.alias("label"))
+    def examples(pages: Iterator[dict]) -> Iterator[tuple]:
+        for page in pages:
+            wanted = set(page["main_text"].split(BLOCK_SEPARATOR))
+            for text, features in _described_blocks(page["html"]):
+                yield [*map(float, features)], float(text in wanted)
 
-    examples = F.inline(F.transform(page["blocks"], example))
-    blocks = materialize(_with_blocks(pages, "html", "page").select(examples))
+    pages = labelled.select(clean_text(html), F.make_valid_utf8(main_text))
+    pages = pages.toDF("html", "main_text").dropna()
+    blocks = materialize(map_rows(pages, examples, "features array<double>, label double"))
     if blocks.isEmpty():
         return True
     learner = DecisionTreeClassifier(
-        maxDepth=max_depth, minInstancesPerNode=min_blocks_per_leaf, seed=0
+        maxDepth=max_depth, minInstancesPerNode=min_blocks_per_leaf, maxBins=_BINS, seed=0
     )
     model = learner.fit(blocks.withColumn("features", array_to_vector("features")))
-    return _plain_tree(model._call_java("rootNode"))
+    return _plain_tree(_NODE.finditer(model.toDebugString))
 
 
 def extract_main_text(pages: DataFrame, tree: Split | bool, *, html: str = "html") -> DataFrame:
@@ -86,47 +77,32 @@ def extract_main_text(pages: DataFrame, tree: Split | bool, *, html: str = "html
     styles, comments, form controls and hidden elements give no text. A page that is null, empty or
     without content gets the empty text. Rows are independent, so repeats get the same result.
     """
-    name = unused_name(pages, "page")
-    page = F.col(name)
-
-    def is_content(node: Split | bool, number: Column) -> Column:
-        if not isinstance(node, Split):
-            return F.lit(node)
-        at_most = _feature(node.feature, page, number) <= node.threshold
-        return F.when(at_most, is_content(node.at_most, number)).otherwise(
-            is_content(node.above, number)
-        )
-
-    content = F.filter(page["blocks"], lambda _, number: is_content(tree, number))
-    return (
-        _with_blocks(pages, html, name)
-        .withColumn("text", F.array_join(content["text"], BLOCK_SEPARATOR))
-        .withColumn("n_chars", F.length("text").cast("bigint"))
-        .drop(name)
-    )
 
+    def main_text(page: str) -> str:
+        blocks = _described_blocks(page)
+        return BLOCK_SEPARATOR.join(text for text, features in blocks if _decide(tree, features))
 
-def _with_blocks(pages: DataFrame, html: str, output: str) -> DataFrame:
     def compute(portion: pa.Array) -> tuple:
-        split = map(split_blocks, portion.to_pylist())
-        return ([(any(block.in_article for block in blocks), blocks) for blocks in split],)
+        texts = [*map(main_text, portion.to_pylist())]
+        return texts, [*map(len, texts)]
+
+    return with_computed(pages, clean_text(html), compute, "text string, n_chars bigint")
+
 
-    return with_computed(pages, clean_text(html), compute, f"{output} {_PAGE}")
+def _described_blocks(page: str) -> Iterator[tuple[str, Features]]:
+    blocks, containers = split_blocks(page)
+    return zip((block.text for block in blocks), block_features(blocks, containers))
 
 
-def _feature(name: str, page: Column, number: Column) -> Column:
-    """Return a feature of a page's block ``number``. A neighbour that is missing counts as 0."""
-    if name == "page_has_article":
-        return page["has_article"].cast("double")
-    for prefix, step in (("previous_", -1), ("next_", 1)):
-        if name.startswith(prefix):
-            name, number = name.removeprefix(prefix), number + step
-    return F.coalesce(F.get(page["blocks"], number)[name].cast("double"), F.lit(0.0))
+def _decide(node: Split | bool, features: Features) -> bool:
+    while isinstance(node, Split):
+        node = node.at_most if getattr(features, node.feature) <= node.threshold else node.above
+    return node
 
 
-def _plain_tree(node) -> Split | bool:
-    if node.numDescendants() == 0:
-        return node.prediction() == 1
-    split = node.split()
-    branches = _plain_tree(node.leftChild()), _plain_tree(node.rightChild())
-    return Split(FEATURES[split.featureIndex()], split.threshold(), *branches)
+def _plain_tree(nodes: Iterator[re.Match]) -> Split | bool:
+    feature, threshold, prediction = next(nodes).groups()
+    if prediction:
+        return float(prediction) == 1
+    branches = _plain_tree(nodes), _plain_tree(nodes)
+    return Split(Features._fields[int(feature)], float(threshold), *branches)

@@ -8,10 +8,12 @@ import re
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from reelcart.llm.html_blocks import split_blocks
 from reelcart.llm.html_examples import example_pages
 from reelcart.llm.html_extraction import Split, extract_main_text, train_block_tree
+from reelcart.llm.html_features import block_features
 from reelcart.llm.tables import read_table
 from tests.llm.support import prose
 from tests.support import frame, rows_of
@@ -53,12 +55,15 @@ def test_blocks_hold_visible_text_only():
         "<p> A&amp;B \n&#233;&nbsp;<b>bo</b>ld<br>next<p hidden>no<p>1 &lt; 2 <button>no</button>"
         '</span><div style="display: none"><p>no</p></div><div>cut off'
     )
-    assert [block.text for block in split_blocks(page)] == ["A&B é bold next", "1 < 2", "cut off"]
+    blocks, _ = split_blocks(page)
+    assert [block.text for block in blocks] == ["A&B é bold next", "1 < 2", "cut off"]
 
 
 @given(st.lists(st.sampled_from("< > </ <! <![ -- p div a & &# x \" ' = /".split() + [" "])))
 def test_any_tag_soup_gives_trimmed_blocks(pieces):
-    for block in split_blocks("".join(pieces)):
+    blocks, containers = split_blocks("".join(pieces))
+    assert len([*block_features(blocks, containers)]) == len(blocks)
+    for block in blocks:
         assert block.text.split(" ") == block.text.split() and 0 <= block.link_density <= 1
 
 
@@ -76,6 +81,35 @@ def test_layouts_that_the_tree_never_saw(spark, tree):
     assert texts == [STORY] * len(LAYOUTS)
 
 
+def test_misleading_and_unknown_names_change_nothing(spark, tree):
+    wrappers = ['div class="content-sidebar-wrap"', 'div class="layout sidebar-right"', "form"]
+    articles = [f"<article>{BODY}</article>", f"<div>{BODY}</div>"]
+    layouts = [f"<nav>{LINKS}</nav><{tag}>{article}" for tag in wrappers for article in articles]
+    advert = f'<div class="werbung">{prose(4, 12)} <a href="/">Jetzt kaufen</a></div>'
+    comment = f'<div><p><a href="/">Anna</a></p><p>{prose(5, 40)}</p></div>'
+    foreign = f'{advert}<div class="kommentare">{comment * 2}</div>'
+    layouts += [f'<article class="post comments-open">{BODY}</article>{foreign}']
+    layouts += [f"<article>{BODY}{foreign}</article>", f"<div>{BODY}</div>{foreign}"]
+    expected = dict.fromkeys(layouts, STORY)
+    more = prose(6, 45)
+    for name in ("related-work", "social-history"):
+        chapter = f'<section id="{name}"><h2>Title</h2><p>{more}</p></section>'
+        expected[f"<article>{BODY}{chapter}</article>"] = [*STORY, "Title", more]
+    code = f'<pre><code><span class="token comment">{more}</span></code></pre>'
+    expected[f"<article>{BODY}{code}</article>"] = [*STORY, more]
+    pages = extract_main_text(frame(spark, [(page,) for page in expected], "html string"), tree)
+    assert {page.html: page.text.split("\n\n") for page in pages.collect()} == expected
+
+
+def test_held_out_pages_are_extracted_without_their_classes_and_ids(spark, tree):
+    unnamed = F.regexp_replace("html", ' (class|id)="[^"]*"', "")
+    pages = extract_main_text(example_pages(spark, seed=1).withColumn("html", unnamed), tree)
+    found, wanted = (F.split(name, "\n\n") for name in ("text", "main_text"))
+    sizes = (F.sum(F.size(blocks)) for blocks in (F.array_intersect(found, wanted), found, wanted))
+    right, n_found, n_wanted = pages.agg(*sizes).first()
+    assert right / n_found > 0.95 and right / n_wanted > 0.95
+
+
 def test_held_out_pages_are_classified_by_lengths_and_links(spark, tree):
     right = total = 0
     for page in extract_main_text(example_pages(spark, seed=1), tree).collect():

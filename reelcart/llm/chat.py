@@ -3,21 +3,34 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Collection, Iterator
-from itertools import groupby, islice
+from collections.abc import Collection, Iterator, Sequence
+from itertools import groupby
+from math import isqrt
 from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelcart.llm.batches import clean_text, prepare_tasks
-from reelcart.llm.chat_templates import Template, Turn, parse_tagged, render, tagged, unescape
+from reelcart.llm.chat_templates import (
+    Rendering,
+    Span,
+    Template,
+    Turn,
+    join_renderings,
+    parse_tagged,
+    render,
+    tagged,
+    unescape,
+)
 from reelcart.operators.joins import enrich
-from reelcart.operators.ordered import running_total
+from reelcart.operators.ordered import number_rows
 from reelcart.operators.resources import map_rows
+from reelcart.operators.rows import shuffle_partitions
 from reelcart.workspace import materialize
 
-_EXAMPLE = """conv_id bigint, first_turn bigint, whole boolean, formatted string,
+_RENDERED = """share int, formatted string,
     spans array<struct<
         role: string, loss: boolean, start: int, end: int, text_start: int, text_end: int>>,
     rewritten_at int"""
@@ -30,94 +43,95 @@ def format_conversations(
     template: Template = tagged,
     *,
     loss_roles: Collection[str] = ("assistant",),
-    max_turns: int = 128,
+    by: Sequence[str] = ("conv_id",),
+    turns_per_task: int = 512,
 ) -> DataFrame:
-    """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` into training examples.
+    """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``, one example per conversation.
 
-    An example has ``conv_id``, the ``formatted`` text, one of ``spans`` per turn and
+    An example has the columns ``by``, the ``formatted`` text, one of ``spans`` per turn and
     ``rewritten_at``; see ``chat_templates``. The loss mask is the text of spans marked ``loss``.
 
-    A conversation is one example, marked ``whole``, if it has at most ``max_turns`` turns. A
-    longer one becomes consecutive examples of at most that many, which different tasks render; no
-    turn is lost. ``first_turn`` is an example's position in its conversation, counted from 0.
+    Rendering all prefixes is quadratic work. For a conversation of over ``turns_per_task`` turns,
+    ranges of them go to different tasks, which changes no result. An example is one row, so a
+    conversation too large for that must first go through :func:`cut_conversations`.
 
     Null roles and texts are empty. Null turn numbers come last, ties are ordered by role and text,
     and repeated rows are repeated turns. Null ids are one conversation. Other columns are ignored.
     """
-    prepare_tasks(turns.sparkSession)
-    turn = F.struct(F.isnull("turn"), "turn").alias("turn")
-    cleaned = (clean_text(name).alias(name) for name in ("role", "text"))
-    rows = turns.select(F.struct("conv_id").alias("conv"), turn, *cleaned)
-    stretches = materialize(_stretches(rows, max_turns))
-
-    def examples(sorted_rows: Iterator[dict]) -> Iterator[tuple]:
-        for (conv, stretch), group in groupby(sorted_rows, itemgetter("conv", "stretch")):
-            position = stretch or 0
-            while part := [Turn(row["role"], row["text"]) for row in islice(group, max_turns)]:
-                rendering = render(template, part, loss_roles)
-                yield conv["conv_id"], position, stretch is None, *rendering
-                position += len(part)
-
-    in_order = (
-        enrich(rows, stretches, ["conv", "turn"], "left")
-        .repartition("conv", "stretch")
-        .sortWithinPartitions("conv", "stretch", "turn", "role", "text")
-    )
-    return map_rows(in_order.drop("turn"), examples, _EXAMPLE)
+    spark = turns.sparkSession
+    prepare_tasks(spark)
+    rows = turns.select(F.struct(*by).alias("conv"), *_turn_columns())
+    layout = T.StructType([rows.schema["conv"], *T.StructType.fromDDL(_RENDERED)])
+
+    def render_shares(sorted_rows: Iterator[dict]) -> Iterator[tuple]:
+        shares = groupby(sorted_rows, itemgetter("conv", "share", "n_shares"))
+        for (conv, share, n_shares), group in shares:
+            said = [Turn(row["role"], row["text"]) for row in group]
+            # Later prefixes are longer, so later shares have fewer of them.
+            ends = (isqrt(len(said) ** 2 * edge // n_shares) for edge in (share, share + 1))
+            formatted, *found = render(template, said, loss_roles, range(*ends))
+            yield conv, share, None if share else formatted, *found
+
+    def rendered(shares: DataFrame) -> DataFrame:
+        dealt = shares.repartition(shuffle_partitions(spark), "conv", "share")
+        in_order = dealt.sortWithinPartitions("conv", "share", *_turn_order())
+        return map_rows(in_order, render_shares, layout)
+
+    n_shares = F.least(F.ceil(F.count("*") / turns_per_task), F.lit(shuffle_partitions(spark)))
+    sizes = rows.groupBy("conv").agg(n_shares.cast("int").alias("n_shares"))
+    long = materialize(sizes.where("n_shares > 1"))
+    short = enrich(rows, long, "conv", "anti")
+    whole = rendered(short.withColumns({"share": F.lit(0), "n_shares": F.lit(1)}))
+    share = F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1))
+    parts = rendered(enrich(rows, long, "conv").withColumn("share", share)).repartition("conv")
+    joined = map_rows(parts.sortWithinPartitions("conv", "share"), _join_shares, layout)
+    return whole.union(joined).select("conv.*", *Rendering._fields)
+
+
+def cut_conversations(turns: DataFrame, max_turns: int) -> DataFrame:
+    """Number the turns' ``part`` of at most ``max_turns``, to format ``by=["conv_id", "part"]``.
+
+    A later part begins without the turns that led up to it.
+    """
+    rows = turns.select("conv_id", *_turn_columns())
+    numbered = number_rows(rows, "part", _turn_order(), ["conv_id"])
+    return numbered.withColumn("part", F.floor(F.col("part") / max_turns))
 
 
 def read_back(examples: DataFrame) -> DataFrame:
-    """Parse examples of the default template again, and sum up each conversation.
+    """Parse examples of the default template again, and sum up each where it lies.
 
     ``turns_sha256`` digests role, line break, text and line break of each of the ``n_turns``.
     ``loss_sha256`` digests the ``loss_chars`` code points under the loss mask, unescaped. Equal
     digests of the source rows prove that formatting lost and changed nothing.
-
-    Whole conversations are digested where they lie. Only the examples of longer ones are
-    shuffled, and pass through the digest one after another.
     """
     prepare_tasks(examples.sparkSession)
+    return map_rows(examples, lambda rows: map(_digest, rows), _DIGESTS)
+
+
+def _turn_columns() -> list:
+    return ["turn", *(clean_text(name).alias(name) for name in ("role", "text"))]
+
+
+def _turn_order() -> list:
+    return [F.asc_nulls_last("turn"), "role", "text"]
+
+
+def _join_shares(rows: Iterator[dict]) -> Iterator[tuple]:
+    for conv, shares in groupby(rows, itemgetter("conv")):
+        parts = [
+            Rendering(row["formatted"], [Span(**one) for one in row["spans"]], row["rewritten_at"])
+            for row in shares
+        ]
+        yield conv, 0, *join_renderings(parts)
+
 
-    def digest_whole(rows: Iterator[dict]) -> Iterator[tuple]:
-        for row in rows:
-            done, waiting = (_digest(row["conv_id"], [row]), None) if row["whole"] else (None, row)
-            yield row["conv_id"], row["first_turn"], done, waiting
-
-    def digest_rest(rows: Iterator[dict]) -> Iterator[tuple]:
-        for (conv_id, done), group in groupby(rows, itemgetter("conv_id", "done")):
-            yield tuple(done.values()) if done else _digest(conv_id, (r["waiting"] for r in group))
-
-    either = f"done struct<{_DIGESTS}>, waiting struct<{_EXAMPLE}>"
-    partly = map_rows(examples, digest_whole, f"conv_id bigint, first_turn bigint, {either}")
-    in_order = partly.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
-    return map_rows(in_order, digest_rest, _DIGESTS)
-
-
-def _stretches(rows: DataFrame, max_turns: int) -> DataFrame:
-    """Give each turn number of a long conversation the position at which its stretch starts."""
-    long = rows.groupBy("conv").count().where(F.col("count") > max_turns)
-    counts = enrich(rows.groupBy("conv", "turn").count(), long, "conv", "semi")
-    totals = running_total(materialize(counts), "count", "total", ["turn"], ["conv"])
-    position = F.col("total") - F.col("count")
-    placed = totals.withColumns({"position": position, "part": F.floor(position / max_turns)})
-    starts = placed.groupBy("conv", "part").agg(F.min("position").alias("stretch"))
-    return placed.join(starts, ["conv", "part"]).select("conv", "turn", "stretch")
-
-
-def _digest(conv_id: int | None, examples: Iterator[dict]) -> tuple:
-    of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
-    n_turns = loss_chars = formatted_chars = 0
-    rewritten = False
-    for example in examples:
-        formatted = example["formatted"]
-        for role, text in parse_tagged(formatted):
-            of_turns.update(f"{role}\n{text}\n".encode())
-            n_turns += 1
-        for span in filter(itemgetter("loss"), example["spans"]):
-            text = unescape(formatted[span["text_start"] : span["text_end"]])
-            of_loss.update(text.encode())
-            loss_chars += len(text)
-        formatted_chars += len(formatted)
-        rewritten |= example["rewritten_at"] is not None
-    digests = n_turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest()
-    return conv_id, *digests, formatted_chars, rewritten
+def _digest(example: dict) -> tuple:
+    formatted = example["formatted"]
+    turns = parse_tagged(formatted)
+    said = "".join(f"{role}\n{text}\n" for role, text in turns)
+    masked = filter(itemgetter("loss"), example["spans"])
+    learned = "".join(unescape(formatted[span["text_start"] : span["text_end"]]) for span in masked)
+    of_said, of_learned = (hashlib.sha256(text.encode()).hexdigest() for text in (said, learned))
+    figures = len(turns), of_said, len(learned), of_learned, len(formatted)
+    return example["conv_id"], *figures, example["rewritten_at"] is not None

@@ -44,31 +44,40 @@ class Rendering(NamedTuple):
     rewritten_at: int | None
 
 
-def render(template: Template, turns: Sequence[Turn], loss_roles: Collection[str]) -> Rendering:
-    """Format a conversation and locate its turns.
+def render(
+    template: Template,
+    turns: Sequence[Turn],
+    loss_roles: Collection[str],
+    numbers: range | None = None,
+) -> Rendering:
+    """Format a conversation and locate its turns: all of them, or those with some ``numbers``.
 
     If history is rewritten, turns have no ``start`` and ``end``. Their texts are then located in
     the final output; a text that the template leaves out gets an empty span.
     """
-    spans, output = [], ""
-    for number, turn in enumerate(turns):
-        previous, output = output, template(turns[: number + 1])
+    numbers = range(len(turns)) if numbers is None else numbers
+    final, output = (template(part) if part else "" for part in (turns, turns[: numbers.start]))
+    spans, rewrites = [], []
+    for number in numbers:
+        prefix, role = turns[: number + 1], turns[number].role
+        previous, output = output, final if len(prefix) == len(turns) else template(prefix)
         if not output.startswith(previous):
-            return _render_rewritten(template, turns, loss_roles, number)
-        text = _locate_text(template, turns[: number + 1], number, output, len(previous))
-        spans.append(Span(turn.role, turn.role in loss_roles, len(previous), len(output), *text))
-    return Rendering(output, spans, None)
-
-
-def _render_rewritten(
-    template: Template, turns: Sequence[Turn], loss_roles: Collection[str], rewritten_at: int
-) -> Rendering:
-    output = template(turns)
-    spans = [
-        Span(role, role in loss_roles, None, None, *_locate_text(template, turns, n, output, 0))
-        for n, (role, _) in enumerate(turns)
-    ]
-    return Rendering(output, spans, rewritten_at)
+            rewrites.append(number)
+        if output.startswith(previous) and final.startswith(output):
+            text = _locate_text(template, prefix, number, output, len(previous))
+        else:
+            text = _locate_text(template, turns, number, final, 0)
+        spans.append(Span(role, role in loss_roles, len(previous), len(output), *text))
+    return join_renderings([Rendering(final, spans, min(rewrites, default=None))])
+
+
+def join_renderings(parts: Sequence[Rendering]) -> Rendering:
+    """Put together what :func:`render` found in consecutive ranges. The first has the text."""
+    spans = [span for part in parts for span in part.spans]
+    rewrites = [part.rewritten_at for part in parts if part.rewritten_at is not None]
+    if rewrites:
+        spans = [span._replace(start=None, end=None) for span in spans]
+    return Rendering(parts[0].formatted, spans, min(rewrites, default=None))
 
 
 def _locate_text(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from hashlib import sha256
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -80,9 +81,25 @@ def test_a_huge_conversation_is_spread_over_tasks_and_loses_no_turn(spark, like_
     turns = [Turn("assistant", f"{n:04}") for n in range(1000)]
     rows = [(1, 7 * min(n // 3, 300), *turn) for n, turn in enumerate(turns)]
     table = frame(spark, rows[::-1], SCHEMAS["conversations"])
-    examples = chat.format_conversations(table, max_turns=16)
-    parts = examples.selectExpr("first_turn", "size(spans)", "spark_partition_id()").collect()
-    starts, sizes, tasks = zip(*sorted(parts))
-    assert max(sizes) <= 16 and len(set(tasks)) > 4
-    assert [sum(sizes[:n]) for n in range(len(sizes))] == list(starts)
-    assert sorted_rows(chat.read_back(examples)) == [digests(1, turns)]
+    whole = chat.format_conversations(table, turns_per_task=100)
+    assert sorted_rows(chat.read_back(whole)) == [digests(1, turns)]
+    examples = chat.format_conversations(chat.cut_conversations(table, 16), by=["conv_id", "part"])
+    parts = examples.selectExpr("part", "formatted", "spark_partition_id()").collect()
+    _, texts, tasks = zip(*sorted(parts))
+    assert list(texts) == [tagged(turns[first : first + 16]) for first in range(0, 1000, 16)]
+    assert len(set(tasks)) > 4
+
+
+@pytest.mark.parametrize("turns_per_task", [30, 512])
+def test_a_late_rewrite_is_found_however_the_prefixes_are_dealt(spark, turns_per_task):
+    def forgetful(turns):
+        return "".join(f"[{role}] {text}\n" for role, text in turns[-150:])
+
+    turns = [Turn(("user", "assistant")[n % 2], f"text {n}") for n in range(201)]
+    table = frame(spark, [(1, n, *turn) for n, turn in enumerate(turns)], SCHEMAS["conversations"])
+    examples = chat.format_conversations(table, forgetful, turns_per_task=turns_per_task)
+    (example,) = examples.collect()
+    assert (example.formatted, example.rewritten_at) == (forgetful(turns), 150)
+    texts = [example.formatted[span.text_start : span.text_end] for span in example.spans]
+    assert texts == [""] * 51 + [turn.text for turn in turns[51:]]
+    assert {span.start for span in example.spans} == {None}

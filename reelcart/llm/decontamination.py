@@ -6,7 +6,7 @@ by Myers' bit-parallel edit distance (1999). No occurrence within the budget can
 
 Edits insert, delete or replace one word. Words are runs of letters and digits without regard to
 case, so changed spacing, punctuation and markup signs cost nothing. The benchmark is sent to the
-tasks in blocks of bounded size, and the documents are never shuffled.
+tasks in blocks of bounded size. Of all blocks but the last, only the hits are stored.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 
 from reelcart.llm.batches import clean_text, offsets_of, unused_name, with_computed
 from reelcart.llm.features import MULTIPLIER, Characters, hash_spans
+from reelcart.operators.joins import enrich
+from reelcart.operators.rows import union_all
 from reelcart.workspace import materialize
 
 _LEAKS = "array<struct<item_id: bigint, edits: int, start: int, end: int>>"
@@ -49,7 +51,7 @@ def mark_leaks(
     text: str = "text",
     output: str = "leaks",
     error_rate: float = 0.2,
-    min_words: int = 5,
+    min_words: int = 1,
     block_chars: int = 1 << 23,
 ) -> DataFrame:
     """Add ``output``: one :class:`Leak` for each item (``item_id``, ``text``) that a text holds.
@@ -58,23 +60,30 @@ def mark_leaks(
     occurrences the first is reported. Each block of ``block_chars`` characters of items costs one
     pass over the documents.
 
-    Null and empty texts hold no item. Null items and those of fewer than ``min_words`` words match
-    nothing, as they would turn up by chance. Repeated items are reported once, and repeated
-    documents each. With an empty benchmark all lists are empty.
+    Null and empty texts hold no item. Every item with a word is looked for, unless ``min_words``
+    asks for more. Repeated items are reported once, and repeated documents each. With an empty
+    benchmark all lists are empty.
     """
     if not 0 <= error_rate < 1 or min_words < 1:
         raise ValueError("error_rate must be at least 0 and below 1, and min_words positive")
-    found = unused_name(docs, "found")
-    in_block = unused_name(docs, "in_block")
-    marked = docs.withColumn(found, F.array().cast(_LEAKS))
-    for number, items in enumerate(_blocks(benchmark, block_chars)):
-        if number:
-            marked = materialize(marked)
+    found, earlier, digest = (unused_name(docs, stem) for stem in ("found", "earlier", "digest"))
+
+    def search(rows: DataFrame, items: list) -> DataFrame:
         index = docs.sparkSession.sparkContext.broadcast(PieceIndex(items, error_rate, min_words))
-        search = partial(_search, index)
-        marked = with_computed(marked, clean_text(text), search, f"{in_block} {_LEAKS}")
-        marked = marked.withColumn(found, F.concat(found, in_block)).drop(in_block)
-    return marked.withColumn(output, F.sort_array(found)).drop(found)
+        return with_computed(rows, clean_text(text), partial(_search, index), f"{found} {_LEAKS}")
+
+    identified = docs.withColumn(digest, F.sha2(clean_text(text), 256))
+    marked, hits = identified.withColumn(found, F.array().cast(_LEAKS)), []
+    for items, following in pairwise(chain(_blocks(benchmark, block_chars), [None])):
+        marked = search(identified, items)
+        if following:
+            leaking = marked.where(F.size(found) > 0)
+            hits.append(materialize(leaking.select(digest, F.explode(found).alias(found))))
+    if hits:
+        by_text = union_all(hits).groupBy(digest).agg(F.collect_set(found).alias(earlier))
+        marked = enrich(marked, by_text, digest, "left")
+        marked = marked.withColumn(found, F.coalesce(F.concat(found, earlier), found))
+    return marked.withColumn(output, F.sort_array(found)).drop(found, earlier, digest)
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, **options: object) -> DataFrame:

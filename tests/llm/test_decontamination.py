@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from random import Random
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -60,7 +62,7 @@ def test_odd_rows_and_several_blocks(spark):
     first, second = prose(1, 20), prose(2, 20)
     at_budget = " ".join("x" if n % 5 == 2 else word for n, word in enumerate(first.split()))
     over_budget = " ".join("x" if n % 4 == 2 else word for n, word in enumerate(first.split()))
-    items = [(1, first), (1, first), (None, second), (3, None), (4, ""), (5, "x")]
+    items = [(1, first), (1, first), (None, second), (3, None), (4, ""), (5, "?!")]
     benchmark = frame(spark, items, SCHEMAS["benchmark"])
     clean = [(1, None, "a"), (2, "", "b"), (3, over_budget, "c"), (3, over_budget, "c")]
     leaking = [(None, at_budget, "d"), (5, f"{prose(3, 200_000)} {second} {first}", "e")]
@@ -72,3 +74,27 @@ def test_odd_rows_and_several_blocks(spark):
     assert rows_of(decontaminate(docs, benchmark)) == clean
     assert decontaminate(docs, benchmark.limit(0)).count() == 6
     assert decontaminate(docs.limit(0), benchmark).collect() == []
+
+
+def test_short_items_are_caught_exactly(spark):
+    # The canary string is made up for the test.
+    items = [(1, "canary 26b5c67b86e14d1a9f3e"), (2, "Zyzzyva")]
+    benchmark = frame(spark, items, SCHEMAS["benchmark"])
+    docs = frame(spark, [(1, items[0][1]), (2, "a zyzzyva!"), (3, "a canary sings")], DOCS)
+    assert rows_of(decontaminate(docs, benchmark)) == [(3, "a canary sings")]
+    assert decontaminate(docs, benchmark, min_words=2).count() == 2
+
+
+def test_any_number_of_blocks_finds_what_comparing_everything_finds(spark, like_a_cluster):
+    random = Random(0)
+    items = [random.choices("abcd", k=random.randint(3, 12)) for _ in range(12)]
+    texts = [random.choices("abcd", k=random.randint(0, 40)) for _ in range(60)] * 2
+    benchmark = frame(spark, [*enumerate(map(" ".join, items))], SCHEMAS["benchmark"])
+    docs = frame(spark, [*enumerate(map(" ".join, texts))], DOCS)
+    expected = [
+        [n for n, item in enumerate(items) if min(edits_by_end(item, text)) <= len(item) // 5]
+        for text in texts
+    ]
+    for block_chars in (300, 10_000):
+        marked = mark_leaks(docs, benchmark, block_chars=block_chars)
+        assert sorted_rows(marked.select("doc_id", "leaks.item_id")) == [*enumerate(expected)]

@@ -6,14 +6,17 @@ run are sure to select the same line. Positions are joined on their fingerprints
 has a match is extended both ways to the windows that selected it. An extension is compared only
 with the earliest one of the same content, so a line that a third of all documents share makes no
 pairs. Overlapping extensions add up to the whole repeated run.
+
+Each line is also a window by itself, which counts only if it has many copies.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from collections.abc import Iterator
-from itertools import accumulate
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,10 +29,11 @@ from reelcart.workspace import materialize
 
 # A selected line, the hashes around it, and the windows in which it is the minimum. A window is a
 # slice of the hashes, and covers the text's lines from `first_line` to `last_line`.
+# It counts as repeated from `needed` copies on.
 _POSITIONS = """positions array<struct<
     fingerprint: bigint,
     around: array<bigint>,
-    windows: array<struct<skip: int, size: int, first_line: int, last_line: int>>>>"""
+    windows: array<struct<skip: int, size: int, first_line: int, last_line: int, needed: int>>>>"""
 
 
 def remove_repeated_lines(
@@ -39,13 +43,15 @@ def remove_repeated_lines(
     text: str = "text",
     min_lines: int = 3,
     min_words: int = 50,
+    min_copies: int | None = 5,
 ) -> DataFrame:
     """Delete from ``text`` each run of lines that occurs earlier, and add ``n_removed_lines``.
 
     A run counts if it has ``min_lines`` lines or ``min_words`` words, so one long paragraph is
-    enough. Earlier means under a lower key, or starting further up in the same text. Lines are
-    compared by 64-bit hashes, without the white space around them. Blank lines do not count and
-    do not interrupt a run; they go when the line before them does.
+    enough. So does any line that occurs ``min_copies`` times, such as a footer; pass ``None`` for
+    source code. Earlier means under a lower key, or starting further up in the same text. Lines
+    are compared by 64-bit hashes, without the white space around them. Blank lines do not count
+    and do not interrupt a run; they go when the line before them does.
 
     The first occurrence of every line stays, and so does every row, if only with an empty text.
     A null text stays null. Null keys come last, and texts with one key are ordered by their hash.
@@ -56,7 +62,8 @@ def remove_repeated_lines(
     doc, removed = unused_name(docs, "doc"), unused_name(docs, "removed")
     identity = F.struct(F.isnull(key), F.col(key).alias("key"), F.xxhash64(text))
     identified = docs.withColumn(doc, identity)
-    positions = _winnow(identified.select(doc, text).toDF("doc", "text"), min_lines, min_words)
+    select = partial(_select, min_lines=min_lines, min_words=min_words, min_copies=min_copies)
+    positions = _winnow(identified.select(doc, text).toDF("doc", "text"), select)
     repeats = materialize(_later_lines(_extend(_matched(positions))).toDF(doc, removed))
 
     lines = F.split(text, "\n")
@@ -72,27 +79,29 @@ def remove_repeated_lines(
     return joined.withColumns(cleaned).drop(doc, removed)
 
 
-def _winnow(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
+def _winnow(docs: DataFrame, select: Callable[[bytes], Iterator[tuple]]) -> DataFrame:
     def compute(texts: pa.Array) -> tuple:
-        return ([[*_select(text or b"", min_lines, min_words)] for text in texts.to_pylist()],)
+        return ([[*select(text or b"")] for text in texts.to_pylist()],)
 
     selected = with_computed(docs, F.col("text").cast("binary"), compute, _POSITIONS)
     return materialize(selected.select("doc", F.inline("positions")))
 
 
-def _select(text: bytes, min_lines: int, min_words: int) -> Iterator[tuple]:
+def _select(text: bytes, min_lines: int, min_words: int, min_copies: int | None) -> Iterator[tuple]:
     stripped = [line.strip() for line in text.split(b"\n")]
     lines = {number: line for number, line in enumerate(stripped) if line}
     numbers = [*lines, len(stripped)]
     hashes = [xxh3_64_intdigest(line) - (1 << 63) for line in lines.values()]
     words = [len(line.split(None, min_words)) for line in lines.values()]
 
+    needed = dict.fromkeys(pairwise(range(len(numbers))), min_copies) if min_copies else {}
+    needed |= dict.fromkeys(_windows(words, min_lines, min_words), 2)
     windows_by_minimum = defaultdict(list)
-    for start, stop in _windows(words, min_lines, min_words):
+    for start, stop in needed:
         windows_by_minimum[hashes.index(min(hashes[start:stop]), start)].append((start, stop))
     for minimum, windows in windows_by_minimum.items():
         low, high = min(start for start, _ in windows), max(stop for _, stop in windows)
-        slices = [(a - low, b - a, numbers[a], numbers[b] - 1) for a, b in windows]
+        slices = [(a - low, b - a, numbers[a], numbers[b] - 1, needed[a, b]) for a, b in windows]
         yield hashes[minimum], hashes[low:high], slices
 
 
@@ -119,6 +128,7 @@ def _extend(positions: DataFrame) -> DataFrame:
     return positions.select("doc", "around", F.inline("windows")).select(
         F.xxhash64(F.slice("around", F.col("skip") + 1, "size")).alias("run"),
         F.struct("doc", "first_line", "last_line").alias("place"),
+        "needed",
     )
 
 
@@ -132,7 +142,7 @@ def _later_lines(extensions: DataFrame) -> DataFrame:
     )
     return (
         enrich_salted(extensions, earliest, "run", counts=earliest)
-        .where(F.col("place") > F.col("earliest"))
+        .where((F.col("place") > F.col("earliest")) & (F.col("count") >= F.col("needed")))
         .select("place.doc", F.explode(F.sequence("place.first_line", "place.last_line")))
         .groupBy("doc")
         .agg(F.collect_set("col"))

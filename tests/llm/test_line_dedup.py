@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from collections import Counter
 from itertools import pairwise
 from random import Random
 
@@ -11,9 +12,11 @@ from tests.llm.support import DOCS, prose, stored_rows
 from tests.support import frame, sorted_rows
 
 
-def brute_force(docs: list[tuple], min_lines: int, min_words: int) -> list[tuple]:
+def brute_force(docs: list[tuple], min_lines: int, min_words: int, min_copies: int | None) -> list:
     """Remember every run of any length, and delete those that are long enough and seen before."""
     seen, result = set(), []
+    copies = Counter(line.strip() for _, text in docs for line in text.split("\n"))
+    frequent = {(line,) for line, count in copies.items() if min_copies and count >= min_copies}
     for doc_id, text in sorted(docs):
         lines = text.split("\n")
         filled = [n for n, line in enumerate(lines) if line.strip()]
@@ -22,7 +25,8 @@ def brute_force(docs: list[tuple], min_lines: int, min_words: int) -> list[tuple
             run, n_words = (), 0
             for last, following in pairwise([*filled[start:], len(lines)]):
                 run, n_words = (*run, lines[last].strip()), n_words + len(lines[last].split())
-                if run in seen and (len(run) >= min_lines or n_words >= min_words):
+                counts = len(run) >= min_lines or n_words >= min_words or run in frequent
+                if run in seen and counts:
                     removed.update(range(filled[start], following))
                 seen.add(run)
         rest = "\n".join(line for n, line in enumerate(lines) if n not in removed)
@@ -30,19 +34,22 @@ def brute_force(docs: list[tuple], min_lines: int, min_words: int) -> list[tuple
     return result
 
 
-@pytest.mark.parametrize(("min_lines", "min_words"), [(3, 50), (5, 6), (1, 50)])
-def test_winnowing_misses_no_run(spark, like_a_cluster, min_lines, min_words):
-    random = Random(min_lines)
+@pytest.mark.parametrize("least", [(3, 50, None), (5, 6, None), (1, 50, None), (3, 6, 130)])
+def test_winnowing_misses_no_run(spark, like_a_cluster, least):
+    options = dict(zip(("min_lines", "min_words", "min_copies"), least))
+    random = Random(options["min_lines"])
     pool = ["", " ", "hot", "hot", " hot\r", *(prose(n, n % 7 + 1) for n in range(12))]
     docs = [(n, "\n".join(random.choices(pool, k=random.randint(0, 14)))) for n in range(300)]
     table = frame(spark, random.sample(docs, len(docs)), DOCS)
-    result = remove_repeated_lines(table, min_lines=min_lines, min_words=min_words)
-    assert sorted_rows(result) == brute_force(docs, min_lines, min_words)
+    result = remove_repeated_lines(table, **options)
+    assert sorted_rows(result) == brute_force(docs, **options)
 
 
 def test_sample_documents_match_brute_force(spark, sample_dir):
     docs = [(doc["doc_id"], doc["text"]) for doc in stored_rows(sample_dir, "documents")]
-    expected = brute_force(docs, 3, 50)
+    expected = brute_force(docs, 3, 50, 5)
+    left = Counter(line.strip() for _, text, _ in expected for line in text.split("\n"))
+    assert max(count for line, count in left.items() if line) < 5
     assert any(n_removed for *_, n_removed in expected)
     assert sorted_rows(jobs.remove_repeated_lines(spark, sample_dir)) == expected
 

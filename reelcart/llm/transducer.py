@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from functools import lru_cache
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -35,6 +36,10 @@ _FALLBACK_PENALTY = 10.0
 _SYMBOL_BONUS = 0.1
 # A prime number of slots for the arcs of the merge order that have been worked out.
 _REMEMBERED_ARCS = 1_048_573
+# The few words that reach deeper than this, and than all but so many others, go on arc by arc.
+_SHALLOW_BYTES = 64
+_FEW_WORDS = 16
+_ARCS_PER_LIST = 1 << 16
 
 
 class Lattice(NamedTuple):
@@ -275,7 +280,8 @@ class Encoder:
         """Return the arcs of each word's lightest path, in reading order.
 
         A state is a position, and state 0 starts every word. A prefix has just one BPE encoding,
-        so a position's best arc also tells the one live state of the merge order there.
+        so a position's best arc also tells the one live state of the merge order there. Of equally
+        light ways to a position, that with the longest last piece is kept.
         """
         depth = lattice.start - np.repeat(bounds[:-1], np.diff(bounds))[lattice.start]
         order = np.argsort(depth.astype(np.min_scalar_type(depth.max(initial=0))), kind="stable")
@@ -283,7 +289,9 @@ class Encoder:
         distance = np.append(0.0, np.full(bounds[-1], np.inf))
         last_piece = np.full(len(distance), _FALLBACK, np.int32)
         last_arc = np.zeros(len(distance), np.int64)
-        for first, stop in pairwise(np.unique(offsets_of(np.bincount(depth)))):
+        crowded = np.sort(np.diff(bounds))[:-_FEW_WORDS].max(initial=_SHALLOW_BYTES)
+        rounds = np.unique(offsets_of(np.bincount(depth)[:crowded]))
+        for first, stop in pairwise(rounds):
             arcs = order[first:stop]
             here, there, piece = source[arcs], lattice.end[arcs], lattice.piece[arcs]
             total = distance[here] + self._weights[piece]
@@ -293,10 +301,32 @@ class Encoder:
             there = there[better]
             distance[there], last_piece[there] = total[better], piece[better]
             last_arc[there] = arcs[better]
+        self._relax_singly(lattice, order[rounds[-1] :], distance, last_piece, last_arc)
 
         on_path = np.zeros(len(distance), bool)
         states = bounds[1:]
-        while len(states := states[states > 0]):
+        while len(states := states[states > 0]) > _FEW_WORDS:
             on_path[states] = True
             states = source[last_arc[states]]
+        for state in states:
+            while state:
+                on_path[state], state = True, source[last_arc[state]]
         return Lattice(*(column[last_arc[on_path]] for column in lattice))
+
+    def _relax_singly(self, lattice: Lattice, arcs: np.ndarray, *best: np.ndarray) -> None:
+        """Relax arcs inside long words in a plain loop, where a round would hold too few."""
+
+        @lru_cache(_ARCS_PER_LIST)
+        def weight(last: int, piece: int) -> float:
+            order = self._merge_order
+            seam = order.weights(np.array([last]), np.array([piece]))[0] if order else 0
+            return float(self._weights[piece] + seam)
+
+        distance, last_piece, last_arc = map(memoryview, best)
+        for first in range(0, len(arcs), _ARCS_PER_LIST):
+            some = arcs[first : first + _ARCS_PER_LIST]
+            columns = (column[some].tolist() for column in lattice)
+            for arc, here, there, piece in zip(some.tolist(), *columns):
+                total = distance[here] + weight(last_piece[here], piece)
+                if total < distance[there]:
+                    distance[there], last_piece[there], last_arc[there] = total, piece, arc

@@ -10,7 +10,7 @@ import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reelcart.llm import jobs, tokenization
+from reelcart.llm import jobs, tokenization, transducer
 from reelcart.llm.piece_model import Kind, parse_model
 from reelcart.llm.transducer import Encoder
 from tests.llm.support import DOCS, prose, stored_rows
@@ -67,6 +67,16 @@ def test_the_shortest_path_is_the_encoding_of_the_sentencepiece_library(encoders
     assert own.encode([text.encode() for text in texts]).to_pylist() == library.encode(texts)
 
 
+def test_long_unbroken_texts_are_encoded_as_the_library_does(encoders, monkeypatch):
+    own, library = encoders
+    random = Random(0)
+    texts = ["".join(random.choices(letters, k=4000)) for letters in ("=", "a", "ACGT", "abthe")]
+    assert own.encode([text.encode() for text in texts]).to_pylist() == library.encode(texts)
+    monkeypatch.setattr(transducer, "_SHALLOW_BYTES", 1)
+    texts = ["".join(random.choices("abthe 日", k=30)) for _ in range(40)]
+    assert [own.encode([text.encode()])[0].as_py() for text in texts] == library.encode(texts)
+
+
 @pytest.mark.parametrize("algorithm", ["bpe", "unigram"])
 def test_user_defined_pieces_are_encoded_as_the_library_does(bpe_model, algorithm):
     symbols = ["<turn>", "<turn>>", "n><t", "ﬁx", "▁<b", "thea", "\n\n"]

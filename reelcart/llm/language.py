@@ -36,8 +36,6 @@ _LONGEST_GRAM = 3
 # 2 ** 32 divided by the golden ratio.
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _CLUSTERING_ROUNDS = 8
-# Bounds the broadcast model, at a quarter of a megabyte per centroid.
-_MAX_CENTROIDS = 2048
 
 
 @dataclass(frozen=True)
@@ -71,6 +69,7 @@ def train_language_model(
     centroids_per_language: int = 4,
     texts_per_language: int = 1000,
     accepted_share: float = 0.99,
+    max_languages: int = 512,
 ) -> LanguageModel:
     """Learn from texts with a language label.
 
@@ -78,12 +77,14 @@ def train_language_model(
     of its own, on at most ``texts_per_language`` different whole texts, which are chosen by their
     hash. Its radius is the distance within which ``accepted_share`` of them lie.
 
+    The model is broadcast, at a quarter of a megabyte per centroid. More labels than
+    ``max_languages`` are therefore refused; raise it as far as the executors' memory allows.
+
     Rows with a null label or without letters teach nothing, and repeated rows count once towards
     the centroids. Without any other rows, the model calls every text undetermined.
     """
     rows = labelled.where(F.col(label).isNotNull()).select(label, clean_text(text))
     rows = rows.toDF("lang", "text")
-    max_languages = _MAX_CENTROIDS // centroids_per_language
     variety = rows.groupBy("lang").agg(F.approx_count_distinct("text")).take(max_languages + 1)
     if len(variety) > max_languages:
         raise ValueError(f"the column {label} names more than {max_languages} languages")

@@ -61,16 +61,21 @@ def near_duplicates(
     text: str = "text",
     shingle_words: int = 4,
     max_distance: int = 4,
+    key_bytes: int = 3,
 ) -> DataFrame:
     """Return per row its ``key``, ``fingerprint`` and ``component_id``.
 
     That is the lowest key reachable over fingerprints at most ``max_distance`` bits apart. Null
     and blank texts link like any others. Repeated rows stay repeated. A null key gets its group's
     id, or null if the group has no other key. Further columns are ignored.
+
+    The pairs tallied per text grow with the corpus: about 750 at a billion texts. Beyond that, set
+    ``key_bytes`` to 4, which tallies a hundredth of them and changes no link.
     """
     narrow = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     prints = materialize(with_fingerprint(narrow, shingle_words=shingle_words).drop("text"))
-    return link_fingerprints(prints, max_distance).withColumnRenamed("id", key)
+    linked = link_fingerprints(prints, max_distance, key_bytes=key_bytes)
+    return linked.withColumnRenamed("id", key)
 
 
 def drop_near_duplicates(

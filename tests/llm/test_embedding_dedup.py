@@ -20,6 +20,15 @@ def test_pairs_right_at_the_threshold_meet_as_often_as_promised():
     assert (family.codes(one) == family.codes(planes @ [0, 1])).mean() < 1e-3
 
 
+def test_the_job_finds_planted_pairs_just_above_the_threshold(spark, tmp_path):
+    planes = np.linalg.qr(np.random.default_rng(2).normal(size=(3000, 64, 2))).Q
+    vectors = np.concatenate([planes @ [1, 0], planes @ [0.9801, math.sqrt(1 - 0.9801**2)]])
+    rows = [(n, vector, 0) for n, vector in enumerate(vectors.tolist())]
+    result = jobs.group_similar_embeddings(spark, corpus_folder(tmp_path, embeddings=rows))
+    n_links = np.count_nonzero(vectors @ vectors.T >= 0.98) - len(vectors)
+    assert 0.999 <= result.groupBy().sum("n_links").first()[0] / n_links <= 1
+
+
 def test_links_and_groups_match_brute_force(spark, like_a_cluster):
     random = np.random.default_rng(1)
     centres = random.normal(size=(40, 16))[np.minimum(random.integers(60, size=400), 39)]

@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before has kept, and the
 data folder, which holds the tables ``documents``, ``labels`` and ``benchmark``. All stages but the
-last return the columns that they were given, extra ones included. Empty input gives empty output.
+last return the columns that they were given, extra ones included. Empty input gives empty output,
+and texts of any length are processed whole.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ def keep_clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that occurred before, and documents of which that leaves nothing.
+    """Delete repeated runs and frequent lines, and documents of which that leaves nothing.
 
     ``n_chars`` follows the new text. Null and empty texts pass, and so do repeats of a whole row.
     """
@@ -50,7 +51,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add or replace ``token_ids``, ``n_tokens`` and ``round_trip``. A null text has no tokens."""
-    return tokenization.encode(docs, jobs.load_tokenizer(spark), verify=True).drop("decoded_text")
+    added = "token_ids", "n_tokens", "round_trip"
+    model = jobs.load_tokenizer(spark)
+    encoded = tokenization.encode(_packed(docs.drop(*added)), model, verify=True)
+    return encoded.select("row.*", *added)
 
 
 STAGES = [

@@ -48,7 +48,8 @@ def test_empty_tables_give_an_empty_corpus(spark, tmp_path):
 def test_each_stage_takes_odd_rows_and_keeps_extra_columns(spark, tmp_path, stage, ids_left):
     texts = {None: prose(1, 100_000), 1: None, 2: "", 3: prose(2, 60)}
     extra = "kept string, row string, n_removed_lines string, leaks string, count string"
-    rows = {n: (*document(n, text), *"abcde") for n, text in texts.items()}
+    extra += ", decoded_text string"
+    rows = {n: (*document(n, text), *"abcdef") for n, text in texts.items()}
     docs = frame(spark, [*rows.values(), rows[3]], f"{SCHEMAS['documents']}, {extra}")
     result = stage(spark, docs, corpus_folder(tmp_path)).drop("token_ids", "n_tokens", "round_trip")
     assert result.dtypes == docs.dtypes

@@ -11,7 +11,6 @@ therefore not broadcast: a partition tells each bundle which of its own keys hav
 
 from __future__ import annotations
 
-import math
 from functools import partial
 from typing import NamedTuple
 
@@ -20,11 +19,11 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelcart.llm import parcels
-from reelcart.llm.batches import clean_text, prepare_tasks
+from reelcart.llm.batches import clean_text, lists_of, prepare_tasks
 from reelcart.llm.features import MULTIPLIER
 from reelcart.llm.parcels import Batches
 from reelcart.llm.words import BUNDLE_BYTES, bundles, hash_values, split_words
@@ -36,8 +35,7 @@ BREAKS = b".,;:!?\n\v\f\r"
 UNKNOWN_GROUP = "und"
 
 _KEY_BITS = 32
-_PARTITIONS_PER_TASK = 4
-_BYTES_PER_PARTITION = 16 << 20
+_BYTES_PER_PARTITION = 8 << 20
 
 
 class Summary(NamedTuple):
@@ -95,31 +93,30 @@ def frequent_phrases(
     texts = materialize(rows.mapInArrow(numbered, "group string, text string, bundle bigint"))
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_tasks = shuffle_partitions(spark)
-    n_partitions = max(_PARTITIONS_PER_TASK * n_tasks, math.ceil(n_bytes / _BYTES_PER_PARTITION))
+    n_partitions = n_tasks * (n_bytes // (n_tasks * _BYTES_PER_PARTITION) + 1)
     shape = {"max_words": max_words, "n_partitions": n_partitions}
 
     summaries = texts.mapInArrow(
         partial(_summarize, **shape),
         "target bigint, bundle bigint, mass bigint, keys binary, counts binary",
     )
-    # Each partition's summaries stream past twice: to be merged, and to be answered.
-    twice = (
-        summaries.repartition("target")
-        .withColumn("mass", F.sum("mass").over(Window.partitionBy("target")))
-        .withColumn("sweep", F.explode(F.lit([0, 1])))
-    )
+    # A partition's summaries stream past three times: to be weighed, merged and answered.
+    contents = {name: F.when(F.col("sweep") > 0, F.col(name)) for name in ("keys", "counts")}
+    sweeps = parcels.dealt(summaries).withColumn("sweep", F.explode(F.lit([0, 1, 2])))
+    sweeps = sweeps.withColumns(contents)
     sift = partial(_sift, min_count=min_count, headroom=headroom)
-    survivors = parcels.deliver(twice, sift, "bundle bigint, keys binary", "sweep")
+    survivors = parcels.deliver(sweeps, sift, "bundle bigint, keys binary", "sweep")
 
     left, right = (
         side.repartition(n_tasks, "bundle").groupBy("bundle") for side in (texts, survivors)
     )
     counts = left.cogroup(right).applyInArrow(
         lambda bundle, wanted: _count_exactly(bundle, wanted, **shape),
-        "group string, phrase string, n_words int, count bigint",
+        "target bigint, group string, phrases string, counts binary",
     )
-    totals = counts.groupBy("group", "phrase", "n_words").agg(F.sum("count").alias("count"))
-    return totals.where(F.col("count") >= min_count)
+    total = partial(_total, min_count=min_count)
+    layout = "group string, phrase string, n_words int, count bigint"
+    return parcels.deliver(parcels.dealt(counts), total, layout)
 
 
 class _Grams:
@@ -142,7 +139,7 @@ class _Grams:
         mixed = self._hashes + self._word_hashes[self.word(self.n_words)]
         self._hashes = (mixed ^ mixed >> 32) * MULTIPLIER
         self.n_words += 1
-        return (self._hashes % self._n_keys).view(np.int64)
+        return self._keys(self._hashes)
 
     def keep(self, wanted: np.ndarray) -> None:
         """Go on with only some of the n-grams."""
@@ -152,19 +149,16 @@ class _Grams:
         """Return the number of each n-gram's word at ``position``."""
         return self.words.numbers[self.at + position]
 
-    def spell(self, at: np.ndarray, counts: np.ndarray) -> pa.Table:
-        """Return the n-grams that begin ``at`` some words as rows, with their ``counts``."""
-        vocabulary = self.words.vocabulary.cast(pa.string())
+    def spell(self, chosen: np.ndarray) -> pa.Table:
+        """Return some of the n-grams: their partition, their group's number and their text."""
+        at, vocabulary = self.at[chosen], self.words.vocabulary.cast(pa.string())
         words = [vocabulary.take(self.words.numbers[at + n]) for n in range(self.n_words)]
         phrases = pc.binary_join_element_wise(*words, " ") if words else pa.repeat("", len(at))
-        return pa.table(
-            {
-                "group": self.group_names.take(self.groups[at]).cast(pa.string()),
-                "phrase": phrases,
-                "n_words": np.full(len(at), self.n_words, np.int32),
-                "count": counts,
-            }
-        )
+        targets = self._keys(self._hashes[chosen]) >> _KEY_BITS
+        return pa.table({"target": targets, "group": self.groups[at], "phrase": phrases})
+
+    def _keys(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes % self._n_keys).view(np.int64)
 
 
 def _number_bundles(batches: Batches, size: int) -> Batches:
@@ -177,17 +171,20 @@ def _summarize(batches: Batches, max_words: int, n_partitions: int) -> Batches:
     """A bundle is small enough for its summaries to be free of error."""
     for number, parts in parcels.groups(batches, "bundle"):
         grams = _Grams(pa.Table.from_batches(parts), n_partitions)
-        for _ in range(max_words):
-            keys, counts = np.unique(grams.grow(), return_counts=True)
-            bounds = parcels.run_bounds(keys >> _KEY_BITS)
-            firsts = bounds[:-1]
+        every_key = np.concatenate([grams.grow() for _ in range(max_words)])
+        keys, counts = np.unique(every_key, return_counts=True)
+        runs = parcels.run_bounds(keys >> _KEY_BITS)
+        # Packing a part of the partitions at a time keeps the temporary arrays small.
+        step = len(runs) // max_words + 1
+        for bounds in (runs[first : first + step + 1] for first in range(0, len(runs), step)):
+            part, inside = slice(bounds[0], bounds[-1]), bounds - bounds[0]
             yield pa.record_batch(
                 {
-                    "target": keys[firsts] >> _KEY_BITS,
-                    "bundle": np.full(len(firsts), number),
-                    "mass": np.add.reduceat(counts, firsts),
-                    "keys": parcels.pack_ascending(keys, bounds),
-                    "counts": parcels.pack(counts, bounds),
+                    "target": keys[bounds[:-1]] >> _KEY_BITS,
+                    "bundle": np.full(len(bounds) - 1, number),
+                    "mass": np.add.reduceat(counts[part], inside[:-1]),
+                    "keys": parcels.pack_ascending(keys[part], inside),
+                    "counts": parcels.pack(counts[part], inside),
                 }
             )
 
@@ -195,9 +192,10 @@ def _summarize(batches: Batches, max_words: int, n_partitions: int) -> Batches:
 def _sift(_: int, batches: Batches, min_count: int, headroom: int) -> Batches:
     """Merge one partition's summaries, then list for each of them its keys that have survived."""
     sweeps = (sweep for _, sweep in parcels.groups(batches, "sweep"))
+    mass = sum(pc.sum(batch["mass"]).as_py() for batch in next(sweeps))
+    capacity = headroom * mass // min_count + 1
     merged = Summary()
     for batch in next(sweeps):
-        capacity = headroom * batch["mass"][0].as_py() // min_count + 1
         keys, counts = parcels.unpack_ascending(batch["keys"]), parcels.unpack(batch["counts"])
         merged = merged.merge(Summary(keys[0], counts[0]), capacity)
     candidates = pd.Index(merged.candidates(min_count))
@@ -227,6 +225,32 @@ def _count_exactly(
         numbers, different = pd.factorize(extended)
         identities[grams.at] = numbers
         example = np.zeros(len(different), np.int64)
-        example[numbers] = grams.at
-        tables.append(grams.spell(example, np.bincount(numbers)))
-    return pa.concat_tables(tables)
+        example[numbers] = np.arange(len(numbers))
+        tables.append(grams.spell(example).append_column("count", [np.bincount(numbers)]))
+
+    found = pa.concat_tables(tables).sort_by([("target", "ascending"), ("group", "ascending")])
+    targets, groups, counts = (found[name].to_numpy() for name in ("target", "group", "count"))
+    bounds = parcels.run_bounds(targets, groups)
+    return pa.table(
+        {
+            "target": targets[bounds[:-1]],
+            "group": grams.group_names.take(groups[bounds[:-1]]).cast(pa.string()),
+            "phrases": pc.binary_join(lists_of(found["phrase"].combine_chunks(), bounds), "\n"),
+            "counts": parcels.pack(counts, bounds),
+        }
+    )
+
+
+def _total(_: int, batches: Batches, min_count: int) -> Batches:
+    """Add up the exact counts of one partition's survivors, and keep the frequent ones."""
+    held = []
+    for batch in batches:
+        phrases = pc.split_pattern(batch["phrases"], "\n")
+        groups = batch["group"].take(phrases.value_parent_indices())
+        columns = [groups, phrases.flatten(), parcels.unpack(batch["counts"])[0]]
+        rows = pa.concat_tables([*held, pa.table(columns, ["group", "phrase", "count"])])
+        sums = rows.group_by(["group", "phrase"], use_threads=False).aggregate([("count", "sum")])
+        held = [sums.rename_columns(rows.column_names)]
+    frequent = held[0].filter(pc.field("count") >= min_count)
+    n_words = pc.count_substring_regex(frequent["phrase"], "[^ ]+").cast(pa.int32())
+    yield from frequent.add_column(2, "n_words", n_words).to_batches()

@@ -34,7 +34,7 @@ from reelcart.llm.ngram_model import (
     hash_columns,
     word_hashes,
 )
-from reelcart.llm.parcels import Batches
+from reelcart.llm.parcels import Batches, dealt
 from reelcart.llm.words import bundles, split_words
 from reelcart.operators.rows import shuffle_partitions
 from reelcart.session import set_if_unset
@@ -113,10 +113,10 @@ def train_ngram_model(
         shared = spark.sparkContext.broadcast(model)
         # Whole n-grams meet first, so a shard gets each only once, however hot its last words are.
         counted = texts.mapInArrow(partial(_count_grams, shared), _COUNTED)
-        merged = parcels.deliver(_dealt(counted), partial(_merge_counts, shared), _COUNTED)
+        merged = parcels.deliver(dealt(counted), partial(_merge_counts, shared), _COUNTED)
         # An empty parcel makes sure that every shard is written.
         every_shard = spark.range(n_shards, numPartitions=1).select("id", F.lit(b""), F.lit(b""))
-        placed = _dealt(merged.union(every_shard))
+        placed = dealt(merged.union(every_shard))
         written = parcels.deliver(placed, partial(_write_shard, shared), "n_bytes bigint")
         written.write.format("noop").mode("append").save()
     return model
@@ -139,9 +139,9 @@ def score_texts(
     shared = spark.sparkContext.broadcast(model)
     number = F.coalesce(F.col(key).cast("bigint"), F.lit(_NULL_KEY)).alias("key")
     questions = docs.select(number, _bytes_of(text)).mapInArrow(partial(_ask, shared), _ASKED)
-    sliced = _dealt(questions, F.col("target") + F.col("slice")).sortWithinPartitions("target")
+    sliced = dealt(questions, F.col("target") + F.col("slice")).sortWithinPartitions("target")
     answers = sliced.mapInArrow(partial(_answer, shared, shuffle_partitions(spark)), _ANSWERED)
-    sums = _dealt(answers).mapInArrow(_open_answers, _SUMS)
+    sums = dealt(answers).mapInArrow(_open_answers, _SUMS)
     return sums.groupBy(F.nullif("key", F.lit(_NULL_KEY)).alias(key)).agg(
         *(F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score")),
         (F.least(F.sum("steps"), F.lit(0)) / STEPS_PER_DECADE).alias("score"),
@@ -152,12 +152,6 @@ def _bytes_of(text: str) -> Column:
     return F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text")
 
 
-def _dealt(rows: DataFrame, place: Column | str = "target") -> DataFrame:
-    """Deal consecutive places to consecutive tasks, which loads them more evenly than a hash."""
-    n_tasks = shuffle_partitions(rows.sparkSession)
-    return rows.repartitionById(n_tasks, F.pmod(place, F.lit(n_tasks)).cast("int"))
-
-
 @contextmanager
 def _shuffle_files_freed(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop a job's shuffle files when it ends, not at some later garbage collection."""

@@ -13,9 +13,11 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from reelcart.llm.batches import offsets_of
+from reelcart.operators.rows import shuffle_partitions
 
 _MORE = 0x80
 
@@ -100,6 +102,12 @@ def groups(batches: Batches, column: str) -> Iterator[tuple[int, Batches]]:
     return groupby(parts, lambda part: part[column][0].as_py())
 
 
+def dealt(rows: DataFrame, place: Column | str = "target") -> DataFrame:
+    """Deal consecutive places to consecutive tasks, which loads them more evenly than a hash."""
+    n_tasks = shuffle_partitions(rows.sparkSession)
+    return rows.repartitionById(n_tasks, F.pmod(place, F.lit(n_tasks)).cast("int"))
+
+
 def deliver(
     parcels: DataFrame, receive: Callable[[int, Batches], Batches], schema: str, *order: str
 ) -> DataFrame:

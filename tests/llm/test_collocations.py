@@ -97,6 +97,13 @@ def test_sample_documents_match_the_sql(spark, sample_dir):
     assert_matches_sql(result, sample_dir, TOP_COLLOCATIONS)
 
 
+def test_the_summaries_are_shuffled_once_and_nothing_is_broadcast(spark, capsys):
+    frequent_phrases(frame(spark, [("en", "a b")], TEXTS)).explain()
+    plan = capsys.readouterr().out
+    # The summaries, the survivors, the texts and the exact counts.
+    assert plan.count("Exchange") == 4 and "Broadcast" not in plan
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     n, left, right, a = 10**15 - 1, 10**13, 10**14, 10**12
     counts = [("en", "", 0, n), ("en", "a", 1, left), ("en", "b", 1, right), ("en", "a b", 2, a)]

@@ -62,11 +62,10 @@ class BucketedFacts(Facts):
     n_buckets: int
 
     @classmethod
-    def store(cls, rows: DataFrame, key: str) -> BucketedFacts:
+    def store(cls, rows: DataFrame, key: str, n_buckets: int) -> BucketedFacts:
         """Store a table without null keys. It is scanned several times, and shuffled once."""
-        n_rows, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
-        n_buckets = max(math.ceil(n_rows / _ROWS_PER_BUCKET), cores)
-        most = max(_HOT_SHARE * n_rows / n_buckets, _FEW_ROWS)
+        n_rows = rows.groupBy().count().scalar()
+        most = F.greatest(n_rows * _HOT_SHARE / n_buckets, F.lit(_FEW_ROWS))
         # At most four keys per bucket can have so many rows.
         crowded = rows.groupBy(key).count().where(F.col("count") > most)
         hot_keys = [row[0] for row in crowded.collect()]
@@ -92,6 +91,12 @@ class BucketedFacts(Facts):
         return self
 
 
+def buckets_for(rows: DataFrame) -> int:
+    """Return how many buckets suit a stored table: enough for its rows, and one per core."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(rows.count() / _ROWS_PER_BUCKET), cores)
+
+
 def store_bucketed(rows: DataFrame, key: str, n_buckets: int) -> DataFrame:
     """Store rows in scratch space as one file per bucket of ``key``, and return a scan of them.
 

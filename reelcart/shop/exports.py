@@ -5,14 +5,13 @@ from __future__ import annotations
 import logging
 import operator
 from collections.abc import Mapping, Sequence
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelcart.operators.facts import BucketedFacts, store_bucketed
+from reelcart.operators.facts import BucketedFacts, buckets_for, store_bucketed
 from reelcart.operators.rows import empty_table, union_all
 from reelcart.session import map_concurrently
 from reelcart.shop import customers, delivery, reviews, sales, sellers
@@ -169,15 +168,15 @@ def store_shop(
     all_reviews: DataFrame,
 ) -> Shop:
     """Store the shop by order, so that no analysis has to shuffle its items to join them."""
-    facts = BucketedFacts.store(items, "order_id")
-    beside_items = partial(store_bucketed, key=facts.key, n_buckets=facts.n_buckets)
+    layout = {"key": "order_id", "n_buckets": buckets_for(items)}
     steps = [
-        lambda: beside_items(orders),
+        lambda: store_bucketed(orders, **layout),
+        lambda: BucketedFacts.store(items, **layout),
         lambda: materialize(products),
-        lambda: beside_items(reviews.review_totals(all_reviews)),
+        lambda: store_bucketed(reviews.review_totals(all_reviews), **layout),
     ]
-    by_id, catalogue, totals = map_concurrently(items.sparkSession, operator.call, steps)
-    return Shop(listed_customers, by_id, facts, catalogue, all_reviews, totals)
+    *stored, totals = map_concurrently(items.sparkSession, operator.call, steps)
+    return Shop(listed_customers, *stored, all_reviews, totals)
 
 
 def _counted_records(folder: str, text: CsvText, text_ids: bool) -> tuple[DataFrame, list[Column]]:
@@ -214,8 +213,7 @@ def run_analysis(shop: Shop, output_dir: str, year: int = sales.REVENUE_YEAR) ->
 
     The sheet gives each written table's ``n_rows`` and the ``total`` of its main measure.
     """
-    metrics = customers.customer_metrics(shop.orders, shop.items)
-    segments = customers.customer_segments(metrics, exact=True)
+    spark = shop.orders.sparkSession
     revenue = sales.category_revenue(shop.items, shop.orders, shop.products, year)
     best_category = reviews.best_selling(shop.items, shop.review_totals, shop.products)
     delays = delivery.delivery_performance(shop.items, shop.orders)
@@ -227,17 +225,29 @@ def run_analysis(shop: Shop, output_dir: str, year: int = sales.REVENUE_YEAR) ->
         "category_revenue": (revenue, "revenue"),
         "best_selling_category": (best_category, "n_sold"),
         "delivery_performance": (delays, "delay_days"),
-        "customer_segments_exact": (customers.ranked_segments(segments), "avg_order_value"),
-        "segment_sizes": (customers.segment_sizes(segments), "n_customers"),
         "seller_ranking": (sellers.seller_ranking(shop.items), "revenue"),
     }
 
-    def write(name: str) -> DataFrame:
-        rows, measure = answers[name]
+    def write(answer: tuple[str, tuple[DataFrame, str]]) -> DataFrame:
+        name, (rows, measure) = answer
         return write_table(rows, output_dir, name).agg(
             F.lit(name).alias("result"),
             F.count("*").alias("n_rows"),
             money_sum(measure).alias("total"),
         )
 
-    return union_all(map_concurrently(shop.orders.sparkSession, write, answers))
+    def write_all(tables: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
+        return union_all(map_concurrently(spark, write, tables.items()))
+
+    steps = [lambda: write_all(answers), lambda: write_all(_segment_answers(shop))]
+    return union_all(map_concurrently(spark, operator.call, steps))
+
+
+def _segment_answers(shop: Shop) -> dict[str, tuple[DataFrame, str]]:
+    """These take jobs of their own to find the cut points, which the others need not wait for."""
+    metrics = customers.customer_metrics(shop.orders, shop.items)
+    segments = customers.customer_segments(metrics, exact=True)
+    return {
+        "customer_segments_exact": (customers.ranked_segments(segments), "avg_order_value"),
+        "segment_sizes": (customers.segment_sizes(segments), "n_customers"),
+    }

@@ -118,7 +118,7 @@ def test_the_shop_analysis_takes_wide_exports_with_text_ids(run, tmp_path):
     write(tmp_path / "csv", files)
     assert run("shop-analysis @csv @out --year 2023 --text-ids --customers people.csv") == 0
     answers = {path.name: pd.read_parquet(path).values.tolist() for path in tmp_path.glob("out/*/")}
-    assert len(answers) == 10
+    assert len(answers.pop("shop_export_audit")) == 5 and len(answers) == 10
     assert answers["orders_by_country"] == [["Atlantis", 1]]
     assert answers["category_revenue"] == [["toys; games", Decimal("10.30")]]
 

@@ -19,7 +19,7 @@ _STYLES = ("elements", "classes", "unknown")
 _MISLEADING = ("layout-sidebar", "share-prices", "related-studies", "menu-open", "cookie-recipes")
 
 
-def example_pages(spark: SparkSession, n_pages: int = 1500, seed: int = 0) -> DataFrame:
+def example_pages(spark: SparkSession, n_pages: int = 2100, seed: int = 0) -> DataFrame:
     """Return pages as ``html``, each with the ``main_text`` that should be extracted."""
     random = Random(seed)
     pages = [_Page(random, _STYLES[n % len(_STYLES)]).compose() for n in range(n_pages)]
@@ -31,6 +31,9 @@ class _Page:
         self._random, self._style = random, style
         self._serials = count()
         self._main_blocks: list[str] = []
+        # Some sites put every paragraph into a container of its own, or make it one.
+        self._paragraph = random.choices(["p", "div"], [10, 1])[0]
+        self._boxed_share = random.choices([0.1, 1], [6, 1])[0]
 
     def compose(self) -> dict[str, str]:
         above = self._some(0.6, self._masthead, self._menu, self._notice, self._advert)
@@ -61,7 +64,7 @@ class _Page:
 
     def _box(self, element: str, name: str, content: str) -> str:
         tag = element if self._style == "elements" else "div"
-        telling = self._style == "classes" or (self._style == "elements" and self._happens(0.6))
+        telling = self._style == "classes" or (self._style == "elements" and self._happens(0.8))
         return f'<{tag} class="{name if telling else "kasten"}">{content}</{tag}>'
 
     def _wrapped(self, content: str, element: str) -> str:
@@ -78,7 +81,10 @@ class _Page:
         (share,) = self._random.choices([0, self._random.random() ** 2 * 0.8, 1], [80, 24, 1])
         if linked := int(len(words) * share):
             words[:linked] = ['<a href="/">', *words[:linked], "</a>"]
-        return f"<{tag}>{' '.join(words)}</{tag}>"
+        boxed = tag == "p" and self._happens(self._boxed_share)
+        tag = self._paragraph if tag == "p" else tag
+        block = f"<{tag}>{' '.join(words)}</{tag}>"
+        return f"<div>{block}</div>" if boxed else block
 
     def _passage(self) -> str:
         weights = {
@@ -94,9 +100,9 @@ class _Page:
 
     def _chapter(self) -> str:
         tag = "section" if self._happens(0.6) else "div"
-        title = self._main("h2", 1, 8) if tag == "div" or self._happens(0.7) else ""
-        opening = title + self._main("p", 10, 150)
-        return self._named(tag, opening + self._several(self._passage, 0, 2))
+        title = self._main("h2", 1, 8) if self._happens(0.7) else ""
+        content = title + self._main("p", 10, 150) + self._several(self._passage, 0, 2)
+        return self._named(tag, content) if title else f"<{tag}>{content}</{tag}>"
 
     def _article(self) -> str:
         headline = self._main("h1", 1, 14) if self._happens(0.85) else ""
@@ -108,6 +114,8 @@ class _Page:
         body = opening + "".join(part() for part in chosen)
         body = self._named("div", body) if self._happens(0.25) else body
         ending = self._some(0.15, self._footer, self._comments)
+        if self._style == "elements" and self._happens(0.25):
+            return headline + body + ending
         name = self._random.choice(_MISLEADING) if self._happens(0.3) else "post"
         return self._box("article", name, headline + body + ending)
 
@@ -123,7 +131,9 @@ class _Page:
         return self._box("div", "cookie-notice", f"<p>{self._words(8, 60)} {self._link(2)}</p>")
 
     def _advert(self) -> str:
-        text = f"{self._words(2, 100)} {self._some(0.6, lambda: self._link(5))}"
+        unmarked = self._style == "unknown"
+        offer = self._some(0.9 if unmarked else 0.5, lambda: self._link(5))
+        text = f"{self._words(2, 30 if unmarked else 120)} {offer}"
         return self._box("div", "ad", f"<p>{text}</p>" if self._happens(0.5) else text)
 
     def _blurb(self) -> str:
@@ -144,4 +154,4 @@ class _Page:
 
     def _footer(self) -> str:
         links = self._some(0.6, lambda: self._links(2))
-        return self._box("footer", "footer", f"<p>{self._words(3, 30)}</p>{links}")
+        return self._box("footer", "footer", f"<p>{self._words(3, 120)}</p>{links}")

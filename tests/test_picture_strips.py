@@ -147,6 +147,31 @@ def test_strips_give_the_result_of_the_whole_picture(spark, sample_dir, small_st
     assert rows_of(decoded) == [(NOISE[..., ::-1].tobytes(), NOISE[..., 0].sum())] * 2
 
 
+@pytest.mark.parametrize(
+    ("format_name", "kind"),
+    [("png", "TYPE_BYTE_INDEXED"), ("png", "TYPE_4BYTE_ABGR"), ("jpeg", "TYPE_3BYTE_BGR")],
+)
+def test_interlaced_and_progressive_files_are_read_in_bands(spark, small_strips, format_name, kind):
+    image_io, java = spark._jvm.javax.imageio, spark._jvm.java
+
+    def redrawn(content: bytes, kind: str, format_name: str, in_passes: bool) -> bytes:
+        source = image_io.ImageIO.read(java.io.ByteArrayInputStream(content))
+        copy = java.awt.image.BufferedImage(37, 150, getattr(java.awt.image.BufferedImage, kind))
+        copy.setRGB(0, 0, 37, 150, source.getRGB(0, 0, 37, 150, None, 0, 37), 0, 37)
+        writer = image_io.ImageIO.getImageWritersByFormatName(format_name).next()
+        options, written = writer.getDefaultWriteParam(), java.io.ByteArrayOutputStream()
+        options.setProgressiveMode(int(in_passes))
+        writer.setOutput(output := image_io.stream.MemoryCacheImageOutputStream(written))
+        writer.write(None, image_io.IIOImage(copy, None, None), options)
+        output.close()
+        return bytes(written.toByteArray())
+
+    content = redrawn(png(NOISE), kind, format_name, in_passes=True)
+    expected = read_png(redrawn(content, "TYPE_3BYTE_BGR", "png", in_passes=False))
+    (decoded,) = pictures.decode_frames(messages(spark, [message(content)])).collect()
+    assert decoded.bgr == expected[..., ::-1].tobytes()
+
+
 def test_a_model_that_fails_halfway_leaves_no_half_picture(spark, small_strips):
     def model_raising(failure):
         def segment(pixels):

@@ -11,12 +11,13 @@ Three exact steps prevent it:
 * What remains of a group is cut into blocks of about ``block_size`` items, and each pair of
   blocks is a unit of work of its own, so no task ever holds a large group.
 
-Jobs that need not list every pair use :func:`class_pairs`, which also merges the items that are in
-exactly the same groups. Many items that the same few groups share then cost linear work.
+Jobs that need only each item's nearest others, or only what is connected, use ``cohorts``.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +28,24 @@ from reelcart.workspace import materialize
 
 BLOCK_SIZE = 256
 
-_PAIR = ("item_a", "item_b")
+PAIR = ("item_a", "item_b")
+
+
+class SplitGroups(NamedTuple):
+    """The frequent items, with their small groups paired up and their oversized ones set aside.
+
+    ``reach`` has each ``item`` and its ``count`` of groups. ``meetings`` has one row per pair and
+    small group. ``crowd`` has each oversized ``group`` with each ``item``, or is ``None``.
+    """
+
+    reach: DataFrame
+    meetings: DataFrame
+    crowd: DataFrame | None
+
+    def with_reach(self, pairs: DataFrame) -> DataFrame:
+        """Add ``n_a`` and ``n_b``, the numbers of groups of a pair's items."""
+        pairs = enrich(pairs, self.reach.toDF("item_a", "n_a"), "item_a")
+        return enrich(pairs, self.reach.toDF("item_b", "n_b"), "item_b")
 
 
 def frequent_pairs(
@@ -38,58 +56,72 @@ def frequent_pairs(
     ``n_both`` counts the groups with both items, and ``n_a`` and ``n_b`` those with each.
     Repeated rows count once and rows with a null are left out.
     """
-    memberships, reach = _frequent_items(rows, group, item, min_shared)
-    return _pairs_among(memberships, reach.select("item", "count"), min_shared, block_size)
-
-
-def class_pairs(
-    rows: DataFrame, group: str, item: str, min_shared: int
-) -> tuple[DataFrame, DataFrame]:
-    """Merge the items with equal sets of groups into classes, and pair up the classes.
-
-    Returns each frequent ``item`` with its ``count`` of groups and its class's lowest item,
-    ``leader``; and the :func:`frequent_pairs` of the leaders. Sets are compared by 128-bit digests.
-    """
-    memberships, reach = _frequent_items(rows, group, item, min_shared)
-    leaders = reach.groupBy("digest").agg(F.min("item").alias("leader"))
-    classes = materialize(enrich(reach, leaders, "digest").drop("digest"))
-    leading = classes.where(F.col("item") == F.col("leader")).select("item", "count")
-    return classes, _pairs_among(memberships, leading, min_shared, BLOCK_SIZE)
+    groups = split_groups(rows, group, item, min_shared, block_size)
+    if groups.crowd is None:
+        pairs = add_up(groups.meetings)
+    else:
+        pairs = count_with_crowd(groups.meetings, groups.crowd, min_shared, block_size)
+    return groups.with_reach(pairs.where(F.col("n_both") >= min_shared).drop("n_large"))
 
 
-def _frequent_items(
-    rows: DataFrame, group: str, item: str, min_shared: int
-) -> tuple[DataFrame, DataFrame]:
+def split_groups(
+    rows: DataFrame, group: str, item: str, min_shared: int, block_size: int
+) -> SplitGroups:
+    """Drop the items in fewer than ``min_shared`` groups, and split the groups by their size."""
     if min_shared < 1:
         raise ValueError("pairs must share at least one group")
     named = rows.select(F.col(group).alias("group"), F.col(item).alias("item"))
     memberships = materialize(named.dropna().distinct())
-    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "group")) for half in range(2)))
-    reach = memberships.groupBy("item").agg(F.count("*").alias("count"), digest.alias("digest"))
-    return memberships, materialize(reach.where(F.col("count") >= min_shared))
-
-
-def _pairs_among(
-    memberships: DataFrame, reach: DataFrame, min_shared: int, block_size: int
-) -> DataFrame:
+    reach = materialize(memberships.groupBy("item").count().where(F.col("count") >= min_shared))
     members = enrich(memberships, reach, "item", "semi")
-    sizes = members.groupBy("group").agg(F.count("*").alias("size"))
-    oversized = materialize(sizes.where(F.col("size") > block_size))
-
+    oversized = materialize(members.groupBy("group").count().where(F.col("count") > block_size))
     meetings = _pairs_within(_blocks(enrich(members, oversized, "group", "anti"), "group"))
+    meetings = meetings.withColumn("n_both", F.lit(1))
     if oversized.isEmpty():
-        pairs = _count(meetings)
-    else:
-        crowd = materialize(enrich(members, oversized, "group"))
-        pairs = _count_with_crowd(meetings, crowd, min_shared, block_size)
+        return SplitGroups(reach, meetings, None)
+    return SplitGroups(reach, meetings, materialize(enrich(members, oversized, "group", "semi")))
+
 
-    pairs = pairs.where(F.col("n_both") >= min_shared)
-    pairs = enrich(pairs, reach.toDF("item_a", "n_a"), "item_a")
-    return enrich(pairs, reach.toDF("item_b", "n_b"), "item_b")
+def add_up(pairs: DataFrame) -> DataFrame:
+    """Return each pair once, with the sums of its counts."""
+    counts = pairs.drop(*PAIR).columns
+    return pairs.groupBy(*PAIR).agg(*(F.sum(name).alias(name) for name in counts))
 
 
-def _count(meetings: DataFrame) -> DataFrame:
-    return meetings.groupBy(*_PAIR).agg(F.count("*").alias("n_both"))
+def count_with_crowd(
+    meetings: DataFrame, crowd: DataFrame, min_shared: int, block_size: int
+) -> DataFrame:
+    """Add the groups of ``crowd`` to the ``n_both`` of ``meetings``, and give them as ``n_large``.
+
+    Pairs that cannot reach ``min_shared`` may be missing. If ``crowd`` has a column ``settled``,
+    two members that are both settled in a group are not paired there, so their count may be low.
+    """
+    if "settled" not in crowd.columns:
+        crowd = crowd.withColumn("settled", F.lit(False))
+    sizes = crowd.groupBy("group").agg(F.count("*"), F.count_if("settled"))
+    crowd = materialize(enrich(crowd, sizes.toDF("group", "size", "n_settled"), "group"))
+    largest = top_k_per_group(crowd, ["item"], [F.desc("size"), "group"], min_shared - 1)
+    sat_out = largest.select("group", "item")
+    blocks = _cut(crowd.join(sat_out, ["group", "item"], "anti"), block_size)
+    listed = _pairs_within(blocks.where("block < n_partners")).union(_pairs_across(blocks))
+    once = {"n_both": F.lit(1), "n_large": F.lit(1)}
+    counted = add_up(meetings.withColumn("n_large", F.lit(0)).union(listed.withColumns(once)))
+
+    absences = sat_out.groupBy("item").agg(F.collect_list("group"))
+    for item, column in zip(PAIR, ("out_a", "out_b")):
+        counted = enrich(counted, absences.toDF(item, column), item, "left")
+        counted = counted.withColumn(column, F.coalesce(column, F.array()))
+    # All shared groups that either item sat out are among the absences of one of the two.
+    at_most = F.col("n_both") + F.greatest(F.size("out_a"), F.size("out_b"))
+    candidates = materialize(counted.where(at_most >= min_shared))
+
+    only_b = F.array_except("out_b", "out_a")
+    probes = union_all(
+        candidates.select(*PAIR, F.explode(groups).alias("group"), F.col(other).alias("item"))
+        for groups, other in ((F.col("out_a"), "item_b"), (only_b, "item_a"))
+    )
+    found = enrich(probes, crowd.select("group", "item"), ["group", "item"], "semi")
+    return add_up(candidates.drop("out_a", "out_b").union(found.select(*PAIR).withColumns(once)))
 
 
 def _blocks(members: DataFrame, *keys: str) -> DataFrame:
@@ -97,6 +129,19 @@ def _blocks(members: DataFrame, *keys: str) -> DataFrame:
     return spread.groupBy(*keys).agg(F.collect_list("item").alias("items"))
 
 
+def _cut(crowd: DataFrame, block_size: int) -> DataFrame:
+    """Cut groups into blocks, settled ones last. Each meets the group's first ``n_partners``."""
+    settled = F.col("settled")
+    n_open = F.ceil((F.col("size") - F.col("n_settled")) / block_size)
+    n_closed = F.ceil(F.col("n_settled") / block_size)
+    place = F.pmod(F.xxhash64("item"), F.when(settled, n_closed).otherwise(n_open))
+    numbers = {
+        "block": place + F.when(settled, n_open).otherwise(0),
+        "n_partners": n_open + F.when(settled, 0).otherwise(n_closed),
+    }
+    return _blocks(crowd.withColumns(numbers).where("n_partners > 0"), "group", *numbers)
+
+
 def _pairs_within(blocks: DataFrame) -> DataFrame:
     return (
         blocks.select(F.explode("items").alias("item_a"), "items")
@@ -106,7 +151,8 @@ def _pairs_within(blocks: DataFrame) -> DataFrame:
 
 
 def _pairs_across(blocks: DataFrame) -> DataFrame:
-    copies = blocks.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    partners = F.sequence(F.lit(0), F.col("n_partners") - 1)
+    copies = blocks.withColumn("partner", F.explode(partners))
     lower = copies.where(F.col("block") < F.col("partner"))
     upper = copies.where(F.col("block") > F.col("partner"))
     tile = ["group", "low", "high"]
@@ -119,40 +165,5 @@ def _pairs_across(blocks: DataFrame) -> DataFrame:
         .select(F.explode("these").alias("this"), "those")
         .select("this", F.explode("those").alias("that"))
         .select(F.least("this", "that"), F.greatest("this", "that"))
-        .toDF(*_PAIR)
-    )
-
-
-def _count_with_crowd(
-    meetings: DataFrame, crowd: DataFrame, min_shared: int, block_size: int
-) -> DataFrame:
-    """Count pairs over the meetings in small groups and ``crowd``, the members of large ones."""
-    largest = top_k_per_group(crowd, ["item"], [F.desc("size"), "group"], min_shared - 1)
-    sat_out = largest.select("group", "item")
-    n_blocks = F.ceil(F.col("size") / block_size)
-    present = crowd.join(sat_out, ["group", "item"], "anti").withColumns(
-        {"n_blocks": n_blocks, "block": F.pmod(F.xxhash64("item"), n_blocks)}
-    )
-    blocks = _blocks(present, "group", "n_blocks", "block")
-    counted = _count(union_all([meetings, _pairs_within(blocks), _pairs_across(blocks)]))
-
-    absences = sat_out.groupBy("item").agg(F.collect_list("group"))
-    for item, column in zip(_PAIR, ("out_a", "out_b")):
-        counted = enrich(counted, absences.toDF(item, column), item, "left")
-        counted = counted.withColumn(column, F.coalesce(column, F.array()))
-    # All shared groups that either item sat out are among the absences of one of the two.
-    at_most = F.col("n_both") + F.greatest(F.size("out_a"), F.size("out_b"))
-    candidates = materialize(counted.where(at_most >= min_shared))
-
-    only_b = F.array_except("out_b", "out_a")
-    probes = union_all(
-        candidates.select(*_PAIR, F.explode(groups).alias("group"), F.col(other).alias("item"))
-        for groups, other in ((F.col("out_a"), "item_b"), (only_b, "item_a"))
-    )
-    found = enrich(probes, crowd.select("group", "item"), ["group", "item"], "semi")
-    return (
-        candidates.select(*_PAIR, "n_both")
-        .union(found.select(*_PAIR, F.lit(1)))
-        .groupBy(*_PAIR)
-        .agg(F.sum("n_both").alias("n_both"))
+        .toDF(*PAIR)
     )

@@ -3,36 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from reelcart.operators.cooccurrence import class_pairs
-from reelcart.operators.joins import enrich
-from reelcart.operators.ranking import top_k_per_group
+from reelcart.operators.cohorts import nearest_items
 
 
 def similar_movies(ratings: DataFrame, k: int = 10, min_common: int = 5) -> DataFrame:
     """Return each movie's ``k`` most similar movies among those with enough raters in common.
 
-    ``similarity`` is the raters of both over the raters of either. It is exact: every user
-    counts, however many movies they rated.
-
-    Movies with the same raters form a class and share one list. Ties go to the lower id, so the
-    lowest ``k + 1`` movies of its ``k + 1`` nearest classes, its own included, are enough for it.
+    ``similarity`` is the raters of both over the raters of either, and ties go to the lower id.
+    It is exact: every user counts, however many movies they rated.
     """
-    classes, pairs = class_pairs(ratings, "user_id", "movie_id", min_common)
-    either = F.col("n_a") + F.col("n_b") - F.col("n_both")
-    both_ways = F.stack(F.lit(2), "item_a", "item_b", "item_b", "item_a")
-    others = pairs.select(
-        both_ways.alias("leader", "other"),
-        F.col("n_both").alias("n_common"),
-        (F.col("n_both") / either).alias("similarity"),
-    )
-    own = classes.where("item = leader").select("leader", "item", "count", F.lit(1.0))
-    nearest = top_k_per_group(others, ["leader"], [F.desc("similarity"), "other"], k).drop("place")
-    lowest = top_k_per_group(classes, ["leader"], ["item"], k + 1)
-    members = lowest.select("leader", "item").toDF("other", "other_movie_id")
-    lists = enrich(nearest.union(own), members, "other")
-    offers = enrich(classes.withColumnRenamed("item", "movie_id"), lists, "leader")
-    offers = offers.where(F.col("movie_id") != F.col("other_movie_id"))
-    best = top_k_per_group(offers, ["movie_id"], [F.desc("similarity"), "other_movie_id"], k)
-    return best.select("movie_id", "place", "other_movie_id", "n_common", "similarity")
+    nearest = nearest_items(ratings, "user_id", "movie_id", min_common, k)
+    names = {"item": "movie_id", "other": "other_movie_id", "n_both": "n_common"}
+    ordered = nearest.select("item", "place", "other", "n_both", "similarity")
+    return ordered.withColumnsRenamed(names)

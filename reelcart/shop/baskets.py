@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelcart.operators.cohorts import connecting_links
 from reelcart.operators.components import connected_components
-from reelcart.operators.cooccurrence import class_pairs, frequent_pairs
+from reelcart.operators.cooccurrence import frequent_pairs
 
 # In how many baskets two products must meet before it counts as more than chance.
 MIN_BASKETS = 2
@@ -29,9 +30,7 @@ def product_families(items: DataFrame, min_baskets: int = MIN_BASKETS) -> DataFr
 
     ``family_id`` is the family's lowest product id. An unlinked product is a family of one.
     """
-    classes, pairs = class_pairs(items, "order_id", "product_id", min_baskets)
-    twins = classes.where("item != leader").select("item", "leader")
-    links = pairs.select("item_a", "item_b").union(twins)
+    links = connecting_links(items, "order_id", "product_id", min_baskets)
     families = connected_components(links, "item_a", "item_b")
     sold = items.select("product_id").dropna().distinct()
     return sold.join(families.withColumnRenamed("node", "product_id"), "product_id", "left").select(

@@ -7,7 +7,7 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
-from reelcart.operators import cooccurrence
+from reelcart.operators.cohorts import connecting_links
 from reelcart.operators.joins import enrich, enrich_salted
 from reelcart.ratings import audience, facts, sketches
 from reelcart.ratings.similarity import similar_movies
@@ -85,8 +85,8 @@ def test_a_salted_join_equals_a_plain_one_with_even_tasks(spark, like_a_cluster,
 
 def test_items_that_the_same_groups_share_are_not_paired_up(spark):
     shared = spark.range(6 * 20_000).selectExpr("id % 6 AS user_id", "id DIV 6 AS movie_id")
-    _, pairs = cooccurrence.class_pairs(shared, "user_id", "movie_id", 5)
-    assert pairs.isEmpty()
+    links = connecting_links(shared, "user_id", "movie_id", 5)
+    assert sorted_rows(links) == [(movie, 0) for movie in range(1, 20_000)]
     similar = similar_movies(shared, k=2)
     assert sorted_rows(similar.where("movie_id IN (1, 19999)").drop("n_common", "similarity")) == [
         (1, 1, 0),

@@ -20,9 +20,12 @@ from importlib.resources.abc import Traversable
 from pyspark.sql import DataFrame, SparkSession
 
 from reelcart import storage
+from reelcart.session import set_if_unset
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _lock = threading.RLock()
 _run_folders: dict[tuple[str, str], str] = {}
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -64,6 +67,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+@contextmanager
+def shuffle_files_freed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a job's shuffle files when it ends, not at some later garbage collection."""
+    borrowed = set_if_unset(spark, _SHUFFLE_CLEANUP)
+    try:
+        yield
+    finally:
+        for setting in borrowed:
+            spark.conf.unset(setting)
+
+
 def _run_folder(spark: SparkSession) -> str:
     parent = shared_folder(spark)
     run = (spark.sparkContext.applicationId, parent)

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import partial
 from itertools import chain
 from typing import NamedTuple
@@ -20,7 +19,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelcart import storage
@@ -37,8 +36,7 @@ from reelcart.llm.ngram_model import (
 from reelcart.llm.parcels import Batches, dealt
 from reelcart.llm.words import bundles, split_words
 from reelcart.operators.rows import shuffle_partitions
-from reelcart.session import set_if_unset
-from reelcart.workspace import materialize, scratch_path, scratch_scope
+from reelcart.workspace import materialize, scratch_path, scratch_scope, shuffle_files_freed
 
 BASE_SCORES = r"""
 WITH tokens AS (
@@ -61,7 +59,6 @@ _ASKED = "target bigint, slice bigint, grams binary, keys binary, sizes binary"
 _ANSWERED = "target bigint, keys binary, figures binary"
 _SUMS = "key bigint, n_tokens bigint, n_known bigint, base_score double, steps bigint"
 _NULL_KEY = -(2**63)
-_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # Of one bundle, a task gets at most twice a shard's fair share of the tokens, or so many.
 _FEW_TOKENS = 64
 # How many partial sums a task gathers before it adds them up and passes them on.
@@ -105,7 +102,7 @@ def train_ngram_model(
     if storage.list_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
     texts = docs.select(_bytes_of(text))
-    with _shuffle_files_freed(spark):
+    with shuffle_files_freed(spark):
         n_tokens, *vocabulary = _vocabulary(texts, common_words)
         cores = spark.sparkContext.defaultParallelism
         n_shards = max(math.ceil(n_tokens / tokens_per_shard), cores)
@@ -152,17 +149,6 @@ def _bytes_of(text: str) -> Column:
     return F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text")
 
 
-@contextmanager
-def _shuffle_files_freed(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a job's shuffle files when it ends, not at some later garbage collection."""
-    borrowed = set_if_unset(spark, _CLEANUP)
-    try:
-        yield
-    finally:
-        for setting in borrowed:
-            spark.conf.unset(setting)
-
-
 def _vocabulary(texts: DataFrame, common_words: int) -> tuple:
     """Return the numbers of all and of different tokens, and the arrays of the common words."""
     with scratch_scope(texts.sparkSession):

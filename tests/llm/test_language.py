@@ -1,6 +1,10 @@
 from __future__ import annotations
 
+import math
 import zlib
+from collections import Counter
+
+import pytest
 
 from reelcart.llm import jobs
 from reelcart.llm.language import identify_language, train_language_model
@@ -17,6 +21,53 @@ def is_held_out(doc_id: int) -> bool:
     return zlib.crc32(str(doc_id).encode()) % 5 == 0
 
 
+def plain_grams(text: str) -> Counter:
+    """Count each letter alone, with the character after it, and with those on both sides."""
+    codes = [ord(character) if character.isalpha() else 0 for character in f" {text.lower()} "]
+    counts: Counter = Counter()
+    for before, letter, after in zip(codes, codes[1:], codes[2:]):
+        state = 0
+        for code in (letter, after, before) if letter else ():
+            state = (state ^ state >> 15 ^ code) * 0x9E3779B1 % 2**32
+            counts[state >> 16] += 1
+    return counts
+
+
+def unit(vector: dict[int, float]) -> Counter:
+    length = math.hypot(*vector.values())
+    return Counter({gram: value / length for gram, value in vector.items()})
+
+
+def test_predictions_equal_plain_cosines_with_each_centroid(spark):
+    alphabets = {"aa": {}, "bb": str.maketrans("aeiou", "eioua"), "cc": GREEK}
+    rows = [(prose(n, 9).translate(to), lang) for lang, to in alphabets.items() for n in range(9)]
+    labelled, unseen = rows[::2], rows[1::2]
+    n_texts = Counter(gram for text, _ in labelled for gram in plain_grams(text))
+
+    def vector(text: str) -> Counter:
+        counts = plain_grams(text)
+        idf = {gram: 1 + math.log((1 + len(labelled)) / (1 + n_texts[gram])) for gram in counts}
+        return unit({gram: math.sqrt(n) * idf[gram] for gram, n in counts.items()})
+
+    sums = {lang: Counter() for lang in alphabets}
+    for text, lang in labelled:
+        sums[lang].update(vector(text))
+    model = train_language_model(frame(spark, labelled, LABELLED), centroids_per_language=1)
+    for row in identify_language(frame(spark, unseen, LABELLED), model).collect():
+        own = vector(row.text)
+        cosines = {lang: sum(x * own[g] for g, x in unit(sums[lang]).items()) for lang in sums}
+        assert row.lang_pred == max(cosines, key=cosines.get)
+        assert row.score == pytest.approx(max(cosines.values()), abs=1e-5)
+
+
+def test_a_tie_goes_to_the_first_language_and_too_many_are_refused(spark):
+    docs = frame(spark, [("one text", lang) for lang in ("zz", "aa", "mm")], LABELLED)
+    model = train_language_model(docs, max_languages=3)
+    assert [row.lang_pred for row in identify_language(docs, model).collect()] == ["aa"] * 3
+    with pytest.raises(ValueError, match="more than 2 languages"):
+        train_language_model(docs, max_languages=2)
+
+
 def test_held_out_documents_are_recognised_without_their_labels(spark, sample_dir, tmp_path):
     docs = {doc["doc_id"]: doc for doc in stored_rows(sample_dir, "documents")}
     result = sorted_rows(jobs.identify_languages(spark, sample_dir))

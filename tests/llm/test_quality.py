@@ -1,5 +1,10 @@
 from __future__ import annotations
 
+import math
+import re
+from collections import Counter
+from itertools import pairwise
+
 import numpy as np
 import pytest
 
@@ -19,6 +24,58 @@ def shouted(seed: int) -> str:
     return prose(seed, 40).upper().replace(" ", "!! ")
 
 
+def plain_features(text: str) -> dict[tuple, float]:
+    """Return the features of an ASCII text by name, without hashing."""
+    words = re.findall("[a-z0-9]+", text.lower())
+    shapes = re.sub("[0-9]+", "0", re.sub("[A-Z]+", "A", re.sub("[a-z]+", "a", text))).split()
+    counts = Counter(("word", word) for word in words)
+    counts.update(("stem", word[:n]) for word in words for n in (5, 7) if len(word) > n)
+    counts.update(("repeat",) for one, other in pairwise(words) if one == other)
+    counts.update(("shape", shape) for shape in shapes)
+    return {name: math.sqrt(n / counts.total()) for name, n in counts.items()}
+
+
+def test_hashed_features_relate_texts_as_named_ones_do():
+    texts = ["Wonderful wonders, WONDERFULLY 42!", "so so so: wonderful", shouted(1), prose(1, 60)]
+    named, hashed = [plain_features(text) for text in texts], text_features(texts)
+    for row, own in enumerate(named):
+        products = [sum(x * other.get(name, 0) for name, x in own.items()) for other in named]
+        dense = hashed.combine(np.arange(len(texts)) == row, hashed.columns.max() + 1)
+        assert hashed.dot(dense) == pytest.approx(products, abs=1e-6)
+
+
+def test_the_fit_is_as_probable_as_the_best_point_of_a_grid():
+    random, n, spread = np.random.default_rng(1), 60, 2.0
+    values = random.normal(size=n)
+    levels = np.searchsorted([-1, 1], 1.5 * values + random.logistic(size=n))
+
+    def cost(weight, low, high):
+        total = weight**2 / (2 * spread**2)
+        for value, level in zip(values, levels):
+            at_least = [1, *(1 / (1 + np.exp(cut - weight * value)) for cut in (low, high)), 0]
+            total = total - np.log(at_least[level] - at_least[level + 1])
+        return total
+
+    steps = np.arange(0.05, 3, 0.05)
+    best = cost(*np.meshgrid(steps, -steps, steps, sparse=True)).min()
+    features = SparseRows(np.arange(n + 1), np.zeros(n, int), values)
+    weights, thresholds = fit_ordinal(features, levels, np.array([spread]))
+    assert cost(*weights, *thresholds) == pytest.approx(best, abs=0.02)
+
+
+def test_grades_follow_from_the_weights_by_the_cumulative_link(spark):
+    texts = [[shouted(n), f"{shouted(n)} {prose(n, 40)}", prose(n, 40)][n % 3] for n in range(45)]
+    docs, grades = frame(spark, [*enumerate(texts)], DOCS), [1, 2, 5]
+    model = train_quality_model(docs, frame(spark, [*enumerate(grades * 10)], RATINGS))
+    for row in grade_quality(docs, model, 2).collect():
+        features = text_features([row.text])
+        score = sum(model.weights[at] * x for at, x in zip(features.columns, features.values))
+        at_least = [1, *(1 / (1 + math.exp(cut - score)) for cut in model.thresholds), 0]
+        mean = sum(grade * (p - q) for grade, (p, q) in zip(grades, pairwise(at_least)))
+        assert row[2:4] == pytest.approx((mean, at_least[1]), abs=1e-4)
+        assert row.kept == (at_least[1] >= 0.5)
+
+
 def test_the_fit_recovers_known_weights_and_thresholds():
     random, n = np.random.default_rng(0), 20_000
     values, weights, thresholds = random.normal(size=(n, 3)), [2, -1, 0], [-2, 0, 0.5, 3]

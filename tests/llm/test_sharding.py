@@ -1,10 +1,12 @@
 from __future__ import annotations
 
+import math
 import zlib
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from xxhash import xxh64_intdigest
 
 from reelcart.llm import jobs
 from reelcart.llm.sharding import Shard, assign_shards, choose_shard, even_layout, write_shards
@@ -21,6 +23,30 @@ def shares(shards: np.ndarray) -> np.ndarray:
     return np.bincount(shards) / len(shards)
 
 
+def descend(key: int, layout: list[Shard]) -> int:
+    """Walk down a tree without vacancies, drawing for one child after the other."""
+    seed, path = xxh64_intdigest(str(key).encode(), 42), ""
+    for level in ("region", "rack", "number"):
+        times = {}
+        for name in {getattr(shard, level) for shard in layout}:
+            weight = sum(shard.weight for shard in layout if getattr(shard, level) == name)
+            bits = xxh64_intdigest(f"{path}/{name}".encode(), seed) >> 11
+            times[name] = -math.log((bits + 1) / 2**53) / weight
+        winner = min(times, key=times.get)
+        layout = [shard for shard in layout if getattr(shard, level) == winner]
+        path = f"{path}/{winner}"
+    return winner
+
+
+def test_shards_and_slots_equal_a_plain_walk_down_the_tree(spark):
+    layout = [replace(shard, weight=1 + shard.number % 5 / 2) for shard in even_layout(12)]
+    # Flipping the top bit puts unsigned hashes in the order of signed ones.
+    keys = sorted(range(2000), key=lambda key: xxh64_intdigest(str(key).encode(), 42) ^ 1 << 63)
+    shards = [descend(key, layout) for key in keys]
+    expected = [(key, shards[n], shards[:n].count(shards[n])) for n, key in enumerate(keys)]
+    assert sorted_rows(assign_shards(spark.range(2000), layout, key="id")) == sorted(expected)
+
+
 def test_each_new_shard_takes_a_fair_share_and_only_into_itself(spark):
     placed = placements(spark, *(even_layout(n) for n in range(1, 12)))
     for new, (before, after) in enumerate(zip(placed, placed[1:]), 1):

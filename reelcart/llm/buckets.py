@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reelcart.llm.batches import prepare_tasks
 from reelcart.operators.components import connected_components, lowest_reachable
-from reelcart.operators.joins import enrich, enrich_salted
+from reelcart.operators.joins import enrich, enrich_salted, might_match
 from reelcart.operators.rows import shuffle_partitions
 from reelcart.workspace import materialize
 
@@ -54,7 +54,7 @@ class Forest:
 def shared_buckets(postings: DataFrame) -> DataFrame:
     """Keep the postings (``bucket``, ``node``, ...) that have company, and add its ``count``."""
     counts = materialize(postings.groupBy("bucket").count().where(F.col("count") > 1))
-    return enrich_salted(postings, counts, "bucket", counts=counts)
+    return enrich_salted(might_match(postings, counts, "bucket"), counts, "bucket", counts=counts)
 
 
 def compare_in_cells(

@@ -6,6 +6,8 @@ share a bucket. Within buckets the cosine is computed exactly, so no link is fal
 
 Copies of a vector are merged first. The tables hold no vectors: these are fetched only for
 buckets with several members. A link is counted in the first table in which its two ends meet.
+Each vector is hashed once, and large tables are searched a few at a time, so that the shuffle files
+of only those few are on disk together.
 """
 
 from __future__ import annotations
@@ -23,7 +25,11 @@ from pyspark.sql import functions as F
 from reelcart.llm import buckets
 from reelcart.llm.batches import lists_of, with_computed
 from reelcart.operators.joins import enrich, enrich_salted
-from reelcart.workspace import materialize
+from reelcart.operators.rows import union_all
+from reelcart.workspace import materialize, shuffle_files_freed
+
+# Each pass reads all vectors again.
+_MAX_PASSES = 6
 
 
 @dataclass(frozen=True)
@@ -75,6 +81,7 @@ def near_duplicate_vectors(
     threshold: float = 0.98,
     family: StableHash | None = None,
     block_size: int = 512,
+    postings_per_pass: int = 1 << 26,
 ) -> DataFrame:
     """Link vectors whose cosine, in double precision, is at least ``threshold``.
 
@@ -85,25 +92,32 @@ def near_duplicate_vectors(
     non-null value there. Vectors that are null, empty or zero, or hold a null or non-finite
     component, link with nothing. Repeated rows link with each other, and each is returned. A null
     key gets its group's id, or null if the group has no other key. Further columns are ignored.
+
+    ``block_size`` bounds a task's memory. A pass takes the tables that ``postings_per_pass`` has
+    room for, but at least a sixth of them. Neither setting changes a link.
     """
     if not 0 < threshold < 1:
         raise ValueError("threshold must lie between 0 and 1")
     family = family or StableHash.for_cosine(threshold)
     vectors = _with_digest(rows, key, vector, within)
-    nodes = materialize(
+    different = (
         vectors.where(F.col("digest").isNotNull())
         .groupBy("digest", "scope", "vector")
         .agg(F.min("id").alias("lowest_id"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    members = buckets.shared_buckets(_postings(nodes, family))
-    members = enrich(members, nodes.select("node", "vector", "copies"), "node")
-    link = partial(_link, family=family, threshold=threshold)
-    schema = "node bigint, root bigint, links bigint"
-    found = materialize(buckets.compare_in_cells(members, link, schema, block_size))
-
+    with shuffle_files_freed(rows.sparkSession):
+        hashed = materialize(_with_codes(different, family))
+        fitting = min(postings_per_pass // max(hashed.count(), 1), family.tables)
+        per_pass = max(fitting, math.ceil(family.tables / _MAX_PASSES))
+        found = union_all(
+            _search_tables(hashed, first, per_pass, family, threshold, block_size)
+            for first in range(0, family.tables, per_pass)
+        )
+
+    nodes = hashed.drop("vector", "space", "codes")
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    classes = buckets.with_component_ids(nodes.drop("vector"), found).join(links, "node", "left")
+    classes = buckets.with_component_ids(nodes, found).join(links, "node", "left")
     counts = nodes.select("digest", F.col("copies").alias("count"))
     result = enrich_salted(vectors.select("id", "digest"), classes, "digest", "left", counts=counts)
     component_id = F.coalesce("component_id", "id")
@@ -124,7 +138,9 @@ def _with_digest(rows: DataFrame, key: str, vector: str, within: str | None) ->
     return vectors.withColumn("digest", F.when(usable, F.struct(*halves)))
 
 
-def _postings(nodes: DataFrame, family: StableHash) -> DataFrame:
+def _with_codes(nodes: DataFrame, family: StableHash) -> DataFrame:
+    """Add ``codes``, one per table, and the ``space`` of vectors that may be compared."""
+
     def compute(vectors: pa.ListArray) -> tuple:
         lengths = pc.list_value_length(vectors).to_numpy()
         codes = np.empty((len(vectors), family.tables), np.int32)
@@ -133,12 +149,21 @@ def _postings(nodes: DataFrame, family: StableHash) -> DataFrame:
         return (lists_of(codes.ravel(), np.arange(len(vectors) + 1) * family.tables),)
 
     hashed = with_computed(nodes, F.col("vector"), compute, "codes array<int>")
-    spread = hashed.select(
-        "node",
-        F.xxhash64("scope", F.size("vector")).alias("space"),
-        F.posexplode("codes").alias("table", "code"),
-    )
-    return spread.select(F.xxhash64("space", "table", "code").alias("bucket"), "node", "table")
+    return hashed.withColumn("space", F.xxhash64("scope", F.size("vector")))
+
+
+def _search_tables(
+    hashed: DataFrame, first: int, count: int, family: StableHash, threshold: float, block_size: int
+) -> DataFrame:
+    """Store the links whose ends first meet in one of ``count`` tables from ``first`` on."""
+    codes = F.posexplode(F.slice("codes", first + 1, count)).alias("table", "code")
+    spread = hashed.select("node", "space", codes).withColumn("table", F.col("table") + first)
+    postings = spread.select(F.xxhash64("space", "table", "code").alias("bucket"), "node", "table")
+    members = buckets.shared_buckets(postings)
+    members = enrich(members, hashed.select("node", "vector", "copies"), "node")
+    link = partial(_link, family=family, threshold=threshold)
+    schema = "node bigint, root bigint, links bigint"
+    return materialize(buckets.compare_in_cells(members, link, schema, block_size))
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:

@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 
 from reelcart.llm import jobs
 from reelcart.llm.embedding_dedup import StableHash, near_duplicate_vectors
@@ -29,7 +30,8 @@ def test_the_job_finds_planted_pairs_just_above_the_threshold(spark, tmp_path):
     assert 0.999 <= result.groupBy().sum("n_links").first()[0] / n_links <= 1
 
 
-def test_links_and_groups_match_brute_force(spark, like_a_cluster):
+@pytest.mark.parametrize("postings_per_pass", [20_000, 1 << 26])
+def test_links_and_groups_match_brute_force(spark, like_a_cluster, postings_per_pass):
     random = np.random.default_rng(1)
     centres = random.normal(size=(40, 16))[np.minimum(random.integers(60, size=400), 39)]
     vectors = (centres + random.normal(0, 0.14, centres.shape)) * random.uniform(0.1, 9, (400, 1))
@@ -42,7 +44,8 @@ def test_links_and_groups_match_brute_force(spark, like_a_cluster):
 
     rows = frame(spark, list(zip(ids, vectors.tolist(), labels)), SCHEMAS["embeddings"])
     family = StableHash.for_cosine(0.98, miss_rate=1e-7)
-    result = near_duplicate_vectors(rows, within="label", family=family, block_size=8)
+    sizes = {"block_size": 8, "postings_per_pass": postings_per_pass}
+    result = near_duplicate_vectors(rows, within="label", family=family, **sizes)
     assert linked.sum() > 2000
     assert sorted_rows(result) == sorted(expected)
 

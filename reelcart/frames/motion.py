@@ -4,6 +4,9 @@ The pictures are shuffled once, into sorted slices of similar size, so that one
 spread over many tasks. A task walks through its slice and holds two pictures at a time. What it
 cannot know is how the slice before ended, so it leaves its first frames open. A second walk
 settles those, and sees at most three pictures of each slice.
+
+Pictures that are too large to hold are only paired up by the walks. They are then cut into runs of
+pixels, and a shuffle brings the two runs at each place together.
 """
 
 from __future__ import annotations
@@ -12,34 +15,52 @@ from collections.abc import Iterator
 from functools import partial
 from itertools import chain, groupby, pairwise
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelcart.frames import formats
 from reelcart.frames.codecs import BuiltinCodec, Codec, CodecFactory
 from reelcart.frames.messages import unpack_frames
-from reelcart.frames.strips import as_strips, whole_payloads
+from reelcart.frames.strips import Picture, as_strips, map_pictures, pixel_runs, whole_payloads
+from reelcart.operators.joins import enrich
 from reelcart.operators.resources import map_rows
+from reelcart.operators.rows import shuffle_partitions
 from reelcart.workspace import materialize
 
 # By how much a channel may differ as mere noise, and what percentage of the pixels may change.
 TOLERANCE = 25
 STILL_PERCENT = 1
 
-_ORDER = ("connection_id", "frame_id", "message_id")
-_FINDINGS = ("previous_frame_id", "changed_pixels", "moved")
+# A walk holds pictures of up to so many pixels, which is twice a frame of 4K video.
+HELD_PIXELS = 1 << 24
+
+_FRAME = ("connection_id", "frame_id")
+_ORDER = (*_FRAME, "message_id")
+_FINDINGS = ("previous_frame_id", "previous_message_id", "n_pixels", "changed_pixels")
 _WALKED = """connection_id bigint, frame_id bigint, message_id bigint, payload binary,
-    previous_frame_id bigint, changed_pixels bigint, moved boolean, open boolean"""
+    unheld_size array<int>, previous_frame_id bigint, previous_message_id bigint, n_pixels bigint,
+    changed_pixels bigint, open boolean, at_end boolean"""
 # A slice's first frame may be a resent one, so even its second may lack the right predecessor.
 _OPEN_FRAMES = 2
 
 
+class _Frame(NamedTuple):
+    """A message with a picture of ``size``, and its ``pixels`` unless they are too many."""
+
+    row: dict
+    size: tuple[int, int]
+    pixels: np.ndarray | None
+
+
 def frame_motion(
     messages: DataFrame,
     codec: CodecFactory = BuiltinCodec,
     tolerance: int = TOLERANCE,
     still_percent: float = STILL_PERCENT,
+    held_pixels: int = HELD_PIXELS,
 ) -> DataFrame:
     """Compare each frame with the next lower one of its connection, ``previous_frame_id``.
 
@@ -48,49 +69,91 @@ def frame_motion(
     connection's first frame and where the two pictures differ in size.
 
     Messages without a frame number or a picture give no row. Of the others with one number, that
-    with the lowest ``message_id`` counts.
+    with the lowest ``message_id`` counts. ``held_pixels`` bounds the JPEG and PNG pictures that
+    the built-in codec unpacks whole, and changes no result.
     """
-    walk = partial(_compare, codec=codec, tolerance=tolerance, still_percent=still_percent)
-    frames = unpack_frames(messages).dropna(subset=["frame_id", "payload"])
-    slices = frames.select(*_ORDER, "payload").repartitionByRange(*_ORDER)
-    strips = as_strips(slices.sortWithinPartitions(*_ORDER), codec, _ORDER)
-    walked = materialize(
-        map_rows(strips, lambda rows: _keep_ends(walk(whole_payloads(rows))), _WALKED)
-    )
-
-    ends = walked.dropna(subset="payload").repartition("connection_id")
+    walk = partial(_compare, codec=codec, tolerance=tolerance)
+
+    def first_walk(rows: Iterator[dict]) -> Iterator[dict]:
+        return _keep_ends(walk(whole_payloads(rows, held_pixels)))
+
+    numbered = unpack_frames(messages).dropna(subset=["frame_id", "payload"])
+    frames = numbered.select(*_ORDER, "payload")
+    slices = frames.repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)
+    walked = materialize(map_rows(as_strips(slices, codec, _ORDER), first_walk, _WALKED))
+
+    ends = walked.where("at_end").repartition("connection_id")
     settled = map_rows(ends.sortWithinPartitions(*_ORDER), walk, _WALKED).where("open")
-    compared = walked.where(~F.col("open")).union(settled)
-    return compared.select("connection_id", "frame_id", *_FINDINGS)
+    compared = walked.where(~F.col("open")).union(settled).select(*_ORDER, *_FINDINGS)
+    if not walked.where(F.isnotnull("unheld_size")).isEmpty():
+        compared = _compare_unheld(materialize(compared), frames, tolerance)
+    moved = 100 * F.col("changed_pixels") > still_percent * F.col("n_pixels")
+    return compared.select(*_FRAME, "previous_frame_id", "changed_pixels", moved.alias("moved"))
 
 
-def _first_pictures(rows: Iterator[dict], decoder: Codec) -> Iterator[tuple[dict, np.ndarray]]:
-    for _, resent in groupby(rows, itemgetter("connection_id", "frame_id")):
+def _first_pictures(rows: Iterator[dict], decoder: Codec) -> Iterator[_Frame]:
+    for _, resent in groupby(rows, itemgetter(*_FRAME)):
         for row in resent:
-            if (pixels := decoder.decode(row["payload"])) is not None:
-                yield row, pixels
+            pixels = decoder.decode(row["payload"]) if row["payload"] else None
+            if size := row["unheld_size"] if pixels is None else pixels.shape[:2]:
+                yield _Frame(row, tuple(size), pixels)
                 break
 
 
-def _compare(
-    rows: Iterator[dict], codec: CodecFactory, tolerance: int, still_percent: float
-) -> Iterator[dict]:
-    pictures = chain([(None, None)], _first_pictures(rows, codec()))
-    for (previous, before), (frame, pixels) in pairwise(pictures):
+def _compare(rows: Iterator[dict], codec: CodecFactory, tolerance: int) -> Iterator[dict]:
+    """Add the findings. Unheld pictures of one size get ``n_pixels``, but no ``changed_pixels``."""
+    for previous, (row, size, pixels) in pairwise(chain([None], _first_pictures(rows, codec()))):
         found = dict.fromkeys(_FINDINGS)
-        if previous and previous["connection_id"] == frame["connection_id"]:
-            found["previous_frame_id"] = previous["frame_id"]
-            if before.shape == pixels.shape:
-                difference = np.maximum(before, pixels) - np.minimum(before, pixels)
-                changed = (difference > tolerance).any(axis=2)
-                found["changed_pixels"] = count = int(np.count_nonzero(changed))
-                found["moved"] = 100 * count > still_percent * changed.size
-        yield frame | found
+        if previous and previous.row["connection_id"] == row["connection_id"]:
+            found["previous_frame_id"] = previous.row["frame_id"]
+            found["previous_message_id"] = previous.row["message_id"]
+            if previous.size == size:
+                found["n_pixels"] = size[0] * size[1]
+                if previous.pixels is not None and pixels is not None:
+                    found["changed_pixels"] = _count_changed(previous.pixels, pixels, tolerance)
+        yield row | found
+
+
+def _count_changed(before: np.ndarray, after: np.ndarray, tolerance: int) -> int:
+    before, after, count = before.reshape(-1, 3), after.reshape(-1, 3), 0
+    for start in range(0, len(before), formats.STRIP_PIXELS):
+        old, new = (pixels[start : start + formats.STRIP_PIXELS] for pixels in (before, after))
+        red, green, blue = (np.maximum(old, new) - np.minimum(old, new) > tolerance).T
+        count += int(np.count_nonzero(red | green | blue))
+    return count
 
 
 def _keep_ends(frames: Iterator[dict]) -> Iterator[dict]:
     """Mark a slice's first frames as ``open``, and keep only their pictures and the last."""
     for number, (frame, following) in enumerate(pairwise(chain(frames, [None]))):
         is_open = number < _OPEN_FRAMES
-        payload = frame["payload"] if is_open or following is None else None
-        yield frame | {"open": is_open, "payload": payload}
+        at_end = is_open or following is None
+        payload = frame["payload"] if at_end else None
+        yield frame | {"open": is_open, "at_end": at_end, "payload": payload}
+
+
+def _compare_unheld(compared: DataFrame, frames: DataFrame, tolerance: int) -> DataFrame:
+    """Fill in the ``changed_pixels`` that the walks have left out."""
+    run_pixels, place = formats.STRIP_PIXELS, (*_FRAME, "run")
+
+    def cut(picture: Picture) -> Iterator[dict]:
+        for number, pixels in enumerate(pixel_runs(picture, run_pixels)):
+            yield {"run": number, "pixels": pixels}
+
+    def count(runs: Iterator[dict]) -> Iterator[tuple]:
+        for (*frame, _), both in groupby(runs, itemgetter(*place)):
+            before, after = (np.frombuffer(run["pixels"], np.uint8) for run in both)
+            yield *frame, _count_changed(before, after, tolerance)
+
+    pairs = compared.where(F.isnotnull("n_pixels") & F.isnull("changed_pixels"))
+    either = F.explode(F.array("previous_message_id", "message_id")).alias("message_id")
+    sides = pairs.select(*_FRAME, either)
+    files = enrich(frames.drop("frame_id"), sides, ["connection_id", "message_id"])
+    n_tasks = shuffle_partitions(frames.sparkSession)
+    files = files.repartition(n_tasks, *_ORDER).dropDuplicates(_ORDER)
+    runs = map_pictures(files, cut, keep=_FRAME, outputs="run int, pixels binary")
+    met = runs.repartition(n_tasks, *place).sortWithinPartitions(*place)
+    counts = map_rows(met, count, "connection_id bigint, frame_id bigint, counted bigint")
+    totals = counts.groupBy(*_FRAME).agg(F.sum("counted").alias("counted"))
+    filled = F.coalesce("changed_pixels", "counted")
+    return compared.join(totals, [*_FRAME], "left").withColumn("changed_pixels", filled)

@@ -6,6 +6,7 @@ segmentation model together.
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict, deque
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import suppress
@@ -104,16 +105,35 @@ def as_strips(
     return unsized.toDF("rest", "width", "strip", "last")
 
 
-def whole_payloads(rows: Iterator[dict]) -> Iterator[dict]:
-    """Join the rows of :func:`as_strips` into a ``payload`` each, for jobs on whole pictures."""
+def whole_payloads(rows: Iterator[dict], held_pixels: float = math.inf) -> Iterator[dict]:
+    """Join the rows of :func:`as_strips` into a ``payload`` each, for jobs on whole pictures.
+
+    A file that unpacks to more than ``held_pixels`` is only read through. In place of a payload
+    it has an ``unheld_size``, which is its height and width.
+    """
     for first, strips in _files(rows):
-        payload = first["strip"]
-        if first["width"]:
-            try:
+        payload = unheld_size = None
+        with suppress(_BreaksOff):
+            if not first["width"]:
+                payload = first["strip"]
+            elif first["width"] * first["height"] <= held_pixels:
                 payload = b"".join([ppm_header(first["width"], first["height"]), *strips])
-            except _BreaksOff:
-                payload = None
-        yield first["rest"] | {"payload": payload}
+            else:
+                deque(strips, maxlen=0)
+                unheld_size = [first["height"], first["width"]]
+        yield first["rest"] | {"payload": payload, "unheld_size": unheld_size}
+
+
+def pixel_runs(picture: Picture, n_pixels: int) -> Iterator[bytes]:
+    """Yield the R, G, B bytes of ``n_pixels`` at a time, however the decoder has cut its strips."""
+    held, size = bytearray(), 3 * n_pixels
+    for strip in picture.strips:
+        held += strip.pixels.tobytes()
+        while len(held) >= size:
+            yield bytes(held[:size])
+            del held[:size]
+    if held:
+        yield bytes(held)
 
 
 def read_through(picture: Picture) -> None:

@@ -6,12 +6,14 @@ import base64
 import json
 from random import Random
 
+import numpy as np
 import pytest
 
+from reelcart.frames import formats
 from reelcart.frames.motion import frame_motion
 from reelcart.plans import frames as jobs
 from reelcart.plans.frames_sql import FRAME_MOTION
-from tests.support import add_file, assert_matches_sql, ppm, settings, sorted_rows, table
+from tests.support import add_file, assert_matches_sql, png, ppm, settings, sorted_rows, table
 
 GREY = (100, 100, 100)
 
@@ -64,3 +66,41 @@ def test_slices_may_cut_through_cameras_and_resent_frames(spark, tmp_path, n_sli
     }
     with settings(spark, sliced):
         assert_matches_sql(jobs.frame_motion(spark, str(tmp_path)), str(tmp_path), FRAME_MOTION)
+
+
+@pytest.mark.parametrize("held_pixels", [1 << 24, 1000])
+def test_pictures_too_large_to_hold_give_the_same_counts(
+    spark, like_a_cluster, monkeypatch, held_pixels
+):
+    monkeypatch.setattr(formats, "STRIP_PIXELS", 120)
+    a, b, c = np.random.default_rng(0).integers(0, 40, (3, 150, 37, 3))
+    sent = [
+        (1, line(0, png(a))),
+        (1, line(1, png(c)[:-2000])),
+        (1, line(1, png(b))),
+        (1, line(1, png(c))),
+        (1, line(2, ppm(c))),
+        (1, line(3, png(c))),
+        (1, line(4, png(c.transpose(1, 0, 2)))),
+        (1, line(5, png(a[:2]))),
+        (1, line(6, png(b[:2]))),
+        (2, line(1, png(a))),
+        (2, line(2, png(c))),
+    ]
+    rows = [(n, *row) for n, row in enumerate(sent)]
+    messages = table(spark, "frame_lines", rows + rows[:1])
+
+    def changed(before, after):
+        return int((abs(before - after) > 25).any(axis=2).sum())
+
+    assert sorted_rows(frame_motion(messages, held_pixels=held_pixels)) == [
+        (1, 0, None, None, None),
+        (1, 1, 0, changed(a, b), True),
+        (1, 2, 1, changed(b, c), True),
+        (1, 3, 2, 0, False),
+        (1, 4, 3, None, None),
+        (1, 5, 4, None, None),
+        (1, 6, 5, changed(a[:2], b[:2]), True),
+        (2, 1, None, None, None),
+        (2, 2, 1, changed(a, c), True),
+    ]

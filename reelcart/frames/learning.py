@@ -21,7 +21,7 @@ from reelcart.frames.models import (
     FEATURE_LEVELS,
     PIXEL_FEATURES,
     ModelFactory,
-    pixel_features,
+    feature_strips,
     saved_model,
 )
 from reelcart.frames.pictures import decode_frames, segment_frames
@@ -85,9 +85,10 @@ def _count_pixels(labelled: DataFrame, codec: CodecFactory) -> DataFrame:
         for row in whole_payloads(row for batch in batches for row in batch.to_pylist()):
             pixels = decoder.decode(row["payload"] or b"")
             if pixels is not None and len(row["person_mask"]) * 3 == pixels.size:
-                is_person = np.minimum(np.frombuffer(row["person_mask"], np.uint8), 1)
-                levels = pixel_features(pixels).reshape(len(PIXEL_FEATURES), -1)
-                np.add.at(grid[int(row["is_training"])], (is_person, *levels), 1)
+                mask = np.frombuffer(row["person_mask"], np.uint8).reshape(pixels.shape[:2])
+                for rows, levels in feature_strips(pixels):
+                    is_person = np.minimum(mask[rows], 1)
+                    np.add.at(grid[int(row["is_training"])], (is_person, *levels), 1)
         occupied = grid.nonzero()
         yield pa.record_batch([*occupied, grid[occupied]], [*axes, "n_pixels"])
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 import math
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -30,6 +30,8 @@ STACK_PIXELS = 1 << 20
 # What the learned model sees of a pixel, each as one of so many levels.
 PIXEL_FEATURES = ("red", "green", "blue", "support")
 FEATURE_LEVELS = 16
+# Computing them takes twenty times a pixel's memory, so it is done for so many at a time.
+_FEATURE_STRIP_PIXELS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -71,18 +73,25 @@ def brightness_model() -> Model:
     return Segmenter(segment, takes_stacks=True, reach=0)
 
 
-def pixel_features(pixels: np.ndarray) -> np.ndarray:
-    """Return the levels of :data:`PIXEL_FEATURES` as a ``4 x height x width`` array.
+def feature_strips(
+    pixels: np.ndarray, strip_pixels: int = _FEATURE_STRIP_PIXELS
+) -> Iterator[tuple[slice, np.ndarray]]:
+    """Yield, from the bottom up, rows and their ``4 x rows x width`` :data:`PIXEL_FEATURES`.
 
     Colours are relative to the picture's brightest value, so dim pictures look like the others.
     ``support`` is the least warmth between a pixel and the bottom edge: a person is warm all the
     way down, a poster on the wall is not.
     """
-    red, green, blue = np.moveaxis(pixels, 2, 0) / np.float32(max(pixels.max(), 1))
-    warmth = (red - blue + 1) / 2
-    support = np.minimum.accumulate(warmth[::-1], axis=0)[::-1]
-    levels = np.stack([red, green, blue, support]) * FEATURE_LEVELS
-    return np.minimum(levels, FEATURE_LEVELS - 1).astype(np.uint8)
+    height, width, _ = pixels.shape
+    brightest, below = np.float32(max(pixels.max(), 1)), np.float32(1)
+    step = max(strip_pixels // width, 1)
+    for top in reversed(range(0, height, step)):
+        rows = slice(top, top + step)
+        red, green, blue = np.moveaxis(pixels[rows], 2, 0) / brightest
+        warmth = np.minimum((red - blue + 1) / 2, below)
+        support = np.minimum.accumulate(warmth[::-1], axis=0)[::-1]
+        levels, below = np.stack([red, green, blue, support]) * FEATURE_LEVELS, support[0]
+        yield rows, np.minimum(levels, FEATURE_LEVELS - 1).astype(np.uint8)
 
 
 def saved_model(spark: SparkSession, path: str, reach: int | None = None) -> ModelFactory:
@@ -124,8 +133,10 @@ def _learned_model(content: bytes) -> Model:
     weights = np.array([saved["weights"].get(name, 0.0) for name in PIXEL_FEATURES])
 
     def segment(pixels: np.ndarray) -> np.ndarray:
-        log_odds = np.einsum("f,fhw->hw", weights, pixel_features(pixels)) + saved["intercept"]
-        return (log_odds > 0).astype(np.uint8)
+        mask = np.empty(pixels.shape[:2], np.uint8)
+        for rows, levels in feature_strips(pixels):
+            mask[rows] = np.einsum("f,fhw->hw", weights, levels) + saved["intercept"] > 0
+        return mask
 
     return segment
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import base64
+import json
 import struct
 import subprocess
 import sys
+import tracemalloc
 import zlib
 from pathlib import Path
 
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from reelcart.frames import formats, photos, pictures
 from reelcart.frames.background import GREY, MaskRule, Remover, remove_backgrounds
-from reelcart.frames.models import Segmenter, stored_model
+from reelcart.frames.models import Segmenter, feature_strips, saved_model, stored_model
 from reelcart.operators.aligned import SCAN_TASK, join_in_place
 from reelcart.plans import frames as jobs
 from reelcart.plans.streams import stream_photo_backgrounds
@@ -172,6 +174,28 @@ def test_interlaced_and_progressive_files_are_read_in_bands(spark, small_strips,
     assert decoded.bgr == expected[..., ::-1].tobytes()
 
 
+@pytest.mark.parametrize("strip_pixels", [1, 300])
+def test_the_features_of_strips_are_those_of_the_whole_picture(strip_pixels):
+    fading = (NOISE * np.linspace(0.9, 0.1, len(NOISE))[:, None, None]).astype(np.uint8)
+    ((_, whole),) = feature_strips(fading, fading.size)
+    pieced = np.full_like(whole, 255)
+    for rows, levels in feature_strips(fading, strip_pixels):
+        pieced[:, rows] = levels
+    assert np.array_equal(pieced, whole)
+
+
+def test_the_learned_model_needs_less_memory_than_its_picture(spark, tmp_path):
+    (tmp_path / "red.json").write_text(json.dumps({"weights": {"red": 1.0}, "intercept": -7.5}))
+    model, picture = saved_model(spark, str(tmp_path / "red.json"))(), np.tile(NOISE, (20, 80, 1))
+    tracemalloc.start()
+    try:
+        mask = model(picture)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < picture.nbytes and np.array_equal(mask, picture[..., 0] > 127)
+
+
 def test_a_model_that_fails_halfway_leaves_no_half_picture(spark, small_strips):
     def model_raising(failure):
         def segment(pixels):

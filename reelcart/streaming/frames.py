@@ -71,19 +71,27 @@ def remove_backgrounds(
 
 
 def frame_summary(messages: DataFrame, to: Destination, remover: Remover = Remover()) -> StreamJob:
-    """Store the remover's outcomes per batch and connection; read them as totals per connection."""
+    """Store the remover's outcomes per batch and connection; read them as totals per connection.
+
+    Each batch's own totals are recorded with its duration in ``frame_summary_batches``.
+    """
     layout = background.frame_summary(background.remove_backgrounds(messages), "connection_id")
     table = BatchTable.like(layout, to.path("frame_summary"))
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in layout.columns[1:]]
+    n_frames = F.zeroifnull(F.sum(F.col("n_processed") + F.col("n_skipped"))).alias("n_frames")
+    counted = layout.agg(n_frames, *sums).schema.toNullable().toDDL()
+    log = BatchLog(messages.sparkSession, to.path("frame_summary_batches"), counted)
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        statuses = background.remove_backgrounds(batch, remover)
-        table.write(background.frame_summary(statuses, "connection_id"), batch_id)
+        statuses, seen = background.remove_backgrounds(batch, remover), Observation()
+        summary = background.frame_summary(statuses, "connection_id")
+        table.write(summary.observe(seen, n_frames, *sums), batch_id)
+        log.note(batch_id, seen.get)
 
     def totals() -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in layout.columns[1:])
         return table.read().groupBy("connection_id").agg(*sums)
 
-    return StreamJob(run_stream(messages, count, to, "frame_summary"), totals)
+    return StreamJob(run_stream(messages, count, to, "frame_summary", log=log), totals, log)
 
 
 def unique_frames(messages: DataFrame, to: Destination) -> StreamJob:

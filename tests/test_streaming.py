@@ -188,16 +188,20 @@ def test_a_batch_writes_only_its_own_changes_to_the_waiting_items(spark, tmp_pat
     assert [len(pq.read_table(version)) for version in versions] == [10_000, 1, 1]
 
 
-def test_each_batch_is_recorded_once_with_its_frames_and_duration(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("start", "name"),
+    [(frames.remove_backgrounds, "frame_status"), (frames.frame_summary, "frame_summary")],
+)
+def test_each_batch_is_recorded_once_with_its_frames_and_duration(spark, tmp_path, start, name):
     good = message(ppm([[(0, 0, 0)]]))
     for lines in ([good, good, "torn"], [message(b"?")], None):
         if lines:
             add_file(tmp_path, "frame_lines", [(n, 1, line) for n, line in enumerate(lines)])
         else:
             for record in ("1", ".1.crc"):
-                (tmp_path / "out/_checkpoints/frame_status/commits" / record).unlink()
+                (tmp_path / f"out/_checkpoints/{name}/commits" / record).unlink()
         messages = read_line_stream(spark, f"{tmp_path}/frame_lines.parquet")
-        job = frames.remove_backgrounds(messages, Destination(str(tmp_path / "out")))
+        job = start(messages, Destination(str(tmp_path / "out")))
         job.result()
     records = sorted_rows(job.batches.read())
     assert [record[:6] for record in records] == [(0, 3, 2, 0, 1, 3), (1, 1, 0, 1, 0, 0)]

@@ -382,6 +382,33 @@ FROM merged
 """
 
 
+def _account(folder: str, *values: str, needs_id: bool = False, unique_id: bool = False) -> str:
+    missing = " + ".join(f"count(*) - count(f[{n}])" for n in range(1, len(values) + 1))
+    nulls = " + ".join(f"count(*) - count({value})" for value in values)
+    with_id = f"count({values[0] if needs_id else '*'})"
+    loaded = f"count(DISTINCT {values[0]})" if unique_id else with_id
+    return f"""
+SELECT '{folder}' AS folder, count(*) AS n_records, {missing} AS n_missing_values,
+       {nulls} - n_missing_values AS n_misfit_values, count(*) - {with_id} AS n_no_id,
+       {with_id} - {loaded} AS n_replaced, {loaded} AS n_loaded
+FROM ({_CSV_LINES}) lines WHERE is_record AND lines.folder = '{folder}'
+"""
+
+
+_IDS = integer("f[1]"), integer("f[2]")
+_AMOUNTS = number("f[4]", "DECIMAL(18, 2)"), number("f[5]", "DECIMAL(18, 2)")
+
+SHOP_EXPORT_AUDIT = "UNION ALL".join(
+    [
+        _account("customers_csv", _IDS[0], "f[2]"),
+        _account("orders_csv", *_IDS, _time("f[3]"), _time("f[4]"), needs_id=True, unique_id=True),
+        _account("items_csv", *_IDS, "f[3]", *_AMOUNTS, _time("f[6]"), needs_id=True),
+        _account("products_csv", _IDS[0], "f[2]", needs_id=True, unique_id=True),
+        _account("reviews_csv", _IDS[0], "f[2]"),
+    ]
+)
+
+
 def _control_row(name: str, query: str, measure: str) -> str:
     total = f"sum({measure})::DECIMAL(38, 2) AS total"
     return f"SELECT '{name}' AS result, count(*) AS n_rows, {total} FROM ({query})"

@@ -5,31 +5,35 @@ the pieces are looked up exactly, and only the surroundings of a hit are compare
 by Myers' bit-parallel edit distance (1999). No occurrence within the budget can be missed.
 
 Edits insert, delete or replace one word. Words are runs of letters and digits without regard to
-case, so changed spacing, punctuation and markup signs cost nothing. The benchmark is sent to the
-tasks in blocks of bounded size. Of all blocks but the last, only the hits are stored.
+case, so changed spacing, punctuation and markup signs cost nothing.
+
+A benchmark that is measured to fit one block is broadcast. Spark deals a larger one into blocks on
+shared storage, where the tasks read them. Of all blocks but the last, only the hits are stored.
 """
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
-from itertools import chain, pairwise
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import lru_cache, partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelcart import storage
 from reelcart.llm.batches import clean_text, offsets_of, unused_name, with_computed
 from reelcart.llm.features import MULTIPLIER, Characters, hash_spans
 from reelcart.operators.joins import enrich
 from reelcart.operators.rows import union_all
-from reelcart.workspace import materialize
+from reelcart.workspace import materialize, scratch_path
 
+_ITEMS = pa.schema({"item_id": pa.int64(), "text": pa.string()})
 _LEAKS = "array<struct<item_id: bigint, edits: int, start: int, end: int>>"
 # What an item counts for in a block besides its text.
 _ITEM_CHARS = 64
@@ -67,18 +71,12 @@ def mark_leaks(
     if not 0 <= error_rate < 1 or min_words < 1:
         raise ValueError("error_rate must be at least 0 and below 1, and min_words positive")
     found, earlier, digest = (unused_name(docs, stem) for stem in ("found", "earlier", "digest"))
-
-    def search(rows: DataFrame, items: list) -> DataFrame:
-        index = docs.sparkSession.sparkContext.broadcast(PieceIndex(items, error_rate, min_words))
-        return with_computed(rows, clean_text(text), partial(_search, index), f"{found} {_LEAKS}")
-
     identified = docs.withColumn(digest, F.sha2(clean_text(text), 256))
-    marked, hits = identified.withColumn(found, F.array().cast(_LEAKS)), []
-    for items, following in pairwise(chain(_blocks(benchmark, block_chars), [None])):
-        marked = search(identified, items)
-        if following:
-            leaking = marked.where(F.size(found) > 0)
-            hits.append(materialize(leaking.select(digest, F.explode(found).alias(found))))
+    *passes, marked = [
+        with_computed(identified, clean_text(text), partial(_search, index), f"{found} {_LEAKS}")
+        for index in _indexes(benchmark, block_chars, error_rate, min_words)
+    ] or [identified.withColumn(found, F.array().cast(_LEAKS))]
+    hits = [materialize(rows.select(digest, F.explode(found).alias(found))) for rows in passes]
     if hits:
         by_text = union_all(hits).groupBy(digest).agg(F.collect_set(found).alias(earlier))
         marked = enrich(marked, by_text, digest, "left")
@@ -93,22 +91,34 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, **options: object) -> D
     return marked.where(F.size(leaks) == 0).drop(leaks)
 
 
-def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int | None, str]]]:
-    block, size = [], 0
-    # Each partition is fetched by a job of its own. A stored table has only as many as it needs.
-    items = materialize(benchmark.select("item_id", clean_text("text").alias("text")).distinct())
-    for item_id, text in items.toLocalIterator():
-        if block and size + len(text) > block_chars:
-            yield block
-            block, size = [], 0
-        block.append((item_id, text))
-        size += len(text) + _ITEM_CHARS
-    if block:
-        yield block
-
-
-def _search(index: Broadcast, texts: pa.Array) -> tuple:
-    return (index.value.search(texts.to_pylist()),)
+def _indexes(
+    benchmark: DataFrame, block_chars: int, error_rate: float, min_words: int
+) -> list[Callable[[], PieceIndex]]:
+    """Return for each block of items the way in which a task gets its index."""
+    spark = benchmark.sparkSession
+    named = benchmark.select(F.col("item_id").cast("bigint"), clean_text("text"))
+    items = materialize(named.toDF(*_ITEMS.names).distinct())
+    (n_chars,) = items.agg(F.sum(F.length("text") + _ITEM_CHARS)).first()
+    if not n_chars:
+        return []
+    if n_chars <= block_chars:
+        index = spark.sparkContext.broadcast(PieceIndex(items.collect(), error_rate, min_words))
+        return [lambda: index.value]
+    folder = storage.qualified(spark, scratch_path(spark, "benchmark"))
+    block = F.pmod(F.xxhash64(*_ITEMS.names), F.lit(math.ceil(n_chars / block_chars)))
+    items.withColumn("block", block).repartition("block").write.parquet(folder, partitionBy="block")
+    names = (name for name in storage.list_names(spark, folder) if name.startswith("block="))
+    return [partial(_stored_index, folder, name, error_rate, min_words) for name in names]
+
+
+@lru_cache(maxsize=1)
+def _stored_index(folder: str, name: str, error_rate: float, min_words: int) -> PieceIndex:
+    items = storage.TaskFolder(folder).read_table(name, _ITEMS).to_pydict()
+    return PieceIndex([*zip(items["item_id"], items["text"])], error_rate, min_words)
+
+
+def _search(index: Callable[[], PieceIndex], texts: pa.Array) -> tuple:
+    return (index().search(texts.to_pylist()),)
 
 
 class _Words:

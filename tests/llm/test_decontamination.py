@@ -4,6 +4,7 @@ from random import Random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import SparkContext
 
 from reelcart.llm import jobs
 from reelcart.llm.decontamination import PieceIndex, closest_end, decontaminate, mark_leaks
@@ -98,3 +99,11 @@ def test_any_number_of_blocks_finds_what_comparing_everything_finds(spark, like_
     for block_chars in (300, 10_000):
         marked = mark_leaks(docs, benchmark, block_chars=block_chars)
         assert sorted_rows(marked.select("doc_id", "leaks.item_id")) == [*enumerate(expected)]
+
+
+def test_a_benchmark_of_several_blocks_is_not_broadcast(spark, monkeypatch):
+    monkeypatch.delattr(SparkContext, "broadcast")
+    items = [(n, prose(n, 20)) for n in range(30)]
+    benchmark = frame(spark, items, SCHEMAS["benchmark"])
+    marked = mark_leaks(frame(spark, items, DOCS), benchmark, block_chars=2500)
+    assert sorted_rows(marked.select("doc_id", "leaks.item_id")) == [(n, [n]) for n in range(30)]

@@ -19,7 +19,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcart import storage
@@ -54,6 +54,7 @@ SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, n AS train_t
 FROM tokens LEFT JOIN counts USING (token), totals GROUP BY ALL
 """
 
+_HEADER_FILE = "model.npz"
 _COUNTED = "target bigint, grams binary, counts binary"
 _ASKED = "target bigint, slice bigint, grams binary, keys binary, sizes binary"
 _ANSWERED = "target bigint, keys binary, figures binary"
@@ -87,9 +88,10 @@ def train_ngram_model(
 ) -> NgramModel:
     """Count all n-grams of up to ``order`` tokens, and write their tries to ``model_dir``.
 
-    Without a folder, the model lasts as long as the application. Only the ``common_words`` most
-    frequent words, at 20 bytes each, reach the driver and all tasks; words of equal count are
-    taken all or none. ``tokens_per_shard`` bounds a task's memory and changes no score.
+    :func:`load_ngram_model` opens that folder again. Without one, the model lasts as long as the
+    application. Only the ``common_words`` most frequent words, at 20 bytes each, are known to all
+    tasks; words of equal count are taken all or none. ``tokens_per_shard`` bounds a task's memory
+    and changes no score.
 
     A null text is an empty one, which has just its end. Repeated rows count each time, and texts
     of any length are read whole. An empty table gives a model under which every text scores 0.
@@ -116,9 +118,23 @@ def train_ngram_model(
         placed = dealt(merged.union(every_shard))
         written = parcels.deliver(placed, partial(_write_shard, shared), "n_bytes bigint")
         written.write.format("noop").mode("append").save()
+    if model_dir:
+        storage.write_bytes(spark, storage.child(folder, _HEADER_FILE), model.header())
     return model
 
 
+def load_ngram_model(spark: SparkSession, model_dir: str) -> NgramModel:
+    """Open the model that was trained into ``model_dir``, or copied there.
+
+    Its header is written last, so a folder whose training broke off raises ``FileNotFoundError``.
+    """
+    folder = storage.qualified(spark, model_dir)
+    header = storage.child(folder, _HEADER_FILE)
+    if not storage.is_file(spark, header):
+        raise FileNotFoundError(f"there is no finished n-gram model in {model_dir}")
+    return NgramModel.from_header(folder, storage.read_bytes(spark, header))
+
+
 def score_texts(
     docs: DataFrame, model: NgramModel, *, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:

@@ -17,6 +17,7 @@ denominator (Heafield et al., 2012), and the numbers along a text multiply to it
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -66,6 +67,19 @@ class NgramModel:
     ids: np.ndarray
     counts: np.ndarray
 
+    def header(self) -> bytes:
+        """Return, as a NumPy archive, all that the model consists of besides its tries."""
+        content = io.BytesIO()
+        np.savez(content, **{name: part for name, part in vars(self).items() if name != "folder"})
+        return content.getvalue()
+
+    @classmethod
+    def from_header(cls, folder: str, header: bytes) -> NgramModel:
+        """Return the model that has this :meth:`header` and its tries in ``folder``."""
+        with np.load(io.BytesIO(header)) as archive:
+            parts = {name: part if part.ndim else part.item() for name, part in archive.items()}
+        return cls(folder, **parts | {"prior": Prior(*parts["prior"].tolist())})
+
     def grams(self, words: Words) -> np.ndarray:
         """Return a column for each token: its id, and below it those of the tokens before it."""
         hashes = word_hashes(words)

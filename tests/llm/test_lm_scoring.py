@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+import shutil
 import zlib
 from collections import Counter
 from random import Random
@@ -16,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from reelcart.llm import elias_fano, jobs, lm_scoring, ngram_trie, parcels
-from reelcart.llm.lm_scoring import BASE_SCORES, score_texts, train_ngram_model
+from reelcart.llm.lm_scoring import BASE_SCORES, load_ngram_model, score_texts, train_ngram_model
 from reelcart.llm.ngram_model import Prior
 from tests.llm.support import DOCS, prose, stored_rows
 from tests.support import assert_matches_sql, assert_same_rows, frame, sorted_rows
@@ -132,7 +133,7 @@ def test_shards_and_rare_words_leave_the_counts_exact(spark, like_a_cluster, tmp
     for size in (20, 10**6):
         options = {"common_words": 5, "tokens_per_shard": size, "model_dir": f"{tmp_path}/{size}"}
         model = train_ngram_model(as_docs(spark, training), **options)
-        assert len(model.counts) <= 6 and len([*tmp_path.glob(f"{size}/*")]) == model.n_shards
+        assert len(model.counts) <= 6 and len([*tmp_path.glob(f"{size}/*.trie")]) == model.n_shards
         results.append(sorted_rows(score_texts(as_docs(spark, texts), model)))
     assert_same_rows(*results)
     assert_same_rows([row[1:4] for row in results[0]], [plain.figures(t)[:3] for t in texts])
@@ -140,6 +141,23 @@ def test_shards_and_rare_words_leave_the_counts_exact(spark, like_a_cluster, tmp
         train_ngram_model(as_docs(spark, training), model_dir=str(tmp_path))
 
 
+@pytest.mark.parametrize("n_training", [0, 200])
+def test_a_stored_model_scores_alike_wherever_it_is_copied(spark, tmp_path, n_training):
+    training = as_docs(spark, chain_texts(1, 200)).limit(n_training)
+    docs = as_docs(spark, [*chain_texts(2, 60), None])
+    options = {"order": 4, "prior": Prior(3.0, 0.5), "common_words": 5}
+    model = train_ngram_model(training, model_dir=str(tmp_path / "trained"), **options)
+    loaded = load_ngram_model(spark, str(shutil.copytree(tmp_path / "trained", tmp_path / "copy")))
+    assert loaded.folder.endswith("/copy") and loaded.prior == model.prior
+    assert_same_rows(sorted_rows(score_texts(docs, loaded)), sorted_rows(score_texts(docs, model)))
+
+
+def test_an_unfinished_model_is_refused(spark, tmp_path):
+    (tmp_path / "0.trie").touch()
+    with pytest.raises(FileNotFoundError, match="no finished"):
+        load_ngram_model(spark, str(tmp_path))
+
+
 def test_longer_contexts_predict_held_out_texts_better(spark):
     training, held_out = as_docs(spark, chain_texts(1, 2000)), as_docs(spark, chain_texts(2, 200))
     (base, bigram), (_, trigram) = (

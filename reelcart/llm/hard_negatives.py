@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from reelcart.llm import gnat
 from reelcart.llm.batches import prepare_tasks
 from reelcart.operators.ranking import top_k_per_group
-from reelcart.operators.rows import shuffle_partitions
+from reelcart.operators.rows import shuffle_partitions, union_all
 from reelcart.workspace import materialize
 
 # Below this squared length, every inner product fits a 64-bit integer.
@@ -65,16 +65,16 @@ def mine_hard_negatives(
     prepare_tasks(rows.sparkSession)
     named = rows.select(key, label, vector, is_anchor).toDF("id", "label", "vector", "is_anchor")
     points = materialize(_quantised(named, scale))
-    blocks = _Blocks.of(points, block_values)
+    kinds = _blocks_by_width(points, block_values)
     anchors = points.where("is_anchor")
 
     anything = _window(F.lit(0), F.lit(0), F.lit(gnat.LOWEST_SCORE), F.lit(gnat.HIGHEST_SCORE))
-    positives = blocks.search(anchors.withColumn("windows", F.array(anything)), n_positives, True)
+    positives = _search(kinds, anchors.withColumn("windows", F.array(anything)), n_positives, True)
     lowest, highest = (F.col("score") * F.lit(Decimal(str(share))) for share in window)
     around = _window(F.col("found_id"), F.col("score"), F.ceil(lowest), F.floor(highest))
     windows = positives.groupBy("id").agg(F.collect_list(around).alias("windows"))
 
-    return blocks.search(anchors.join(windows, "id"), n_negatives, False).select(
+    return _search(kinds, anchors.join(windows, "id"), n_negatives, False).select(
         F.col("id").alias("anchor_id"),
         "positive_id",
         F.col("place").alias("rank"),
@@ -103,30 +103,44 @@ def _window(*fields: Column) -> Column:
     return F.struct(*fields).cast(f"struct<{layout}>")
 
 
+def _search(kinds: list[_Blocks], anchors: DataFrame, k: int, same_label: bool) -> DataFrame:
+    """Return the ``k`` best points in each of the anchors' ``windows``, by ``place``."""
+    found = union_all(blocks.search(anchors, k, same_label) for blocks in kinds)
+    return top_k_per_group(found, ["id", "positive_id"], [F.desc("score"), "found_id"], k)
+
+
+def _blocks_by_width(points: DataFrame, block_values: int) -> list[_Blocks]:
+    """Keep vectors of unlike width apart, so that a few very long ones shrink no other block."""
+    # There is one kind for each power of four, so at most sixteen.
+    kind = F.ceil(F.log(4.0, F.size("vector") + _ROW_VALUES))
+    figures = F.count("*"), F.max(F.size("vector")), F.count_if("is_anchor")
+    found = points.groupBy(kind).agg(*figures).collect() or [(0, 0, 0, 0)]
+    n_anchors = sum(count for *_, count in found)
+    cores, kinds = points.sparkSession.sparkContext.defaultParallelism, []
+    for number, n_rows, width, _ in found:
+        per_block = max(block_values // (width + _ROW_VALUES), 1)
+        row_blocks = max(math.ceil(n_rows / per_block), min(cores, n_rows // _ROWS_WORTH_A_TASK), 1)
+        counts = dict(zip(_CELL, (row_blocks, max(math.ceil(n_anchors / per_block), 1))))
+        kinds.append(_Blocks(points.where(kind == number), width, counts))
+    return kinds
+
+
 @dataclass(frozen=True)
 class _Blocks:
-    """All points, and into how many blocks they and the anchors among them are dealt."""
+    """Points of up to ``width`` components, and into how many blocks they and the anchors go."""
 
     points: DataFrame
+    width: int
     counts: dict[str, int]
 
-    @classmethod
-    def of(cls, points: DataFrame, block_values: int) -> _Blocks:
-        figures = points.agg(F.count("*"), F.count_if("is_anchor"), F.max(F.size("vector")))
-        n_rows, n_anchors, width = figures.first()
-        per_block = max(block_values // ((width or 0) + _ROW_VALUES), 1)
-        cores = points.sparkSession.sparkContext.defaultParallelism
-        row_blocks = max(math.ceil(n_rows / per_block), min(cores, n_rows // _ROWS_WORTH_A_TASK), 1)
-        return cls(points, dict(zip(_CELL, (row_blocks, max(math.ceil(n_anchors / per_block), 1)))))
-
     def search(self, anchors: DataFrame, k: int, same_label: bool) -> DataFrame:
-        """Return the ``k`` best points in each of the anchors' ``windows``, by ``place``."""
+        """Return the ``k`` best points of every block in each of the anchors' ``windows``."""
+        anchors = anchors.withColumn("vector", F.slice("vector", 1, self.width))
         cells = self._cells(self.points, *_CELL).cogroup(self._cells(anchors, *reversed(_CELL)))
-        found = cells.applyInArrow(
+        return cells.applyInArrow(
             lambda points, asking: _search_cell(points, asking, k, same_label),
             "id bigint, positive_id bigint, positive_score bigint, found_id bigint, score bigint",
         )
-        return top_k_per_group(found, ["id", "positive_id"], [F.desc("score"), "found_id"], k)
 
     def _cells(self, rows: DataFrame, own: str, other: str) -> GroupedData:
         """Put each row into one block of its ``own`` kind, beside every block of the other."""

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from reelcart.llm import gnat, jobs
+from reelcart.llm import gnat, hard_negatives, jobs
 from reelcart.llm.hard_negatives import mine_hard_negatives
 from reelcart.llm.tables import SCHEMAS
 from tests.llm.support import stored_rows
@@ -85,6 +85,23 @@ def test_triples_equal_brute_force_with_a_hot_vector_and_label(spark, like_a_clu
     assert sorted_rows(result) == brute_force(rows, 20)
 
 
+def test_a_few_very_long_vectors_do_not_multiply_the_others(spark, monkeypatch):
+    random = np.random.default_rng(2)
+    widths = [20_000, 30_000, *[4] * 1998]
+    rows = [(n, (random.integers(-8, 9, w) / 8).tolist(), n % 3) for n, w in enumerate(widths)]
+    n_dealt, search_cell = spark.sparkContext.accumulator(0), hard_negatives._search_cell
+
+    def count_points(points, anchors, k, same_label):
+        n_dealt.add(0 if same_label else len(points))
+        return search_cell(points, anchors, k, same_label)
+
+    monkeypatch.setattr(hard_negatives, "_search_cell", count_points)
+    table = frame(spark, rows, SCHEMAS["embeddings"])
+    result = mine_hard_negatives(table, F.col("vec_id") % 20 == 0, block_values=1 << 20)
+    assert sorted_rows(result) == brute_force(rows, 20)
+    assert len(rows) <= n_dealt.value < 1.1 * len(rows)
+
+
 def test_sample_embeddings_equal_brute_force(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     expected = brute_force([tuple(row.values()) for row in stored_rows(data_dir, "embeddings")], 50)

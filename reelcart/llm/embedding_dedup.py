@@ -13,6 +13,7 @@ of only those few are on disk together.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
 
@@ -177,12 +178,13 @@ def _link(cells: buckets.Cells, family: StableHash, threshold: float) -> pa.Reco
     tables, copies = (cells.rows[name].to_numpy() for name in ("table", "copies"))
     forest = buckets.Forest(cells.rows)
     links = np.zeros(len(forest.nodes), np.int64)
-    for start, middle, stop in zip(cells.start, cells.middle, cells.stop):
-        matrix = _matrix(cells.rows["vector"][start:stop])
-        one, other = _close_pairs(matrix, middle - start, threshold)
+    for places, middle in _alike_cells(cells):
+        rows = places.ravel()
+        matrix = _matrix(cells.rows["vector"].take(rows))
+        one, other = _close_pairs(matrix.reshape(*places.shape, -1), middle, threshold)
         if len(one):
-            earlier = family.codes(matrix)[:, : tables[start]]
-            one, other = (side + start for side in _never_met(one, other, earlier))
+            new = _never_met(one, other, matrix, tables[rows], family)
+            one, other = (rows[side] for side in new)
             np.add.at(links, forest.node_of_row[one], copies[other])
             np.add.at(links, forest.node_of_row[other], copies[one])
             forest.link(one, other)
@@ -190,19 +192,40 @@ def _link(cells: buckets.Cells, family: StableHash, threshold: float) -> pa.Reco
     return found.filter(links > 0)
 
 
-def _close_pairs(matrix: np.ndarray, middle: int, threshold: float) -> tuple[np.ndarray, ...]:
-    """Compare the rows before ``middle`` with the rest, or with each other if there is none."""
-    first_partner = middle % len(matrix)
-    norms = np.linalg.norm(matrix, axis=1)
-    products = matrix[:middle] @ matrix[first_partner:].T
-    close = products / np.outer(norms[:middle], norms[first_partner:]) >= threshold
-    one, other = np.nonzero(close if first_partner else np.triu(close, 1))
-    return one, other + first_partner
+def _alike_cells(cells: buckets.Cells) -> Iterator[tuple[np.ndarray, int]]:
+    """Yield the cells of each shape together: one line of row numbers each, and their middle."""
+    widths = pc.list_value_length(cells.rows["vector"]).to_numpy()[cells.start]
+    shapes = np.column_stack([cells.stop - cells.start, cells.middle - cells.start, widths])
+    different, shape_of_cell = np.unique(shapes, axis=0, return_inverse=True)
+    for number, (size, middle, _) in enumerate(different):
+        yield cells.start[shape_of_cell.ravel() == number, None] + np.arange(size), middle
 
 
-def _never_met(one: np.ndarray, other: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, ...]:
-    for in_table in codes.T.copy():
-        apart = in_table[one] != in_table[other]
+def _close_pairs(stack: np.ndarray, middle: int, threshold: float) -> tuple[np.ndarray, ...]:
+    """Compare each cell's rows before ``middle`` with its rest, or else with each other.
+
+    The rows of the pairs are numbered through all cells of the ``stack``.
+    """
+    size = stack.shape[1]
+    first_partner = middle % size
+    norms = np.linalg.norm(stack, axis=2)
+    products = stack[:, :middle] @ stack[:, first_partner:].swapaxes(1, 2)
+    close = products / (norms[:, :middle, None] * norms[:, None, first_partner:]) >= threshold
+    cell, one, other = np.nonzero(close if first_partner else np.triu(close, 1))
+    return cell * size + one, cell * size + first_partner + other
+
+
+def _never_met(
+    one: np.ndarray, other: np.ndarray, matrix: np.ndarray, tables: np.ndarray, family: StableHash
+) -> tuple[np.ndarray, ...]:
+    """Keep the pairs of rows that share a bucket in none of the tables before their own."""
+    paired = np.zeros(len(matrix), bool)
+    paired[one] = paired[other] = True
+    codes = np.zeros((family.tables, len(matrix)), np.int32)
+    codes[:, paired] = family.codes(matrix[paired]).T
+    for table, in_table in enumerate(codes[: tables.max()]):
+        earlier = np.where(table < tables, in_table, np.arange(len(matrix)))
+        apart = earlier[one] != earlier[other]
         one, other = one[apart], other[apart]
         if not len(one):
             break

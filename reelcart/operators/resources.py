@@ -10,12 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from reelcart.session import set_if_unset
 from reelcart.workspace import ship_package
 
 # Results can be far larger than their input, so they leave the task in small portions.
 _ROWS_PER_PORTION = 64
 _BYTES_PER_PORTION = 1 << 22
 
+# A Python worker holds several copies of its input, and Spark's own batches fill up to 64 MB.
+_ROWS_PER_BATCH = 1024
+_BYTES_PER_BATCH = 1 << 20
+
 Values = Mapping[str, Any]
 
 
@@ -68,7 +73,6 @@ def map_rows(
     outputs: str | T.StructType,
 ) -> DataFrame:
     """Stream each partition, in its order, through ``convert`` into the columns ``outputs``."""
-    ship_package(rows.sparkSession)
     schema = T.StructType.fromDDL(outputs) if isinstance(outputs, str) else outputs
     row_type = pa.struct(to_arrow_schema(schema))
 
@@ -76,9 +80,37 @@ def map_rows(
         for portion in _portions(convert(row for batch in batches for row in batch.to_pylist())):
             yield pa.RecordBatch.from_struct_array(pa.array(portion, row_type))
 
+    return map_batches(rows, run, schema)
+
+
+def map_batches(
+    rows: DataFrame,
+    convert: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: T.StructType,
+) -> DataFrame:
+    """Stream each partition through ``convert`` in batches of about a megabyte, or of one row.
+
+    Spark is asked to send no larger ones. If the session has chosen otherwise, they are cut here.
+    """
+    spark = rows.sparkSession
+    ship_package(spark)
+    set_if_unset(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(_BYTES_PER_BATCH)})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return convert(part for batch in batches for part in _cut(batch))
+
     return rows.mapInArrow(run, schema)
 
 
+def _cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    half = batch.num_rows // 2
+    if half and (batch.num_rows > _ROWS_PER_BATCH or batch.nbytes > _BYTES_PER_BATCH):
+        yield from _cut(batch.slice(0, half))
+        yield from _cut(batch.slice(half))
+    else:
+        yield batch
+
+
 def _portions(rows: Iterator[tuple | dict]) -> Iterator[list]:
     portion, size = [], 0
     for row in rows:

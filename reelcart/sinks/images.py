@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelcart import storage
-from reelcart.workspace import ship_package
+from reelcart.operators.resources import map_batches
 
 _MAX_NAME_BYTES = 255
 
@@ -28,7 +28,6 @@ def write_images(rows: DataFrame, folder: str, path: Column, content: str) -> Da
     The files appear as the result is computed, so store or count it once. Rows without content
     pass through. Each file is written whole or not at all, so tasks can be repeated.
     """
-    ship_package(rows.sparkSession)
     uri = storage.qualified(rows.sparkSession, folder)
     remaining = rows.drop(content)
     kept = remaining.columns
@@ -49,7 +48,7 @@ def write_images(rows: DataFrame, folder: str, path: Column, content: str) -> Da
                 yield batch.select(kept).append_column("picture_path", pa.array(paths, pa.string()))
 
     schema = remaining.withColumn("picture_path", F.lit(None).cast("string")).schema
-    return rows.withColumn("_path", path).mapInArrow(write, schema)
+    return map_batches(rows.withColumn("_path", path), write, schema)
 
 
 def storable_name(name: str) -> str:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import tracemalloc
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
 from reelcart.operators.resources import map_rows
+from reelcart.sinks.images import write_images
 from tests.support import rows_of, settings
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -40,3 +42,16 @@ def test_rows_are_unpacked_a_few_at_a_time(spark, large_batches):
     ((ids, held),) = rows_of(map_rows(wide_rows(spark), held_bytes, "ids array<long>, held long"))
     assert ids == list(range(N_ROWS))
     assert ROW_BYTES < held < 2 << 20
+
+
+def test_files_are_written_a_few_at_a_time(spark, large_batches, tmp_path, monkeypatch):
+    class WatchedPool(ThreadPoolExecutor):
+        def map(self, write, names, contents):
+            assert sum(map(len, contents)) < 2 << 20
+            return super().map(write, names, contents)
+
+    monkeypatch.setattr("reelcart.sinks.images.ThreadPoolExecutor", WatchedPool)
+    written = write_images(wide_rows(spark), str(tmp_path), F.col("id").cast("string"), "content")
+    assert rows_of(written) == [(n, str(n)) for n in range(N_ROWS)]
+    files = {path.name: path.read_text() for path in tmp_path.iterdir()}
+    assert files == {str(n): str(n).ljust(ROW_BYTES, "x") for n in range(N_ROWS)}

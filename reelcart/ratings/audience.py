@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelcart.operators.aggregates import merge_means, merge_sums, pivot_mean, sum_and_count
 from reelcart.operators.joins import enrich
+from reelcart.operators.portions import Portions
 from reelcart.operators.ranking import top_k_per_group
 from reelcart.ratings.dimensions import (
     AGE_EDGES,
@@ -24,10 +25,14 @@ from reelcart.workspace import materialize
 
 UNKNOWN = "unknown"
 
+_RATER_AND_MOVIE = ("user_id", "movie_id")
+
 
 def _partial_sums(ratings: DataFrame) -> DataFrame:
     """Merge each user's ratings of a movie, so that no join gets many copies of one row."""
-    return sum_and_count(ratings, ["user_id", "movie_id"], "rating")
+    return Portions.of(ratings, _RATER_AND_MOVIE).aggregate(
+        ratings, lambda rows: sum_and_count(rows, _RATER_AND_MOVIE, "rating")
+    )
 
 
 def _with_gender(ratings: DataFrame, users: DataFrame, others_female: bool = False) -> DataFrame:
@@ -108,9 +113,12 @@ def genre_by_audience(ratings: DataFrame, users: DataFrame, movies: DataFrame) -
         age_band(F.col("age")).alias("age_band"),
     )
     rated = with_genre(_partial_sums(ratings), movies)
-    per_rater = merge_sums(rated, ["user_id", "genre"], "rating")
+    per_rater = Portions.of(ratings, ["user_id"]).aggregate(
+        rated, lambda rows: merge_sums(rows, ["user_id", "genre"], "rating")
+    )
+    # A rater now has one row per genre, so no key is hot and the join can stay in those tasks.
     return (
-        enrich(per_rater, audience, "user_id", "left")
+        per_rater.join(audience, "user_id", "left")
         .fillna(UNKNOWN, ["gender", "age_band"])
         .groupBy("genre", "gender", "age_band")
         .agg(
@@ -143,14 +151,16 @@ def occupation_favourite_genres(
 def user_rating_profiles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Return each rater's activity, mean rating, first and last time, and most-rated genre."""
     signed = ratings.where(F.col("user_id").isNotNull())
-    per_movie = materialize(
-        signed.groupBy("user_id", "movie_id").agg(
+
+    def summarize(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*_RATER_AND_MOVIE).agg(
             F.count("*").alias("n"),
             F.sum("rating").alias("total"),
             F.min("rated_at").alias("first"),
             F.max("rated_at").alias("last"),
         )
-    )
+
+    per_movie = materialize(Portions.of(signed, _RATER_AND_MOVIE).aggregate(signed, summarize))
     activity = per_movie.groupBy("user_id").agg(
         F.sum("n").alias("n_ratings"),
         F.count("movie_id").alias("n_movies"),

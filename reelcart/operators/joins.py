@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelcart.operators.portions import tasks_for
 from reelcart.operators.rows import shuffle_partitions, with_copies_merged
 
 # A hot key is cut finer than one slice per task, since slices fall into tasks at random.
@@ -48,6 +49,14 @@ def enrich(
     )
 
 
+def shuffled_if_large(dimension: DataFrame) -> DataFrame:
+    """Count a dimension at once, and keep it from being broadcast if it would overfill a task.
+
+    Spark goes by stored bytes, by which a few narrow columns of millions of rows pass as small.
+    """
+    return dimension.hint("merge") if tasks_for(dimension.count()) > 1 else dimension
+
+
 def enrich_salted(
     facts: DataFrame,
     dimension: DataFrame,

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelcart.operators.portions import Portions
+
 # The column that says how many equal rows a row stands for.
 COPIES = "n_copies"
 
@@ -65,9 +67,11 @@ def restore_copies(rows: DataFrame) -> DataFrame:
 def with_copies_merged(rows: DataFrame, transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply row-by-row joins and filters to each different row, and then restore its copies.
 
-    ``transform`` must pass on the columns that it does not know.
+    ``transform`` must pass on the columns that it does not know. The rows are counted at once, so
+    that they can be merged in tasks of a fixed size.
     """
-    return restore_copies(transform(merge_copies(rows)))
+    merged = Portions.of(rows, rows.drop(COPIES).columns).aggregate(rows, merge_copies)
+    return restore_copies(transform(merged))
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelcart.operators.joins import enrich
+from reelcart.operators.joins import enrich, shuffled_if_large
 from reelcart.operators.rows import with_copies_merged
 from reelcart.ratings.dimensions import age_band, display_title, genre_list, normalize_gender
 
@@ -44,6 +44,7 @@ def flag_gaps(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFr
 
 def unmatched_ratings(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
     """Return the ratings that the genre, gender or age analyses cannot use, flagged with why."""
+    users, movies = shuffled_if_large(users), shuffled_if_large(movies)
     return with_copies_merged(
         ratings, lambda rows: flag_gaps(rows, users, movies).where(F.greatest(*GAPS))
     )

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from reelcart.operators import portions
 from reelcart.operators.portions import Portions
+from reelcart.operators.rows import with_copies_merged
 from reelcart.ratings import audience
+from reelcart.ratings.facts import unmatched_ratings
 from tests.support import assert_same_rows, sorted_rows
 
 ROWS_PER_TASK = 500
@@ -74,3 +76,24 @@ def test_ratings_are_summed_in_tasks_of_a_fixed_size(tables, small_tasks, monkey
 
 def test_audiences_are_the_same_in_small_tasks(tables, monkeypatch):
     assert_same_in_small_tasks(monkeypatch, lambda: audience.genre_by_audience(*tables))
+
+
+def test_copies_are_merged_in_tasks_of_a_fixed_size(tables, small_tasks):
+    sizes = []
+
+    def note_sizes(merged):
+        sizes.extend(rows_per_task(merged))
+        return merged
+
+    assert with_copies_merged(tables[0], note_sizes).count() == 9000
+    assert max(sizes) <= ROWS_PER_TASK
+
+
+def test_many_users_are_not_broadcast_however_few_their_bytes(tables, small_tasks, capsys):
+    unmatched_ratings(*tables).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join [_fact_user" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
+def test_unmatched_ratings_are_the_same_in_small_tasks(tables, monkeypatch):
+    assert_same_in_small_tasks(monkeypatch, lambda: unmatched_ratings(*tables))

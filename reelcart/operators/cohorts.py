@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelcart.operators.cooccurrence import BLOCK_SIZE, PAIR, add_up, count_with_crowd, split_groups
-from reelcart.operators.joins import enrich
+from reelcart.operators.cooccurrence import BLOCK_SIZE, PAIR, count_with_crowd, split_groups
+from reelcart.operators.joins import enrich, shuffled_if_large
+from reelcart.operators.portions import Portions
 from reelcart.operators.ranking import top_k_per_group
 from reelcart.operators.rows import union_all
 from reelcart.workspace import materialize
@@ -32,12 +33,13 @@ def nearest_items(
     The work is quadratic only in the number of different cohorts in one group.
     """
     groups = split_groups(rows, group, item, min_shared, block_size)
-    pairs = add_up(groups.meetings)
+    pairs = groups.meetings
     if groups.crowd is None:
         return _best(_both_ways(groups.with_reach(pairs.where(F.col("n_both") >= min_shared))), k)
     cohorts, leaders = _find_cohorts(groups.crowd)
     pairs, linked = _overlaps(pairs, cohorts, leaders, min_shared, block_size)
-    met = _best(_both_ways(groups.with_reach(pairs)), k).drop("place")
+    scored = _both_ways(materialize(groups.with_reach(pairs)))
+    met = Portions.of(scored, ["item"]).aggregate(scored, lambda part: _best(part, k)).drop("place")
     # A pair that met in a small group may be offered by its cohorts too, with a lower count.
     offers = met.unionByName(_cohort_offers(cohorts.join(groups.reach, "item"), linked, k))
     highest = (F.max(name).alias(name) for name in ("n_both", "similarity"))
@@ -53,7 +55,7 @@ def connecting_links(
     group that are already known to be connected are not paired with each other.
     """
     groups = split_groups(rows, group, item, min_shared, block_size)
-    pairs = add_up(groups.meetings)
+    pairs = groups.meetings
     if groups.crowd is None:
         return pairs.where(F.col("n_both") >= min_shared).select(*PAIR)
     cohorts, leaders = _find_cohorts(groups.crowd)
@@ -80,21 +82,25 @@ def _overlaps(
     pairs: DataFrame, cohorts: DataFrame, leaders: DataFrame, min_shared: int, block_size: int
 ) -> tuple[DataFrame, DataFrame]:
     """Return the frequent ones of ``pairs``, counted in full, and the frequent pairs of cohorts."""
-    for end in "ab":
-        named = cohorts.toDF(f"item_{end}", f"cohort_{end}", f"large_{end}")
-        pairs = enrich(pairs, named, f"item_{end}", "left")
+    # Pairs are counted in the task of their first item, which rules out most without a shuffle.
+    pairs = pairs.join(cohorts.toDF("item_a", "cohort_a", "large_a"), "item_a", "left")
+    pairs = pairs.where(F.col("n_both") + F.zeroifnull("large_a") >= min_shared)
+    pairs = enrich(pairs, cohorts.toDF("item_b", "cohort_b", "large_b"), "item_b", "left")
     possible = F.least(F.zeroifnull("large_a"), F.zeroifnull("large_b"))
     ends = (F.when(possible > 0, pick("cohort_a", "cohort_b")) for pick in (F.least, F.greatest))
     hopeful = pairs.where(F.col("n_both") + possible >= min_shared).select(*PAIR, "n_both", *ends)
     pairs = materialize(hopeful.toDF(*PAIR, "n_both", *_COHORT_PAIR))
 
     # Two cohorts matter if they share enough groups to make their closest pair frequent.
-    closest = pairs.where("low < high").groupBy(*_COHORT_PAIR).agg(F.max("n_both"))
+    across = pairs.where("low < high")
+    closest = Portions.of(across, _COHORT_PAIR).aggregate(
+        across, lambda part: part.groupBy(*_COHORT_PAIR).agg(F.max("n_both"))
+    )
     between = count_with_crowd(closest.toDF(*PAIR, "n_both"), leaders, min_shared, block_size)
     shared = between.drop("n_both").union(cohorts.where("item = cohort"))
     shared = materialize(shared.toDF(*_COHORT_PAIR, "n_large"))
     in_full = (F.col("n_both") + F.zeroifnull("n_large")).alias("n_both")
-    pairs = enrich(pairs, shared, _COHORT_PAIR, "left").select(*PAIR, in_full)
+    pairs = enrich(pairs, shuffled_if_large(shared), _COHORT_PAIR, "left").select(*PAIR, in_full)
     return pairs.where(F.col("n_both") >= min_shared), shared.where(F.col("n_large") >= min_shared)
 
 

@@ -11,6 +11,9 @@ Three exact steps prevent it:
 * What remains of a group is cut into blocks of about ``block_size`` items, and each pair of
   blocks is a unit of work of its own, so no task ever holds a large group.
 
+The pairs of small groups are not shuffled. Each item travels with the list of its partners in a
+group, and its pairs are listed and counted where it arrives, in as many tasks as the pairs need.
+
 Jobs that need only each item's nearest others, or only what is connected, use ``cohorts``.
 """
 
@@ -21,7 +24,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelcart.operators.joins import enrich
+from reelcart.operators.joins import enrich, shuffled_if_large
+from reelcart.operators.portions import Portions, tasks_for
 from reelcart.operators.ranking import top_k_per_group
 from reelcart.operators.rows import shuffle_partitions, union_all
 from reelcart.workspace import materialize
@@ -30,16 +34,21 @@ BLOCK_SIZE = 256
 
 PAIR = ("item_a", "item_b")
 
+# So many items in a list take about the memory of one row.
+_ITEMS_PER_ROW = 8
+
 
 class SplitGroups(NamedTuple):
     """The frequent items, with their small groups paired up and their oversized ones set aside.
 
-    ``reach`` has each ``item`` and its ``count`` of groups. ``meetings`` has one row per pair and
-    small group. ``crowd`` has each oversized ``group`` with each ``item``, or is ``None``.
+    ``reach`` has each ``item`` and its ``count`` of groups. ``meetings`` has one row per pair that
+    shares ``n_both`` small groups, which add up to ``n_meetings``. ``crowd`` has each oversized
+    ``group`` with each ``item``, or is ``None``.
     """
 
     reach: DataFrame
     meetings: DataFrame
+    n_meetings: float
     crowd: DataFrame | None
 
     def with_reach(self, pairs: DataFrame) -> DataFrame:
@@ -58,9 +67,11 @@ def frequent_pairs(
     """
     groups = split_groups(rows, group, item, min_shared, block_size)
     if groups.crowd is None:
-        pairs = add_up(groups.meetings)
+        pairs = groups.meetings
     else:
-        pairs = count_with_crowd(groups.meetings, groups.crowd, min_shared, block_size)
+        pairs = count_with_crowd(
+            groups.meetings, groups.crowd, min_shared, block_size, groups.n_meetings
+        )
     return groups.with_reach(pairs.where(F.col("n_both") >= min_shared).drop("n_large"))
 
 
@@ -70,16 +81,43 @@ def split_groups(
     """Drop the items in fewer than ``min_shared`` groups, and split the groups by their size."""
     if min_shared < 1:
         raise ValueError("pairs must share at least one group")
-    named = rows.select(F.col(group).alias("group"), F.col(item).alias("item"))
-    memberships = materialize(named.dropna().distinct())
-    reach = materialize(memberships.groupBy("item").count().where(F.col("count") >= min_shared))
-    members = enrich(memberships, reach, "item", "semi")
-    oversized = materialize(members.groupBy("group").count().where(F.col("count") > block_size))
-    meetings = _pairs_within(_blocks(enrich(members, oversized, "group", "anti"), "group"))
-    meetings = meetings.withColumn("n_both", F.lit(1))
+    named = rows.select(F.col(group).alias("group"), F.col(item).alias("item")).dropna()
+    distinct = Portions.of(named, named.columns).aggregate(named, lambda part: part.distinct())
+    memberships, count = materialize(distinct), F.col("count")
+    reach = materialize(memberships.groupBy("item").count().where(count >= min_shared))
+    members = enrich(memberships, shuffled_if_large(reach), "item", "semi")
+    by_group = Portions.of(memberships, ["group"])
+    sizes = materialize(by_group.aggregate(members, lambda part: part.groupBy("group").count()))
+    oversized = materialize(sizes.where(count > block_size))
+    in_small = enrich(members, oversized, "group", "anti")
+    meetings, n_meetings = _meetings(in_small, sizes.where(count <= block_size), reach)
     if oversized.isEmpty():
-        return SplitGroups(reach, meetings, None)
-    return SplitGroups(reach, meetings, materialize(enrich(members, oversized, "group", "semi")))
+        return SplitGroups(reach, meetings, n_meetings, None)
+    crowd = materialize(enrich(members, oversized, "group", "semi"))
+    return SplitGroups(reach, meetings, n_meetings, crowd)
+
+
+def _meetings(members: DataFrame, sizes: DataFrame, reach: DataFrame) -> tuple[DataFrame, float]:
+    """Return how many groups each pair shares, and the sum of those numbers."""
+    count = F.col("count")
+    totals = (F.zeroifnull(F.sum(amount)) for amount in (count, count * (count - 1) / 2))
+    n_members, n_pairs = sizes.agg(*totals).first()
+    blocks = _blocks(members, "group", n_rows=n_members + n_pairs / _ITEMS_PER_ROW)
+    higher = F.slice("items", F.col("place") + 2, F.size("items"))
+    lists = (
+        blocks.select(F.sort_array("items").alias("items"))
+        .select(F.posexplode("items").alias("place", "item_a"), "items")
+        .where(F.col("place") + 1 < F.size("items"))
+        .select("item_a", higher.alias("partners"))
+    )
+
+    def count_pairs(part: DataFrame) -> DataFrame:
+        pairs = part.select("item_a", F.explode("partners").alias("item_b"))
+        return pairs.groupBy(*PAIR).agg(F.count("*").alias("n_both"))
+
+    expected_pairs = count * (n_pairs / max(n_members, 1))
+    by_item = Portions.of(reach.toDF("item_a", "count"), ["item_a"], expected_pairs)
+    return by_item.aggregate(lists, count_pairs), n_pairs
 
 
 def add_up(pairs: DataFrame) -> DataFrame:
@@ -89,12 +127,13 @@ def add_up(pairs: DataFrame) -> DataFrame:
 
 
 def count_with_crowd(
-    meetings: DataFrame, crowd: DataFrame, min_shared: int, block_size: int
+    meetings: DataFrame, crowd: DataFrame, min_shared: int, block_size: int, n_meetings: float = 0
 ) -> DataFrame:
     """Add the groups of ``crowd`` to the ``n_both`` of ``meetings``, and give them as ``n_large``.
 
     Pairs that cannot reach ``min_shared`` may be missing. If ``crowd`` has a column ``settled``,
     two members that are both settled in a group are not paired there, so their count may be low.
+    ``n_meetings`` bounds the rows of ``meetings``, and only serves to choose the number of tasks.
     """
     if "settled" not in crowd.columns:
         crowd = crowd.withColumn("settled", F.lit(False))
@@ -102,10 +141,14 @@ def count_with_crowd(
     crowd = materialize(enrich(crowd, sizes.toDF("group", "size", "n_settled"), "group"))
     largest = top_k_per_group(crowd, ["item"], [F.desc("size"), "group"], min_shared - 1)
     sat_out = largest.select("group", "item")
-    blocks = _cut(crowd.join(sat_out, ["group", "item"], "anti"), block_size)
+    present = crowd.join(sat_out, ["group", "item"], "anti")
+    blocks = _cut(present, block_size)
     listed = _pairs_within(blocks.where("block < n_partners")).union(_pairs_across(blocks))
     once = {"n_both": F.lit(1), "n_large": F.lit(1)}
-    counted = add_up(meetings.withColumn("n_large", F.lit(0)).union(listed.withColumns(once)))
+    met = meetings.withColumn("n_large", F.lit(0)).union(listed.withColumns(once))
+    # A pair has at most one row for each oversized group, so none is hot.
+    by_pair = Portions(PAIR, tasks_for(n_meetings + _n_pairs(present)), hot_slots=[])
+    counted = by_pair.aggregate(met, add_up)
 
     absences = sat_out.groupBy("item").agg(F.collect_list("group"))
     for item, column in zip(PAIR, ("out_a", "out_b")):
@@ -120,12 +163,23 @@ def count_with_crowd(
         candidates.select(*PAIR, F.explode(groups).alias("group"), F.col(other).alias("item"))
         for groups, other in ((F.col("out_a"), "item_b"), (only_b, "item_a"))
     )
-    found = enrich(probes, crowd.select("group", "item"), ["group", "item"], "semi")
-    return add_up(candidates.drop("out_a", "out_b").union(found.select(*PAIR).withColumns(once)))
+    members = shuffled_if_large(crowd.select("group", "item"))
+    found = enrich(probes, members, ["group", "item"], "semi")
+    counts = candidates.drop("out_a", "out_b").union(found.select(*PAIR).withColumns(once))
+    return Portions.of(candidates, PAIR).aggregate(counts, add_up)
+
+
+def _n_pairs(crowd: DataFrame) -> float:
+    """Return how many pairs the groups list: all but those of two settled members."""
+    n_all, n_settled = F.count("*"), F.count_if("settled")
+    pairs = n_all / 2 * (n_all - 1) - n_settled / 2 * (n_settled - 1)
+    per_group = crowd.groupBy("group").agg(pairs.alias("n_pairs"))
+    return per_group.agg(F.zeroifnull(F.sum("n_pairs"))).first()[0]
 
 
-def _blocks(members: DataFrame, *keys: str) -> DataFrame:
-    spread = members.repartition(shuffle_partitions(members.sparkSession), *keys)
+def _blocks(members: DataFrame, *keys: str, n_rows: float = 0) -> DataFrame:
+    n_tasks = max(tasks_for(n_rows), shuffle_partitions(members.sparkSession))
+    spread = members.repartition(n_tasks, *keys)
     return spread.groupBy(*keys).agg(F.collect_list("item").alias("items"))
 
 

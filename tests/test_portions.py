@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelcart.operators import portions
+from reelcart.operators.cohorts import nearest_items
+from reelcart.operators.cooccurrence import frequent_pairs, split_groups
 from reelcart.operators.portions import Portions
 from reelcart.operators.rows import with_copies_merged
 from reelcart.ratings import audience
@@ -97,3 +99,21 @@ def test_many_users_are_not_broadcast_however_few_their_bytes(tables, small_task
 
 def test_unmatched_ratings_are_the_same_in_small_tasks(tables, monkeypatch):
     assert_same_in_small_tasks(monkeypatch, lambda: unmatched_ratings(*tables))
+
+
+def test_pairs_are_counted_in_tasks_of_a_fixed_size(spark, small_tasks):
+    rows = spark.range(3000).selectExpr("id DIV 10 AS basket", "id AS product")
+    sizes = rows_per_task(split_groups(rows, "basket", "product", 1, 256).meetings)
+    assert sum(sizes) == 300 * 45 and max(sizes) < 1.5 * ROWS_PER_TASK
+
+
+@pytest.mark.parametrize(("job", "limits"), [(nearest_items, (2, 3)), (frequent_pairs, (2,))])
+def test_pairs_are_the_same_in_small_tasks(spark, monkeypatch, job, limits):
+    """Three baskets are oversized, and product 0 is in all the others."""
+    rows = spark.range(2000).selectExpr(
+        "if(id < 200, id % 3, id DIV 5) AS basket",
+        "if(id % 5 = 0, 0, pmod(hash(id), 120)) AS product",
+    )
+    assert_same_in_small_tasks(
+        monkeypatch, lambda: job(rows, "basket", "product", *limits, block_size=20)
+    )

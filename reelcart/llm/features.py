Language identification: count n-grams in less memory

Symptom: identify_languages (op10) spent 240 CPU seconds per GB of input, 192 of them in Python, mostly in the two passes that count n-grams.
Evidence: A profile put most of that time in copying, sorting and re-reading three keys per letter; the temporary arrays of each 256 KB portion outgrew the cache and were paged in anew every time.
Fix: Keep the working set small: hash and sort in place, stop repeating row numbers per n-gram length, and take 64 KB of whole texts at a time. Counts, model and scores are unchanged.
Effect: at 0.6 GB of input CPU 797 -> 684 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.42 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4719 -> 3143 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 24.18 -> 24.18 GB, longest task 53 -> 42 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 534 -> 516 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -76,10 +76,19 @@ class SparseRows:
 
     @classmethod
     def tally(cls, rows: np.ndarray, columns: np.ndarray, n_rows: int, bits: int) -> SparseRows:
-        """Count how often each pair of a row and one of ``2 ** bits`` columns occurs."""
+        """Count how often each pair of a row and one of ``2 ** bits`` columns occurs.
+
+        ``columns`` is as long as ``rows``, or is a stack of such arrays.
+        """
         key_type = np.uint32 if n_rows << bits < 1 << 32 else np.uint64
-        keys = rows.astype(key_type) << bits | columns.astype(key_type)
-        keys, counts = np.unique(keys, return_counts=True)
+        rows, columns = (part.astype(key_type, copy=False) for part in (rows, columns))
+        keys = (rows << bits | columns).ravel()
+        # ``np.unique`` would copy all keys, and go over them once more to pick the different ones.
+        keys.sort()
+        is_edge = np.ones(len(keys) + 1, bool)
+        is_edge[1:-1] = keys[1:] != keys[:-1]
+        edges = np.flatnonzero(is_edge)
+        keys, counts = keys.take(edges[:-1]), np.diff(edges)
         offsets = np.searchsorted(keys, np.arange(n_rows + 1, dtype=key_type) << bits)
         return cls(offsets, (keys & (1 << bits) - 1).astype(np.int32), counts)
 

@@ -36,6 +36,9 @@ _LONGEST_GRAM = 3
 # 2 ** 32 divided by the golden ratio.
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _CLUSTERING_ROUNDS = 8
+# A portion's n-grams take many times the room of its text. Those of a small one stay in the
+# processor's cache, and their memory is used again instead of being fetched from the system anew.
+_PORTION_SIZE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -105,8 +108,9 @@ def train_language_model(
         return pa.Table.from_pylist(found)
 
     sample = _sample(rows, dict(variety), texts_per_language)
+    outputs = "grams array<int>, weights array<float>"
     fitted = (
-        with_computed(sample, F.col("text"), vectorise, "grams array<int>, weights array<float>")
+        with_computed(sample, F.col("text"), vectorise, outputs, _PORTION_SIZE)
         .where(F.size("grams") > 0)
         .drop("text")
         .repartition(max(len(variety), 1), "lang")
@@ -131,7 +135,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, *, text: str = "tex
         return tuple(zip(*shared.value.classify(texts.to_pylist())))
 
     outputs = "lang_pred string, score double, rejected boolean"
-    return with_computed(docs, clean_text(text), compute, outputs)
+    return with_computed(docs, clean_text(text), compute, outputs, _PORTION_SIZE)
 
 
 def _gram_counts(texts: list[str]) -> SparseRows:
@@ -140,18 +144,19 @@ def _gram_counts(texts: list[str]) -> SparseRows:
     letters = characters.kinds >= LOWER
     codes = characters.codes * letters
     at = np.flatnonzero(letters)
-    before, letter, after = codes[at - 1], codes[at], codes[at + 1]
-    grams, hashes = [], np.zeros(len(at), np.uint32)
-    for added in (letter, after, before):
-        hashes = (hashes ^ hashes >> 15 ^ added) * _MULTIPLIER
-        grams.append(hashes >> 32 - _BITS)
-    rows = np.tile(characters.rows_of(at), _LONGEST_GRAM)
-    return SparseRows.tally(rows, np.concatenate(grams), len(texts), _BITS)
+    before, letter, after = codes.take(at - 1), codes.take(at), codes[1:].take(at)
+    grams, hashes = np.empty((_LONGEST_GRAM, len(at)), np.uint32), np.zeros(len(at), np.uint32)
+    for of_one_length, added in zip(grams, (letter, after, before)):
+        hashes ^= hashes >> 15
+        hashes ^= added
+        hashes *= _MULTIPLIER
+        np.right_shift(hashes, 32 - _BITS, out=of_one_length)
+    return SparseRows.tally(characters.rows_of(at), grams, len(texts), _BITS)
 
 
 def _tf_idf(counts: SparseRows, idf: np.ndarray) -> SparseRows:
     """Counts are damped by a square root, which unlike a logarithm treats all lengths alike."""
-    weighted = counts.with_values(np.sqrt(counts.values) * idf[counts.columns]).normalised()
+    weighted = counts.with_values(np.sqrt(counts.values) * idf.take(counts.columns)).normalised()
     return weighted.with_values(weighted.values.astype(np.float32))
 
 
@@ -159,9 +164,9 @@ def _inverse_document_frequencies(rows: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The place after the last n-gram counts the texts themselves.
         seen = np.zeros(_WIDTH + 1, np.int64)
-        for texts in (portion for batch in batches for portion in portions(batch["text"])):
+        for texts in (part for batch in batches for part in portions(batch["text"], _PORTION_SIZE)):
             counts = _gram_counts(texts.to_pylist())
-            seen += np.bincount(counts.columns, minlength=len(seen))
+            np.add.at(seen, counts.columns, 1)
             seen[_WIDTH] += np.count_nonzero(np.diff(counts.offsets))
         yield pa.record_batch({"gram": np.flatnonzero(seen), "texts": seen[seen > 0]})
 

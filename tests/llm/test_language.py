@@ -1,13 +1,17 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 import zlib
 from collections import Counter
+from itertools import pairwise
 
+import numpy as np
 import pytest
 
 from reelcart.llm import jobs
-from reelcart.llm.language import identify_language, train_language_model
+from reelcart.llm.features import SparseRows
+from reelcart.llm.language import _gram_counts, identify_language, train_language_model
 from tests.llm.support import corpus_folder, prose, stored_rows
 from tests.support import frame, rows_of, sorted_rows
 
@@ -38,6 +42,51 @@ def unit(vector: dict[int, float]) -> Counter:
     return Counter({gram: value / length for gram, value in vector.items()})
 
 
+@pytest.mark.parametrize(
+    "texts",
+    [
+        [],
+        ["", "12 ?"],
+        ["a", "", "ΟΔΟΣ İstanbul ẞ", "漢字 かな 𠀀\0b", "aaaa aaaa", "aaaa aaaa", prose(1, 500), ""],
+    ],
+)
+def test_gram_counts_equal_plain_counts(texts):
+    counts = _gram_counts(texts)
+    entries = list(zip(counts.columns.tolist(), counts.values.tolist()))
+    found = [entries[start:stop] for start, stop in pairwise(counts.offsets)]
+    assert found == [sorted(plain_grams(text).items()) for text in texts]
+
+
+@pytest.mark.parametrize("bits", [4, 31])
+def test_a_tally_takes_stacked_columns_and_leaves_them_unchanged(bits):
+    rows, columns = np.uint32([2, 0, 2]), np.uint32([[7, 5, 7], [1, 5, 7]])
+    counts = SparseRows.tally(rows, columns, 4, bits)
+    assert counts.offsets.tolist() == [0, 1, 1, 3, 3]
+    assert list(zip(counts.columns, counts.values)) == [(5, 2), (1, 1), (7, 3)]
+    assert (rows.tolist(), columns.tolist()) == ([2, 0, 2], [[7, 5, 7], [1, 5, 7]])
+
+
+def test_counting_grams_makes_few_copies_of_them():
+    text = "abcdefghi " * 20_000
+    # The first call also builds the table of character kinds.
+    _gram_counts([text])
+    tracemalloc.start()
+    try:
+        _gram_counts([text])
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak_bytes < 72 * len(text)
+
+
+def test_document_frequencies_count_repeated_rows_and_no_blank_ones(spark):
+    texts = [prose(n % 20, 600) for n in range(60)]
+    rows = [(text, "aa") for text in [None, *texts, "", "12 ?"]] + [("unlabelled", None)]
+    n_texts = np.bincount([gram for text in texts for gram in plain_grams(text)], minlength=2**16)
+    model = train_language_model(frame(spark, rows, LABELLED).coalesce(1))
+    assert np.array_equal(model.idf, np.float32(1 + np.log((1 + len(texts)) / (1 + n_texts))))
+
+
 def test_predictions_equal_plain_cosines_with_each_centroid(spark):
     alphabets = {"aa": {}, "bb": str.maketrans("aeiou", "eioua"), "cc": GREEK}
     rows = [(prose(n, 9).translate(to), lang) for lang, to in alphabets.items() for n in range(9)]

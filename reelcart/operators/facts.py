@@ -2,7 +2,8 @@
 
 :class:`Facts` merges the copies of a row before each join. :class:`BucketedFacts` does so once and
 stores the result in buckets of the key, so that any number of joins and aggregations on that key
-need no shuffle. Both give rows with a column of ``COPIES``, so an analysis takes either.
+need no shuffle. :class:`EvenFacts` have no hot key, so one shuffle serves a join and the
+aggregations after it. All give rows with a column of ``COPIES``, so an analysis takes any of them.
 """
 
 from __future__ import annotations
@@ -16,13 +17,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelcart.operators.joins import enrich, in_key_range, might_match
-from reelcart.operators.rows import COPIES, merge_copies, union_all
+from reelcart.operators.portions import Portions, tasks_for
+from reelcart.operators.rows import COPIES, merge_copies, shuffle_partitions, union_all
 from reelcart.workspace import materialize, scratch_path
 
 _ROWS_PER_BUCKET = 2_000_000
 # A key is hot if it fills this part of a bucket by itself, and has more than a handful of rows.
 _HOT_SHARE = 1 / 4
 _FEW_ROWS = 1000
+# A joined fact takes the room of about two narrow rows, in each of an aggregation's two tables.
+_JOINED_WEIGHT = 4
 
 
 @dataclass(frozen=True)
@@ -51,6 +55,33 @@ class Facts:
         nearby = in_key_range(self.rows, dimension, self.key)
         return replace(self, rows=might_match(nearby, dimension, self.key))
 
+    def split_for(self, *sources: DataFrame) -> list[Facts]:
+        """Set hot keys apart, for a join with a dimension that is made from the tables ``sources``.
+
+        No key is in two parts, so each part can be joined and aggregated by itself. Facts and
+        sources are counted at once to size the tasks. Facts that fit one task stay as they are.
+        """
+        portions = Portions.of(self.rows, [self.key], F.lit(_JOINED_WEIGHT))
+        if portions.n_tasks == 1:
+            return [self]
+        needed = portions.n_tasks + tasks_for(sum(source.count() for source in sources))
+        n_tasks = max(needed, shuffle_partitions(self.rows.sparkSession))
+        usual, hot = self.rows.where(~portions.is_hot()), self.rows.where(portions.is_hot())
+        return [EvenFacts(usual, self.key, n_tasks), Facts(hot, self.key)]
+
+
+@dataclass(frozen=True)
+class EvenFacts(Facts):
+    """Facts without a hot key. They and their dimension fit in the memory of ``n_tasks`` tasks."""
+
+    n_tasks: int
+
+    def join(self, dimension: DataFrame, columns: Sequence[str], how: str = "inner") -> DataFrame:
+        """Copies stay unmerged, as they flood no task, and the rows of a key stay together."""
+        facts = self.rows.select(self.key, *columns, COPIES).repartition(self.n_tasks, self.key)
+        partners = dimension.repartition(self.n_tasks, self.key)
+        return facts.join(partners.hint("shuffle_hash"), self.key, how)
+
 
 @dataclass(frozen=True)
 class BucketedFacts(Facts):

@@ -45,6 +45,10 @@ class Portions:
         n_rows, hot_slots = slots.agg(total, hot["slot"]).first()
         return cls(keys, tasks_for(n_rows), sorted(hot_slots))
 
+    def is_hot(self) -> Column:
+        """Tell whether a row's keys fall into a hot slot. Null keys have a slot like any other."""
+        return _slot(self.keys).isin(*self.hot_slots)
+
     def aggregate(self, rows: DataFrame, group: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Return ``group(rows)``, which must group by the keys, or by them and further columns.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelcart.operators.aggregates import sum_where
-from reelcart.operators.rows import COPIES
+from reelcart.operators.rows import COPIES, shuffle_partitions, union_all
 from reelcart.shop.measures import Items, by_order, counted_revenue, delay_days, money_sum
 from reelcart.shop.reviews import mean_score, review_totals
 
@@ -32,25 +32,30 @@ def seller_scorecard(items: DataFrame, orders: DataFrame, reviews: DataFrame) ->
 
     A review counts once for a seller, however many of the order's items that seller sold.
     """
-    sold = by_order(items.where(F.col("seller_id").isNotNull()))
-    handovers = orders.select("order_id", "carrier_at")
-    per_order = (
-        sold.join(handovers, ["seller_id", "price", "freight", "ship_limit_at"], "left")
-        .groupBy("seller_id", "order_id")
+    sold = by_order(_cut_to_day(items.where(F.col("seller_id").isNotNull()), "ship_limit_at"))
+    handovers = _cut_to_day(orders.select("order_id", "carrier_at"), "carrier_at")
+    # These rows are so small that adaptive execution would merge too many of them into one task.
+    spread = handovers.repartition(shuffle_partitions(orders.sparkSession), "order_id")
+    outcomes = spread.join(review_totals(reviews), "order_id", "full")
+    per_order = union_all(
+        part.join(outcomes, ["seller_id", "price", "freight", "ship_limit_at"], "left")
+        .groupBy("seller_id", "order_id", "n_scores", "score_sum")
         .agg(
             F.sum(counted_revenue()).alias("revenue"),
             sum_where(delay_days().isNotNull(), COPIES).alias("n_timed"),
             sum_where(delay_days() > 0, COPIES).alias("n_late"),
         )
+        for part in sold.split_for(orders, reviews)
     )
-    return (
-        per_order.join(review_totals(reviews), "order_id", "left")
-        .groupBy("seller_id")
-        .agg(
-            money_sum("revenue").alias("revenue"),
-            F.count("order_id").alias("n_orders"),
-            F.sum("n_timed").alias("n_timed"),
-            F.try_divide(F.sum("n_late"), F.sum("n_timed")).alias("late_share"),
-            mean_score().alias("avg_score"),
-        )
+    return per_order.groupBy("seller_id").agg(
+        money_sum("revenue").alias("revenue"),
+        F.count("order_id").alias("n_orders"),
+        F.sum("n_timed").alias("n_timed"),
+        F.try_divide(F.sum("n_late"), F.sum("n_timed")).alias("late_share"),
+        mean_score().alias("avg_score"),
     )
+
+
+def _cut_to_day(rows: DataFrame, time: str) -> DataFrame:
+    """Delays count calendar days, so the time of day need not be shuffled."""
+    return rows.withColumn(time, F.to_date(time))

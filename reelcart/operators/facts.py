@@ -121,6 +121,10 @@ class BucketedFacts(Facts):
         """Stored facts are not shuffled, so there is nothing to save."""
         return self
 
+    def split_for(self, *sources: DataFrame) -> list[Facts]:
+        """The hot keys of stored facts lie apart already."""
+        return [self]
+
 
 def buckets_for(rows: DataFrame) -> int:
     """Return how many buckets suit a stored table: enough for its rows, and one per core."""

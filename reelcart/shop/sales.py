@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelcart.functions.dates import in_year
+from reelcart.operators.facts import EvenFacts
 from reelcart.operators.joins import enrich
 from reelcart.operators.ranking import top_k_per_group
-from reelcart.operators.rows import COPIES, restore_copies
+from reelcart.operators.rows import COPIES, restore_copies, union_all
 from reelcart.operators.sketches import estimated_distinct
 from reelcart.shop.customers import home_countries
 from reelcart.shop.measures import (
@@ -35,7 +37,11 @@ def counted_item_facts(
     """Join items with a table keyed by order and with their product; unmatched items drop out.
 
     Items that agree in order, product and ``columns`` are one row, with their number of copies.
+    :class:`EvenFacts` stay unmerged, and meet their orders last, so that each order stays together.
     """
+    if isinstance(items, EvenFacts):
+        described = enrich(items.rows, products, "product_id")
+        return replace(items, rows=described).join(per_order, [*products.columns, *columns])
     return enrich(by_order(items).join(per_order, ["product_id", *columns]), products, "product_id")
 
 
@@ -107,13 +113,21 @@ def category_revenue(
 def category_monthly_revenue(items: Items, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Return each category's revenue and orders per month, and its revenue in the year so far."""
     year_so_far = Window.partitionBy("category", "year").orderBy("month")
-    return (
-        counted_item_facts(items, dated_orders(orders), products, AMOUNTS)
+    first_of_month = F.trunc("purchased_at", "month").alias("purchased_at")
+    months = dated_orders(orders).select("order_id", first_of_month)
+    # No order is in two parts, so their counts of different orders add up.
+    per_part = union_all(
+        counted_item_facts(part, months, products, AMOUNTS)
         .groupBy("category", *purchase_month())
         .agg(
-            money_sum(counted_revenue()).alias("revenue"),
+            F.sum(counted_revenue()).alias("revenue"),
             F.countDistinct("order_id").alias("n_orders"),
         )
+        for part in by_order(items).split_for(orders)
+    )
+    return (
+        per_part.groupBy("category", "year", "month")
+        .agg(money_sum("revenue").alias("revenue"), F.sum("n_orders").alias("n_orders"))
         .withColumn("year_to_date", F.sum("revenue").over(year_so_far))
     )
 

@@ -11,10 +11,10 @@ from reelcart.plans import shop, shop_sql
 from reelcart.shop.measures import by_order
 from reelcart.sources.tables import read_table
 from tests.awkward import awkward_tables
-from tests.support import add_file, assert_matches_sql
+from tests.support import add_file, assert_matches_sql, settings
 from tests.test_skew import rows_per_task
 
-JOBS = ["seller_scorecard"]
+JOBS = ["seller_scorecard", "category_monthly_revenue"]
 DIMENSIONS = ("shop_orders", "order_reviews", "products")
 
 
@@ -48,6 +48,18 @@ def test_the_scorecard_shuffles_its_items_once(spark, sample_dir, like_a_cluster
     assert sum(size > n_orders for size in sizes) == 1
 
 
+@pytest.mark.parametrize(("broadcast_limit", "n_shuffles"), [("10m", 1), ("-1", 2)])
+def test_monthly_revenue_shuffles_its_items_only_for_joins(
+    spark, sample_dir, broadcast_limit, n_shuffles
+):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        result = shop.category_monthly_revenue(spark, sample_dir)
+        result.collect()
+    n_orders = read_table(spark, sample_dir, "shop_orders").count()
+    sizes = shuffled_rows(result._jdf.queryExecution().executedPlan(), "order_id")
+    assert sum(size > n_orders for size in sizes) == n_shuffles
+
+
 @pytest.mark.parametrize("job", JOBS)
 @pytest.mark.parametrize("hot_order", [1, None])
 def test_null_keys_repeated_ids_and_a_hot_order(spark, like_a_cluster, tmp_path, job, hot_order):
